@@ -1,6 +1,8 @@
 """Checked sales, cost and budget marts for a chain of restaurants, built on PySpark."""
 
+from tillmart.catalog import open_tables
 from tillmart.settings import Settings
 from tillmart.tables import Tables
+from tillmart.warehouse import Warehouse
 
-__all__ = ["Settings", "Tables"]
+__all__ = ["Settings", "Tables", "Warehouse", "open_tables"]

@@ -11,3 +11,7 @@ class FeedError(TillmartError):
 
 class IntegrityError(TillmartError):
     """Rows or money were lost or doubled by a job. No policy waives this."""
+
+
+class GateError(TillmartError):
+    """A step found broken rules or failed checks that were not waived, so nothing may be published."""

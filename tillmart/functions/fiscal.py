@@ -36,6 +36,12 @@ def period_last_day(first_day: Column | str, months: Column | int) -> Column:
     return F.date_sub(F.add_months(first_day, months), 1)
 
 
+def months_after(first_day: date, months: int) -> date:
+    """The first day of a later month or, for a negative number, an earlier one."""
+    years, month = divmod(first_day.month - 1 + months, 12)
+    return date(first_day.year + years, month + 1, 1)
+
+
 @dataclass(frozen=True)
 class FiscalCalendar:
     """A run of whole fiscal years. Each is named after the calendar year in which it ends."""

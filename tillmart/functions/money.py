@@ -40,12 +40,16 @@ class Money:
 
     def ticks(self, amount: Column | str) -> Column:
         """An amount without VAT as an exact whole number of ticks."""
-        return F.rint(as_column(amount) * self.ticks_per_unit).cast("long")
+        return F.rint(as_column(amount).cast("double") * self.ticks_per_unit).cast("long")
 
     def rounded(self, ticks: Column | str) -> Column:
         """Ticks as an amount rounded to cents, halves away from zero."""
         return (as_column(ticks).cast("decimal(24,4)") / self.ticks_per_unit).cast(AMOUNT_TYPE)
 
+    def in_cents(self, *names: str) -> list[Column]:
+        """Columns of ticks rounded to cents, under their own names."""
+        return [self.rounded(name).alias(name) for name in names]
+
     def unrounded(self, ticks: Column | str) -> Column:
         """Ticks as an amount in a double."""
         return as_column(ticks).cast("double") / self.ticks_per_unit

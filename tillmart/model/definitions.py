@@ -1,21 +1,20 @@
 """How each star table follows from the staging tables, and the views that reports read beside them.
 
-The three views say nothing that the star tables do not. They exist because the cheapest way to them
+The four views say nothing that the star tables do not. They exist because the cheapest way to them
 differs between a stored star and one derived on the spot:
 
+* ``sales_lines``: the sales lines, for jobs that need no costs;
 * ``till_lines``: sales and void lines together, without costs;
 * ``last_sale``: the last sale date, as a single value;
 * ``item_lookup``: the item dimension, marked for broadcast if the catalogue is small.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.model import dates, facts
 from tillmart.operators.counting import stack
 from tillmart.operators.joins import broadcast_if_small
-from tillmart.settings import Settings
-from tillmart.sources.raw import raw_tables
 from tillmart.staging.definitions import STAGING_DEFINITIONS
 from tillmart.staging.till_lines import VOID, lines_of
 from tillmart.tables import Definition, Tables
@@ -29,6 +28,7 @@ STAR_DEFINITIONS: dict[str, Definition] = {
     "dim_branch": lambda t: t.stg_branches,
     "dim_item": lambda t: t.stg_items,
     "dim_account": lambda t: t.stg_accounts,
+    "sales_lines": lambda t: t.stg_sales,
     "till_lines": lambda t: lines_of(t.settled_lines, "sale", "void"),
     "last_sale": lambda t: dates.last_sale_date(t.stg_sales, t.settings.calendar),
     "item_lookup": lambda t: broadcast_if_small(t.dim_item, no_larger_than=t.raw_item_master),
@@ -36,12 +36,12 @@ STAR_DEFINITIONS: dict[str, Definition] = {
 
 
 def _both_line_facts(tables: Tables) -> DataFrame:
-    sales = tables.fact_sales.drop("unit_cost_excl", "cost_of_sales_excl", "gross_profit")
     voids = tables.fact_voids.withColumnRenamed("void_value_excl", "net_sales_excl")
-    return stack([sales, voids.withColumn("txn_type", F.lit(VOID))])
+    return stack([tables.sales_lines, voids.withColumn("txn_type", F.lit(VOID))])
 
 
 STORED_STAR_VIEWS: dict[str, Definition] = {
+    "sales_lines": lambda t: t.fact_sales.drop(*facts.COST_COLUMNS),
     "till_lines": _both_line_facts,
     "last_sale": lambda t: t.dim_date.where("is_to_date").agg(F.max("date").alias("last_sale_date")),
     "item_lookup": lambda t: broadcast_if_small(t.dim_item),
@@ -51,8 +51,3 @@ STORED_STAR_VIEWS: dict[str, Definition] = {
 def derive(raw: Tables) -> Tables:
     """The raw tables with all staging and star tables as plans over them. Nothing is stored."""
     return raw.define({**STAGING_DEFINITIONS, **STAR_DEFINITIONS})
-
-
-def from_raw(spark: SparkSession, raw_dir: str, settings: Settings = Settings()) -> Tables:
-    """All tables, derived from a folder that holds one Parquet location per feed."""
-    return derive(raw_tables(spark, raw_dir, settings))

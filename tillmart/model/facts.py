@@ -7,6 +7,8 @@ from tillmart.functions.money import AMOUNT_TYPE, whole_cents
 from tillmart.operators.intervals import join_in_force
 from tillmart.schemas import KEYS, columns_of
 
+COST_COLUMNS = ("unit_cost_excl", "cost_of_sales_excl", "gross_profit")
+
 
 def sales_fact(sales: DataFrame, costs: DataFrame, *carried: str) -> DataFrame:
     """Each sales line with the cost in force on its day, its cost of sales and its gross profit.

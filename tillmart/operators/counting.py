@@ -5,7 +5,7 @@ Tallies are stacked and summed together, so that their scans run side by side.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,18 @@ def tally(name: Column | str, frame: DataFrame, n: Column | int = 1) -> DataFram
     return frame.select(F.lit(name).alias("name"), F.lit(n).cast("long").alias("n"))
 
 
+def tally_where(frame: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Count the rows that meet each named condition, in one pass."""
+    counts = frame.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+    return counts.unpivot([], list(conditions), "name", "n")
+
+
+def tally_if_unequal(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Count one if two frames of a single column of exact amounts have different totals."""
+    balance = stack([left.toDF("amount"), right.toDF("amount").select((-F.col("amount")).alias("amount"))])
+    return tally(name, balance.agg(F.sum("amount").alias("difference")).where("difference != 0"))
+
+
 def tally_repeats(name: str, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the rows beyond one per key. Null keys are alike."""
     return tally(name, frame.groupBy(*keys).count().where("count > 1"), F.col("count") - 1)

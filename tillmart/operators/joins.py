@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Measured on compressed input; the hash table built from it is some ten times larger.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
+# The most 64-bit words in the bitmap that ``narrow_to`` broadcasts.
+BITMAP_WORDS = 2**22
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimiser's size estimate, which comes from file sizes and costs no job."""
@@ -27,21 +30,50 @@ def broadcast_if_small(frame: DataFrame, no_larger_than: DataFrame | None = None
     return F.broadcast(frame) if estimated_bytes(bound) <= BROADCAST_LIMIT_BYTES else frame
 
 
+def broadcast_periods(periods: DataFrame) -> DataFrame:
+    """Mark for broadcast a frame that the calendar bounds: a few rows per day at most, whatever the data."""
+    return F.broadcast(periods)
+
+
 def look_up(frame: DataFrame, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
     """Add attributes from a dimension with one row per key. Rows with an unknown key stay, with nulls."""
     return frame.join(broadcast_if_small(dimension.select(key, *attributes)), key, "left")
 
 
+def unmatched(counts: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of an aggregate whose keys are not listed.
+
+    Spark would push an anti join below the aggregate, and so join every fact row instead of one per key.
+    """
+    marks = listed.select(*keys, F.lit(True).alias("is_listed"))
+    return counts.join(marks, list(keys), "left").where(F.isnull("is_listed")).select(counts.columns)
+
+
+def narrow_to(frame: DataFrame, wanted: DataFrame, key: str, words: int = BITMAP_WORDS) -> DataFrame:
+    """All rows whose key occurs in ``wanted``, and all rows of a few other keys, without shuffling ``frame``.
+
+    The wanted keys are hashed into a bitmap of bounded size (a Bloom filter with one hash). However many
+    there are, no row of theirs is lost: a fuller bitmap only lets more other keys through.
+    """
+    position = F.xxhash64(key)
+    word_no = F.pmod(F.shiftright(position, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word_no.alias("word_no")).agg(F.bit_or(bit).alias("word"))
+    is_set = (word_no == F.col("word_no")) & (F.col("word").bitwiseAND(bit) != 0)
+    return frame.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys in which null is a value like any other, keeping the left side's key columns."""
+    """Join on shared key columns in which null is a value like any other."""
     renamed = {key: f"right_{key}" for key in keys}
     same = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), same, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
+    return joined.drop(*renamed.values())
 
 
-def attach(frame: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of a summary that has one row per key, or a single row if there are no keys."""
-    if keys:
-        return join_null_safe(frame, summary, keys, "left")
+def attach(frame: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add the columns of a summary of at most one row to every row, through a scalar subquery."""
     only_row = summary.select(F.struct(*summary.columns)).scalar()
     return frame.withColumn("summary", only_row).select(*frame.columns, "summary.*")

@@ -1,0 +1,20 @@
+"""Keeping all cores busy on a table that is too small to be split for them."""
+
+from pyspark.sql import DataFrame
+
+from tillmart.operators.joins import estimated_bytes
+
+# Spark makes no input split smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
+
+def spread_if_small(frame: DataFrame) -> DataFrame:
+    """Deal out the rows of a table that fills some cores but not all, ahead of costly work per row.
+
+    A few megabytes of Parquet can hold a million rows in a single split. Tables with a split for
+    every core, and those too small to matter, are not shuffled.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if SMALLEST_SPLIT_BYTES // 2 <= estimated_bytes(frame) < SMALLEST_SPLIT_BYTES * cores // 2:
+        return frame.repartition(cores)
+    return frame

@@ -18,9 +18,9 @@ POS_COLUMNS = FEED_COLUMNS["pos_sales"]
 LINEAGE_COLUMNS = ("source_file", "loaded_at")
 LINE_KEY = ("txn_id", "line_no")
 
-RAW_POS_SCHEMA = ", ".join(
-    [*(f"{column} string" for column in POS_COLUMNS), "source_file string", "loaded_at timestamp_ntz"]
-)
+_POS_TEXT = ", ".join(f"{column} string" for column in POS_COLUMNS)
+RAW_POS_SCHEMA = f"{_POS_TEXT}, source_file string, loaded_at timestamp_ntz"
+REJECTED_POS_SCHEMA = f"reason string, {_POS_TEXT}, source_file string"
 
 _TILL_LINE = """
     txn_id string, line_no int, txn_ts timestamp_ntz, txn_date date, branch_code string, cashier string,
@@ -68,6 +68,7 @@ STAR_SCHEMAS = {
 }
 
 SCHEMAS = {**STAGING_SCHEMAS, **STAR_SCHEMAS}
+DIMENSIONS = ("dim_date", "dim_branch", "dim_item", "dim_account")
 
 # The grain of each star table: a sound table has one row per key.
 KEYS = {

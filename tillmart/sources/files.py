@@ -1,10 +1,12 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -13,15 +15,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
+
+
 def has_matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches the glob pattern."""
+    """Whether any path matches a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
     return bool(file_system.globStatus(hadoop_path))
 
 
+def glob_escaped(path: str) -> str:
+    """A pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+    """The content of a small UTF-8 file; empty if there is no such file."""
     file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return ""
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -1,9 +1,12 @@
-"""Frames for the handful of rows in which a job reports on itself."""
+"""Small values made in Python: the rows in which a job reports on itself, and the parameters of a model."""
 
+import json
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,3 +16,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def array_literal(values: np.ndarray) -> Column:
+    """A constant array of doubles, nested to any depth. ``lit`` would make a JVM call for every number."""
+    nested = "array<" * values.ndim + "double" + ">" * values.ndim
+    return F.parse_json(F.lit(json.dumps(values.astype(str).tolist()))).cast(nested)

@@ -14,7 +14,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise TillmartError("set spark.checkpoint.dir to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="tillmart-")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillmart-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -23,8 +24,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, for a result that several later steps read."""
+    """Compute a summary once into the shared folder, for several later steps to read."""
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(_shared_folder(spark))
     return frame.checkpoint()
+
+
+def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpointed``, for large results: as Parquet they are compressed, prunable and of known size."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark, purpose)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -1,6 +1,6 @@
-"""A folder of Parquet tables: a warehouse, a set of published marts, or the state of a stream."""
+"""A folder of Parquet tables: a warehouse, a release of the marts, or the reports of a build."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,32 +34,15 @@ class TableStore:
         """Replace the whole table, whatever the session's default for partitioned overwrites is."""
         self._overwrite(name, frame, partition_by, "static")
 
-    def write_partition(self, name: str, frame: DataFrame, column: str, value: object) -> None:
-        """Replace the partition with that number or date by the frame, even by an empty one."""
-        frame.drop(column).write.mode("overwrite").parquet(self._partition_path(name, column, value))
+    def keep(self, name: str, frame: DataFrame) -> DataFrame:
+        """Replace the whole table and return it as stored, so that later steps do not compute it again."""
+        self.write(name, frame)
+        return self.read(name, frame.schema)
 
     def replace_partitions(self, name: str, frame: DataFrame, column: str) -> None:
         """Replace the partitions in which the frame has rows, and leave all others alone."""
         self._overwrite(name, frame, [column], "dynamic")
 
-    def refresh_partitions(self, name: str, frame: DataFrame, column: str, values: Collection) -> None:
-        """Make the listed partitions hold the frame's rows, emptying those in which it has none."""
-        stored = {value for value in values if files.exists(self.spark, self._partition_path(name, column, value))}
-        if not stored:
-            self._overwrite(name, frame, [column], "dynamic" if self.exists(name) else "static")
-            return
-        frame.persist()
-        try:
-            self.replace_partitions(name, frame, column)
-            filled = {row[column] for row in frame.select(column).distinct().collect()}
-            for value in stored - filled:
-                self.write_partition(name, frame.limit(0), column, value)
-        finally:
-            frame.unpersist()
-
-    def _partition_path(self, name: str, column: str, value: object) -> str:
-        return f"{self.path(name)}/{column}={value}"
-
     def _overwrite(self, name: str, frame: DataFrame, partition_by: Iterable[str], mode: str) -> None:
         writer = frame.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(*partition_by).parquet(self.path(name))

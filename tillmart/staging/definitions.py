@@ -1,12 +1,13 @@
 """How each staging table follows from the raw tables."""
 
-from tillmart.staging import finance, master_data, till_lines
+from tillmart.staging import finance, master_data
+from tillmart.staging.till_lines import lines_of, settle_copies, value_lines
 from tillmart.tables import Definition
 
 STAGING_DEFINITIONS: dict[str, Definition] = {
-    "settled_lines": lambda t: till_lines.value_lines(till_lines.settle_copies(t.raw_pos_sales, t.settings), t.settings),
-    "stg_sales": lambda t: till_lines.lines_of(t.settled_lines, "sale"),
-    "stg_voids": lambda t: till_lines.lines_of(t.settled_lines, "void"),
+    "settled_lines": lambda t: value_lines(settle_copies(t.raw_pos_sales, t.settings), t.settings),
+    "stg_sales": lambda t: lines_of(t.settled_lines, "sale"),
+    "stg_voids": lambda t: lines_of(t.settled_lines, "void"),
     "stg_branches": lambda t: master_data.stage_branches(t.raw_branches),
     "stg_items": lambda t: master_data.stage_items(t.raw_item_master, t.stg_sales),
     "stg_costs": lambda t: master_data.cost_ranges(master_data.read_costs(t.raw_item_cost_history)),

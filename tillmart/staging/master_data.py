@@ -49,6 +49,8 @@ def stage_items(raw: DataFrame, sales: DataFrame) -> DataFrame:
     till_prices = (
         sales.where(F.col("txn_type") == SALE)
         .join(broadcast_if_small(contested), "item_code", "left_semi")
+        .groupBy("item_code", "unit_price_incl")
+        .agg(F.max("txn_ts").alias("txn_ts"))
         .groupBy("item_code")
         .agg(F.max(F.struct("txn_ts", "unit_price_incl"))["unit_price_incl"].alias("till_price"))
     )

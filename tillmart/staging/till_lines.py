@@ -14,6 +14,7 @@ from tillmart.functions.money import whole_cents
 from tillmart.functions.parsing import read_amount, read_integer, read_till_time
 from tillmart.functions.text import clean_branch_code, clean_code, tidy
 from tillmart.operators.dedupe import keep_least, sort_key
+from tillmart.operators.spreading import spread_if_small
 from tillmart.schemas import LINE_KEY, POS_COLUMNS, columns_of
 from tillmart.settings import Settings
 
@@ -82,7 +83,8 @@ def settle_copies(raw: DataFrame, settings: Settings) -> DataFrame:
     through in groups of their own, so ``copies`` adds up to the raw row count. Dropping them earlier
     would also cost more: Spark would push that filter down and parse every field twice.
     """
-    rows = type_rows(raw).withColumn("rejected_in", F.when(F.isnotnull("reason"), F.col("source_file")))
+    typed = type_rows(spread_if_small(raw))
+    rows = typed.withColumn("rejected_in", F.when(F.isnotnull("reason"), F.col("source_file")))
     kept = keep_least(rows, [*LINE_KEY, "rejected_in"], [*COPY_ORDER, "reason"], _OPTIONAL)
     disposition = (
         F.when(F.isnotnull("reason"), "rejected")

@@ -1,16 +1,19 @@
 """The stored layers of a warehouse. Published marts are a warehouse with only the star layer."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.model.definitions import STORED_STAR_VIEWS
-from tillmart.schemas import FEED_COLUMNS, SCHEMAS, STAGING_SCHEMAS, STAR_SCHEMAS, columns_of
+from tillmart.operators.concurrency import run_together
+from tillmart.progress import Progress
+from tillmart.schemas import FEED_COLUMNS, SCHEMAS, columns_of
 from tillmart.settings import Settings
 from tillmart.sources.raw import read_feed
 from tillmart.sources.store import TableStore
 from tillmart.staging.definitions import STAGING_DEFINITIONS
-from tillmart.tables import Definition, Tables
+from tillmart.tables import Tables
 
 # The partition column of each large table. stg_sales and stg_voids are the partitions ``sale`` and
 # ``void`` of settled_lines: stored side by side, both come out of one pass over the raw till rows.
@@ -34,30 +37,30 @@ class Warehouse:
         self.settings = settings
         self.store = TableStore(spark, root)
         self.raw = raw
+        self.progress = Progress(spark, f"{self.store.root}/_progress.json")
 
     def tables(self) -> Tables:
         """All tables as stored now. Call it again after a write: a frame remembers its files."""
-        stored = [*(f"raw_{feed}" for feed in FEED_COLUMNS), "settled_lines", *STAGING_SCHEMAS, *STAR_SCHEMAS]
-        return Tables({**self.readers(stored), **STORED_STAR_VIEWS}, self.settings)
-
-    def readers(self, names: Iterable[str]) -> dict[str, Definition]:
-        """Definitions that read the named tables from this warehouse."""
-        return {
-            name: STAGING_DEFINITIONS[name] if name in TILL_STAGING_TABLES else lambda _, name=name: self._read(name)
-            for name in names
-        }
+        names = [*(f"raw_{feed}" for feed in FEED_COLUMNS), "settled_lines", *SCHEMAS]
+        stored = {name: lambda _, name=name: self._read(name) for name in names}
+        partitions = {name: STAGING_DEFINITIONS[name] for name in TILL_STAGING_TABLES}
+        return Tables({**stored, **partitions, **STORED_STAR_VIEWS}, self.settings)
 
     def write(self, name: str, frame: DataFrame) -> None:
         """Replace a table."""
         partition_by = [PARTITIONS[name]] if name in PARTITIONS else []
         self.store.write(name, self._laid_out(name, frame), partition_by)
 
+    def write_all(self, frames: Mapping[str, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        run_together(self.spark, (partial(self.write, name, frame) for name, frame in frames.items()))
+
     def replace_partitions(self, name: str, frame: DataFrame) -> None:
         """Replace only those fiscal years or months of a fact in which the frame has rows."""
         self.store.replace_partitions(name, self._laid_out(name, frame), PARTITIONS[name])
 
     def _laid_out(self, name: str, frame: DataFrame) -> DataFrame:
-        if PARTITIONS.get(name) == "fiscal_year":
+        if PARTITIONS.get(name) == "fiscal_year" and "fiscal_year" not in frame.columns:
             return frame.withColumn("fiscal_year", self.settings.calendar.year("txn_date"))
         if PARTITIONS.get(name) == "month_start":
             # Gathers small months into single files and splits large ones.
