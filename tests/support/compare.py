@@ -38,6 +38,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """When each file in a folder was written, to show later that none was touched."""
+    written = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
+    assert written, f"{folder} is empty"
+    return written
+
+
 def _order(row: tuple) -> tuple:
     exact = [str(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

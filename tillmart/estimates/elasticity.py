@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 from tillmart.catalog import Source, open_tables
 from tillmart.functions.money import wide
 from tillmart.measures import entries
-from tillmart.measures.formulas import measure
 from tillmart.operators.summing import total
 
 
 def price_elasticity(spark: SparkSession, source: Source, min_weeks: int = 8, min_spread_pct: int = 1) -> DataFrame:
-    """Per item, the least-squares line of its log weekly share of units on its log weekly price.
+    """Per item, the least-squares line of its log weekly share of units on its log weekly till price.
 
     Shares take season and growth out of demand. An item whose price never moved by more than
     ``min_spread_pct`` says nothing about elasticity, and gets nulls.
     """
     tables = open_tables(spark, source)
+    money = tables.settings.money
     lines = entries.sales(tables).where(entries.is_sale() & (F.col("units") > 0) & (F.col("gross_sales") > 0))
     # A week's window holds one row per item.
     all_units = F.sum("units").over(Window.partitionBy("week_start"))
+    till_price = money.unrounded(money.with_vat("gross_sales")) / F.col("units")
     points = total(lines, ["item_code", "week_start"], "gross_sales", "units").withColumns(
-        {"price": measure("avg_selling_price", tables.settings.money), "share": F.col("units") / all_units}
+        {"price": till_price, "share": F.col("units") / all_units}
     )
     y, x, priced = F.ln("share"), F.ln("price"), F.struct("price", "gross_sales", "units")
     items = points.groupBy("item_code").agg(

@@ -1,13 +1,15 @@
 """Applying newly delivered supplier costs to the stored sales fact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import IntegrityError
 from tillmart.functions.fiscal import month_start
 from tillmart.functions.money import Money
 from tillmart.model.facts import COST_COLUMNS, sales_fact
-from tillmart.operators.counting import sum_tallies, tally
+from tillmart.operators.counting import stack, sum_tallies, tally
+from tillmart.operators.joins import join_null_safe
+from tillmart.schemas import FEED_COLUMNS
 from tillmart.sources.scratch import checkpointed, scratch_table
 from tillmart.staging.master_data import cost_ranges, read_costs
 from tillmart.warehouse import Warehouse
@@ -35,12 +37,17 @@ def apply_costs(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
         _require_same_sales(tables.fact_sales.where(in_years), rewritten, money)
         warehouse.progress.reopen("check")
         warehouse.replace_partitions("fact_sales", rewritten)
+    warehouse.amend("raw_item_cost_history", lambda raw: stack([raw, _not_yet_in(raw, delivered)]))
     warehouse.write("stg_costs", ranges)
     return report.drop("fiscal_year")
 
 
+def _not_yet_in(raw: DataFrame, delivered: DataFrame) -> DataFrame:
+    return join_null_safe(delivered, raw, FEED_COLUMNS["item_cost_history"], "left_anti")
+
+
 def _restatements(recosted: DataFrame, money: Money) -> DataFrame:
-    def summed(amount: str):
+    def summed(amount: str) -> Column:
         return F.zeroifnull(F.sum(money.ticks(amount)))
 
     restated = recosted.where("not unit_cost_excl <=> old_unit_cost_excl")

@@ -1,30 +1,38 @@
 """Replacing redelivered months of the stored ledger fact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import IntegrityError
 from tillmart.functions.money import AMOUNT_TYPE
+from tillmart.functions.parsing import read_period
 from tillmart.model.facts import ledger_fact
 from tillmart.operators.counting import stack
+from tillmart.operators.joins import broadcast_periods
 from tillmart.operators.summing import total
 from tillmart.sources.scratch import checkpointed
+from tillmart.staging.finance import stage_ledger
 from tillmart.warehouse import Warehouse
 
 
 def replace_ledger_months(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
-    """Let staged ledger lines replace every month that they have, and report on all stored months.
+    """Let raw ledger lines replace every month in which they have a readable line, and report on all stored months.
 
     Ledger lines have no key to merge on, so a month is replaced whole; the files of other months are not
     touched. Raises ``IntegrityError`` if a stored month then differs from its delivered lines. The
     warehouse must pass its checks again before it can be exported.
     """
+    staged = stage_ledger(delivered)
     previous = checkpointed(_month_totals(warehouse.tables().fact_opex, "previous_total"))
     warehouse.progress.reopen("check")
-    warehouse.replace_partitions("fact_opex", ledger_fact(delivered))
+    warehouse.replace_partitions("fact_opex", ledger_fact(staged))
+    # The earlier layers follow, so that the checks and the next restart see the same ledger.
+    redelivered = staged.select(F.col("month_start").alias("redelivered")).distinct()
+    warehouse.amend("stg_gl", lambda old: _swap_months(old, staged, F.col("month_start"), redelivered))
+    warehouse.amend("raw_gl_opex_monthly", lambda old: _swap_months(old, delivered, read_period("period"), redelivered))
 
     stored = warehouse.tables().fact_opex.withColumns({"total": F.col("amount_excl"), "fact_rows": F.lit(1)})
-    rows = stack([stored, previous, _month_totals(delivered, "delivered_total")])
+    rows = stack([stored, previous, _month_totals(staged, "delivered_total")])
     months = checkpointed(total(rows, ["month_start"], "fact_rows", "total", "previous_total", "delivered_total"))
     if differing := months.where("delivered_total is not null and not total <=> delivered_total").first():
         raise IntegrityError(f"{differing.month_start} holds {differing.total}, not {differing.delivered_total}")
@@ -33,5 +41,11 @@ def replace_ledger_months(warehouse: Warehouse, delivered: DataFrame) -> DataFra
     return months.select("month_start", action.alias("action"), "fact_rows", *totals)
 
 
+def _swap_months(old: DataFrame, new: DataFrame, month: Column, redelivered: DataFrame) -> DataFrame:
+    is_redelivered = month == F.col("redelivered")
+    months = broadcast_periods(redelivered)
+    return stack([old.join(months, is_redelivered, "left_anti"), new.join(months, is_redelivered, "left_semi")])
+
+
 def _month_totals(ledger: DataFrame, name: str) -> DataFrame:
     return ledger.groupBy("month_start").agg(F.sum("amount_excl").alias(name))

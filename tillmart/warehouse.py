@@ -1,6 +1,6 @@
 """The stored layers of a warehouse. Published marts are a warehouse with only the star layer."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from tillmart.progress import Progress
 from tillmart.schemas import FEED_COLUMNS, SCHEMAS, columns_of
 from tillmart.settings import Settings
 from tillmart.sources.raw import read_feed
+from tillmart.sources.scratch import scratch_table
 from tillmart.sources.store import TableStore
 from tillmart.staging.definitions import STAGING_DEFINITIONS
 from tillmart.tables import Tables
@@ -55,6 +56,11 @@ class Warehouse:
         """Replace several tables side by side."""
         run_together(self.spark, (partial(self.write, name, frame) for name, frame in frames.items()))
 
+    def amend(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table by a function of itself, if this warehouse stores it."""
+        if self.store.exists(name):
+            self.write(name, scratch_table(change(self.store.read(name)), name))
+
     def replace_partitions(self, name: str, frame: DataFrame) -> None:
         """Replace only those fiscal years or months of a fact in which the frame has rows."""
         self.store.replace_partitions(name, self._laid_out(name, frame), PARTITIONS[name])
