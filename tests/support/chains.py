@@ -106,8 +106,9 @@ def messy_chain(seed: int = 7) -> Feeds:
     """Few, round values, so that ties, zero sums and exact limits occur. The sales end in the middle of a month."""
     rng = random.Random(seed)
     months = [months_after(date(2024, 2, 1), n) for n in range(32)]
+    amounts = ("25", "50.00", "-25.0", "0", "7.13")
     ledger = [
-        (f"{month:%Y/%m}", rng.choice(_BRANCHES), rng.choice(_ACCOUNTS), rng.choice(("25", "50.00", "-25.0", "0", "7.13")))
+        (f"{month:%Y/%m}", rng.choice(_BRANCHES), rng.choice(_ACCOUNTS), rng.choice(amounts))
         for month in months
         for _ in range(12)
     ]
@@ -207,8 +208,9 @@ def _messy_till_rows(rng: random.Random) -> list[dict]:
     for number in range(900):
         time = datetime(2024, 2, 20, 8) + timedelta(days=rng.randrange(876), minutes=rng.randrange(0, 840, 60))
         kind = rng.choice(("SALE",) * 7 + ("REFUND", "VOID"))
+        forms = (f"{time}", f"{time:%d/%m/%Y %H:%M}", f"{time.day}/{time.month}/{time:%Y %H:%M}")
         shared = {
-            "txn_datetime": rng.choice((f"{time}", f"{time:%d/%m/%Y %H:%M}", f"{time.day}/{time.month}/{time:%Y %H:%M}")),
+            "txn_datetime": rng.choice(forms),
             "branch_code": rng.choice(_BRANCHES),
             "cashier": rng.choice(("K1", "K2", "k2", "K3")),
             "source_file": rng.choice(list(_EXTRACTS)),

@@ -30,7 +30,8 @@ def test_a_report_takes_settings_and_parameters(run, sound_dir, tmp_path):
     (tmp_path / "chain.toml").write_text("vat_pct = 25")
     parameters = ("--set", 'grain=["region"]', "--set", 'measures=["sales"]', "--set", 'filters={branch="tills = 2"}')
     target = ("--out", tmp_path / "out", "--format", "csv")
-    code, _ = run("--settings", tmp_path / "chain.toml", "report", "measures_any_grain", sound_dir, *parameters, *target)
+    settings = ("--settings", tmp_path / "chain.toml")
+    code, _ = run(*settings, "report", "measures_any_grain", sound_dir, *parameters, *target)
     assert code == 0
     assert [part.read_text() for part in (tmp_path / "out").glob("*.csv")] == ["region,sales\nHills,92.00\n"]
 
@@ -41,7 +42,13 @@ def test_a_redelivered_ledger_fails_the_next_check(run, own_build, tmp_path):
     feeds = write_csv(tmp_path / "late", gl_opex_monthly=records("gl_opex_monthly", ("2025/02", "AAA1", "6000", "1")))
     assert "replaced" in run("reload-ledger", warehouse, feeds)[1]
     code, text = run("check", warehouse, tmp_path / "reports")
-    assert code == 1 and "1 checks failed" in text
+    assert code == 1 and "failed checks: control_totals\n" in text
+
+
+def test_any_table_can_be_asked_in_sql(run, sound_build):
+    question = "select sum(qty) * 111 from FACT_SALES join dim_item using (item_code) where category = 'Mains'"
+    code, text = run("sql", sound_build.warehouse.store.root, question)
+    assert code == 0 and "555" in text
 
 
 def test_extracts_are_merged_from_csv(run, tmp_path):

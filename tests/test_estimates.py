@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tests.support.chains import records, till_row, write_parquet
 from tests.support.compare import Oracle, assert_same_rows
-from tillmart import open_tables
 from tillmart.estimates.baskets import frequent_item_sets
 from tillmart.estimates.forecast import forecast_branch_sales, forecast_errors
 from tillmart.estimates.sales_index import fit_index, same_store_sales_index
@@ -31,7 +30,7 @@ def is_near(estimate, truth):
 
 def chain_with_mixes(folder, mixes):
     """A branch per mix, which gives its number of lines in each category."""
-    lines = [(f"B{no}", f"I{item}") for no, mix in enumerate(mixes) for item, count in enumerate(mix) for _ in range(count)]
+    lines = [(f"B{no}", f"I{item}") for (no, item), count in np.ndenumerate(mixes) for _ in range(count)]
     return write_parquet(
         folder,
         pos_sales=[till_row(f"T{no}", branch_code=branch, item_code=item) for no, (branch, item) in enumerate(lines)],
@@ -54,7 +53,8 @@ def test_rolled_up_sketches_count_a_transaction_once(spark, request, feeds):
     exact = Oracle(folder).rows(
         f"""
         select if(grouping(member) = 1, 'group', 'region'), coalesce(member, 'All'),
-            if(grouping(month_start) = 1, 'year', 'month'), coalesce(month_start, march), count(*), count(distinct txn_id)
+            if(grouping(month_start) = 1, 'year', 'month'), coalesce(month_start, march),
+            count(*), count(distinct txn_id)
         from (
             select *, coalesce(region, 'Unknown') as member, make_date(year(txn_date - interval 2 month), 3, 1) as march
             {SALE_LINES}
@@ -77,7 +77,8 @@ def test_ticket_quantiles_are_tickets_of_nearly_the_right_rank(spark, request, f
         group by all
         """
     )
-    for found, (*key, values) in zip(sorted(approx_ticket_quantiles(spark, folder).collect()), sorted(exact), strict=True):
+    estimated = approx_ticket_quantiles(spark, folder).collect()
+    for found, (*key, values) in zip(sorted(estimated), sorted(exact), strict=True):
         assert found[:3] == (*key, len(values))
         for name, quantile in QUANTILES.items():
             ranks = range(bisect_left(values, found[name]) + 1, bisect_right(values, found[name]) + 1)
@@ -151,7 +152,7 @@ def test_the_forecast_does_not_see_the_future(spark, sample_build):
 
 
 def test_void_risk_ranks_and_is_calibrated_on_later_transactions(spark, large_sample_dir, tmp_path):
-    scores = void_risk_scores(spark, large_sample_dir, model_dir=str(tmp_path)).select("is_void", "void_risk").toPandas()
+    scores = void_risk_scores(spark, large_sample_dir, model_dir=str(tmp_path)).toPandas()
     voids, sales = scores.is_void.sum(), (~scores.is_void).sum()
     area = (scores.void_risk.rank()[scores.is_void].sum() - voids * (voids + 1) / 2) / (voids * sales)
     assert area >= 0.7

@@ -14,7 +14,9 @@ from tillmart.sources.literals import small_frame
 
 # Deliberately corrupted text, made up for the tests, beside sound values.
 READINGS = {
-    parsing.read_integer: {"7": 7, " -12 ": -12, "0042": 42, "12345": None, "1.0": None, "+1": None, "-": None, "٣": None},
+    parsing.read_integer: {
+        "7": 7, " -12 ": -12, "0042": 42, "12345": None, "1.0": None, "+1": None, "-": None, "٣": None,
+    },
     parsing.read_amount: {
         "35": Decimal(35), " -0.5": Decimal("-0.5"), "0.00": Decimal(0), "9" * 12: Decimal("9" * 12), "9" * 13: None,
         "1.005": None, "1e3": None, ".5": None, "5.": None, "5\n": None, "": None, None: None,
@@ -71,7 +73,8 @@ def test_a_million_amounts_add_up_exactly(spark):
 
 def test_exactly_the_limit_does_not_exceed_it(spark):
     shares = small_frame(spark, [(2, 100), (2 * 10**16 + 1, 10**18), (1, 0), (1, -5)], "part bigint, whole bigint")
-    assert [row[0] for row in shares.select(exceeds_percent("part", "whole", 2)).collect()] == [False, True, False, False]
+    verdicts = shares.select(exceeds_percent("part", "whole", 2)).collect()
+    assert [row[0] for row in verdicts] == [False, True, False, False]
 
 
 def test_settings_are_read_from_toml():

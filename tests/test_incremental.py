@@ -7,7 +7,7 @@ import pytest
 from tests.support.chains import records, write_parquet
 from tests.support.compare import Oracle, assert_same_rows, files_under
 from tillmart import open_tables
-from tillmart.errors import GateError, IntegrityError
+from tillmart.errors import GateError, IntegrityError, TillmartError
 from tillmart.incremental.costs import apply_costs
 from tillmart.incremental.ledger import replace_ledger_months
 from tillmart.incremental.lines import StoredLines, merge_loads
@@ -34,7 +34,7 @@ def test_loads_in_reverse_order_and_repeated_equal_a_rebuild(spark, messy_dir, t
     lines.verify(raw)
     with pytest.raises(IntegrityError):
         lines.verify(first_extract)
-    with pytest.raises(ValueError, match="new number"):
+    with pytest.raises(TillmartError, match="new number"):
         lines.load(2, first_extract)
 
 
@@ -56,7 +56,8 @@ def test_new_costs_restate_only_the_year_that_they_reach(spark, own_build, tmp_p
 def test_redelivered_months_are_replaced_whole(spark, own_build, tmp_path):
     warehouse = own_build.warehouse
     february = files_under(f"{warehouse.store.path('fact_opex')}/month_start=2025-02-01")
-    lines = [("2025/03", "AAA1", "6000", "7")] * 2 + [("2025/04", "AAA1", "6000", "-1"), ("2025/02", "AAA1", "6000", "x")]
+    lines = [("2025/03", "AAA1", "6000", "7")] * 2
+    lines += [("2025/04", "AAA1", "6000", "-1"), ("2025/02", "AAA1", "6000", "x")]
     ledger = delivery(spark, tmp_path, "gl_opex_monthly", *lines)
 
     expected = [

@@ -13,7 +13,10 @@ from tillmart.reports.stores import ops_alerts
 
 @pytest.fixture
 def cells(spark, sound_build):
-    return lambda grain, measures, **filters: measures_any_grain(spark, sound_build.marts.root, grain, measures, filters).collect()
+    def cells_of(grain, measures, **filters):
+        return measures_any_grain(spark, sound_build.marts.root, grain, measures, filters).collect()
+
+    return cells_of
 
 
 def test_there_are_31_measures():
@@ -52,7 +55,7 @@ def test_unknown_names_are_refused(spark, sound_dir, request_):
 @pytest.mark.parametrize(
     ("report", "grain", "measures", "kept"),
     [
-        ("weekly_store_kpis", "branch_code, week_start", "transactions, avg_ticket, drink_attach_pct", "transactions > 0"),
+        ("weekly_store_kpis", "branch_code, week_start", "transactions, avg_ticket, drink_attach_pct", "true"),
         ("category_mix", "category", "units, sales, sales_mix_pct, gp_pct", "category != 'Unknown'"),
         ("last_year_comparison", "branch_code, month_start", "sales, sales_ly, gp_pct_ly", "sales_ly is not null"),
         ("executive_summary", "fiscal_year", "ebitda, sales_vs_budget_pct, lfl_growth_pct", "true"),

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tillmart.operators import joins
 from tillmart.operators.concurrency import run_together
-from tillmart.operators.dedupe import keep_least
+from tillmart.operators.dedupe import keep_least, keep_least_counted
+from tillmart.sources import files
 from tillmart.sources.batched import KeyedTable, SummedTable
 from tillmart.sources.literals import small_frame
-from tillmart.sources.scratch import scratch_folder
+from tillmart.sources.scratch import scratch_folder, temporary_table
 
 PAIRS = "key string, value bigint"
 
 
 def test_the_least_row_is_kept_whole_with_nulls_last(spark):
     rows = small_frame(spark, [(1, None, 0), (1, "b", None), (1, "b", 9), (2, None, None)], "k int, a string, b int")
-    assert_same_rows(keep_least(rows, ["k"], ["a", "b"]).collect(), [(1, "b", 9, 3), (2, None, None, 1)])
+    assert_same_rows(keep_least(rows, ["k"], ["a", "b"]).collect(), [(1, "b", 9), (2, None, None)])
+    counted = keep_least_counted(rows, ["k"], ["a", "b"], nullable=["a", "b"])
+    assert_same_rows(counted.collect(), [(1, "b", 9, 3), (2, None, None, 1)])
 
 
 @pytest.mark.parametrize(("words", "at_most"), [(1, 10_000), (joins.BITMAP_WORDS, 110)])
@@ -51,6 +54,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with temporary_table(spark.range(3)) as table:
+        part = table.inputFiles()[0]
+        assert table.count() == 3 and files.exists(spark, part)
+    assert not files.exists(spark, part)
+
+
 def test_a_batch_withdraws_only_earlier_rows_and_may_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     assert table.current().isEmpty()

@@ -37,7 +37,7 @@ def test_every_raw_row_is_accounted_for(spark, sound_dir):
 def test_a_lost_line_stops_the_accounting(spark, sound_dir):
     tables = open_tables(spark, sound_dir)
     with pytest.raises(IntegrityError):
-        account_for_rows(tables.raw_pos_sales, tables.settled_lines.where("txn_id != 'T2'"))
+        account_for_rows(tables.raw_pos_sales, tables.counted_lines.where("txn_id != 'T2'"))
 
 
 def test_a_cost_applies_from_its_first_day(sound_build):
@@ -51,7 +51,8 @@ def test_the_till_price_settles_rival_listings(sound_build):
 
 
 def test_budget_headers_may_be_written_as_in_a_spreadsheet(spark):
-    sheet = small_frame(spark, [("a-1", "Sales", "5", " ")], "Branch string, Measure string, `Mar-24` string, `Apr-24` string")
+    schema = "Branch string, Measure string, `Mar-24` string, `Apr-24` string"
+    sheet = small_frame(spark, [("a-1", "Sales", "5", " ")], schema)
     assert stage_budget(sheet).collect() == [("A1", date(2024, 3, 1), "Sales", 5)]
     with pytest.raises(FeedError):
         stage_budget(sheet.withColumnRenamed("Apr-24", "Total"))

@@ -64,7 +64,8 @@ def test_the_facts_equal_the_batch_build(spark, messy_dir, oracle, replay, tmp_p
 def test_daily_sales_count_a_torn_transaction_once(spark, oracle, replay, tmp_path):
     expected = oracle.rows(
         """
-        select branch_code, txn_date, count(*) filter (fate = 'sale'), count(distinct txn_id) filter (txn_type = 'SALE'),
+        select branch_code, txn_date, count(*) filter (fate = 'sale'),
+            count(distinct txn_id) filter (txn_type = 'SALE'),
             round(sum(if(fate = 'sale', net_incl, 0)) / 1.15, 2)::decimal(18, 2),
             round(sum(if(fate = 'void', net_incl, 0)) / 1.15, 2)::decimal(18, 2)
         from judged_till_rows where fate in ('sale', 'void') group by all
@@ -81,7 +82,8 @@ def test_discount_alerts_equal_a_day_by_day_search(spark, oracle, replay, tmp_pa
             if end.isoweekday() == 7:
                 gross[branch, end] += charged
                 discount[branch, end] += given
-    expected = [(*span, float(100 * discount[span] / total)) for span, total in gross.items() if 0 < total < 50 * discount[span]]
+    exceeding = [span for span in gross if 0 < gross[span] < 50 * discount[span]]
+    expected = [(*span, float(100 * discount[span] / gross[span])) for span in exceeding]
     alerts = replay(DiscountAlertStream(spark, str(tmp_path)))
     assert_same_rows(alerts.drop("gross_sales", "discount").collect(), expected)
 
@@ -107,7 +109,8 @@ def test_feed_quality_counts_no_batch_twice(spark, messy_dir, oracle, replay, tm
 
 def test_silences_equal_the_gaps_between_all_signals(spark, oracle, replay, tmp_path):
     signals = defaultdict(list)
-    for branch, time in oracle.rows("select branch_code, txn_ts from typed_till_rows where reason is null and cashier <> 'TEST'"):
+    heard = oracle.rows("select branch_code, txn_ts from typed_till_rows where reason is null and cashier <> 'TEST'")
+    for branch, time in heard:
         if datetime(2024, 3, 1) <= time < datetime(2027, 3, 1):
             signals[branch].append(time)
     expected = [

@@ -10,7 +10,7 @@ from tillmart.measures.formulas import present
 from tillmart.measures.monthly import monthly_totals, roll_up
 from tillmart.operators.joins import broadcast_periods
 from tillmart.operators.summing import of_others, sums, total, with_group_totals
-from tillmart.sources.scratch import scratch_table
+from tillmart.sources.scratch import checkpointed
 
 
 def cost_driver_gaps(spark: SparkSession, source: Source) -> DataFrame:
@@ -18,7 +18,7 @@ def cost_driver_gaps(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     money = tables.settings.money
     keys = ["fiscal_year", "branch_code"]
-    sales = scratch_table(total(entries.sales(tables), keys, "sales"), "branch-years")
+    sales = checkpointed(total(entries.sales(tables), keys, "sales"))
     years = sales.groupBy("fiscal_year").agg(F.sum("sales").alias("group_sales"))
     costs = total(entries.operating_costs(tables), [*keys, "account_code"], "opex")
     accounts = (

@@ -9,7 +9,8 @@ compared as (
         own.*,
         coalesce(sold.net, 0) as net,
         sum(amount) over (partition by fiscal_year, account_code) - amount as others_amount,
-        (select sum(net) from sold o where o.fiscal_year = own.fiscal_year and o.branch_code <> own.branch_code) as others_net
+        (select sum(net) from sold o where o.fiscal_year = own.fiscal_year and o.branch_code <> own.branch_code)
+            as others_net
     from spent own left join sold using (fiscal_year, branch_code)
 )
 select

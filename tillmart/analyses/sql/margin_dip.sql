@@ -1,6 +1,7 @@
 select
     coalesce(dim_item.category, 'Unknown') as category,
-    case when txn_date <= '2025-03-31' then 'before' when txn_date <= '2025-06-30' then 'during' else 'after' end as phase,
+    case when txn_date <= '2025-03-31' then 'before' when txn_date <= '2025-06-30' then 'during' else 'after' end
+        as phase,
     {cents:sum(net_incl)} as sales,
     {percent:sum(profit_incl); sum(net_incl)} as gp_pct,
     {exact:sum(gross_incl)} / nullif(sum(qty), 0) as avg_selling_price,

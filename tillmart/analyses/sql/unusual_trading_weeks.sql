@@ -7,13 +7,15 @@ spine as (
     group by branch_code
 ),
 weeks as (
-    select branch_code, week_start, coalesce(sales, 0) as sales from spine left join traded using (branch_code, week_start)
+    select branch_code, week_start, coalesce(sales, 0) as sales
+        from spine left join traded using (branch_code, week_start)
 ),
 tested as (
     select own.*, list(earlier.sales order by earlier.sales) as history
     from weeks own
     join weeks earlier
-        on earlier.branch_code = own.branch_code and earlier.week_start between own.week_start - 56 and own.week_start - 7
+        on earlier.branch_code = own.branch_code
+            and earlier.week_start between own.week_start - 56 and own.week_start - 7
     where own.week_start + 6 <= (select last_day from last_sale)
     group by all
     having count(*) = 8

@@ -13,6 +13,12 @@ from tillmart.warehouse import Warehouse
 Source = str | Tables
 
 
+def is_warehouse(spark: SparkSession, source: Source) -> bool:
+    """Whether the source is a folder in which a build has stored any layer."""
+    largest_tables = "{raw_pos_sales,settled_lines,fact_sales}.parquet"
+    return isinstance(source, str) and files.has_matches(spark, f"{source}/{largest_tables}")
+
+
 def open_tables(spark: SparkSession, source: Source, settings: Settings = Settings()) -> Tables:
     """The tables in a folder. Tables that are already open are passed through, with their own settings.
 
@@ -21,7 +27,7 @@ def open_tables(spark: SparkSession, source: Source, settings: Settings = Settin
     """
     if isinstance(source, Tables):
         return source
-    if files.has_matches(spark, f"{source}/{{raw_pos_sales,settled_lines,fact_sales}}.parquet"):
+    if is_warehouse(spark, source):
         return Warehouse(spark, source, settings).tables()
     marts = Marts(spark, source, settings)
     if marts.current_folder():

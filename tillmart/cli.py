@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import re
 import sys
 import tomllib
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
@@ -33,6 +34,8 @@ from tillmart.warehouse import Warehouse
 SHOWN_ROWS = 50
 STREAM_JOBS = ("facts", "daily-sales", "discount-alerts", "feed-quality", "silent-branches")
 
+_SOURCE_HELP = "a warehouse, published marts, or raw feeds as Parquet"
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code is 1 if a gate or an integrity test stopped it."""
@@ -73,7 +76,7 @@ def _check(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     result = check_warehouse(spark, open_tables(spark, args.warehouse, settings), TableStore(spark, args.reports))
     _show(result.report)
     if result.broken:
-        raise GateError(f"{len(result.broken)} checks failed")
+        raise GateError(f"failed checks: {', '.join(result.broken)}")
 
 
 def _report(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -86,6 +89,13 @@ def _report(spark: SparkSession, settings: Settings, args: Namespace) -> None:
         _show(result.orderBy(result.columns))
 
 
+def _sql(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Ask a question of your own, in Spark SQL, of any raw, staging or star table."""
+    tables = open_tables(spark, args.source, settings)
+    tables.create_views(*{word for word in re.findall(r"\w+", args.statement.lower()) if word in tables})
+    _show(spark.sql(args.statement))
+
+
 def _land_lines(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Land daily till files from a table of their text lines."""
     _show(land_pos_file_lines(spark, args.source, args.target).groupBy("is_malformed").count())
@@ -161,12 +171,16 @@ def _parser() -> ArgumentParser:
 
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="name", help="see the command list")
-    report.add_argument("source", help="a warehouse, published marts, or raw feeds as Parquet")
+    report.add_argument("source", help=_SOURCE_HELP)
     report.add_argument("--set", type=_parameter, action="append", default=[], help="a parameter as name=TOML-value")
     report.add_argument("--out", help="a folder to store all rows in, instead of showing the first")
     report.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     report.add_argument("--overwrite", action="store_true", help="replace that folder if it exists")
 
+    sql = command("sql", _sql)
+    sql.add_argument("source", help=_SOURCE_HELP)
+    sql.add_argument("statement")
+
     land_lines = command("land-lines", _land_lines)
     land_lines.add_argument("source", help="the folder that holds pos_file_lines.parquet")
     land_lines.add_argument("target", help="the folder for the raw rows and the quarantine")

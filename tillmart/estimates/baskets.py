@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillmart.catalog import Source, open_tables
 from tillmart.measures import entries
 from tillmart.sources.literals import small_frame
-from tillmart.sources.scratch import scratch_table
+from tillmart.sources.scratch import checkpointed, temporary_table
 
 _SCHEMA = "item_set string, set_size int, baskets bigint, support_pct double, lift double"
 
@@ -23,15 +23,17 @@ def frequent_item_sets(
     FP-growth merges baskets into prefix trees, so a catering order is never expanded into its subsets.
     """
     lines = entries.sales(open_tables(spark, source)).where(entries.is_sale())
-    baskets = scratch_table(lines.groupBy("txn_id").agg(F.collect_set("item_code").alias("items")).drop("txn_id"), "baskets")
-    basket_count = baskets.count()
-    threshold = max(min_baskets, math.ceil(basket_count * Fraction(str(min_support_pct)) / 100))
-    if basket_count < threshold:
-        return small_frame(spark, [], _SCHEMA)
-
-    # FP-growth rounds its share up to a count. Half a basket less keeps float error from raising that by one.
-    miner = FPGrowth(minSupport=(threshold - 0.5) / basket_count, numPartitions=spark.sparkContext.defaultParallelism)
-    found = scratch_table(miner.fit(baskets).freqItemsets, "item-sets")
+    contents = lines.groupBy("txn_id").agg(F.collect_set("item_code").alias("items")).select("items")
+    with temporary_table(contents) as baskets:
+        basket_count = baskets.count()
+        threshold = max(min_baskets, math.ceil(basket_count * Fraction(str(min_support_pct)) / 100))
+        if basket_count < threshold:
+            return small_frame(spark, [], _SCHEMA)
+        # FP-growth rounds its share up to a count. Half a basket less keeps float error from raising that by one.
+        support = (threshold - 0.5) / basket_count
+        miner = FPGrowth(minSupport=support, numPartitions=spark.sparkContext.defaultParallelism)
+        found = checkpointed(miner.fit(baskets).freqItemsets)
+
     share = F.col("freq") / basket_count
     singles = found.where(F.size("items") == 1).select(F.get("items", 0).alias("item"), share.alias("item_share"))
     members = found.where(F.size("items") > 1).withColumn("item", F.explode("items")).join(singles, "item")

@@ -16,11 +16,11 @@ from tillmart.estimates.sales_index import fit_index, full_months
 from tillmart.functions.fiscal import months_after
 from tillmart.functions.money import ratio
 from tillmart.measures import entries
-from tillmart.measures.branches import is_like_for_like, with_branch
+from tillmart.measures.branches import is_like_for_like
 from tillmart.operators.joins import broadcast_periods
 from tillmart.operators.summing import total
 from tillmart.sources.literals import small_frame
-from tillmart.sources.scratch import scratch_folder, scratch_table
+from tillmart.sources.scratch import checkpointed, scratch_folder
 from tillmart.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
@@ -43,8 +43,8 @@ def forecast_branch_sales(
     """
     tables = open_tables(spark, source)
     money = tables.settings.money
-    months = scratch_table(total(entries.sales(tables), ["branch_code", "month_start"], "sales"), "branch-months")
-    history = full_months(with_branch(tables, months.where(F.col("month_start") < first_month), "open_date", "close_date"))
+    months = checkpointed(total(entries.sales(tables), ["branch_code", "month_start"], "sales"))
+    history = full_months(tables, months.where(F.col("month_start") < first_month))
     index = fit_index(history)
     targets = [months_after(first_month, ahead) for ahead in range(horizon_months)]
 
@@ -79,9 +79,10 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 def project_index(index: dict[date, float], target: date) -> float:
     """The index of a later month: that month in each earlier year, grown at the average yearly rate."""
-    pairs = [(index[months_after(month, -12)], now) for month, now in index.items() if months_after(month, -12) in index]
-    growth = sum(now for _, now in pairs) / sum(then for then, _ in pairs) if pairs else 1.0
-    alike = [value * growth ** (target.year - month.year) for month, value in index.items() if month.month == target.month]
+    later = [month for month in index if months_after(month, -12) in index]
+    year_before = sum(index[months_after(month, -12)] for month in later)
+    growth = sum(index[month] for month in later) / year_before if later else 1.0
+    alike = [index[month] * growth ** (target.year - month.year) for month in index if month.month == target.month]
     return fmean(alike or index.values() or [0.0])
 
 
@@ -89,4 +90,5 @@ def _levels(history: DataFrame, index: dict[date, float], first_month: date) ->
     months = small_frame(history.sparkSession, index.items(), "month_start date, index double")
     weight = F.pow(0.5, F.months_between(F.lit(first_month), "month_start") / HALF_LIFE_MONTHS)
     level = ratio(F.sum(weight * F.col("sales")), F.sum(weight * F.col("index")))
-    return history.join(broadcast_periods(months), "month_start").groupBy("branch_code").agg(level.alias("level"))
+    indexed = history.join(broadcast_periods(months), "month_start")
+    return indexed.groupBy("branch_code").agg(level.alias("level"))

@@ -16,9 +16,10 @@ from tillmart.errors import TillmartError
 from tillmart.measures import entries
 from tillmart.measures.branches import with_branch
 from tillmart.operators.joins import broadcast_periods
-from tillmart.operators.summing import sums, total
-from tillmart.sources.literals import array_literal, small_frame
+from tillmart.operators.summing import total
+from tillmart.sources.literals import small_frame
 from tillmart.sources.scratch import checkpointed
+from tillmart.tables import Tables
 
 TOLERANCE = 1e-11
 MAX_PASSES = 500
@@ -30,18 +31,20 @@ def same_store_sales_index(spark: SparkSession, source: Source) -> DataFrame:
     Months are linked through the branches that they share. The first month of each linked group is 100.
     """
     tables = open_tables(spark, source)
-    months = total(entries.sales(tables), ["branch_code", "month_start"], "sales")
-    cells = checkpointed(full_months(with_branch(tables, months, "open_date", "close_date")))
+    cells = full_months(tables, total(entries.sales(tables), ["branch_code", "month_start"], "sales"))
     index = small_frame(spark, fit_index(cells).items(), "month_start date, sales_index double")
-    totals = cells.groupBy("month_start").agg(F.count("*").alias("branch_count"), *sums("sales"))
-    return totals.join(broadcast_periods(index), "month_start").withColumn("sales", tables.settings.money.rounded("sales"))
+    totals = cells.groupBy("month_start").agg(
+        F.count("*").alias("branch_count"), tables.settings.money.rounded(F.sum("sales")).alias("sales")
+    )
+    return totals.join(broadcast_periods(index), "month_start")
 
 
-def full_months(months: DataFrame) -> DataFrame:
+def full_months(tables: Tables, months: DataFrame) -> DataFrame:
     """The branch months with positive sales in which the branch was open from the first day to the last."""
+    had_opened = F.col("open_date") <= F.col("month_start")
     stayed_open = F.isnull("close_date") | (F.col("close_date") >= F.last_day("month_start"))
-    cells = months.where((F.col("open_date") <= F.col("month_start")) & stayed_open & (F.col("sales") > 0))
-    return cells.select("branch_code", "month_start", "sales")
+    cells = with_branch(tables, months.where("sales > 0"), "open_date", "close_date").where(had_opened & stayed_open)
+    return checkpointed(cells.select("branch_code", "month_start", "sales"))
 
 
 def fit_index(cells: DataFrame) -> dict[date, float]:
@@ -61,13 +64,14 @@ def fit_index(cells: DataFrame) -> dict[date, float]:
 def _cohorts(cells: DataFrame, months: list[date]) -> DataFrame:
     """Sales per ``month`` and set of ``months`` traded. Branches with the same set act as one."""
     numbered = cells.withColumn("month", (F.array_position(F.lit(months), F.col("month_start")) - 1).cast("int"))
-    branches = numbered.groupBy("branch_code").agg(F.sort_array(F.collect_list(F.struct("month", "sales"))).alias("cells"))
-    return total(branches.select(F.col("cells.month").alias("months"), F.inline("cells")), ["months", "month"], "sales")
+    in_order = F.sort_array(F.collect_list(F.struct("month", "sales")))
+    branches = numbered.groupBy("branch_code").agg(in_order.alias("cells"))
+    return total(branches.selectExpr("cells.month as months", "inline(cells)"), ["months", "month"], "sales")
 
 
 def _flows(cohorts: DataFrame, index: np.ndarray) -> np.ndarray:
     """At (i, j), the sales in month i of the cohorts that also have month j, each over its summed index."""
-    current = array_literal(index)
+    current = F.lit(index)
     summed_index = F.aggregate("months", F.lit(0.0), lambda so_far, month: so_far + current[month])
     weighted = cohorts.select("month", "months", (F.col("sales") / summed_index).alias("flow"))
     pairs = total(weighted.withColumn("other", F.explode("months")), ["month", "other"], "flow")

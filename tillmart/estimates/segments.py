@@ -4,27 +4,39 @@ K-means often settles in a poor grouping, and MLlib's takes one start per fit. H
 each pass over the branches, and after a few passes only the most promising ones go on.
 """
 
-from itertools import count
+from itertools import count, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.catalog import Source, open_tables
+from tillmart.functions.columns import reusable
 from tillmart.measures import entries
-from tillmart.operators.joins import attach
-from tillmart.sources.literals import array_literal, small_frame
-from tillmart.sources.scratch import checkpointed, scratch_table
+from tillmart.operators.joins import attach, broadcast_if_small
+from tillmart.sources.literals import small_frame
+from tillmart.sources.scratch import checkpointed
 from tillmart.tables import Tables
 
 STARTS = 96
 FINALISTS = 4
-# A pass that lowers the sum of squared distances by less than this share of it has moved no branch that matters.
-TOLERANCE = 1e-9
+# The fit ends once a pass lowers the sum of squared distances by less than this share of it.
+TOLERANCE = 1e-6
+
+Centres = list[list[float]]
 
 _SCHEMA = "branch_code string, sale_lines bigint, segment int, distance double"
 
 
+class Grouping(NamedTuple):
+    """Some centres, the sum of squared distances to them, and the means of the branches nearest to each."""
+
+    cost: float
+    centres: Centres
+    means: Centres
+
+
 def branch_segments(spark: SparkSession, source: Source, segments: int = 4, min_lines: int = 100) -> DataFrame:
     """Each sizeable branch's segment, and the distance of its category shares from the segment's mean.
 
@@ -34,89 +46,97 @@ def branch_segments(spark: SparkSession, source: Source, segments: int = 4, min_
     profiles = _profiles(open_tables(spark, source), min_lines)
     if profiles.isEmpty():
         return small_frame(spark, [], _SCHEMA)
-    placed = _placed(profiles, fit_centres(profiles, segments)[None])
-    return placed.select(
-        "branch_code", "sale_lines", (F.col("centre") + 1).alias("segment"), F.sqrt("squared_distance").alias("distance")
-    )
-
-
-def fit_centres(profiles: DataFrame, segments: int) -> np.ndarray:
-    """The mean ``profile`` of each segment in the best grouping found, in order of least ``branch_code``."""
-    starts = _seeds(profiles, segments)
-    costs = np.full(len(starts), np.inf)
-    for passes in count(1):
-        earlier_costs = costs
-        starts, costs = _improved(profiles, starts)
-        kept = np.argsort(costs, kind="stable")[: max(FINALISTS, STARTS >> max(passes - 2, 0))]
-        if np.all(costs[kept] >= earlier_costs[kept] * (1 - TOLERANCE)):
-            return starts[kept[0]]
-        starts, costs = starts[kept], costs[kept]
+    centres = fit_centres(profiles, segments)
+    groups = _groups(profiles, [centres])
+    numbered = [(group.centre, segment, group.mean) for segment, group in enumerate(groups, 1)]
+    means = small_frame(spark, numbered, "centre int, segment int, mean array<double>")
+    distance = F.expr(f"sqrt({_squared_distance('mean', len(centres[0]))})").alias("distance")
+    placed = _placed(profiles, [centres]).join(broadcast_if_small(means), "centre")
+    return placed.select("branch_code", "sale_lines", "segment", distance)
+
+
+def fit_centres(profiles: DataFrame, segments: int) -> Centres:
+    """The centres of the best grouping that Lloyd's algorithm finds from any start."""
+    starts, best = _seeds(profiles, segments), None
+    for passes in count():
+        by_start = (list(groups) for _, groups in groupby(_groups(profiles, starts), attrgetter("start")))
+        # A start that has lost a segment drops out.
+        found = sorted(
+            Grouping(sum(group.cost for group in groups), starts[groups[0].start], [group.mean for group in groups])
+            for groups in by_start
+            if len(groups) == len(starts[0])
+        )
+        if best and (not found or found[0].cost >= best.cost * (1 - TOLERANCE)):
+            return best.centres
+        best = found[0]
+        starts = [grouping.means for grouping in found[: max(FINALISTS, STARTS >> passes)]]
 
 
 def _profiles(tables: Tables, min_lines: int) -> DataFrame:
     items = entries.sales(tables).where(entries.is_sale()).groupBy("branch_code", "item_code").count()
     counts = entries.with_category(tables, items).groupBy("branch_code", "category").agg(F.sum("count").alias("lines"))
-    counts = scratch_table(counts.join(tables.dim_branch.select("branch_code"), "branch_code"), "category-lines")
     branches = counts.groupBy("branch_code").agg(
         F.sum("lines").alias("sale_lines"),
         F.map_from_entries(F.collect_list(F.struct("category", "lines"))).alias("lines"),
     )
-    categories = counts.agg(F.sort_array(F.collect_set("category")).alias("categories"))
+    listed = tables.dim_branch.select("branch_code")
+    sizeable = checkpointed(branches.where(F.col("sale_lines") >= min_lines).join(listed, "branch_code"))
+    categories = sizeable.select(F.explode("lines")).agg(F.sort_array(F.collect_set("key")).alias("categories"))
     shares = F.transform("categories", lambda name: F.coalesce(F.col("lines")[name], F.lit(0)) / F.col("sale_lines"))
-    sizeable = attach(branches.where(F.col("sale_lines") >= min_lines), categories)
-    return checkpointed(sizeable.select("branch_code", "sale_lines", shares.alias("profile")))
+    return checkpointed(attach(sizeable, categories).select("branch_code", "sale_lines", shares.alias("profile")))
 
 
-def _seeds(profiles: DataFrame, segments: int) -> np.ndarray:
+def _seeds(profiles: DataFrame, segments: int) -> list[Centres]:
     """K-means++ for every start: each next centre is a branch drawn in proportion to its squared distance.
 
     A draw is the winner of an exponential race on a hash of the branch, so reruns draw alike.
     """
-    starts = np.empty((STARTS, 0, len(profiles.first().profile)))
-    candidates = _per_start(profiles, STARTS).withColumn("squared_distance", F.lit(1.0))
+    starts: list[Centres] = [[] for _ in range(STARTS)]
     for draw in range(segments):
+        if draw:
+            candidates = _placed(profiles, starts)
+        else:
+            candidates = _per_start(profiles, STARTS).withColumn("squared_distance", F.lit(1.0))
         uniform = (F.pmod(F.xxhash64("branch_code", "start", F.lit(draw)), F.lit(2**52)) + 1) / 2**52
-        winner = F.min_by("profile", -F.ln(uniform) / F.col("squared_distance"))
-        drawn = sorted(candidates.where("squared_distance > 0").groupBy("start").agg(winner).collect())
-        if not drawn:
-            break
-        starts = np.concatenate([starts, [[profile] for _, profile in drawn]], axis=1)
-        candidates = _placed(profiles, starts)
+        # A branch that is already a centre has no time in the race, and cannot win it.
+        winner = F.min_by("profile", F.try_divide(-F.ln(uniform), "squared_distance"))
+        for start, profile in candidates.groupBy("start").agg(winner).dropna().collect():
+            starts[start].append(profile)
     return starts
 
 
-def _improved(profiles: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One pass of Lloyd's algorithm: the new centres, and the cost of the old ones.
-
-    A start that has lost a segment gets an infinite cost.
-    """
-    _, segments, width = starts.shape
+def _groups(profiles: DataFrame, starts: list[Centres]) -> list[Row]:
+    """The ``cost`` and the ``mean`` of each centre's branches, ordered by start and least branch code."""
+    mean = ", ".join(f"avg(profile[{axis}])" for axis in range(len(starts[0][0])))
     groups = _placed(profiles, starts).groupBy("start", "centre").agg(
         F.min("branch_code").alias("least_code"),
         F.sum("squared_distance").alias("cost"),
-        F.array(*(F.avg(F.get("profile", axis)) for axis in range(width))).alias("mean"),
+        F.expr(f"array({mean})").alias("mean"),
     )
-    by_start = [[] for _ in starts]
-    for group in sorted(groups.collect(), key=lambda group: group.least_code):
-        by_start[group.start].append(group)
-    moved, costs = starts.copy(), np.full(len(starts), np.inf)
-    for start, own in enumerate(by_start):
-        if len(own) == segments:
-            moved[start], costs[start] = [group.mean for group in own], sum(group.cost for group in own)
-    return moved, costs
+    return sorted(groups.collect(), key=attrgetter("start", "least_code"))
 
 
-def _placed(profiles: DataFrame, starts: np.ndarray) -> DataFrame:
+def _placed(profiles: DataFrame, starts: list[Centres]) -> DataFrame:
     """Each branch once per ``start``, with that start's nearest ``centre`` and the ``squared_distance`` to it."""
-    _, segments, width = starts.shape
-    distances = (
-        " + ".join(f"pow(profile[{axis}] - centres[{centre}][{axis}], 2)" for axis in range(width))
+    centres = small_frame(profiles.sparkSession, enumerate(starts), "start int, centres array<array<double>>")
+    rows = _per_start(profiles, len(starts)).join(broadcast_if_small(centres), "start")
+    nearest = _nearest(len(starts[0]), len(starts[0][0]))
+    return rows.withColumn("nearest", nearest).select(*profiles.columns, "start", "nearest.*")
+
+
+def _per_start(profiles: DataFrame, starts: int) -> DataFrame:
+    return profiles.selectExpr("*", f"explode(sequence(0, {starts - 1})) as start")
+
+
+@reusable
+def _nearest(segments: int, width: int) -> Column:
+    options = (
+        F.expr(f"struct({_squared_distance(f'centres[{centre}]', width)} as squared_distance, {centre} as centre)")
         for centre in range(segments)
     )
-    options = (F.expr(f"struct({distance} as squared_distance, {no} as centre)") for no, distance in enumerate(distances))
-    rows = _per_start(profiles, len(starts)).withColumn("centres", array_literal(starts)[F.col("start")])
-    return rows.withColumn("nearest", F.array_min(F.array(*options))).select(*profiles.columns, "start", "nearest.*")
+    return F.array_min(F.array(*options))
 
 
-def _per_start(profiles: DataFrame, starts: int) -> DataFrame:
-    return profiles.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+def _squared_distance(point: str, width: int) -> str:
+    """Spelt out axis by axis, because Spark generates no code for ``zip_with``."""
+    return " + ".join(f"pow(profile[{axis}] - {point}[{axis}], 2)" for axis in range(width))

@@ -47,7 +47,8 @@ def approx_ticket_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and the upper ticket sizes per region and fiscal year, which the average ticket hides."""
     tables = open_tables(spark, source)
     tickets = total(entries.sales(tables).where(entries.is_sale()), ["fiscal_year", "branch_code", "txn_id"], "sales")
-    regions = with_branch(tables, tickets, "region").groupBy("fiscal_year", entries.or_unknown("region").alias("region"))
+    region = entries.or_unknown("region").alias("region")
+    regions = with_branch(tables, tickets, "region").groupBy("fiscal_year", region)
     quantiles = F.percentile_approx("sales", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return regions.agg(
         F.count("*").alias("tickets"),

@@ -8,7 +8,6 @@ trust the lift of a rare cashier far too much.
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -18,11 +17,10 @@ from pyspark.sql import functions as F
 
 from tillmart.catalog import Source, open_tables
 from tillmart.measures import entries
-from tillmart.operators.concurrency import run_together
 from tillmart.operators.joins import broadcast_if_small
-from tillmart.operators.summing import sums, total
+from tillmart.operators.summing import total
 from tillmart.sources.literals import small_frame
-from tillmart.sources.scratch import scratch_folder, scratch_table
+from tillmart.sources.scratch import scratch_folder, temporary_table
 from tillmart.sources.store import TableStore
 from tillmart.tables import Tables
 
@@ -33,6 +31,8 @@ FOLDS = 5
 # Every value is taken to have had this many voids, just as expected, before its own are counted.
 PRIOR_VOIDS = 2.0
 
+_SCORE_COLUMNS = ("txn_id", "txn_date", "branch_code", "cashier", "is_void", "void_risk")
+
 
 def void_risk_scores(
     spark: SparkSession, source: Source, score_from: date = date(2026, 3, 1), model_dir: str | None = None
@@ -42,11 +42,10 @@ def void_risk_scores(
     The area under the ROC curve of those scores is stored with the model, as ``evaluation``.
     """
     store = TableStore(spark, model_dir or scratch_folder(spark, "void-risk"))
-    transactions = scratch_table(transactions_of(open_tables(spark, source)), "transactions")
     is_later = F.col("txn_date") >= score_from
-    train(transactions.where(~is_later), store)
-    scored = score(transactions.where(is_later), store)
-    scores = store.keep("scores", scored.select("txn_id", "txn_date", "branch_code", "cashier", "is_void", "void_risk"))
+    with temporary_table(transactions_of(open_tables(spark, source))) as transactions:
+        train(transactions.where(~is_later), store)
+        scores = store.keep("scores", score(transactions.where(is_later), store).select(*_SCORE_COLUMNS))
 
     area = area_under_roc(scores)
     logger.info("area under the ROC curve from %s on: %s", score_from, area)
@@ -65,31 +64,17 @@ def transactions_of(tables: Tables) -> DataFrame:
 
 def train(transactions: DataFrame, store: TableStore) -> None:
     """Store the ``lifts`` and the ``regression``. Transactions that look alike are fitted as one weighted row."""
-    spark = store.spark
     fold = F.pmod(F.unix_date("txn_date"), F.lit(FOLDS)).alias("fold")
-    label = F.col("is_void").cast("double").alias("label")
-    cells = scratch_table(transactions.groupBy(fold, *ATTRIBUTES, label).agg(F.count("*").alias("weight")), "void-cells")
-    cells = cells.withColumn("voids", F.col("label") * F.col("weight"))
-    void_share = cells.agg(F.try_divide(F.sum("voids"), F.sum("weight"))).scalar()
-    seen = cells.unpivot(["fold", "voids", (F.col("weight") * void_share).alias("expected")], ATTRIBUTES, "attribute", "value")
-    folds = scratch_table(total(seen, ["attribute", "value", "fold"], "voids", "expected"), "void-counts")
-
-    same_value = Window.partitionBy("attribute", "value")
-    elsewhere = folds.withColumns({name: F.sum(name).over(same_value) - F.col(name) for name in ("voids", "expected")})
-    examples = _with_features(cells, elsewhere.withColumn("lift", _lift()), "fold").select("features", "label", "weight")
-    # One ordinary example of each kind keeps the fit defined on a history without voids.
-    anchors = spark.range(2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), len(ATTRIBUTES))), F.col("id").cast("double"), F.lit(1)
-    )
-    regression = LogisticRegression(weightCol="weight", regParam=1e-4)
-    lifts = folds.groupBy("attribute", "value").agg(*sums("voids", "expected")).withColumn("lift", _lift())
-    run_together(
-        spark,
-        [
-            partial(store.write, "lifts", lifts),
-            lambda: regression.fit(examples.union(anchors)).write().overwrite().save(f"{store.root}/regression"),
-        ],
-    )
+    alike = transactions.groupBy(fold, *ATTRIBUTES, F.col("is_void").cast("double").alias("label"))
+    with (
+        temporary_table(alike.agg(F.count("*").alias("weight"), F.count_if("is_void").alias("voids"))) as cells,
+        temporary_table(_voids_per_value(cells)) as folds,
+    ):
+        store.write("lifts", total(folds, ["attribute", "value"], "voids", "expected").withColumn("lift", _lift()))
+        same_value = Window.partitionBy("attribute", "value")
+        elsewhere = {name: F.sum(name).over(same_value) - F.col(name) for name in ("voids", "expected")}
+        examples = _with_features(cells, folds.withColumns(elsewhere).withColumn("lift", _lift()), "fold")
+        _fit(examples).write().overwrite().save(f"{store.root}/regression")
 
 
 def score(transactions: DataFrame, store: TableStore) -> DataFrame:
@@ -107,6 +92,22 @@ def area_under_roc(scores: DataFrame) -> float | None:
     return BinaryClassificationEvaluator(rawPredictionCol="void_risk", numBins=0).evaluate(labelled)
 
 
+def _voids_per_value(cells: DataFrame) -> DataFrame:
+    """The ``voids`` and the ``expected`` voids of each attribute's values, per fold."""
+    void_share = cells.agg(F.try_divide(F.sum("voids"), F.sum("weight"))).scalar()
+    counts = ["fold", "voids", (F.col("weight") * void_share).alias("expected")]
+    values = cells.unpivot(counts, ATTRIBUTES, "attribute", "value")
+    return total(values, ["attribute", "value", "fold"], "voids", "expected")
+
+
+def _fit(examples: DataFrame) -> LogisticRegressionModel:
+    """One ordinary example of each kind is added, which keeps the fit defined on a history without voids."""
+    ordinary = array_to_vector(F.array_repeat(F.lit(0.0), len(ATTRIBUTES)))
+    anchors = examples.sparkSession.range(2, numPartitions=1).select(ordinary, F.col("id").cast("double"), F.lit(1))
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4)
+    return regression.fit(examples.select("features", "label", "weight").union(anchors))
+
+
 def _lift() -> Column:
     return F.ln((F.col("voids") + PRIOR_VOIDS) / (F.col("expected") + PRIOR_VOIDS))
 
@@ -115,4 +116,5 @@ def _with_features(rows: DataFrame, lifts: DataFrame, *keys: str) -> DataFrame:
     for name in ATTRIBUTES:
         own = lifts.where(F.col("attribute") == name).select(*keys, "value", "lift").toDF(*keys, name, f"{name}_lift")
         rows = rows.join(broadcast_if_small(own), [*keys, name], "left")
-    return rows.withColumn("features", array_to_vector(F.array(*(F.zeroifnull(f"{name}_lift") for name in ATTRIBUTES))))
+    features = F.array(*(F.zeroifnull(f"{name}_lift") for name in ATTRIBUTES))
+    return rows.withColumn("features", array_to_vector(features))

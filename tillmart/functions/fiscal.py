@@ -6,16 +6,18 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmart.functions.text import as_column
+from tillmart.functions.columns import as_column, reusable
 
 # English month abbreviations, as used in the headers of the budget sheet and of wide reports.
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
+@reusable
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+@reusable
 def week_start(day: Column | str) -> Column:
     """The Monday on or before the day."""
     return F.trunc(day, "week")
@@ -26,6 +28,7 @@ def day_of_week_no(day: Column | str) -> Column:
     return F.weekday(day) + 1
 
 
+@reusable
 def month_label(day: Column | str) -> Column:
     """The month written like ``Mar 2024``."""
     return F.concat_ws(" ", F.monthname(day), F.year(day))
@@ -63,6 +66,7 @@ class FiscalCalendar:
         offset = self.first_day.month - 1
         return MONTH_NAMES[offset:] + MONTH_NAMES[:offset]
 
+    @reusable
     def contains(self, day: Column | str) -> Column:
         return as_column(day).between(self.first_day, self.last_day)
 
@@ -70,15 +74,12 @@ class FiscalCalendar:
         """An array of all the calendar's days."""
         return F.sequence(F.lit(self.first_day), F.lit(self.last_day))
 
-    def period_starts(self, months: Column | int) -> Column:
-        """An array of the first days of the calendar's periods of so many months."""
-        step = F.make_ym_interval(F.lit(0), F.lit(months))
-        return F.sequence(F.lit(self.first_day), F.lit(self.last_day), step)
-
+    @reusable
     def month_no(self, day: Column | str) -> Column:
         """1 for the first month of the fiscal year to 12 for its last."""
         return self._months_into_year(day) + 1
 
+    @reusable
     def period_start(self, day: Column | str, months: Column | int) -> Column:
         """The first day of the day's fiscal year (12 months), half (6), quarter (3) or month (1)."""
         return F.add_months(month_start(day), -(self._months_into_year(day) % months))
@@ -86,13 +87,16 @@ class FiscalCalendar:
     def year_no(self, day: Column | str) -> Column:
         return F.year(F.add_months(day, (13 - self.first_day.month) % 12))
 
+    @reusable
     def year(self, day: Column | str) -> Column:
         """The fiscal year written like ``FY26``."""
         return F.concat(F.lit("FY"), F.lpad((self.year_no(day) % 100).cast("string"), 2, "0"))
 
+    @reusable
     def half(self, day: Column | str) -> Column:
         return self._part_of_year("H", day, 6)
 
+    @reusable
     def quarter(self, day: Column | str) -> Column:
         return self._part_of_year("Q", day, 3)
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmart.functions.text import as_column
+from tillmart.functions.columns import as_column, reusable
 
 AMOUNT_TYPE = "decimal(18,2)"
 
@@ -38,10 +38,12 @@ class Money:
         """Ticks without VAT as the ticks that the tills charged."""
         return wide(ticks) * (100 + self.vat_pct) / 100
 
+    @reusable
     def ticks(self, amount: Column | str) -> Column:
         """An amount without VAT as an exact whole number of ticks."""
         return F.rint(as_column(amount).cast("double") * self.ticks_per_unit).cast("long")
 
+    @reusable
     def rounded(self, ticks: Column | str) -> Column:
         """Ticks as an amount rounded to cents, halves away from zero."""
         return (as_column(ticks).cast("decimal(24,4)") / self.ticks_per_unit).cast(AMOUNT_TYPE)
@@ -55,11 +57,13 @@ class Money:
         return as_column(ticks).cast("double") / self.ticks_per_unit
 
 
+@reusable
 def whole_cents(amount: Column | str) -> Column:
     """A feed amount as an integer, which multiplies far faster than a decimal."""
     return F.rint(as_column(amount).cast("double") * 100).cast("long")
 
 
+@reusable
 def wide(total: Column | str) -> Column:
     """A 64-bit total as a decimal, so that the product of two of them stays exact."""
     return as_column(total).cast("decimal(19,0)")
@@ -70,11 +74,13 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
+@reusable
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null if that is zero or null."""
     return ratio(part, whole) * 100
 
 
+@reusable
 def change_percent(actual: Column | str, base: Column | str) -> Column:
     """How far ``actual`` lies above ``base``, in percent of it."""
     return percent(as_column(actual) - as_column(base), base)

@@ -8,8 +8,8 @@ never guessed. None of them depends on the session's time zone or ANSI mode.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillmart.functions.columns import as_column, reusable
 from tillmart.functions.money import AMOUNT_TYPE
-from tillmart.functions.text import as_column
 
 # The forms in which the feeds write numbers, dates and times.
 _INTEGER = r"-?\d{1,4}"
@@ -25,6 +25,7 @@ def _has_form(text: Column, form: str) -> Column:
     return text.rlike(rf"\A *{form} *\z")
 
 
+@reusable
 def read_integer(text: Column | str) -> Column:
     """A whole number of up to four digits."""
     text = as_column(text)
@@ -32,6 +33,7 @@ def read_integer(text: Column | str) -> Column:
     return F.when((F.octet_length(text) == 1) | _has_form(text, _INTEGER), text.try_cast("int"))
 
 
+@reusable
 def read_amount(text: Column | str) -> Column:
     """An amount of up to twelve digits and two decimals."""
     text = as_column(text)
@@ -39,12 +41,14 @@ def read_amount(text: Column | str) -> Column:
     return F.when(text == "0.00", 0).when(_has_form(text, _AMOUNT), text.try_cast(AMOUNT_TYPE))
 
 
+@reusable
 def read_date(text: Column | str) -> Column:
     """A date written ``yyyy-MM-dd``."""
     text = as_column(text)
     return F.when(_has_form(text, _DATE), text.try_cast("date"))
 
 
+@reusable
 def read_period(text: Column | str) -> Column:
     """The first day of a ledger period written ``yyyy/MM``."""
     text = as_column(text)
@@ -56,6 +60,7 @@ def is_day_first(text: Column | str) -> Column:
     return as_column(text).contains("/")
 
 
+@reusable
 def read_till_time(text: Column | str) -> Column:
     """A till's clock time, written ``yyyy-MM-dd HH:mm:ss`` or day first as ``d/M/yyyy H:mm``."""
     text = as_column(text)

@@ -3,28 +3,29 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+from tillmart.functions.columns import as_column, reusable
 
 
+@reusable
 def tidy(text: Column | str) -> Column:
     """Trimmed text; null if nothing is left."""
     trimmed = F.trim(text)
     return F.when(trimmed != "", trimmed)
 
 
+@reusable
 def is_padded(text: Column | str) -> Column:
     """Whether trimming would change the text."""
     return F.trim(text) != as_column(text)
 
 
+@reusable
 def clean_code(text: Column | str) -> Column:
     """An item code or a transaction type in its standard spelling; null if blank."""
     return F.upper(tidy(text))
 
 
+@reusable
 def clean_branch_code(text: Column | str) -> Column:
     """A branch code in its standard spelling: trimmed, without dashes, upper case; null if blank."""
     bare = F.replace(F.trim(text), F.lit("-"))

@@ -1,5 +1,7 @@
 """Applying newly delivered supplier costs to the stored sales fact."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tillmart.model.facts import COST_COLUMNS, sales_fact
 from tillmart.operators.counting import stack, sum_tallies, tally
 from tillmart.operators.joins import join_null_safe
 from tillmart.schemas import FEED_COLUMNS
-from tillmart.sources.scratch import checkpointed, scratch_table
+from tillmart.sources.scratch import checkpointed, temporary_table
 from tillmart.staging.master_data import cost_ranges, read_costs
 from tillmart.warehouse import Warehouse
 
@@ -22,23 +24,27 @@ def apply_costs(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     have the old count and sales. The cost ranges are stored last, so an interrupted run is simply
     repeated. The warehouse must pass its checks again before it can be exported.
     """
-    tables, money = warehouse.tables(), warehouse.settings.money
     new_costs = read_costs(delivered)
-    ranges = scratch_table(cost_ranges(tables.stg_costs.select(new_costs.columns).union(new_costs)), "cost-ranges")
-    previous = {name: f"old_{name}" for name in COST_COLUMNS}
-    recosted = sales_fact(tables.fact_sales.withColumnsRenamed(previous), ranges, "fiscal_year", *previous.values())
-
     earliest = new_costs.agg(F.min("effective_from")).first()[0]
+    all_costs = warehouse.tables().stg_costs.select(new_costs.columns).union(new_costs)
+    with temporary_table(cost_ranges(all_costs)) as ranges:
+        report = _recost(warehouse, ranges, earliest)
+        warehouse.amend("raw_item_cost_history", lambda raw: stack([raw, _not_yet_in(raw, delivered)]))
+        warehouse.write("stg_costs", ranges)
+    return report
+
+
+def _recost(warehouse: Warehouse, ranges: DataFrame, earliest: date | None) -> DataFrame:
+    stored, money = warehouse.tables().fact_sales, warehouse.settings.money
+    previous = {name: f"old_{name}" for name in COST_COLUMNS}
+    recosted = sales_fact(stored.withColumnsRenamed(previous), ranges, "fiscal_year", *previous.values())
     report = checkpointed(_restatements(recosted.where(F.col("txn_date") >= F.lit(earliest)), money))
-    years = [row.fiscal_year for row in report.select("fiscal_year").distinct().collect()]
-    if years:
+    if years := [row.fiscal_year for row in report.select("fiscal_year").distinct().collect()]:
         in_years = F.col("fiscal_year").isin(years)
-        rewritten = scratch_table(recosted.where(in_years).drop(*previous.values()), "recosted")
-        _require_same_sales(tables.fact_sales.where(in_years), rewritten, money)
-        warehouse.progress.reopen("check")
-        warehouse.replace_partitions("fact_sales", rewritten)
-    warehouse.amend("raw_item_cost_history", lambda raw: stack([raw, _not_yet_in(raw, delivered)]))
-    warehouse.write("stg_costs", ranges)
+        with temporary_table(recosted.where(in_years).drop(*previous.values())) as rewritten:
+            _require_same_sales(stored.where(in_years), rewritten, money)
+            warehouse.progress.reopen("check")
+            warehouse.replace_partitions("fact_sales", rewritten)
     return report.drop("fiscal_year")
 
 

@@ -5,14 +5,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.errors import IntegrityError
+from tillmart.errors import IntegrityError, TillmartError
 from tillmart.operators.concurrency import run_together
-from tillmart.operators.counting import stack, sum_tallies, tally
+from tillmart.operators.counting import stack
 from tillmart.operators.joins import broadcast_if_small, join_null_safe, narrow_to
 from tillmart.operators.summing import total
 from tillmart.schemas import LINE_KEY, REJECTED_POS_SCHEMA
 from tillmart.settings import Settings
 from tillmart.sources.batched import ADDED, WITHDRAWN, BatchedTable, KeyedTable
+from tillmart.sources.scratch import temporary_table
 from tillmart.staging.till_lines import copy_precedence, lines_of, rejected_rows, settle_copies, value_lines
 
 _SCHEMA = """
@@ -47,19 +48,11 @@ class StoredLines:
         number or a new one, changes nothing the second time and is not quarantined again.
         """
         self._require_latest(load_no)
-        rejected = rejected_rows(raw)
-        known = broadcast_if_small(self.quarantine.current(before=load_no).distinct())
-        unseen = join_null_safe(rejected, known, rejected.columns, "left_anti")
-        *_, delivered = run_together(
-            self.spark,
-            [
-                lambda: self.merge(load_no, raw),
-                lambda: self.quarantine.add(load_no, unseen),
-                lambda: sum_tallies([tally("read", raw), tally("rejected", rejected)]),
-            ],
+        _, rows_rejected, rows_read = run_together(
+            self.spark, [lambda: self.merge(load_no, raw), lambda: self._set_aside(load_no, raw), raw.count]
         )
-        changed = sum_tallies([tally(ADDED, self.table.added(load_no)), tally(WITHDRAWN, self.table.withdrawn(load_no))])
-        return LoadCounts(delivered["read"], delivered["rejected"], changed[ADDED] - changed[WITHDRAWN], changed[WITHDRAWN])
+        added, replaced = self.table.added(load_no).count(), self.table.withdrawn(load_no).count()
+        return LoadCounts(rows_read, rows_rejected, added - replaced, replaced)
 
     def merge(self, batch_no: int, raw: DataFrame) -> None:
         """Add the lines that are new, and replace the stored ones of which a better copy has come."""
@@ -113,12 +106,20 @@ class StoredLines:
             lines.select("source_file", F.lit(sign).alias("lines"), (row_hash * sign).alias("checksum"))
             for sign, lines in ((1, self.sales()), (-1, rebuilt))
         )
-        if differing := total(signed, ["source_file"], "lines", "checksum").where("lines != 0 or checksum != 0").first():
+        balances = total(signed, ["source_file"], "lines", "checksum")
+        if differing := balances.where("lines != 0 or checksum != 0").first():
             raise IntegrityError(f"the stored lines of {differing.source_file} differ from a full rebuild")
 
+    def _set_aside(self, load_no: int, raw: DataFrame) -> int:
+        """Count the load's rejected rows, and quarantine those that no earlier load had."""
+        known = broadcast_if_small(self.quarantine.current(before=load_no).distinct())
+        with temporary_table(rejected_rows(raw)) as rejected:
+            self.quarantine.add(load_no, join_null_safe(rejected, known, rejected.columns, "left_anti"))
+            return rejected.count()
+
     def _require_latest(self, batch_no: int) -> None:
         if batch_no < (last := self.table.last_batch() or 0):
-            raise ValueError(f"load {last} builds on load {batch_no}, so deliver the rows under a new number")
+            raise TillmartError(f"load {last} builds on load {batch_no}, so deliver the rows under a new number")
 
 
 def merge_loads(lines: StoredLines, loads: dict[int, DataFrame]) -> DataFrame:

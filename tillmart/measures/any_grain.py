@@ -8,7 +8,7 @@ Each fact is cut by the dimensions that it is linked to, and the facts meet only
 * Transactions and all ratios are worked out afresh for each cell; they do not add up across cells.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +20,7 @@ from tillmart.measures.branches import count_like_for_like, like_for_like_amount
 from tillmart.measures.formulas import present, totals_behind
 from tillmart.measures.monthly import LAST_YEAR
 from tillmart.operators.counting import stack
-from tillmart.operators.joins import broadcast_periods, join_null_safe
+from tillmart.operators.joins import broadcast_periods
 from tillmart.operators.summing import sums, total
 from tillmart.schemas import columns_of
 from tillmart.tables import Tables
@@ -40,6 +40,8 @@ _COMPARED_AMOUNTS = (*LAST_YEAR.values(), "lfl_sales", "lfl_sales_ly")
 _TICKET_COUNTS = ("transactions", "drink_transactions")
 _BUDGETS = ("budget_sales", "budget_gp")
 _COSTS = ("opex", "labour")
+_WITHOUT_ACCOUNT = _LINE_AMOUNTS + _COMPARED_AMOUNTS + _TICKET_COUNTS + _BUDGETS
+_ZERO_WHEN_ABSENT = (*_LINE_AMOUNTS, *_TICKET_COUNTS, *_COSTS, "lfl_sales", "lfl_stores")
 
 
 def measures_any_grain(
@@ -58,15 +60,19 @@ def measures_any_grain(
         filters: Per dimension (``date``, ``branch``, ``item``, ``account``), a condition on its columns.
     """
     filters = filters or {}
-    known = {name for attributes in ATTRIBUTES.values() for name in attributes}
-    for kind, given, allowed in (("attribute", grain, known), ("measure", measures, MEASURES), ("filter", filters, ATTRIBUTES)):
-        if unknown := [name for name in given if name not in allowed]:
-            raise ValueError(f"unknown {kind}: {', '.join(unknown)}")
+    _require_known("attribute", grain, [name for attributes in ATTRIBUTES.values() for name in attributes])
+    _require_known("measure", measures, MEASURES)
+    _require_known("filter", filters, ATTRIBUTES)
     tables = open_tables(spark, source)
     needed = {name for measure in measures for name in totals_behind(measure)}
     return present(_Cells(tables, grain, filters, needed).totals(), tables.settings.money, *grain, *measures)
 
 
+def _require_known(kind: str, given: Iterable[str], known: Collection[str]) -> None:
+    if unknown := [name for name in given if name not in known]:
+        raise ValueError(f"unknown {kind} {', '.join(unknown)}; choose from {', '.join(known)}")
+
+
 class _Cells:
     """The totals behind the measures, for one grain and one set of filters."""
 
@@ -78,22 +84,24 @@ class _Cells:
         # Whether a period consists of whole months follows from its attributes, so it splits no cell.
         self.period_keys = [*self.by["date"], "is_whole_months"]
         self.keys = [*self.period_keys, *self.by["branch"]]
+        self.covers_all_items = not self.by["item"] and "item" not in filters
 
     def totals(self) -> DataFrame:
-        covers_all_items = not self.by["item"] and "item" not in self.filters
-        cells = self._trading()
-        if covers_all_items:
-            cells = self._with_monthly_facts(cells)
-        else:
-            cells = cells.withColumns(dict.fromkeys(_BUDGETS + _COSTS, F.lit(None).cast("long")))
-
-        periods = self._days.select(*self.period_keys, "period_start", "period_end").distinct()
-        branches = self.tables.dim_branch.where(self._filter("branch"))
-        stores = count_like_for_like(branches, periods.where(F.isnotnull("period_end")), *self.by["branch"])
-        cells = join_null_safe(cells, stores.select(*self.keys, "lfl_stores"), self.keys, "left")
-
-        cells = cells.fillna(0, [*_LINE_AMOUNTS, *_TICKET_COUNTS, *_COSTS, "lfl_sales", "lfl_stores"])
-        is_known = F.col("is_whole_months") & F.lit(covers_all_items)
+        """All facts go through one aggregate. What a period and branch share is then spread by a window.
+
+        That window holds a row per item or per account, and one for the like-for-like count.
+        """
+        shared = Window.partitionBy(*self.keys)
+        cells = stack([self._summed_facts(), self._like_for_like_stores()]).withColumns(
+            {"all_items_sales": F.sum("sales").over(shared), "lfl_stores": F.sum("lfl_stores").over(shared)}
+        )
+        if self.by["account"] and self.covers_all_items:
+            repeated = {name: F.sum(name).over(shared) for name in _WITHOUT_ACCOUNT}
+            # The row without an account stays only where there is no account to repeat it on.
+            is_kept = F.col("has_account") == F.bool_or("has_account").over(shared)
+            cells = cells.withColumns({**repeated, "is_chosen": is_kept})
+        cells = cells.where("is_chosen").fillna(0, _ZERO_WHEN_ABSENT)
+        is_known = F.col("is_whole_months") & F.lit(self.covers_all_items)
         cells = cells.withColumns({name: F.when(is_known, F.col(name)) for name in _BUDGETS + _COSTS})
         return cells.withColumn("ebitda", F.col("gross_profit") - F.col("opex"))
 
@@ -112,64 +120,56 @@ class _Cells:
             }
         ).select(F.col("date").alias("day"), *self.period_keys, "period_start", "period_end")
 
-    def _trading(self) -> DataFrame:
-        """The totals of the till lines. Items outside the filter are read too, as the base of the sales mix."""
-        keys = [*self.keys, *self.by["item"], "is_chosen"]
-        amounts = _LINE_AMOUNTS + _COMPARED_AMOUNTS
-        lines = self._lines()
+    def _summed_facts(self) -> DataFrame:
+        """Items outside the filter are summed too, as not ``is_chosen``: they are the base of the sales mix."""
+        keys = [*self.keys, *self.by["item"], *self.by["account"], "is_chosen", "has_account"]
+        amounts = _LINE_AMOUNTS + _COMPARED_AMOUNTS + _BUDGETS + _COSTS
+        rows = self._measured(self._in_cells(self._facts()))
         if self.needed.intersection(_TICKET_COUNTS):
             counts = (F.max(name).alias(name) for name in _TICKET_COUNTS)
-            lines = lines.groupBy(*keys, "ticket").agg(*sums(*amounts), *counts)
-        cells = total(lines, keys, *amounts, *_TICKET_COUNTS)
-        cells = cells.withColumn("all_items_sales", F.sum("sales").over(Window.partitionBy(*self.keys)))
-        return cells.where("is_chosen").drop("is_chosen")
+            rows = rows.groupBy(*keys, "ticket").agg(*sums(*amounts), *counts)
+        return total(rows, keys, *amounts, *_TICKET_COUNTS)
 
-    def _lines(self) -> DataFrame:
-        """Each line in the cell of its own day and, as last year's figure, in that of the day a year on."""
+    def _facts(self) -> DataFrame:
+        """The rows of all facts. A sales line comes again with a ``shift`` of twelve months, as last year's."""
         tables = self.tables
+        shifts = [0, 12] if self.needed.intersection(_COMPARED_AMOUNTS) else [0]
+        monthly = stack([entries.budgets(tables), entries.operating_costs(tables).where(self._filter("account"))])
+        facts = [
+            entries.costed_sales(tables).withColumn("shift", F.explode(F.lit(shifts))),
+            entries.voids(tables),
+            monthly.where(F.lit(self.covers_all_items)),
+        ]
+        columns = {"shift", "txn_date", "month_start", "txn_id", "txn_type", "branch_code", "item_code"}
+        columns.update(self.by["account"], _LINE_AMOUNTS, _BUDGETS, _COSTS)
+        return stack(fact.select(sorted(columns.intersection(fact.columns))) for fact in facts).fillna(0, "shift")
+
+    def _in_cells(self, facts: DataFrame) -> DataFrame:
+        """The rows on chosen days and at chosen branches, with the attributes of all their dimensions."""
+        day = F.add_months(F.coalesce("txn_date", "month_start"), "shift")
+        dated = facts.withColumn("day", day).drop("month_start").join(broadcast_periods(self._days), "day")
+        usable = dated.where("(shift = 0 or day <= period_end) and (txn_date is not null or is_whole_months)")
+        placed = with_branch(self.tables, usable, *ATTRIBUTES["branch"][1:]).where(self._filter("branch"))
+        return entries.with_item(self.tables, placed, *ATTRIBUTES["item"][1:])
+
+    def _measured(self, rows: DataFrame) -> DataFrame:
         is_own = F.col("shift") == 0
-        lines = stack(
-            [
-                entries.costed_sales(tables).withColumn("shift", F.explode(F.lit([0, 12]))),
-                entries.voids(tables).withColumn("shift", F.lit(0)),
-            ]
-        )
-        lines = lines.select(
-            F.add_months("txn_date", "shift").alias("day"),
-            "shift", "txn_id", "txn_type", "branch_code", "item_code", *_LINE_AMOUNTS,
-        )
-        lines = self._in_cells(lines).where(is_own | (F.col("day") <= F.col("period_end")))
         is_ticket = is_own & entries.is_sale()
-        is_drink = F.col("category") == tables.settings.drinks_category
-        return (
-            entries.with_item(tables, lines, *ATTRIBUTES["item"][1:])
-            .withColumns(
-                {
-                    **{name: F.when(is_own, F.col(name)) for name in _LINE_AMOUNTS},
-                    **{earlier: F.when(~is_own, F.col(name)) for name, earlier in LAST_YEAR.items()},
-                    "ticket": F.when(is_ticket, F.col("txn_id")),
-                    "transactions": F.when(is_ticket, 1),
-                    "drink_transactions": F.when(is_ticket & is_drink, 1),
-                    "is_chosen": F.coalesce(self._filter("item"), F.lit(False)),
-                }
-            )
-            .withColumns(like_for_like_amounts())
-        )
-
-    def _with_monthly_facts(self, trading: DataFrame) -> DataFrame:
-        """Add the budget and the ledger, whose rows are dated on the first of their month."""
-        day = F.col("month_start").alias("day")
-        budgets = self._in_cells(entries.budgets(self.tables).select(day, "branch_code", *_BUDGETS))
-        ledger = entries.operating_costs(self.tables).where(self._filter("account"))
-        costs = self._in_cells(ledger.select(day, "branch_code", *self.by["account"], *_COSTS))
-        cells = trading
-        for rows, keys, amounts in ((budgets, self.keys, _BUDGETS), (costs, self.keys + self.by["account"], _COSTS)):
-            cells = join_null_safe(cells, total(rows.where("is_whole_months"), keys, *amounts), self.keys, "full")
-        return cells
-
-    def _in_cells(self, rows: DataFrame) -> DataFrame:
-        dated = rows.join(broadcast_periods(self._days), "day")
-        return with_branch(self.tables, dated, *ATTRIBUTES["branch"][1:]).where(self._filter("branch"))
+        is_drink = F.col("category") == self.tables.settings.drinks_category
+        columns = {
+            **{name: F.when(is_own, F.col(name)) for name in _LINE_AMOUNTS},
+            **{earlier: F.when(~is_own, F.col(name)) for name, earlier in LAST_YEAR.items()},
+            "ticket": F.when(is_ticket, F.col("txn_id")),
+            "transactions": F.when(is_ticket, 1),
+            "drink_transactions": F.when(is_ticket & is_drink, 1),
+            "is_chosen": F.coalesce(self._filter("item"), F.lit(False)),
+            "has_account": F.isnotnull("opex") & F.lit(bool(self.by["account"])),
+        }
+        return rows.withColumns(columns).withColumns(like_for_like_amounts())
+
+    def _like_for_like_stores(self) -> DataFrame:
+        periods = self._days.where(F.isnotnull("period_end")).drop("day").distinct()
+        return count_like_for_like(self.tables.dim_branch.where(self._filter("branch")), periods, *self.by["branch"])
 
     def _filter(self, dimension: str) -> Column:
         condition = self.filters.get(dimension, "true")

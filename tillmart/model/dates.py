@@ -13,8 +13,8 @@ def last_sale_date(sales: DataFrame, calendar: FiscalCalendar) -> DataFrame:
 
 def date_dimension(last_sale: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """One row per calendar day; ``is_to_date`` marks the days up to the last sale date."""
-    day = F.col("date")
-    days = last_sale.sparkSession.range(1, numPartitions=1).select(F.explode(calendar.days()).alias("date"))
+    day = "date"
+    days = last_sale.sparkSession.range(1, numPartitions=1).select(F.explode(calendar.days()).alias(day))
     return days.withColumns(
         {
             "year": F.year(day),
@@ -31,6 +31,6 @@ def date_dimension(last_sale: DataFrame, calendar: FiscalCalendar) -> DataFrame:
             "day_of_week_no": day_of_week_no(day),
             "day_name": F.dayname(day),
             "is_weekend": day_of_week_no(day) >= 6,
-            "is_to_date": F.coalesce(day <= last_sale.scalar(), F.lit(False)),
+            "is_to_date": F.coalesce(F.col(day) <= last_sale.scalar(), F.lit(False)),
         }
     )

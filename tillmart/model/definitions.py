@@ -1,11 +1,12 @@
 """How each star table follows from the staging tables, and the views that reports read beside them.
 
-The four views say nothing that the star tables do not. They exist because the cheapest way to them
+The views say nothing that the star tables do not. They exist because the cheapest way to them
 differs between a stored star and one derived on the spot:
 
 * ``sales_lines``: the sales lines, for jobs that need no costs;
 * ``till_lines``: sales and void lines together, without costs;
 * ``last_sale``: the last sale date, as a single value;
+* ``item_codes``: the listed item codes, which unlike the rest of the dimension need no till prices;
 * ``item_lookup``: the item dimension, marked for broadcast if the catalogue is small.
 """
 
@@ -16,6 +17,7 @@ from tillmart.model import dates, facts
 from tillmart.operators.counting import stack
 from tillmart.operators.joins import broadcast_if_small
 from tillmart.staging.definitions import STAGING_DEFINITIONS
+from tillmart.staging.master_data import listed_item_codes
 from tillmart.staging.till_lines import VOID, lines_of
 from tillmart.tables import Definition, Tables
 
@@ -31,6 +33,7 @@ STAR_DEFINITIONS: dict[str, Definition] = {
     "sales_lines": lambda t: t.stg_sales,
     "till_lines": lambda t: lines_of(t.settled_lines, "sale", "void"),
     "last_sale": lambda t: dates.last_sale_date(t.stg_sales, t.settings.calendar),
+    "item_codes": lambda t: listed_item_codes(t.raw_item_master),
     "item_lookup": lambda t: broadcast_if_small(t.dim_item, no_larger_than=t.raw_item_master),
 }
 
@@ -44,6 +47,7 @@ STORED_STAR_VIEWS: dict[str, Definition] = {
     "sales_lines": lambda t: t.fact_sales.drop(*facts.COST_COLUMNS),
     "till_lines": _both_line_facts,
     "last_sale": lambda t: t.dim_date.where("is_to_date").agg(F.max("date").alias("last_sale_date")),
+    "item_codes": lambda t: t.dim_item.select("item_code"),
     "item_lookup": lambda t: broadcast_if_small(t.dim_item),
 }
 

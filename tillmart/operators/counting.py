@@ -28,10 +28,10 @@ def tally_where(frame: DataFrame, conditions: Mapping[str, Column]) -> DataFrame
     return counts.unpivot([], list(conditions), "name", "n")
 
 
-def tally_if_unequal(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Count one if two frames of a single column of exact amounts have different totals."""
-    balance = stack([left.toDF("amount"), right.toDF("amount").select((-F.col("amount")).alias("amount"))])
-    return tally(name, balance.agg(F.sum("amount").alias("difference")).where("difference != 0"))
+def tally_if_unequal(name: str, left: DataFrame, right: DataFrame, amount: str) -> DataFrame:
+    """Count one if an exact amount has different totals in two frames."""
+    balance = left.select(amount).union(right.select(-F.col(amount)))
+    return tally(name, balance.agg(F.sum(amount).alias("difference")).where("difference != 0"))
 
 
 def tally_repeats(name: str, frame: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Choosing one row per key, the same one on every run."""
+"""Choosing one row per key, the same one on every run.
+
+Both ways combine copies before the shuffle, so a key that holds a third of the table sends one row per
+input split.
+"""
 
 from collections.abc import Collection, Sequence
 
@@ -6,27 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sort_key(order: Sequence[str], nullable: Collection[str] | None = None) -> Column:
-    """A struct of the ``order`` columns that compares left to right with nulls last.
+def keep_least(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is least in the ``order`` columns from left to right, nulls last.
 
-    Structs put nulls first, so each column that may be null (all of them, unless ``nullable`` says
-    otherwise) is preceded by a flag.
+    Spark plans a filter on the first row number as a ``WindowGroupLimit`` on each side of the shuffle.
     """
-    fields: list[Column | str] = []
-    for name in order:
-        if nullable is None or name in nullable:
-            fields.append(F.isnull(name).alias(f"{name}_is_null"))
-        fields.append(name)
-    return F.struct(*fields)
+    ordering = ", ".join(f"{name} nulls last" for name in order)
+    copy_no = f"row_number() over (partition by {', '.join(keys)} order by {ordering}) as copy_no"
+    return frame.selectExpr(*keys, *order, copy_no).where("copy_no = 1").drop("copy_no")
 
 
-def keep_least(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], nullable: Collection[str] | None = None
+def keep_least_counted(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], nullable: Collection[str]
 ) -> DataFrame:
-    """Per key, the row that is least in the ``order`` columns, and in ``copies`` the rows it stands for.
-
-    This is an aggregate, not a window: copies are combined before the shuffle, so a key that holds a
-    third of the table sends one row per input split.
-    """
+    """The same rows, and in ``copies`` the rows that each stands for. Counting takes a slower aggregate."""
     least = frame.groupBy(*keys).agg(F.min(sort_key(order, nullable)).alias("least"), F.count("*").alias("copies"))
     return least.select(*keys, *(f"least.{name}" for name in order), "copies")
+
+
+def sort_key(order: Sequence[str], nullable: Collection[str]) -> Column:
+    """A struct of the ``order`` columns that compares from left to right with nulls last.
+
+    Structs put nulls first, so each ``nullable`` column is preceded by a flag.
+    """
+    fields = (f"{name} is null as {name}_is_null, {name}" if name in nullable else name for name in order)
+    return F.expr(f"struct({', '.join(fields)})")

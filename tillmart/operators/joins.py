@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Measured on compressed input; the hash table built from it is some ten times larger.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 1_000_000
 
 # The most 64-bit words in the bitmap that ``narrow_to`` broadcasts.
 BITMAP_WORDS = 2**22
@@ -30,6 +31,11 @@ def broadcast_if_small(frame: DataFrame, no_larger_than: DataFrame | None = None
     return F.broadcast(frame) if estimated_bytes(bound) <= BROADCAST_LIMIT_BYTES else frame
 
 
+def broadcast_if_few(summary: DataFrame) -> DataFrame:
+    """The same for a narrow aggregate, which is counted: the optimiser takes it to be as large as its input."""
+    return F.broadcast(summary) if summary.count() <= BROADCAST_LIMIT_ROWS else summary
+
+
 def broadcast_periods(periods: DataFrame) -> DataFrame:
     """Mark for broadcast a frame that the calendar bounds: a few rows per day at most, whatever the data."""
     return F.broadcast(periods)

@@ -5,8 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.operators.joins import broadcast_if_small
-from tillmart.sources.scratch import scratch_table
+from tillmart.operators.joins import broadcast_if_few
+from tillmart.sources.scratch import checkpointed
 
 
 def total(frame: DataFrame, keys: Iterable[Column | str], *amounts: str) -> DataFrame:
@@ -15,7 +15,7 @@ def total(frame: DataFrame, keys: Iterable[Column | str], *amounts: str) -> Data
 
 
 def sums(*amounts: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in amounts]
+    return [F.expr(f"sum({name}) as {name}") for name in amounts]
 
 
 def sum_where(condition: Column, amount: str) -> Column:
@@ -29,9 +29,9 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], *amounts: str) -> D
     A window would bring a whole group, such as all branches in a year, into one task. Here the
     groups are summed in parallel and joined back.
     """
-    members = scratch_table(frame, "peers")
+    members = checkpointed(frame)
     groups = members.groupBy(*keys).agg(*(F.sum(name).alias(f"group_{name}") for name in amounts))
-    return members.join(broadcast_if_small(groups), list(keys), "left")
+    return members.join(broadcast_if_few(groups), list(keys), "left")
 
 
 def of_others(amount: str) -> Column:

@@ -11,6 +11,7 @@ from tillmart.operators.joins import unmatched
 from tillmart.progress import StepResult, layer_result
 from tillmart.quality.rules import budget_mismatches
 from tillmart.schemas import LINE_KEY, STAGING_SCHEMAS, STAR_SCHEMAS
+from tillmart.sources.scratch import temporary_table
 from tillmart.sources.store import TableStore
 from tillmart.staging.accounting import account_for_rows
 from tillmart.staging.definitions import STAGING_DEFINITIONS
@@ -37,9 +38,12 @@ def store_staging(warehouse: Warehouse, reports: TableStore) -> StepResult:
         "pos": rejected_rows(derived.raw_pos_sales),
         "ledger": rejected_ledger_lines(derived.raw_gl_opex_monthly),
     }
-    independent = ("settled_lines", "stg_branches", "stg_costs", "stg_accounts", "stg_gl", "stg_budget")
     warehouse.write_all(
-        {name: derived[name] for name in independent} | {f"quarantine_{feed}": rows for feed, rows in rejected.items()}
+        {
+            "settled_lines": derived.counted_lines,
+            **{f"quarantine_{feed}": rows for feed, rows in rejected.items()},
+            **{name: derived[name] for name in ("stg_branches", "stg_costs", "stg_accounts", "stg_gl", "stg_budget")},
+        }
     )
 
     # The catalogue needs till prices, which are now far cheaper to read than to derive again.
@@ -48,7 +52,7 @@ def store_staging(warehouse: Warehouse, reports: TableStore) -> StepResult:
         warehouse.spark,
         [
             lambda: warehouse.write("stg_items", stage_items(tables.raw_item_master, tables.stg_sales)),
-            lambda: reports.write("row_accounting", account_for_rows(tables.raw_pos_sales, tables.settled_lines)),
+            lambda: reports.write("row_accounting", account_for_rows(tables.raw_pos_sales, tables.counted_lines)),
         ],
     )
 
@@ -59,7 +63,7 @@ def store_staging(warehouse: Warehouse, reports: TableStore) -> StepResult:
                 tally(f"rejected_{feed}", warehouse.store.read(f"quarantine_{feed}", rows.schema))
                 for feed, rows in rejected.items()
             ),
-            tally("set_aside", tables.settled_lines.where("disposition = 'rejected'"), F.col("copies")),
+            tally("set_aside", tables.counted_lines.where("disposition = 'rejected'"), F.col("copies")),
             tally_repeats("repeated_sales_key", tables.stg_sales, LINE_KEY),
             tally_repeats("repeated_item_key", tables.stg_items, ["item_code"]),
             _tally_unlisted("unknown_branch", tables.stg_sales, tables.stg_branches, "branch_code"),
@@ -89,7 +93,7 @@ def store_star(warehouse: Warehouse, reports: TableStore) -> StepResult:
             tally("no_cost", tables.fact_sales.where(F.isnull("unit_cost_excl"))),
             _tally_unlisted("outside_calendar", tables.fact_sales, days, "txn_date"),
             tally_repeats("repeated_day", tables.dim_date, ["date"]),
-            tally_if_unequal("ledger_total", tables.fact_opex.select("amount_excl"), tables.stg_gl.select("amount_excl")),
+            tally_if_unequal("ledger_total", tables.fact_opex, tables.stg_gl, "amount_excl"),
         ]
     )
     counts["cost_changed_rows"] = abs(counts["fact_sales"] - counts["stg_sales"])
@@ -102,9 +106,9 @@ def store_star_directly(warehouse: Warehouse) -> Tables:
     """Replace the star straight from the raw tables, for a trial that has no use for the layers' rules."""
     warehouse.progress.reopen("stage")
     derived = derive(warehouse.tables())
-    warehouse.write("settled_lines", derived.settled_lines)
-    derived = derived.replace(settled_lines=warehouse.tables().settled_lines)
-    warehouse.write_all({name: derived[name] for name in STAR_SCHEMAS})
+    with temporary_table(derived.settled_lines) as settled:
+        derived = derived.replace(settled_lines=settled)
+        warehouse.write_all({name: derived[name] for name in STAR_SCHEMAS})
     return warehouse.tables()
 
 

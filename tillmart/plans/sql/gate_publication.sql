@@ -5,7 +5,8 @@ with steps as (
     union all values (4, 'export', 0), (5, 'signed_pnl', 0)
 ),
 runs as (
-    select *, min(step_no) filter (found > 0 and (policy = 'strict' or step = 'check')) over (partition by policy) as stop
+    select *, min(step_no) filter (found > 0 and (policy = 'strict' or step = 'check'))
+        over (partition by policy) as stop
     from (select *, unnest(['strict', 'checks_only']) as policy from steps)
 )
 select

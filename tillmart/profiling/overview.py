@@ -9,6 +9,7 @@ from tillmart.functions.text import is_padded
 from tillmart.operators.counting import stack
 from tillmart.operators.joins import unmatched
 from tillmart.schemas import FEED_COLUMNS, LINE_KEY, POS_COLUMNS
+from tillmart.sources.literals import small_frame
 from tillmart.staging.finance import budget_month_columns
 from tillmart.staging.till_lines import REFUND, VOID
 
@@ -36,7 +37,12 @@ def profile_raw_extracts(spark: SparkSession, source: Source) -> DataFrame:
                 test_lines=F.count_if(F.col("cashier") == tables.settings.test_cashier),
             ),
             _findings(unlisted, unlisted_item_lines=F.sum("count")),
-            _findings(lines, unique_lines=rows, duplicate_lines=F.sum("copies") - rows, distinct_rows=F.sum("versions")),
+            _findings(
+                lines,
+                unique_lines=rows,
+                duplicate_lines=F.sum("copies") - rows,
+                distinct_rows=F.sum("versions"),
+            ),
             _findings(items.groupBy("item_code").count(), repeated_item_codes=F.count_if(F.col("count") > 1)),
             _findings(
                 items,
@@ -54,31 +60,30 @@ def profile_columns(
 ) -> DataFrame:
     """Nulls, blanks, padding, lengths and the approximate number of different values in every feed column."""
     tables = open_tables(spark, source)
-    profiles = (
-        tables[f"raw_{feed}"]
-        .agg(F.array(*map(_column_profile, FEED_COLUMNS[feed])).alias("columns"))
-        .select(F.lit(feed).alias("table_name"), F.inline("columns"))
+    # Parquet stores columns apart, so a scan per column reads no more than one scan of them all.
+    cells = stack(
+        tables[f"raw_{feed}"].selectExpr(f"'{feed}' as table_name", f"'{name}' as column_name", f"{name} as text")
         for feed in feeds
+        for name in FEED_COLUMNS[feed]
     )
-    return stack(profiles)
-
-
-def _findings(frame: DataFrame, **counts: Column) -> DataFrame:
-    totals = frame.agg(*(F.zeroifnull(count).cast("long").alias(name) for name, count in counts.items()))
-    return totals.unpivot([], list(counts), "finding", "value")
-
-
-def _column_profile(name: str) -> Column:
-    text = F.col(name)
-    # The sketch ignores the empty string, which is a value here.
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(text, SKETCH_BITS)) + F.least(F.count_if(text == ""), F.lit(1))
-    return F.struct(
-        F.lit(name).alias("column_name"),
+    names = [(feed, name) for feed in feeds for name in FEED_COLUMNS[feed]]
+    text = F.col("text")
+    # A sketch of the texts themselves would ignore the empty one.
+    sketch = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_BITS)
+    profiles = cells.groupBy("table_name", "column_name").agg(
         F.count("*").alias("row_count"),
         F.count_if(text.isNull()).alias("null_count"),
         F.count_if(F.trim(text) == "").alias("blank_count"),
         F.count_if(is_padded(text)).alias("padded_count"),
         F.min(F.length(text)).alias("min_length"),
         F.max(F.length(text)).alias("max_length"),
-        distinct.alias("approx_distinct"),
+        F.hll_sketch_estimate(sketch).alias("approx_distinct"),
     )
+    listed = small_frame(spark, names, "table_name string, column_name string")
+    counts = [name for name in profiles.columns if not name.endswith("_length")]
+    return listed.join(profiles, listed.columns, "left").fillna(0, counts)
+
+
+def _findings(frame: DataFrame, **counts: Column) -> DataFrame:
+    totals = frame.agg(*(F.zeroifnull(count).cast("long").alias(name) for name, count in counts.items()))
+    return totals.unpivot([], list(counts), "finding", "value")

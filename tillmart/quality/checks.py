@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillmart.catalog import Source, open_tables
 from tillmart.functions.parsing import read_amount
 from tillmart.measures.branches import with_branch
+from tillmart.model.facts import COST_COLUMNS
 from tillmart.operators.concurrency import run_together
 from tillmart.operators.counting import stack, sum_tallies, tally, tally_if_unequal, tally_repeats, tally_where
 from tillmart.progress import StepResult
@@ -26,9 +27,7 @@ from tillmart.tables import Tables
 HALF_A_CENT = 0.005
 
 _REPORT_SCHEMA = "check_no int, check_group string, check_name string, bad_rows bigint, status string"
-_SALES_NUMBERS = (
-    "qty", "gross_sales_excl", "discount_excl", "net_sales_excl", "unit_cost_excl", "cost_of_sales_excl", "gross_profit",
-)
+_SALES_NUMBERS = ("qty", "gross_sales_excl", "discount_excl", "net_sales_excl", *COST_COLUMNS)
 
 
 class Check(Enum):
@@ -75,7 +74,8 @@ def check_warehouse(spark: SparkSession, source: Source, reports: TableStore) ->
     def count() -> dict[Check, int]:
         return count_bad_rows(spark, tables, reports.keep("reconciliation", reconcile_control_totals(spark, tables)))
 
-    bad_rows, _ = run_together(spark, [count, lambda: reports.write("fingerprint", warehouse_fingerprint(spark, tables))])
+    fingerprint = warehouse_fingerprint(spark, tables)
+    bad_rows, _ = run_together(spark, [count, lambda: reports.write("fingerprint", fingerprint)])
     rows = [(each.number, each.group, each.statement, bad, "FAIL" if bad else "PASS") for each, bad in bad_rows.items()]
     report = small_frame(spark, rows, _REPORT_SCHEMA)
     reports.write("checks", report)
@@ -108,11 +108,8 @@ def _conservation(tables: Tables) -> Iterator[DataFrame]:
     raw_lines = tables.raw_pos_sales.groupBy(*LINE_KEY).agg(F.bool_or(is_test).alias("is_test"))
     yield tally(Check.LINES_KEPT.name, raw_lines.where("not is_test"))
     yield tally(Check.LINES_KEPT.name, stack([tables.fact_sales, tables.fact_voids]), -1)
-    yield tally_if_unequal(
-        Check.LEDGER_KEPT.name,
-        tables.raw_gl_opex_monthly.select(read_amount("amount_excl")),
-        tables.fact_opex.select("amount_excl"),
-    )
+    raw_ledger = tables.raw_gl_opex_monthly.withColumn("amount_excl", read_amount("amount_excl"))
+    yield tally_if_unequal(Check.LEDGER_KEPT.name, raw_ledger, tables.fact_opex, "amount_excl")
 
 
 def _content(tables: Tables) -> Iterator[DataFrame]:

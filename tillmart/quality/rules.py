@@ -38,7 +38,8 @@ def orphans(tables: Tables) -> DataFrame:
         references = {name: {"missing_value": F.col(column).cast("string")} for name, column in links.items()}
         values = fan_out(tables[fact], "dimension_name", references)
         used.append(values.select(F.lit(fact).alias("fact_name"), "dimension_name", "missing_value"))
-    keys = (tables[name].select(F.lit(name), F.col(*KEYS[name]).cast("string")) for name in DIMENSIONS)
+    dimensions = {name: tables.item_codes if name == "dim_item" else tables[name] for name in DIMENSIONS}
+    keys = (rows.select(F.lit(name), F.col(*KEYS[name]).cast("string")) for name, rows in dimensions.items())
     known = stack(listed.toDF("dimension_name", "missing_value") for listed in keys)
     counted = stack(used).groupBy("fact_name", *known.columns).agg(F.count("*").alias("fact_rows"))
     return unmatched(counted, known, known.columns)
@@ -64,7 +65,8 @@ def missing_months(tables: Tables) -> DataFrame:
         rows.select(*_BRANCH_MONTH, F.lit(name).alias("missing"))
         for name, rows in (("sales", traded), ("ledger", tables.fact_opex))
     )
-    return expected.withColumn("missing", F.explode(F.lit(["sales", "ledger"]))).join(present, present.columns, "left_anti")
+    needed = expected.withColumn("missing", F.explode(F.lit(["sales", "ledger"])))
+    return needed.join(present, present.columns, "left_anti")
 
 
 def budget_mismatches(budget: DataFrame, branches: DataFrame) -> DataFrame:

@@ -21,10 +21,14 @@ _MODULES = (
     sketches, baskets, elasticity, sales_index, segments, forecast, void_risk,
 )
 
-# The public functions of those modules that take a session and a source.
+
+def _takes_source(member: object) -> bool:
+    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
+
+
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    for name, function in inspect.getmembers(module, _takes_source)
+    if function.__module__ == module.__name__
 }

@@ -67,7 +67,8 @@ def like_for_like_growth(spark: SparkSession, source: Source) -> DataFrame:
     periods = in_periods(tables.dim_date.select("month_start")).select(*keys).distinct()
     months = with_branch(tables, monthly_totals(tables, costs=False, last_year=True), "open_date", "close_date")
     sales = in_periods(months).withColumns(like_for_like_amounts()).select(*keys, *amounts)
-    cells = total(stack([periods, sales, count_like_for_like(tables.dim_branch, periods)]), keys, "lfl_stores", *amounts)
+    stores = count_like_for_like(tables.dim_branch, periods)
+    cells = total(stack([periods, sales, stores]), keys, "lfl_stores", *amounts)
     return present(
         cells.fillna(0, ["lfl_stores", "sales", "lfl_sales"]), money,
         *keys, "lfl_stores", "lfl_sales", "lfl_sales_ly", "lfl_growth_pct",

@@ -1,6 +1,7 @@
 select
     branch_code, fiscal_year,
-    row_number() over (partition by branch_code, fiscal_year order by sum(net_incl) desc, item_code)::integer as item_rank,
+    row_number() over (partition by branch_code, fiscal_year order by sum(net_incl) desc, item_code)::integer
+        as item_rank,
     item_code, description,
     sum(qty)::bigint as units,
     {cents:sum(net_incl)} as sales,

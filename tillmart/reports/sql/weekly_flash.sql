@@ -6,7 +6,8 @@ select
     monday as week_start,
     {cents:coalesce(sum(net_incl) filter (l.week_start = monday), 0)} as sales,
     {cents:sum(net_incl) filter (l.week_start < monday)} as sales_ly,
-    {change:sum(if(l.week_start = monday, net_incl, 0)); sum(net_incl) filter (l.week_start < monday)} as sales_growth_pct,
+    {change:sum(if(l.week_start = monday, net_incl, 0)); sum(net_incl) filter (l.week_start < monday)}
+        as sales_growth_pct,
     count(distinct txn_id) filter (txn_type = 'SALE' and l.week_start = monday) as transactions,
     if(sales_ly is null, null, count(distinct txn_id) filter (txn_type = 'SALE' and l.week_start < monday))
         as transactions_ly

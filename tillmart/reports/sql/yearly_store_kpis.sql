@@ -9,7 +9,8 @@ select
     {exact:sum(net_incl)} / nullif(transactions, 0) as avg_ticket,
     {percent:sum(discount_incl); sum(gross_incl)} as discount_pct,
     {percent:sum(void_incl); sum(net_incl)} as void_pct,
-    {percent:count(distinct txn_id) filter (txn_type = 'SALE' and category = 'Drinks'); transactions} as drink_attach_pct,
+    {percent:count(distinct txn_id) filter (txn_type = 'SALE' and category = 'Drinks'); transactions}
+        as drink_attach_pct,
     {percent:coalesce(sum(wages), 0); sum(net_incl)} as labour_pct
 from (
     select

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.errors import TillmartError
+from tillmart.sources import files
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -31,9 +34,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpointed``, for large results: as Parquet they are compressed, prunable and of known size."""
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """A large result as Parquet in a new folder of its own, which is removed when the block ends.
+
+    Unlike a checkpoint it is compressed, can be read in part, and has a size that the optimiser knows.
+    """
     spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    own_folder = scratch_folder(spark, "temporary")
+    try:
+        frame.write.parquet(own_folder)
+        yield spark.read.schema(frame.schema).parquet(own_folder)
+    finally:
+        file_system, path = files.resolve(spark, own_folder)
+        file_system.delete(path, True)

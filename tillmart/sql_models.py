@@ -36,7 +36,8 @@ class SqlModels:
     """The statements of this package, and of any further folders."""
 
     def __init__(self, *folders: Path):
-        self._files = {file.stem: file for folder in (Path(__file__).parent, *folders) for file in folder.rglob("*.sql")}
+        roots = (Path(__file__).parent, *folders)
+        self._files = {file.stem: file for root in roots for file in root.rglob("*.sql")}
 
     def __contains__(self, name: str) -> bool:
         return name in self._files
@@ -56,4 +57,8 @@ class SqlModels:
             if name in self and name not in texts:
                 own = self._files[name].read_text()
                 self._gather(own, texts)
-                texts[name] = re.sub(r"\{(\w+):([^{}]+)\}", lambda found: SNIPPETS[found[1]].format(*found[2].split(";")), own)
+                texts[name] = _filled_in(own)
+
+
+def _filled_in(text: str) -> str:
+    return re.sub(r"\{(\w+):([^{}]+)\}", lambda found: SNIPPETS[found[1]].format(*found[2].split(";")), text)

@@ -16,7 +16,7 @@ from tillmart.staging.till_lines import SALE
 def _one_per_code(listings: DataFrame) -> DataFrame:
     """Per non-null code in the first column, the row that is least from left to right."""
     code, *others = listings.columns
-    return keep_least(listings.where(F.isnotnull(code)), [code], others).drop("copies")
+    return keep_least(listings.where(F.isnotnull(code)), [code], others)
 
 
 def stage_branches(raw: DataFrame) -> DataFrame:
@@ -36,6 +36,11 @@ def stage_accounts(raw: DataFrame, settings: Settings) -> DataFrame:
     return _one_per_code(listings).withColumn("is_in_ebitda", F.col("pl_group") == settings.ebitda_group)
 
 
+def listed_item_codes(raw: DataFrame) -> DataFrame:
+    """The codes that ``stage_items`` gives a row."""
+    return raw.select(clean_code("item_code").alias("item_code")).dropna().distinct()
+
+
 def stage_items(raw: DataFrame, sales: DataFrame) -> DataFrame:
     """The catalogue. Of an item's several listings, the one at the price the tills last charged wins."""
     listings = raw.select(

@@ -39,4 +39,4 @@ def ledger_rejects(spark: SparkSession, source: Source) -> DataFrame:
 def pos_row_accounting(spark: SparkSession, source: Source) -> DataFrame:
     """Where each extract's raw rows went. Raises ``IntegrityError`` if they do not add up."""
     tables = open_tables(spark, source)
-    return account_for_rows(tables.raw_pos_sales, tables.settled_lines)
+    return account_for_rows(tables.raw_pos_sales, tables.counted_lines)

@@ -10,11 +10,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.money import whole_cents
+from tillmart.functions.money import Money, whole_cents
 from tillmart.functions.parsing import read_amount, read_integer, read_till_time
 from tillmart.functions.text import clean_branch_code, clean_code, tidy
-from tillmart.operators.dedupe import keep_least, sort_key
-from tillmart.operators.spreading import spread_if_small
+from tillmart.operators.dedupe import keep_least, keep_least_counted, sort_key
 from tillmart.schemas import LINE_KEY, POS_COLUMNS, columns_of
 from tillmart.settings import Settings
 
@@ -77,36 +76,52 @@ def copy_precedence() -> Column:
 
 
 def settle_copies(raw: DataFrame, settings: Settings) -> DataFrame:
-    """One row per line, with its ``disposition`` and the number of raw ``copies`` behind it.
+    """One row per line, with its ``disposition``: ``sale`` (refunds too), ``void``, ``test`` or ``rejected``.
 
-    The disposition is ``sale`` (refunds too), ``void``, ``test`` or ``rejected``. Rejected rows pass
-    through in groups of their own, so ``copies`` adds up to the raw row count. Dropping them earlier
-    would also cost more: Spark would push that filter down and parse every field twice.
+    Rejected rows are ranked last instead of being dropped first, because Spark would push that filter
+    down and parse every field twice. A line is ``rejected`` only if all its copies are.
     """
-    typed = type_rows(spread_if_small(raw))
-    rows = typed.withColumn("rejected_in", F.when(F.isnotnull("reason"), F.col("source_file")))
-    kept = keep_least(rows, [*LINE_KEY, "rejected_in"], [*COPY_ORDER, "reason"], _OPTIONAL)
+    rows = type_rows(raw).withColumn("is_rejected", F.isnotnull("reason"))
+    return _disposed(keep_least(rows, LINE_KEY, ["is_rejected", *COPY_ORDER]), settings)
+
+
+def settle_and_count_copies(raw: DataFrame, settings: Settings) -> DataFrame:
+    """The same lines with the number of raw ``copies`` behind each, for the row accounting.
+
+    Here rejected rows form groups of their own in each extract, so ``copies`` adds up to the raw rows.
+    """
+    is_rejected = F.isnotnull("reason")
+    marks = {"is_rejected": is_rejected, "rejected_in": F.when(is_rejected, F.col("source_file"))}
+    rows = type_rows(raw).withColumns(marks)
+    kept = keep_least_counted(rows, [*LINE_KEY, "rejected_in"], ["is_rejected", *COPY_ORDER], _OPTIONAL)
+    return _disposed(kept.drop("rejected_in"), settings)
+
+
+def _disposed(kept: DataFrame, settings: Settings) -> DataFrame:
     disposition = (
-        F.when(F.isnotnull("reason"), "rejected")
+        F.when(F.col("is_rejected"), "rejected")
         .when(F.col("cashier") == settings.test_cashier, "test")
         .when(F.col("txn_type") == VOID, "void")
         .otherwise("sale")
     )
-    return kept.select(*LINE_KEY, *COPY_ORDER, disposition.alias("disposition"), "copies")
+    return kept.withColumn("disposition", disposition).drop("is_rejected")
 
 
 def value_lines(settled: DataFrame, settings: Settings) -> DataFrame:
     """Add each line's date and its gross sales, discount and net sales without VAT."""
+    return settled.withColumns(_line_values(settings.money))
+
+
+@cache
+def _line_values(money: Money) -> dict[str, Column]:
     gross = whole_cents("unit_price_incl") * F.col("qty")
     discount = whole_cents("discount_incl")
-    return settled.withColumns(
-        {
-            "txn_date": F.col("txn_ts").cast("date"),
-            "gross_sales_excl": settings.money.without_vat(gross),
-            "discount_excl": settings.money.without_vat(discount),
-            "net_sales_excl": settings.money.without_vat(gross - discount),
-        }
-    )
+    return {
+        "txn_date": F.col("txn_ts").cast("date"),
+        "gross_sales_excl": money.without_vat(gross),
+        "discount_excl": money.without_vat(discount),
+        "net_sales_excl": money.without_vat(gross - discount),
+    }
 
 
 def lines_of(valued: DataFrame, *dispositions: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.text import as_column
+from tillmart.functions.columns import as_column
 from tillmart.operators.counting import stack
 from tillmart.operators.joins import look_up, narrow_to
 from tillmart.settings import Settings
@@ -17,7 +17,7 @@ class FeedQualityStream:
 
     def __init__(self, spark: SparkSession, root: str, dimensions: Tables, late_after_days: int = 45):
         self.branches = dimensions.dim_branch.select("branch_code", F.lit(True).alias("has_branch"))
-        self.items = dimensions.dim_item.select("item_code", F.lit(True).alias("has_item"))
+        self.items = dimensions.item_codes.withColumn("has_item", F.lit(True))
         accepted = F.isnull("reason")
         days_late = F.datediff(F.col("loaded_at").cast("date"), F.col("txn_ts").cast("date"))
         self.conditions = {

@@ -34,6 +34,14 @@ class Tables:
             raise AttributeError(f"there is no table named {name}")
         return self[name]
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._definitions
+
+    def create_views(self, *names: str) -> None:
+        """Make tables available to ``spark.sql`` under their names."""
+        for name in names:
+            self[name].createOrReplaceTempView(name)
+
     def define(self, definitions: Mapping[str, Definition]) -> Tables:
         """A copy with tables added or redefined."""
         return Tables({**self._definitions, **definitions}, self.settings)

@@ -11,7 +11,7 @@ from tillmart.progress import Progress
 from tillmart.schemas import FEED_COLUMNS, SCHEMAS, columns_of
 from tillmart.settings import Settings
 from tillmart.sources.raw import read_feed
-from tillmart.sources.scratch import scratch_table
+from tillmart.sources.scratch import temporary_table
 from tillmart.sources.store import TableStore
 from tillmart.staging.definitions import STAGING_DEFINITIONS
 from tillmart.tables import Tables
@@ -45,7 +45,8 @@ class Warehouse:
         names = [*(f"raw_{feed}" for feed in FEED_COLUMNS), "settled_lines", *SCHEMAS]
         stored = {name: lambda _, name=name: self._read(name) for name in names}
         partitions = {name: STAGING_DEFINITIONS[name] for name in TILL_STAGING_TABLES}
-        return Tables({**stored, **partitions, **STORED_STAR_VIEWS}, self.settings)
+        views = {**partitions, "counted_lines": lambda tables: tables.settled_lines, **STORED_STAR_VIEWS}
+        return Tables({**stored, **views}, self.settings)
 
     def write(self, name: str, frame: DataFrame) -> None:
         """Replace a table."""
@@ -59,7 +60,8 @@ class Warehouse:
     def amend(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a table by a function of itself, if this warehouse stores it."""
         if self.store.exists(name):
-            self.write(name, scratch_table(change(self.store.read(name)), name))
+            with temporary_table(change(self.store.read(name))) as changed:
+                self.write(name, changed)
 
     def replace_partitions(self, name: str, frame: DataFrame) -> None:
         """Replace only those fiscal years or months of a fact in which the frame has rows."""
