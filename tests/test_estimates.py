@@ -117,6 +117,13 @@ def test_each_linked_group_of_months_starts_at_100(spark):
     assert list(index.values()) == pytest.approx([100, 200, 100, 600, 25, 100], rel=1e-9)
 
 
+def test_the_index_settles_when_one_branch_dwarfs_the_others(spark):
+    cells = [("A", 1, 3), ("A", 2, 1), ("B", 2, 10**15), ("B", 3, 7 * 10**15), ("C", 3, 2), ("C", 4, 6)]
+    rows = [(branch, date(2025, month, 1), sales) for branch, month, sales in cells]
+    index = fit_index(small_frame(spark, rows, "branch_code string, month_start date, sales bigint"))
+    assert list(index.values()) == pytest.approx([100, 100 / 3, 700 / 3, 700], rel=1e-9)
+
+
 def test_segments_are_as_good_as_the_best_of_all_groupings(spark, tmp_path):
     mixes = np.random.default_rng(3).integers(1, 30, size=(8, 3))
     found = branch_segments(spark, chain_with_mixes(tmp_path, mixes), min_lines=1).orderBy("branch_code").collect()

@@ -26,7 +26,7 @@ def test_the_least_row_is_kept_whole_with_nulls_last(spark):
 
 @pytest.mark.parametrize(("words", "at_most"), [(1, 10_000), (joins.BITMAP_WORDS, 110)])
 def test_narrowing_never_loses_a_wanted_key(spark, words, at_most):
-    kept = {row.id for row in joins.narrow_to(spark.range(10_000), spark.range(100), "id", words).collect()}
+    kept = {row.id for row in joins.narrow_to(spark.range(10_000), spark.range(100), ["id"], words).collect()}
     assert set(range(100)) <= kept and len(kept) <= at_most
 
 

@@ -82,9 +82,18 @@ def _flows(cohorts: DataFrame, index: np.ndarray) -> np.ndarray:
 
 
 def _balance(flows: np.ndarray) -> np.ndarray:
-    """The index at which each month's inflow equals its outflow, with 1 for the first of each linked group."""
-    size = len(flows)
-    is_linked = np.linalg.matrix_power(flows > 0, size)
-    is_first = is_linked.argmax(axis=1) == np.arange(size)
-    equations = np.where(is_first[:, None], np.eye(size), flows - np.diag(flows.sum(axis=0)))
-    return np.where(is_first, 1.0, np.linalg.solve(equations, is_first.astype(float)))
+    """The index at which each month's inflow equals its outflow, with 1 for the first of each linked group.
+
+    Months are eliminated from the last to the first (Grassmann, Taksar and Heyman, 1985). That never
+    subtracts, so it stays accurate when one branch or month dwarfs the others.
+    """
+    flows = flows.copy()
+    outflows = np.zeros(len(flows))
+    for month in reversed(range(len(flows))):
+        outflows[month] = flows[:month, month].sum()
+        if outflows[month]:
+            flows[:month, :month] += np.outer(flows[:month, month] / outflows[month], flows[month, :month])
+    index = np.ones(len(flows))
+    for month in np.flatnonzero(outflows):
+        index[month] = flows[month, :month] @ index[:month] / outflows[month]
+    return index

@@ -26,3 +26,8 @@ def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
 def as_column(value: Column | str) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A name from a file's header, in a form that may stand in an expression whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"

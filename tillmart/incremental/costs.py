@@ -21,13 +21,13 @@ def apply_costs(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Merge raw cost rows into ``stg_costs``, cost ``fact_sales`` anew, and report what that restated.
 
     Only fiscal years with a restated line are rewritten, and only once their new lines are known to
-    have the old count and sales. The cost ranges are stored last, so an interrupted run is simply
-    repeated. The warehouse must pass its checks again before it can be exported.
+    have the old count and sales. The same costs again restate nothing. The warehouse must pass its
+    checks again before it can be exported.
     """
     new_costs = read_costs(delivered)
     earliest = new_costs.agg(F.min("effective_from")).first()[0]
     all_costs = warehouse.tables().stg_costs.select(new_costs.columns).union(new_costs)
-    with temporary_table(cost_ranges(all_costs)) as ranges:
+    with temporary_table(cost_ranges(all_costs)) as ranges, warehouse.progress.amending():
         report = _recost(warehouse, ranges, earliest)
         warehouse.amend("raw_item_cost_history", lambda raw: stack([raw, _not_yet_in(raw, delivered)]))
         warehouse.write("stg_costs", ranges)
@@ -43,7 +43,6 @@ def _recost(warehouse: Warehouse, ranges: DataFrame, earliest: date | None) -> D
         in_years = F.col("fiscal_year").isin(years)
         with temporary_table(recosted.where(in_years).drop(*previous.values())) as rewritten:
             _require_same_sales(stored.where(in_years), rewritten, money)
-            warehouse.progress.reopen("check")
             warehouse.replace_partitions("fact_sales", rewritten)
     return report.drop("fiscal_year")
 

@@ -1,5 +1,7 @@
 """Replacing redelivered months of the stored ledger fact."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +20,18 @@ from tillmart.warehouse import Warehouse
 def replace_ledger_months(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Let raw ledger lines replace every month in which they have a readable line, and report on all stored months.
 
-    Ledger lines have no key to merge on, so a month is replaced whole; the files of other months are not
+    Ledger lines have no key to merge on, so a month is replaced whole; the fact's other months are not
     touched. Raises ``IntegrityError`` if a stored month then differs from its delivered lines. The
     warehouse must pass its checks again before it can be exported.
     """
     staged = stage_ledger(delivered)
     previous = checkpointed(_month_totals(warehouse.tables().fact_opex, "previous_total"))
-    warehouse.progress.reopen("check")
-    warehouse.replace_partitions("fact_opex", ledger_fact(staged))
-    # The earlier layers follow, so that the checks and the next restart see the same ledger.
     redelivered = staged.select(F.col("month_start").alias("redelivered")).distinct()
-    warehouse.amend("stg_gl", lambda old: _swap_months(old, staged, F.col("month_start"), redelivered))
-    warehouse.amend("raw_gl_opex_monthly", lambda old: _swap_months(old, delivered, read_period("period"), redelivered))
+    with warehouse.progress.amending():
+        warehouse.replace_partitions("fact_opex", ledger_fact(staged))
+        # The earlier layers follow, so that the checks and the next restart see the same ledger.
+        warehouse.amend("stg_gl", partial(_swap_months, redelivered, F.col("month_start"), staged))
+        warehouse.amend("raw_gl_opex_monthly", partial(_swap_months, redelivered, read_period("period"), delivered))
 
     stored = warehouse.tables().fact_opex.withColumns({"total": F.col("amount_excl"), "fact_rows": F.lit(1)})
     rows = stack([stored, previous, _month_totals(staged, "delivered_total")])
@@ -41,7 +43,7 @@ def replace_ledger_months(warehouse: Warehouse, delivered: DataFrame) -> DataFra
     return months.select("month_start", action.alias("action"), "fact_rows", *totals)
 
 
-def _swap_months(old: DataFrame, new: DataFrame, month: Column, redelivered: DataFrame) -> DataFrame:
+def _swap_months(redelivered: DataFrame, month: Column, new: DataFrame, old: DataFrame) -> DataFrame:
     is_redelivered = month == F.col("redelivered")
     months = broadcast_periods(redelivered)
     return stack([old.join(months, is_redelivered, "left_anti"), new.join(months, is_redelivered, "left_semi")])

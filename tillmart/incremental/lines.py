@@ -80,7 +80,8 @@ class StoredLines:
         """
         ids = rows.select(F.trim("txn_id").alias("txn_id"))
         lowest, highest = ids.where("txn_id != ''").agg(F.min("txn_id"), F.max("txn_id")).first()
-        return narrow_to(self.table.current(before).where(F.col("txn_id").between(lowest, highest)), ids, "txn_id")
+        in_range = self.table.current(before).where(F.col("txn_id").between(lowest, highest))
+        return narrow_to(in_range, ids, ["txn_id"])
 
     def valued(self, lines: DataFrame, *dispositions: str) -> DataFrame:
         """Stored lines with these dispositions, in the columns of the staged till tables."""

@@ -55,13 +55,13 @@ def unmatched(counts: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Data
     return counts.join(marks, list(keys), "left").where(F.isnull("is_listed")).select(counts.columns)
 
 
-def narrow_to(frame: DataFrame, wanted: DataFrame, key: str, words: int = BITMAP_WORDS) -> DataFrame:
+def narrow_to(frame: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = BITMAP_WORDS) -> DataFrame:
     """All rows whose key occurs in ``wanted``, and all rows of a few other keys, without shuffling ``frame``.
 
     The wanted keys are hashed into a bitmap of bounded size (a Bloom filter with one hash). However many
     there are, no row of theirs is lost: a fuller bitmap only lets more other keys through.
     """
-    position = F.xxhash64(key)
+    position = F.xxhash64(*keys)
     word_no = F.pmod(F.shiftright(position, 6), F.lit(words))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word_no.alias("word_no")).agg(F.bit_or(bit).alias("word"))

@@ -10,7 +10,7 @@ from tillmart.functions.text import tidy
 from tillmart.measures import entries
 from tillmart.operators.summing import sum_where, total
 from tillmart.schemas import FEED_COLUMNS
-from tillmart.staging.finance import budget_month_columns, stage_control_totals
+from tillmart.staging.finance import budget_cells, stage_control_totals
 
 
 def profile_ledger(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,8 +40,7 @@ def profile_ledger_credits(spark: SparkSession, source: Source) -> DataFrame:
 
 def profile_budget_sheet(spark: SparkSession, source: Source) -> DataFrame:
     """The layout of the budget sheet: per month column, its readable, blank and unreadable cells."""
-    sheet = open_tables(spark, source).raw_budget_wide
-    cells = sheet.unpivot([], [f"`{name}`" for name in budget_month_columns(sheet)], "month_column", "cell")
+    cells = budget_cells(open_tables(spark, source).raw_budget_wide)
     is_blank, is_readable = tidy("cell").isNull(), read_amount("cell").isNotNull()
     return cells.groupBy("month_column").agg(
         F.count_if(is_readable).alias("readable_cells"),

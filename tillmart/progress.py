@@ -1,7 +1,8 @@
 """Which build steps a warehouse has been through, and what they found."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tillmart.sources.literals import small_frame
 
 STEPS = ("land", "stage", "model", "check", "export", "signed_pnl")
 
+Findings = dict[str, list[str] | None]
+
 
 @dataclass(frozen=True)
 class StepResult:
@@ -36,17 +39,31 @@ class Progress:
         self.spark = spark
         self.path = path
 
-    def findings(self) -> dict[str, list[str] | None]:
+    def findings(self) -> Findings:
         """Per step that was begun, its broken rules, or None if it did not finish."""
         return json.loads(files.read_text(self.spark, self.path) or "{}")
 
     def reopen(self, step: str) -> None:
         """Mark a step as unfinished and forget all later ones: what they saw is about to change."""
-        self._record(step, None)
+        self._write({**self._before(step), step: None})
 
     def finish(self, step: str, broken: Sequence[str]) -> None:
-        self._record(step, list(broken))
+        self._write({**self._before(step), step: list(broken)})
+
+    @contextmanager
+    def amending(self) -> Iterator[None]:
+        """Cover a change of stored layers outside a build.
+
+        If it is interrupted, no step counts as finished, so the next build starts afresh. If it succeeds,
+        the layers stand as before, but must be checked again.
+        """
+        layers = self._before("check")
+        self._write(dict.fromkeys(layers))
+        yield
+        self._write(layers)
+
+    def _before(self, step: str) -> Findings:
+        return {name: found for name, found in self.findings().items() if STEPS.index(name) < STEPS.index(step)}
 
-    def _record(self, step: str, broken: list[str] | None) -> None:
-        earlier = {name: found for name, found in self.findings().items() if STEPS.index(name) < STEPS.index(step)}
-        files.write_text(self.spark, self.path, json.dumps({**earlier, step: broken}))
+    def _write(self, findings: Findings) -> None:
+        files.write_text(self.spark, self.path, json.dumps(findings))

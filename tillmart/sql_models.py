@@ -10,7 +10,7 @@ from pathlib import Path
 from tillmart.functions.fiscal import MONTH_NAMES
 
 # What a placeholder such as ``{amount:unit_price_incl}`` or ``{percent:part; whole}`` stands for.
-# ``exact`` and ``cents`` take the VAT out of an amount, unrounded and rounded.
+# ``exact`` and ``cents`` take the VAT out of an amount: as a double, and rounded in integer arithmetic.
 SNIPPETS = {
     "text": "nullif(trim({0}, ' '), '')",
     "code": "upper(nullif(trim({0}, ' '), ''))",
@@ -22,7 +22,7 @@ SNIPPETS = {
     "fiscal_year": "('FY' || strftime({0} + interval 10 month, '%y'))",
     "in_calendar": "({0} between date '2024-03-01' and date '2027-02-28')",
     "exact": "(({0})::double / 1.15)",
-    "cents": "round(({0})::double / 1.15, 2)::decimal(18, 2)",
+    "cents": "(0.01 * (((20000 * ({0}))::hugeint + 115 * sign({0})::integer) // 230)::bigint)::decimal(18, 2)",
     "percent": "(100 * ({0})::double / nullif({1}, 0))",
     "change": "(100 * (({0}) - ({1}))::double / nullif({1}, 0))",
     "month_columns": ", ".join(

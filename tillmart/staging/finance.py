@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import FeedError
+from tillmart.functions.columns import quoted
 from tillmart.functions.fiscal import MONTH_NAMES
 from tillmart.functions.parsing import read_amount, read_period
 from tillmart.functions.text import clean_branch_code, clean_code, tidy
@@ -53,22 +54,29 @@ def budget_month(header: str) -> date:
     return date(2000 + int(match[2]), MONTH_NAMES.index(match[1]) + 1, 1)
 
 
+def budget_cells(raw: DataFrame) -> DataFrame:
+    """Every cell of the budget sheet as written, with its row's labels and its ``month_column``."""
+    headers = budget_month_columns(raw)
+    cells = F.expr(f"array({', '.join(map(quoted, headers))})").cast("array<string>")
+    by_header = F.map_from_arrays(F.lit(headers).cast("array<string>"), cells)
+    return raw.select("branch", "measure", F.explode(by_header).alias("month_column", "cell"))
+
+
 def stage_budget(raw: DataFrame) -> DataFrame:
     """One row per filled cell of the budget sheet.
 
     Blank cells are months without a budget. Unreadable cells (with a null amount) and repeated rows
     stay, for the checks to find.
     """
-    cells = ", ".join(f"date '{budget_month(header)}', `{header}`" for header in budget_month_columns(raw))
-    cell_count = len(budget_month_columns(raw))
-    unpivot = f"stack({cell_count}, {cells})" if cells else "stack(1, date(null), string(null))"
-    rows = raw.select(
+    pairs = (f"'{header}', '{budget_month(header)}'" for header in budget_month_columns(raw))
+    months = F.expr(f"map({', '.join(pairs)})").cast("map<string, date>")
+    filled = budget_cells(raw).where(tidy("cell").isNotNull()).select(
         clean_branch_code("branch").alias("branch_code"),
+        months[F.col("month_column")].alias("month_start"),
         tidy("measure").alias("measure"),
-        F.expr(unpivot).alias("month_start", "cell"),
+        read_amount("cell").alias("budget_amount"),
     )
-    filled = rows.where(F.isnotnull("branch_code") & F.isnotnull("measure") & tidy("cell").isNotNull())
-    return filled.select("branch_code", "month_start", "measure", read_amount("cell").alias("budget_amount"))
+    return filled.dropna(subset=["branch_code", "measure"])
 
 
 def stage_control_totals(raw: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class SilentBranchStream:
 
     def update(self, raw: DataFrame, batch_no: int) -> None:
         rows = type_rows(raw)
-        stored = narrow_to(self.runs.current(before=batch_no), rows, "branch_code")
+        stored = narrow_to(self.runs.current(before=batch_no), rows, ["branch_code"])
         self.runs.swap(batch_no, stored, self._joined_up(stack([stored, self._short_runs(rows)])))
 
     def result(self) -> DataFrame:
@@ -73,10 +73,10 @@ class SilentBranchStream:
         # Other rows get no time instead of being filtered, which would make Spark parse each row twice.
         signals = rows.select("branch_code", F.when(is_signal, F.col("txn_ts")).alias("time"))
         slot = F.floor(_seconds(F.lit(calendar.first_day).cast("timestamp_ntz"), "time") / self.limit_seconds)
-        slots = signals.groupBy("branch_code", slot.alias("slot"))
-        return slots.agg(F.min("time").alias("active_from"), F.max("time").alias("silent_from")).where(
-            F.isnotnull("active_from")
+        slots = signals.groupBy("branch_code", slot.alias("slot")).agg(
+            F.min("time").alias("active_from"), F.max("time").alias("silent_from")
         )
+        return slots.where(F.isnotnull("active_from"))
 
     def _joined_up(self, runs: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("branch_code").orderBy("active_from")

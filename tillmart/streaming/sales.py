@@ -16,7 +16,7 @@ from tillmart.measures.formulas import present
 from tillmart.model.facts import sales_fact, void_fact
 from tillmart.operators.concurrency import run_together
 from tillmart.operators.counting import stack
-from tillmart.operators.joins import broadcast_if_small
+from tillmart.operators.joins import narrow_to
 from tillmart.operators.summing import total
 from tillmart.schemas import LINE_KEY, STAR_SCHEMAS
 from tillmart.settings import Settings
@@ -124,10 +124,10 @@ class DiscountAlertStream(_LineStream):
         self.weeks.add(batch_no, changes.withColumns({"week_start": week_start("txn_date"), **signed}))
 
         keys = self.alerts.keys
-        touched = broadcast_if_small(self._in_spans(self.weeks.added(batch_no)).select(keys).distinct())
-        spans = total(self._in_spans(self.weeks.entries()).join(touched, keys, "left_semi"), keys, *self.weeks.amounts)
+        touched = self._in_spans(self.weeks.added(batch_no))
+        spans = total(narrow_to(self._in_spans(self.weeks.entries()), touched, keys), keys, *self.weeks.amounts)
         raised = spans.where(exceeds_percent("discount", "gross_sales", self.settings.discount_limit_pct))
-        self.alerts.swap(batch_no, self.alerts.current(before=batch_no).join(touched, keys, "left_semi"), raised)
+        self.alerts.swap(batch_no, narrow_to(self.alerts.current(before=batch_no), touched, keys), raised)
 
     def _in_spans(self, weeks: DataFrame) -> DataFrame:
         sundays = [F.date_add("week_start", 7 * week + 6) for week in range(self.span_weeks)]
