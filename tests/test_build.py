@@ -33,6 +33,14 @@ def test_the_checks_count_what_their_sql_says(spark, messy_dir):
     Oracle(messy_dir).assert_matches(report.select("check_no", "bad_rows", "status"), "check_counts")
 
 
+def test_a_stored_warehouse_is_checked_in_place_and_left_as_it_was(spark, sample_build):
+    root = sample_build.warehouse.store.root
+    stored = files_under(root)
+    with pytest.raises(GateError, match="control_totals"):
+        jobs.run_warehouse_checks(spark, root, must_pass=True)
+    assert files_under(root) == stored
+
+
 def test_one_call_leads_from_csv_to_the_marts(spark, tmp_path):
     feeds = write_csv(tmp_path / "feeds", **sound_chain())
     summary = jobs.rebuild(Warehouse(spark, f"{tmp_path}/warehouse"), feeds, f"{tmp_path}/output")
@@ -59,7 +67,7 @@ def test_the_audit_holds_the_fingerprint_and_the_reconciliation(sound_build):
 
 def test_the_signed_pnl_is_written_in_order_under_a_header(sample_build):
     rows = []
-    for part in sorted(Path(sample_build.signed_pnl_dir).glob("*.csv")):
+    for part in sorted(Path(sample_build.output_dir, "signed_pnl").glob("*.csv")):
         with open(part, newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     keys = [(row["branch_code"], row["month_start"], row["pl_group"], row["pl_line"]) for row in rows]
@@ -106,6 +114,11 @@ def test_a_crashed_build_resumes_where_it_stopped(spark, sound_dir, tmp_path, mo
     assert warehouse_fingerprint(spark, build.marts.root).first() == SOUND_FINGERPRINT
 
 
+def test_a_restart_and_a_whole_build_have_the_same_fingerprint(own_build):
+    fingerprints = jobs.restart_and_repeat(own_build, "unchecked", start_at="model").collect()
+    assert fingerprints == [("restarted", *SOUND_FINGERPRINT), ("rerun", *SOUND_FINGERPRINT)]
+
+
 def test_exports_replace_each_other_and_a_bad_one_is_not_released(spark, sound_build, tmp_path, monkeypatch):
     marts, star = Marts(spark, str(tmp_path)), sound_build.warehouse.tables()
     for _ in range(3):

@@ -53,6 +53,13 @@ def test_new_costs_restate_only_the_year_that_they_reach(spark, own_build, tmp_p
         own_build.run(start_at="export")
 
 
+def test_an_interrupted_change_leaves_no_step_finished(own_build):
+    with pytest.raises(OSError), own_build.warehouse.progress.amending():
+        raise OSError("the machine was lost")
+    with pytest.raises(GateError, match="has not finished"):
+        own_build.run(start_at="check")
+
+
 def test_redelivered_months_are_replaced_whole(spark, own_build, tmp_path):
     warehouse = own_build.warehouse
     february = files_under(f"{warehouse.store.path('fact_opex')}/month_start=2025-02-01")

@@ -9,6 +9,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.catalog import open_tables
@@ -38,7 +39,7 @@ _SOURCE_HELP = "a warehouse, published marts, or raw feeds as Parquet"
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit code is 1 if a gate or an integrity test stopped it."""
+    """Run one command. The exit code is 1 if a gate, an integrity test or a missing table stopped it."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, function in REPORTS.items():
@@ -49,7 +50,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     settings = Settings.from_toml(args.settings.read_text()) if args.settings else Settings()
     try:
         args.run(spark or session_builder().getOrCreate(), settings, args)
-    except TillmartError as error:
+    except (TillmartError, AnalysisException) as error:
         print(f"tillmart: {error}", file=sys.stderr)
         return 1
     return 0
@@ -57,8 +58,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _build(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Land, stage, model, check and publish, stopping at the first failure."""
-    raw = open_tables(spark, args.raw, settings) if args.raw else None
-    build = Build(Warehouse(spark, args.warehouse, settings, raw), args.output, args.feeds)
+    build = Build(Warehouse(spark, args.warehouse, settings, args.raw), args.output, args.feeds)
     try:
         if args.resume:
             build.resume(args.policy, args.stop_after)
@@ -84,7 +84,7 @@ def _report(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     result = REPORTS[args.name](spark, open_tables(spark, args.source, settings), **dict(args.set))
     if args.out:
         options = CSV_OPTIONS if args.format == "csv" else {}
-        result.write.save(args.out, args.format, "overwrite" if args.overwrite else "error", **options)
+        result.write.save(args.out, args.format, **options)
     else:
         _show(result.orderBy(result.columns))
 
@@ -173,9 +173,8 @@ def _parser() -> ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name", help="see the command list")
     report.add_argument("source", help=_SOURCE_HELP)
     report.add_argument("--set", type=_parameter, action="append", default=[], help="a parameter as name=TOML-value")
-    report.add_argument("--out", help="a folder to store all rows in, instead of showing the first")
+    report.add_argument("--out", help="a new folder to store all rows in, instead of showing the first")
     report.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    report.add_argument("--overwrite", action="store_true", help="replace that folder if it exists")
 
     sql = command("sql", _sql)
     sql.add_argument("source", help=_SOURCE_HELP)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillmart.catalog import Source, open_tables
 from tillmart.measures import entries
-from tillmart.operators.joins import broadcast_if_small
+from tillmart.operators.joins import broadcast_if_few
 from tillmart.operators.summing import total
 from tillmart.sources.literals import small_frame
 from tillmart.sources.scratch import scratch_folder, temporary_table
@@ -115,6 +115,6 @@ def _lift() -> Column:
 def _with_features(rows: DataFrame, lifts: DataFrame, *keys: str) -> DataFrame:
     for name in ATTRIBUTES:
         own = lifts.where(F.col("attribute") == name).select(*keys, "value", "lift").toDF(*keys, name, f"{name}_lift")
-        rows = rows.join(broadcast_if_small(own), [*keys, name], "left")
+        rows = rows.join(broadcast_if_few(own), [*keys, name], "left")
     features = F.array(*(F.zeroifnull(f"{name}_lift") for name in ATTRIBUTES))
     return rows.withColumn("features", array_to_vector(features))

@@ -2,22 +2,31 @@
 
 from collections.abc import Callable
 from functools import cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
 
-def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Build an expression over column names only once.
+
+def reusable(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Build expressions over column names only once per Spark context.
 
     Every operation on a column is a call into the JVM, and a report's plan takes thousands of them.
     Expressions are immutable and belong to no frame, so all plans and all batches can share them.
     """
-    remembered = cache(build)
+
+    @cache
+    def remembered(context: SparkContext, *arguments: object) -> Built:
+        return build(*arguments)
 
     @wraps(build)
-    def expression(*arguments: object) -> Column:
-        return (build if any(isinstance(each, Column) for each in arguments) else remembered)(*arguments)
+    def expression(*arguments: object) -> Built:
+        if any(isinstance(argument, Column) for argument in arguments):
+            return build(*arguments)
+        return remembered(SparkContext.getOrCreate(), *arguments)
 
     return expression
 

@@ -77,7 +77,7 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
 @reusable
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null if that is zero or null."""
-    return ratio(part, whole) * 100
+    return ratio(as_column(part).cast("double") * 100, whole)
 
 
 @reusable

@@ -9,8 +9,8 @@ from tillmart.errors import IntegrityError
 from tillmart.functions.fiscal import month_start
 from tillmart.functions.money import Money
 from tillmart.model.facts import COST_COLUMNS, sales_fact
-from tillmart.operators.counting import stack, sum_tallies, tally
 from tillmart.operators.joins import join_null_safe
+from tillmart.operators.reshape import stack
 from tillmart.schemas import FEED_COLUMNS
 from tillmart.sources.scratch import checkpointed, temporary_table
 from tillmart.staging.master_data import cost_ranges, read_costs
@@ -66,10 +66,7 @@ def _restatements(recosted: DataFrame, money: Money) -> DataFrame:
 
 
 def _require_same_sales(before: DataFrame, after: DataFrame, money: Money) -> None:
-    change = sum_tallies(
-        tally(name, lines, n * sign)
-        for sign, lines in ((-1, before), (1, after))
-        for name, n in (("lines", 1), ("sales", money.ticks("net_sales_excl")))
-    )
-    if change["lines"] or change["sales"]:
-        raise IntegrityError(f"new costs would change the sales, and the number of lines by {change['lines']}")
+    totals = (F.count("*").alias("lines"), money.rounded(F.sum(money.ticks("net_sales_excl"))).alias("sales"))
+    old, new = before.agg(*totals).first(), after.agg(*totals).first()
+    if old != new:
+        raise IntegrityError(f"new costs would turn the sales from {old} into {new}")

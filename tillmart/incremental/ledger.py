@@ -9,8 +9,8 @@ from tillmart.errors import IntegrityError
 from tillmart.functions.money import AMOUNT_TYPE
 from tillmart.functions.parsing import read_period
 from tillmart.model.facts import ledger_fact
-from tillmart.operators.counting import stack
 from tillmart.operators.joins import broadcast_periods
+from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
 from tillmart.sources.scratch import checkpointed
 from tillmart.staging.finance import stage_ledger

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillmart.errors import IntegrityError, TillmartError
 from tillmart.operators.concurrency import run_together
-from tillmart.operators.counting import stack
-from tillmart.operators.joins import broadcast_if_small, join_null_safe, narrow_to
+from tillmart.operators.joins import broadcast_if_small, join_null_safe
+from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
 from tillmart.schemas import LINE_KEY, REJECTED_POS_SCHEMA
 from tillmart.settings import Settings
@@ -75,13 +75,12 @@ class StoredLines:
     def of_same_transactions(self, rows: DataFrame, before: int) -> DataFrame:
         """The stored lines of the rows' transactions, and of a few other whole transactions.
 
-        The stored table is never shuffled. Its files are in order of transaction, so the range of the
-        ids lets Parquet skip the history that the rows do not reach back to.
+        The stored files are in order of transaction, so the range of the ids lets Parquet skip the
+        history that the rows do not reach back to.
         """
         ids = rows.select(F.trim("txn_id").alias("txn_id"))
         lowest, highest = ids.where("txn_id != ''").agg(F.min("txn_id"), F.max("txn_id")).first()
-        in_range = self.table.current(before).where(F.col("txn_id").between(lowest, highest))
-        return narrow_to(in_range, ids, ["txn_id"])
+        return self.table.matching(ids, ["txn_id"], before).where(F.col("txn_id").between(lowest, highest))
 
     def valued(self, lines: DataFrame, *dispositions: str) -> DataFrame:
         """Stored lines with these dispositions, in the columns of the staged till tables."""

@@ -19,8 +19,8 @@ from tillmart.measures import entries
 from tillmart.measures.branches import count_like_for_like, like_for_like_amounts, with_branch
 from tillmart.measures.formulas import present, totals_behind
 from tillmart.measures.monthly import LAST_YEAR
-from tillmart.operators.counting import stack
 from tillmart.operators.joins import broadcast_periods
+from tillmart.operators.reshape import stack
 from tillmart.operators.summing import sums, total
 from tillmart.schemas import columns_of
 from tillmart.tables import Tables

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmart.measures import entries
 from tillmart.measures.formulas import AMOUNTS
-from tillmart.operators.counting import stack
+from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
 from tillmart.tables import Tables
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.model import dates, facts
-from tillmart.operators.counting import stack
 from tillmart.operators.joins import broadcast_if_small
+from tillmart.operators.reshape import stack
 from tillmart.staging.definitions import STAGING_DEFINITIONS
 from tillmart.staging.master_data import listed_item_codes
 from tillmart.staging.till_lines import VOID, lines_of

@@ -1,20 +1,15 @@
-"""Many counts over many tables in one Spark query.
+"""Many counts over many tables at once.
 
 A *tally* is a frame of ``name`` and ``n`` whose rows add up, per name, to the count of that name.
-Tallies are stacked and summed together, so that their scans run side by side.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name, with nulls for columns that a frame lacks."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+from tillmart.operators.concurrency import run_together
 
 
 def tally(name: Column | str, frame: DataFrame, n: Column | int = 1) -> DataFrame:
@@ -39,6 +34,10 @@ def tally_repeats(name: str, frame: DataFrame, keys: Sequence[str]) -> DataFrame
     return tally(name, frame.groupBy(*keys).count().where("count > 1"), F.col("count") - 1)
 
 
-def sum_tallies(tallies: Iterable[DataFrame]) -> Counter[str]:
-    """Run the tallies. A name that counted no row reads as zero."""
-    return Counter(dict(stack(tallies).groupBy("name").agg(F.zeroifnull(F.sum("n"))).collect()))
+def sum_tallies(spark: SparkSession, tallies: Iterable[DataFrame]) -> Counter[str]:
+    """Run the tallies side by side, each as soon as it is planned. A name that counted no row reads as zero."""
+    counts: Counter[str] = Counter()
+    summed = F.zeroifnull(F.sum("n"))
+    for rows in run_together(spark, (each.groupBy("name").agg(summed).collect for each in tallies)):
+        counts.update(dict(rows))
+    return counts

@@ -32,8 +32,9 @@ def broadcast_if_small(frame: DataFrame, no_larger_than: DataFrame | None = None
 
 
 def broadcast_if_few(summary: DataFrame) -> DataFrame:
-    """The same for a narrow aggregate, which is counted: the optimiser takes it to be as large as its input."""
-    return F.broadcast(summary) if summary.count() <= BROADCAST_LIMIT_ROWS else summary
+    """The same for a narrow aggregate, counted if need be: the optimiser takes it to be as large as its input."""
+    fits = estimated_bytes(summary) <= BROADCAST_LIMIT_BYTES or summary.count() <= BROADCAST_LIMIT_ROWS
+    return F.broadcast(summary) if fits else summary
 
 
 def broadcast_periods(periods: DataFrame) -> DataFrame:

@@ -1,11 +1,17 @@
-"""Turning one row into a fixed, small number of rows."""
+"""Stacking frames, and turning one row into a small, bounded number of rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name, with nulls for columns that a frame lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def fan_out(frame: DataFrame, label: str, variants: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """Repeat each row once per variant, with the variant's name in ``label`` and its own columns.
 

@@ -1,5 +1,8 @@
 """Storing the staging layer and the star layer. Rules are tested on the tables as stored."""
 
+from collections import Counter
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,46 +36,28 @@ def store_staging(warehouse: Warehouse, reports: TableStore) -> StepResult:
 
     Raises ``IntegrityError`` unless every raw till row is accounted for.
     """
+    warehouse.remember_raw_dir()
     derived = warehouse.tables().define(STAGING_DEFINITIONS)
-    rejected = {
-        "pos": rejected_rows(derived.raw_pos_sales),
-        "ledger": rejected_ledger_lines(derived.raw_gl_opex_monthly),
-    }
     warehouse.write_all(
         {
             "settled_lines": derived.counted_lines,
-            **{f"quarantine_{feed}": rows for feed, rows in rejected.items()},
+            "quarantine_pos": rejected_rows(derived.raw_pos_sales),
+            "quarantine_ledger": rejected_ledger_lines(derived.raw_gl_opex_monthly),
             **{name: derived[name] for name in ("stg_branches", "stg_costs", "stg_accounts", "stg_gl", "stg_budget")},
         }
     )
 
-    # The catalogue needs till prices, which are now far cheaper to read than to derive again.
     tables = warehouse.tables()
-    run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.write("stg_items", stage_items(tables.raw_item_master, tables.stg_sales)),
-            lambda: reports.write("row_accounting", account_for_rows(tables.raw_pos_sales, tables.counted_lines)),
-        ],
-    )
 
-    counts = sum_tallies(
-        [
-            *(tally(name, tables[name]) for name in STAGING_SCHEMAS),
-            *(
-                tally(f"rejected_{feed}", warehouse.store.read(f"quarantine_{feed}", rows.schema))
-                for feed, rows in rejected.items()
-            ),
-            tally("set_aside", tables.counted_lines.where("disposition = 'rejected'"), F.col("copies")),
-            tally_repeats("repeated_sales_key", tables.stg_sales, LINE_KEY),
-            tally_repeats("repeated_item_key", tables.stg_items, ["item_code"]),
-            _tally_unlisted("unknown_branch", tables.stg_sales, tables.stg_branches, "branch_code"),
-            _tally_unlisted("unknown_item", tables.stg_sales, tables.stg_items, "item_code"),
-            _tally_unlisted("unknown_account", tables.stg_gl, tables.stg_accounts, "account_code"),
-            tally("budget_months", budget_mismatches(tables.stg_budget, tables.stg_branches)),
-            tally("empty_budget", tables.stg_budget.where(F.isnull("budget_amount"))),
-        ]
-    )
+    def account() -> None:
+        reports.write("row_accounting", account_for_rows(tables.raw_pos_sales, tables.counted_lines))
+
+    def finish_and_count() -> Counter[str]:
+        # The catalogue needs till prices, which are now far cheaper to read than to derive again.
+        warehouse.write("stg_items", stage_items(tables.raw_item_master, tables.stg_sales))
+        return sum_tallies(warehouse.spark, _staging_tallies(tables))
+
+    _, counts = run_together(warehouse.spark, [account, finish_and_count])
     if counts["set_aside"] != counts["rejected_pos"]:
         raise IntegrityError(f"{counts['set_aside']} till rows were rejected, but {counts['rejected_pos']} quarantined")
     result = layer_result(warehouse.spark, counts, STAGING_SCHEMAS, STAGING_RULES)
@@ -85,17 +70,7 @@ def store_star(warehouse: Warehouse, reports: TableStore) -> StepResult:
     derived = warehouse.tables().define(STAR_DEFINITIONS)
     warehouse.write_all({name: derived[name] for name in STAR_SCHEMAS})
 
-    tables = warehouse.tables()
-    days = tables.dim_date.withColumnRenamed("date", "txn_date")
-    counts = sum_tallies(
-        [
-            *(tally(name, tables[name]) for name in ("stg_sales", *STAR_SCHEMAS)),
-            tally("no_cost", tables.fact_sales.where(F.isnull("unit_cost_excl"))),
-            _tally_unlisted("outside_calendar", tables.fact_sales, days, "txn_date"),
-            tally_repeats("repeated_day", tables.dim_date, ["date"]),
-            tally_if_unequal("ledger_total", tables.fact_opex, tables.stg_gl, "amount_excl"),
-        ]
-    )
+    counts = sum_tallies(warehouse.spark, _star_tallies(warehouse.tables()))
     counts["cost_changed_rows"] = abs(counts["fact_sales"] - counts["stg_sales"])
     result = layer_result(warehouse.spark, counts, STAR_SCHEMAS, STAR_RULES)
     reports.write("star", result.report)
@@ -105,6 +80,7 @@ def store_star(warehouse: Warehouse, reports: TableStore) -> StepResult:
 def store_star_directly(warehouse: Warehouse) -> Tables:
     """Replace the star straight from the raw tables, for a trial that has no use for the layers' rules."""
     warehouse.progress.reopen("stage")
+    warehouse.remember_raw_dir()
     derived = derive(warehouse.tables())
     with temporary_table(derived.settled_lines) as settled:
         derived = derived.replace(settled_lines=settled)
@@ -112,6 +88,29 @@ def store_star_directly(warehouse: Warehouse) -> Tables:
     return warehouse.tables()
 
 
+def _staging_tallies(tables: Tables) -> Iterator[DataFrame]:
+    yield tally_repeats("repeated_sales_key", tables.stg_sales, LINE_KEY)
+    yield tally_repeats("repeated_item_key", tables.stg_items, ["item_code"])
+    yield _tally_unlisted("unknown_branch", tables.stg_sales, tables.stg_branches, "branch_code")
+    yield _tally_unlisted("unknown_item", tables.stg_sales, tables.stg_items, "item_code")
+    yield _tally_unlisted("unknown_account", tables.stg_gl, tables.stg_accounts, "account_code")
+    yield tally("budget_months", budget_mismatches(tables.stg_budget, tables.stg_branches))
+    yield tally("empty_budget", tables.stg_budget.where(F.isnull("budget_amount")))
+    yield tally("rejected_pos", tables.quarantine_pos)
+    yield tally("rejected_ledger", tables.quarantine_ledger)
+    yield tally("set_aside", tables.counted_lines.where("disposition = 'rejected'"), F.col("copies"))
+    yield from (tally(name, tables[name]) for name in STAGING_SCHEMAS)
+
+
+def _star_tallies(tables: Tables) -> Iterator[DataFrame]:
+    days = tables.dim_date.withColumnRenamed("date", "txn_date")
+    yield _tally_unlisted("outside_calendar", tables.fact_sales, days, "txn_date")
+    yield tally("no_cost", tables.fact_sales.where(F.isnull("unit_cost_excl")))
+    yield tally_repeats("repeated_day", tables.dim_date, ["date"])
+    yield tally_if_unequal("ledger_total", tables.fact_opex, tables.stg_gl, "amount_excl")
+    yield from (tally(name, tables[name]) for name in ("stg_sales", *STAR_SCHEMAS))
+
+
 def _tally_unlisted(name: str, rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """Count the rows whose key is not listed. Counting per key first keeps hot keys out of the join."""
     return tally(name, unmatched(rows.groupBy(key).count(), listed, [key]), F.col("count"))

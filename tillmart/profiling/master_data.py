@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmart.catalog import Source, open_tables
 from tillmart.functions.text import clean_branch_code, is_padded
-from tillmart.operators.counting import stack
+from tillmart.operators.reshape import stack
 from tillmart.schemas import FEED_COLUMNS
 
 

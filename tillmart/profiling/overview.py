@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillmart.catalog import Source, open_tables
 from tillmart.functions.parsing import read_amount
 from tillmart.functions.text import is_padded
-from tillmart.operators.counting import stack
 from tillmart.operators.joins import unmatched
+from tillmart.operators.reshape import stack
 from tillmart.schemas import FEED_COLUMNS, LINE_KEY, POS_COLUMNS
 from tillmart.sources.literals import small_frame
 from tillmart.staging.finance import budget_month_columns

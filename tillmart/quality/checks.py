@@ -1,10 +1,11 @@
 """The sixteen checks on a star schema. Each counts the rows that break a rule, so zero is a pass.
 
-All of them run as one Spark query, whatever each finds. The checks on single sales lines share one scan.
+All of them run side by side, whatever each finds. The checks on single sales lines share one scan.
 """
 
 from collections.abc import Iterator
 from enum import Enum
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from tillmart.functions.parsing import read_amount
 from tillmart.measures.branches import with_branch
 from tillmart.model.facts import COST_COLUMNS
 from tillmart.operators.concurrency import run_together
-from tillmart.operators.counting import stack, sum_tallies, tally, tally_if_unequal, tally_repeats, tally_where
+from tillmart.operators.counting import sum_tallies, tally, tally_if_unequal, tally_repeats, tally_where
+from tillmart.operators.reshape import stack
 from tillmart.progress import StepResult
 from tillmart.quality import rules
 from tillmart.quality.reconciliation import reconcile_control_totals, warehouse_fingerprint
@@ -62,7 +64,7 @@ def count_bad_rows(spark: SparkSession, source: Source, reconciliation: DataFram
     if reconciliation is None:
         reconciliation = reconcile_control_totals(spark, tables)
     untied = tally(Check.CONTROL_TOTALS.name, reconciliation.where("not is_tied"))
-    counts = sum_tallies([*_structure(tables), *_conservation(tables), *_content(tables), untied])
+    counts = sum_tallies(spark, chain(_conservation(tables), _structure(tables), _content(tables), [untied]))
     # Lines gained are as bad as lines lost.
     return {check: abs(counts[check.name]) for check in Check}
 

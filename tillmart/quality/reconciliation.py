@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmart.catalog import Source, open_tables
 from tillmart.functions.money import AMOUNT_TYPE
-from tillmart.operators.counting import stack
+from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
 from tillmart.reports.pnl import pnl_by_fiscal_year
 from tillmart.staging.finance import stage_control_totals

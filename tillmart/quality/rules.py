@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.fiscal import month_start
 from tillmart.measures import entries
-from tillmart.operators.counting import stack
 from tillmart.operators.joins import attach, unmatched
-from tillmart.operators.reshape import fan_out
+from tillmart.operators.reshape import fan_out, stack
 from tillmart.schemas import DIMENSIONS, KEYS
 from tillmart.sources.scratch import checkpointed
 from tillmart.staging.till_lines import REFUND, SALE

@@ -12,8 +12,7 @@ from tillmart.functions.fiscal import period_last_day
 from tillmart.measures.branches import count_like_for_like, like_for_like_amounts, per_level, with_branch, with_period
 from tillmart.measures.formulas import measure, present
 from tillmart.measures.monthly import has_pnl, monthly_totals, roll_up
-from tillmart.operators.counting import stack
-from tillmart.operators.reshape import fan_out
+from tillmart.operators.reshape import fan_out, stack
 from tillmart.operators.summing import total
 
 MONTHS_PER_GRAIN = {"year": 12, "quarter": 3, "month": 1}

@@ -13,8 +13,7 @@ from tillmart.functions.money import exceeds_percent, percent
 from tillmart.measures import entries
 from tillmart.measures.branches import per_level, with_branch
 from tillmart.measures.formulas import present
-from tillmart.operators.counting import stack
-from tillmart.operators.reshape import fan_out
+from tillmart.operators.reshape import fan_out, stack
 from tillmart.operators.summing import sum_where, sums, total
 from tillmart.tables import Tables
 

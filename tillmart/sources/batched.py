@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmart.operators.counting import stack
-from tillmart.operators.joins import broadcast_if_small
+from tillmart.operators.joins import broadcast_if_small, narrow_to
+from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
 from tillmart.sources import files
 from tillmart.sources.literals import small_frame
@@ -98,11 +98,18 @@ class KeyedTable(BatchedTable):
         return self._read("batches", [batch_no], WITHDRAWN).select(self.columns)
 
     def current(self, before: int | None = None) -> DataFrame:
-        rows = self._changes(ADDED, before).alias("row")
-        gone = broadcast_if_small(self._changes(WITHDRAWN, before).select(*self.keys, "batch_no")).alias("gone")
+        return self._standing(self._changes(ADDED, before), before)
+
+    def matching(self, wanted: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
+        """The current rows of the wanted keys, and of a few others. The rest of the table is not shuffled."""
+        return self._standing(narrow_to(self._changes(ADDED, before), wanted, keys), before)
+
+    def _standing(self, rows: DataFrame, before: int | None) -> DataFrame:
+        """Those of the added rows that no later batch withdrew."""
+        gone = broadcast_if_small(self._changes(WITHDRAWN, before).select(*self.keys, "batch_no"))
         same_key = reduce(and_, (F.col(f"row.{key}") == F.col(f"gone.{key}") for key in self.keys))
         is_later = F.col("gone.batch_no") > F.col("row.batch_no")
-        return rows.join(gone, same_key & is_later, "left_anti").select(self.columns)
+        return rows.alias("row").join(gone.alias("gone"), same_key & is_later, "left_anti").select(self.columns)
 
 
 class SummedTable(BatchedTable):

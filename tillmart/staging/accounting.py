@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import IntegrityError
-from tillmart.operators.counting import stack
+from tillmart.operators.reshape import stack
 from tillmart.sources.scratch import checkpointed
 
 

@@ -5,11 +5,10 @@ copy. One copy of each line is then kept, and only that copy decides whether the
 void or a sale.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.columns import reusable
 from tillmart.functions.money import Money, whole_cents
 from tillmart.functions.parsing import read_amount, read_integer, read_till_time
 from tillmart.functions.text import clean_branch_code, clean_code, tidy
@@ -27,7 +26,7 @@ COPY_ORDER = (
 _OPTIONAL = ("payment_type",)
 
 
-@cache
+@reusable
 def _typed_columns() -> tuple[Column, ...]:
     readers = {
         "txn_id": tidy,
@@ -44,7 +43,7 @@ def _typed_columns() -> tuple[Column, ...]:
     return read_till_time("txn_datetime").alias("txn_ts"), *(read(name).alias(name) for name, read in readers.items())
 
 
-@cache
+@reusable
 def _reject_reason() -> Column:
     return (
         F.when(F.isnull("txn_id") | F.isnull("line_no"), "bad_key")
@@ -112,7 +111,7 @@ def value_lines(settled: DataFrame, settings: Settings) -> DataFrame:
     return settled.withColumns(_line_values(settings.money))
 
 
-@cache
+@reusable
 def _line_values(money: Money) -> dict[str, Column]:
     gross = whole_cents("unit_price_incl") * F.col("qty")
     discount = whole_cents("discount_incl")

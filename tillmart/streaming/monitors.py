@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.columns import as_column
-from tillmart.operators.counting import stack
-from tillmart.operators.joins import look_up, narrow_to
+from tillmart.operators.joins import look_up
+from tillmart.operators.reshape import stack
 from tillmart.settings import Settings
 from tillmart.sources.batched import KeyedTable, SummedTable
 from tillmart.staging.till_lines import type_rows
@@ -55,7 +55,7 @@ class SilentBranchStream:
 
     def update(self, raw: DataFrame, batch_no: int) -> None:
         rows = type_rows(raw)
-        stored = narrow_to(self.runs.current(before=batch_no), rows, ["branch_code"])
+        stored = self.runs.matching(rows, ["branch_code"], before=batch_no)
         self.runs.swap(batch_no, stored, self._joined_up(stack([stored, self._short_runs(rows)])))
 
     def result(self) -> DataFrame:

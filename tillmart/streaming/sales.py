@@ -15,8 +15,8 @@ from tillmart.measures.entries import is_sale
 from tillmart.measures.formulas import present
 from tillmart.model.facts import sales_fact, void_fact
 from tillmart.operators.concurrency import run_together
-from tillmart.operators.counting import stack
 from tillmart.operators.joins import narrow_to
+from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
 from tillmart.schemas import LINE_KEY, STAR_SCHEMAS
 from tillmart.settings import Settings
@@ -127,7 +127,7 @@ class DiscountAlertStream(_LineStream):
         touched = self._in_spans(self.weeks.added(batch_no))
         spans = total(narrow_to(self._in_spans(self.weeks.entries()), touched, keys), keys, *self.weeks.amounts)
         raised = spans.where(exceeds_percent("discount", "gross_sales", self.settings.discount_limit_pct))
-        self.alerts.swap(batch_no, narrow_to(self.alerts.current(before=batch_no), touched, keys), raised)
+        self.alerts.swap(batch_no, self.alerts.matching(touched, keys, before=batch_no), raised)
 
     def _in_spans(self, weeks: DataFrame) -> DataFrame:
         sundays = [F.date_add("week_start", 7 * week + 6) for week in range(self.span_weeks)]

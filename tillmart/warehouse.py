@@ -10,6 +10,7 @@ from tillmart.operators.concurrency import run_together
 from tillmart.progress import Progress
 from tillmart.schemas import FEED_COLUMNS, SCHEMAS, columns_of
 from tillmart.settings import Settings
+from tillmart.sources import files
 from tillmart.sources.raw import read_feed
 from tillmart.sources.scratch import temporary_table
 from tillmart.sources.store import TableStore
@@ -25,29 +26,37 @@ PARTITIONS = {
     "fact_opex": "month_start",
 }
 TILL_STAGING_TABLES = ("stg_sales", "stg_voids")
+QUARANTINES = ("quarantine_pos", "quarantine_ledger")
 
 
 class Warehouse:
     """Reads and writes the raw, staging and star tables under one folder, each in its own layout.
 
-    ``raw`` supplies the raw tables when they were landed somewhere else.
+    ``raw_dir`` is a folder of feeds that were landed somewhere else, which then serve as the raw tables.
+    Once a build has used them, the warehouse knows where they are.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings(), raw: Tables | None = None):
+    def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings(), raw_dir: str | None = None):
         self.spark = spark
         self.settings = settings
         self.store = TableStore(spark, root)
-        self.raw = raw
+        self._raw_dir_file = f"{self.store.root}/_raw_dir.txt"
+        self.raw_dir = raw_dir or files.read_text(spark, self._raw_dir_file) or None
         self.progress = Progress(spark, f"{self.store.root}/_progress.json")
 
     def tables(self) -> Tables:
         """All tables as stored now. Call it again after a write: a frame remembers its files."""
-        names = [*(f"raw_{feed}" for feed in FEED_COLUMNS), "settled_lines", *SCHEMAS]
+        names = [*(f"raw_{feed}" for feed in FEED_COLUMNS), "settled_lines", *QUARANTINES, *SCHEMAS]
         stored = {name: lambda _, name=name: self._read(name) for name in names}
         partitions = {name: STAGING_DEFINITIONS[name] for name in TILL_STAGING_TABLES}
         views = {**partitions, "counted_lines": lambda tables: tables.settled_lines, **STORED_STAR_VIEWS}
         return Tables({**stored, **views}, self.settings)
 
+    def remember_raw_dir(self) -> None:
+        """Record where the raw tables are, for whoever opens the warehouse later."""
+        location = files.qualified(self.spark, self.raw_dir) if self.raw_dir else ""
+        files.write_text(self.spark, self._raw_dir_file, location)
+
     def write(self, name: str, frame: DataFrame) -> None:
         """Replace a table."""
         partition_by = [PARTITIONS[name]] if name in PARTITIONS else []
@@ -57,6 +66,12 @@ class Warehouse:
         """Replace several tables side by side."""
         run_together(self.spark, (partial(self.write, name, frame) for name, frame in frames.items()))
 
+    def take_raw(self, frames: Mapping[str, DataFrame]) -> None:
+        """Store raw tables in the warehouse itself, in place of any that lay somewhere else."""
+        self.raw_dir = None
+        self.remember_raw_dir()
+        self.write_all(frames)
+
     def amend(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a table by a function of itself, if this warehouse stores it."""
         if self.store.exists(name):
@@ -77,9 +92,11 @@ class Warehouse:
 
     def _read(self, name: str) -> DataFrame:
         if name.startswith("raw_"):
-            if self.raw is not None:
-                return self.raw[name]
-            return read_feed(self.spark, self.store.path(name), name.removeprefix("raw_"))
+            feed = name.removeprefix("raw_")
+            path = f"{self.raw_dir}/{feed}.parquet" if self.raw_dir else self.store.path(name)
+            return read_feed(self.spark, path, feed)
+        if name in QUARANTINES:
+            return self.store.read(name)
         if name == "settled_lines":
             return self.store.read(name, f"{SCHEMAS['stg_sales']}, copies bigint, disposition string")
         if PARTITIONS.get(name) == "fiscal_year":
