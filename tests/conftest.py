@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -29,6 +30,28 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Run a function of a test's parameters for all its selected cases at once, and give this case's outcome.
+
+    On small data a query spends its time being planned on one core, so this cuts the wait to a fraction.
+    """
+
+    def outcome_of(function):
+        if request.node not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(os.cpu_count()) as pool:
+                outcomes.update({case: pool.submit(function, **case.callspec.params) for case in cases})
+        return outcomes[request.node].result()
+
+    return outcome_of
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

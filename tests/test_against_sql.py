@@ -10,24 +10,28 @@ MODELS = SqlModels()
 EXACT_REPORTS = [name for name in REPORTS if name in MODELS]
 
 
+def comparison(spark, feeds, source):
+    return lambda name: Oracle(feeds, MODELS).assert_matches(REPORTS[name](spark, source), name)
+
+
 @pytest.mark.parametrize("name", EXACT_REPORTS)
-def test_from_messy_raw_feeds(spark, messy_dir, name):
-    Oracle(messy_dir, MODELS).assert_matches(REPORTS[name](spark, messy_dir), name)
+def test_from_messy_raw_feeds(spark, messy_dir, side_by_side, name):
+    side_by_side(comparison(spark, messy_dir, messy_dir))
 
 
 @pytest.mark.parametrize("name", EXACT_REPORTS)
-def test_from_a_stored_warehouse(spark, sample_dir, sample_build, name):
-    Oracle(sample_dir, MODELS).assert_matches(REPORTS[name](spark, sample_build.warehouse.tables()), name)
+def test_from_a_stored_warehouse(spark, sample_dir, sample_build, side_by_side, name):
+    side_by_side(comparison(spark, sample_dir, sample_build.warehouse.store.root))
 
 
 @pytest.mark.parametrize("name", ["executive_summary", "yearly_store_kpis", "measures_any_grain", "orphan_codes"])
-def test_from_the_published_marts_alone(spark, sample_dir, sample_build, name):
-    Oracle(sample_dir, MODELS).assert_matches(REPORTS[name](spark, sample_build.marts.root), name)
+def test_from_the_published_marts_alone(spark, sample_dir, sample_build, side_by_side, name):
+    side_by_side(comparison(spark, sample_dir, sample_build.marts.root))
 
 
 @pytest.mark.parametrize(
     "name",
     ["dim_date", "profile_raw_extracts", "warehouse_fingerprint", "like_for_like_growth", "missing_branch_months"],
 )
-def test_from_empty_feeds(spark, empty_dir, name):
-    Oracle(empty_dir, MODELS).assert_matches(REPORTS[name](spark, empty_dir), name)
+def test_from_empty_feeds(spark, empty_dir, side_by_side, name):
+    side_by_side(comparison(spark, empty_dir, empty_dir))

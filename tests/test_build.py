@@ -24,8 +24,9 @@ def statuses(build):
 @pytest.mark.parametrize(
     "name", ["stage_all_feeds", "build_star_schema", "export_marts", "export_signed_branch_pnl", "gate_publication"]
 )
-def test_a_job_reports_what_its_sql_says(spark, messy_dir, name):
-    Oracle(messy_dir).assert_matches(getattr(jobs, name)(spark, messy_dir), name)
+def test_a_job_reports_what_its_sql_says(spark, messy_dir, side_by_side, name):
+    report = side_by_side(lambda name: getattr(jobs, name)(spark, messy_dir))
+    Oracle(messy_dir).assert_matches(report, name)
 
 
 def test_the_checks_count_what_their_sql_says(spark, messy_dir):

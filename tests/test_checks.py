@@ -52,11 +52,14 @@ def test_the_faults_cover_every_check():
 
 
 @pytest.mark.parametrize("fault", FAULTS)
-def test_a_fault_fires_its_checks_and_no_others(spark, sound_build, fault):
-    name, damage, fired = FAULTS[fault]
-    tables = sound_build.warehouse.tables()
-    found = count_bad_rows(spark, tables.replace(**{name: damage(tables[name])}))
-    assert {check.name: bad for check, bad in found.items() if bad} == dict.fromkeys(fired, 1)
+def test_a_fault_fires_its_checks_and_no_others(spark, sound_build, side_by_side, fault):
+    def bad_rows_with(fault):
+        name, damage, _ = FAULTS[fault]
+        tables = sound_build.warehouse.tables()
+        return count_bad_rows(spark, tables.replace(**{name: damage(tables[name])}))
+
+    *_, fired = FAULTS[fault]
+    assert {check.name: bad for check, bad in side_by_side(bad_rows_with).items() if bad} == dict.fromkeys(fired, 1)
 
 
 def test_two_warehouses_are_compared_check_by_check(spark, sound_build):

@@ -80,3 +80,4 @@ def test_exactly_the_limit_does_not_exceed_it(spark):
 def test_settings_are_read_from_toml():
     settings = Settings.from_toml("vat_pct = 20\nfirst_day = 2023-07-01\nfiscal_years = 1")
     assert (settings.money.ticks_per_unit, settings.calendar.last_day) == (600, date(2024, 6, 30))
+    assert Settings.from_toml(settings.to_toml()) == settings

@@ -7,8 +7,9 @@ import pytest
 
 from tests.support.chains import till_row, write_parquet
 from tests.support.compare import assert_same_rows
-from tillmart import Settings, open_tables
+from tillmart import Settings, Warehouse, open_tables
 from tillmart.errors import FeedError, IntegrityError
+from tillmart.plans.build import Build
 from tillmart.reports.pnl import pnl_by_fiscal_year
 from tillmart.sources.literals import small_frame
 from tillmart.staging.accounting import account_for_rows
@@ -58,6 +59,8 @@ def test_budget_headers_may_be_written_as_in_a_spreadsheet(spark):
         stage_budget(sheet.withColumnRenamed("Apr-24", "Total"))
 
 
-def test_another_chain_has_its_own_tax_and_year(spark, sound_dir):
-    tables = open_tables(spark, sound_dir, Settings(vat_pct=25, first_day=date(2025, 1, 1), fiscal_years=1))
-    assert pnl_by_fiscal_year(spark, tables).collect() == [("FY25", 460, 237, Decimal("51.5"), 130, 107)]
+def test_marts_remember_the_tax_and_year_of_their_chain(spark, sound_dir, tmp_path):
+    settings = Settings(vat_pct=25, first_day=date(2025, 1, 1), fiscal_years=1)
+    Build(Warehouse(spark, f"{tmp_path}/warehouse", settings, sound_dir), str(tmp_path)).run("unchecked")
+    for source in (open_tables(spark, sound_dir, settings), f"{tmp_path}/marts"):
+        assert pnl_by_fiscal_year(spark, source).collect() == [("FY25", 460, 237, Decimal("51.5"), 130, 107)]

@@ -19,11 +19,12 @@ def is_warehouse(spark: SparkSession, source: Source) -> bool:
     return isinstance(source, str) and files.has_matches(spark, f"{source}/{largest_tables}")
 
 
-def open_tables(spark: SparkSession, source: Source, settings: Settings = Settings()) -> Tables:
+def open_tables(spark: SparkSession, source: Source, settings: Settings | None = None) -> Tables:
     """The tables in a folder. Tables that are already open are passed through, with their own settings.
 
-    The folder may hold a warehouse, published marts, or raw feeds as ``<feed>.parquet``. From raw feeds
-    every job cleans the till lines anew, so build a warehouse before running many.
+    The folder may hold a warehouse or published marts, which know the settings that they were built with,
+    or raw feeds as ``<feed>.parquet``. From raw feeds every job cleans the till lines anew, so build a
+    warehouse before running many.
     """
     if isinstance(source, Tables):
         return source
@@ -32,4 +33,4 @@ def open_tables(spark: SparkSession, source: Source, settings: Settings = Settin
     marts = Marts(spark, source, settings)
     if marts.current_folder():
         return marts.tables()
-    return derive(raw_tables(spark, source, settings))
+    return derive(raw_tables(spark, source, settings or Settings()))

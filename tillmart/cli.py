@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillmart").setLevel(logging.INFO)
-    settings = Settings.from_toml(args.settings.read_text()) if args.settings else Settings()
+    settings = Settings.from_toml(args.settings.read_text()) if args.settings else None
     try:
         args.run(spark or session_builder().getOrCreate(), settings, args)
     except (TillmartError, AnalysisException) as error:
@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def _build(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+def _build(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Land, stage, model, check and publish, stopping at the first failure."""
     build = Build(Warehouse(spark, args.warehouse, settings, args.raw), args.output, args.feeds)
     try:
@@ -71,7 +71,7 @@ def _build(spark: SparkSession, settings: Settings, args: Namespace) -> None:
         print(f"published: {build.marts.current_folder()}")
 
 
-def _check(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+def _check(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Run the sixteen checks on a warehouse without changing it."""
     result = check_warehouse(spark, open_tables(spark, args.warehouse, settings), TableStore(spark, args.reports))
     _show(result.report)
@@ -79,7 +79,7 @@ def _check(spark: SparkSession, settings: Settings, args: Namespace) -> None:
         raise GateError(f"failed checks: {', '.join(result.broken)}")
 
 
-def _report(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+def _report(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Show or store one report, profile, table or estimate."""
     result = REPORTS[args.name](spark, open_tables(spark, args.source, settings), **dict(args.set))
     if args.out:
@@ -89,36 +89,36 @@ def _report(spark: SparkSession, settings: Settings, args: Namespace) -> None:
         _show(result.orderBy(result.columns))
 
 
-def _sql(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+def _sql(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Ask a question of your own, in Spark SQL, of any raw, staging or star table."""
     tables = open_tables(spark, args.source, settings)
     tables.create_views(*{word for word in re.findall(r"\w+", args.statement.lower()) if word in tables})
     _show(spark.sql(args.statement))
 
 
-def _land_lines(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+def _land_lines(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Land daily till files from a table of their text lines."""
     _show(land_pos_file_lines(spark, args.source, args.target).groupBy("is_malformed").count())
 
 
-def _merge(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+def _merge(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Merge a delivery of till extracts into the stored lines."""
     raw = _landed(spark, args.feeds, "pos_sales")
-    _show(merge_loads(StoredLines(spark, args.store, settings), {args.load_no: raw}))
+    _show(merge_loads(StoredLines(spark, args.store, settings or Settings()), {args.load_no: raw}))
 
 
-def _restate_costs(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+def _restate_costs(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Apply a delivery of supplier costs to the stored sales fact."""
     _show(apply_costs(Warehouse(spark, args.warehouse, settings), _landed(spark, args.feeds, "item_cost_history")))
 
 
-def _reload_ledger(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+def _reload_ledger(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Replace the redelivered months of the stored ledger."""
     delivered = _landed(spark, args.feeds, "gl_opex_monthly")
     _show(replace_ledger_months(Warehouse(spark, args.warehouse, settings), delivered).orderBy("month_start"))
 
 
-def _stream(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+def _stream(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Keep a table current from the raw till rows that arrive in a folder."""
 
     def master_data() -> Tables:
@@ -126,6 +126,7 @@ def _stream(spark: SparkSession, settings: Settings, args: Namespace) -> None:
             raise TillmartError(f"the job {args.job} needs --source")
         return open_tables(spark, args.source, settings)
 
+    settings = master_data().settings if args.source else settings or Settings()
     match args.job:
         case "facts":
             job = sales.SalesFactStream(spark, args.store, master_data().stg_costs, settings)

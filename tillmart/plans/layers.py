@@ -36,7 +36,7 @@ def store_staging(warehouse: Warehouse, reports: TableStore) -> StepResult:
 
     Raises ``IntegrityError`` unless every raw till row is accounted for.
     """
-    warehouse.remember_raw_dir()
+    warehouse.remember_origin()
     derived = warehouse.tables().define(STAGING_DEFINITIONS)
     warehouse.write_all(
         {
@@ -80,7 +80,7 @@ def store_star(warehouse: Warehouse, reports: TableStore) -> StepResult:
 def store_star_directly(warehouse: Warehouse) -> Tables:
     """Replace the star straight from the raw tables, for a trial that has no use for the layers' rules."""
     warehouse.progress.reopen("stage")
-    warehouse.remember_raw_dir()
+    warehouse.remember_origin()
     derived = derive(warehouse.tables())
     with temporary_table(derived.settled_lines) as settled:
         derived = derived.replace(settled_lines=settled)

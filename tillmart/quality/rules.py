@@ -34,8 +34,8 @@ def orphans(tables: Tables) -> DataFrame:
     """
     used = []
     for fact, links in LINKS.items():
-        references = {name: {"missing_value": F.col(column).cast("string")} for name, column in links.items()}
-        values = fan_out(tables[fact], "dimension_name", references)
+        linked = {name: {"missing_value": F.col(column).cast("string")} for name, column in links.items()}
+        values = fan_out(tables[fact], "dimension_name", linked)
         used.append(values.select(F.lit(fact).alias("fact_name"), "dimension_name", "missing_value"))
     dimensions = {name: tables.item_codes if name == "dim_item" else tables[name] for name in DIMENSIONS}
     keys = (rows.select(F.lit(name), F.col(*KEYS[name]).cast("string")) for name, rows in dimensions.items())

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import tomllib
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from tillmart.functions.fiscal import FiscalCalendar
@@ -47,6 +48,13 @@ class Settings:
         """Settings from a TOML document whose keys are the attribute names."""
         return cls(**tomllib.loads(text))
 
+    def to_toml(self) -> str:
+        """The document that ``from_toml`` reads."""
+        return "".join(
+            f"{name} = {value if isinstance(value, date) else json.dumps(value, ensure_ascii=False)}\n"
+            for name, value in asdict(self).items()
+        )
+
     @property
     def calendar(self) -> FiscalCalendar:
         return FiscalCalendar(self.first_day, self.fiscal_years)

@@ -33,14 +33,15 @@ class Warehouse:
     """Reads and writes the raw, staging and star tables under one folder, each in its own layout.
 
     ``raw_dir`` is a folder of feeds that were landed somewhere else, which then serve as the raw tables.
-    Once a build has used them, the warehouse knows where they are.
+    A warehouse remembers that folder and the settings of its last build, so readers need give neither.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings(), raw_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, settings: Settings | None = None, raw_dir: str | None = None):
         self.spark = spark
-        self.settings = settings
         self.store = TableStore(spark, root)
+        self._settings_file = f"{self.store.root}/_settings.toml"
         self._raw_dir_file = f"{self.store.root}/_raw_dir.txt"
+        self.settings = settings or Settings.from_toml(files.read_text(spark, self._settings_file))
         self.raw_dir = raw_dir or files.read_text(spark, self._raw_dir_file) or None
         self.progress = Progress(spark, f"{self.store.root}/_progress.json")
 
@@ -52,8 +53,9 @@ class Warehouse:
         views = {**partitions, "counted_lines": lambda tables: tables.settled_lines, **STORED_STAR_VIEWS}
         return Tables({**stored, **views}, self.settings)
 
-    def remember_raw_dir(self) -> None:
-        """Record where the raw tables are, for whoever opens the warehouse later."""
+    def remember_origin(self) -> None:
+        """Record the settings and where the raw tables are, for whoever opens the warehouse later."""
+        files.write_text(self.spark, self._settings_file, self.settings.to_toml())
         location = files.qualified(self.spark, self.raw_dir) if self.raw_dir else ""
         files.write_text(self.spark, self._raw_dir_file, location)
 
@@ -69,7 +71,7 @@ class Warehouse:
     def take_raw(self, frames: Mapping[str, DataFrame]) -> None:
         """Store raw tables in the warehouse itself, in place of any that lay somewhere else."""
         self.raw_dir = None
-        self.remember_raw_dir()
+        self.remember_origin()
         self.write_all(frames)
 
     def amend(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
