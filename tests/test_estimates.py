@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.chains import records, till_row, write_parquet
 from tests.support.compare import Oracle, assert_same_rows
+from tillmart.estimates import baskets
 from tillmart.estimates.baskets import frequent_item_sets
 from tillmart.estimates.forecast import forecast_branch_sales, forecast_errors
 from tillmart.estimates.sales_index import fit_index, same_store_sales_index
@@ -86,12 +87,17 @@ def test_ticket_quantiles_are_tickets_of_nearly_the_right_rank(spark, request, f
 
 
 def test_a_catering_order_counts_without_being_expanded(spark, tmp_path):
-    baskets = [range(400)] + [(1, 2, 3)] * 4 + [(1, 2)] + [(item,) for item in range(400)] * 4
-    rows = [till_row(f"T{no}", str(item), item_code=f"I{item}") for no, items in enumerate(baskets) for item in items]
+    orders = [range(400)] + [(1, 2, 3)] * 4 + [(1, 2)] + [(item,) for item in range(400)] * 4
+    rows = [till_row(f"T{no}", str(item), item_code=f"I{item}") for no, items in enumerate(orders) for item in items]
     found = frequent_item_sets(spark, write_parquet(tmp_path, pos_sales=rows)).select("item_set", "baskets")
     assert dict(found.collect()) == {"I1|I2": 6, "I1|I3": 5, "I2|I3": 5, "I1|I2|I3": 5}
 
 
+def test_candidates_beyond_one_scan_are_all_counted(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(baskets, "CANDIDATES_PER_SCAN", 20)
+    Oracle(messy_dir).assert_matches(frequent_item_sets(spark, messy_dir), "frequent_item_sets")
+
+
 @pytest.mark.parametrize("feeds", ["messy_dir", "sample_dir"])
 def test_the_index_equals_plain_proportional_fitting(spark, request, feeds):
     folder = request.getfixturevalue(feeds)

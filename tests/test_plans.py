@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import Oracle
 from tillmart import open_tables
+from tillmart.incremental.lines import StoredLines
 from tillmart.measures import entries
 from tillmart.operators import joins
 from tillmart.registry import REPORTS
@@ -59,6 +60,13 @@ def test_a_report_on_one_year_reads_only_its_files_and_columns(sample_build):
     assert "ReadSchema: struct<txn_date:date,net_sales_excl:double>" in plan
 
 
+def test_a_merge_skips_the_stored_lines_outside_its_ids(spark, sound_dir, tmp_path):
+    raw, lines = open_tables(spark, sound_dir).raw_pos_sales, StoredLines(spark, str(tmp_path))
+    lines.merge(0, raw)
+    plan = final_plan(lines.of_same_transactions(raw.where("txn_id > 'T4'"), before=1))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(txn_id,T5\)", plan) and "SortMergeJoin" not in plan
+
+
 def test_watching_the_feed_never_reads_the_till_history(spark, sample_dir, tmp_path):
     job = FeedQualityStream(spark, str(tmp_path), open_tables(spark, sample_dir))
     assert "pos_sales" not in final_plan(job.items)

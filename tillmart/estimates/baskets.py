@@ -1,46 +1,100 @@
-"""Items that are bought together."""
+"""Items that are bought together.
+
+Frequent sets grow by one item per pass over the baskets. A task turns each batch of baskets into one
+bitmap per item and counts a set by intersecting them, so a catering order is never expanded into its
+subsets, and a task's memory does not grow with the baskets. MLlib's FP-growth would hold all different
+baskets with an item in one task's tree.
+"""
 
 import math
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from itertools import islice
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.catalog import Source, open_tables
 from tillmart.measures import entries
-from tillmart.sources.literals import small_frame
+from tillmart.operators.joins import broadcast_if_few
+from tillmart.operators.reshape import stack
+from tillmart.operators.summing import total
 from tillmart.sources.scratch import checkpointed, temporary_table
 
-_SCHEMA = "item_set string, set_size int, baskets bigint, support_pct double, lift double"
+# The most candidate sets that one task counts. Any more are counted in further scans of the baskets.
+CANDIDATES_PER_SCAN = 4_000_000
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def frequent_item_sets(
     spark: SparkSession, source: Source, min_baskets: int = 5, min_support_pct: float = 0.05
 ) -> DataFrame:
-    """Every set of two or more items that enough baskets contain, with its support and lift.
-
-    FP-growth merges baskets into prefix trees, so a catering order is never expanded into its subsets.
-    """
+    """Every set of two or more items that enough baskets contain, with its support and lift."""
     lines = entries.sales(open_tables(spark, source)).where(entries.is_sale())
     contents = lines.groupBy("txn_id").agg(F.collect_set("item_code").alias("items")).select("items")
     with temporary_table(contents) as baskets:
         basket_count = baskets.count()
         threshold = max(min_baskets, math.ceil(basket_count * Fraction(str(min_support_pct)) / 100))
-        if basket_count < threshold:
-            return small_frame(spark, [], _SCHEMA)
-        # FP-growth rounds its share up to a count. Half a basket less keeps float error from raising that by one.
-        support = (threshold - 0.5) / basket_count
-        miner = FPGrowth(minSupport=support, numPartitions=spark.sparkContext.defaultParallelism)
-        found = checkpointed(miner.fit(baskets).freqItemsets)
-
-    share = F.col("freq") / basket_count
+        found = stack(_frequent_by_size(baskets, threshold))
+
+    share = F.col("baskets") / basket_count
     singles = found.where(F.size("items") == 1).select(F.get("items", 0).alias("item"), share.alias("item_share"))
-    members = found.where(F.size("items") > 1).withColumn("item", F.explode("items")).join(singles, "item")
-    return members.groupBy("items", "freq").agg(F.product("item_share").alias("chance")).select(
-        F.array_join(F.sort_array("items"), "|").alias("item_set"),
+    members = found.where(F.size("items") > 1).withColumn("item", F.explode("items"))
+    sets = members.join(broadcast_if_few(singles), "item").groupBy("items", "baskets")
+    return sets.agg(F.product("item_share").alias("chance")).select(
+        F.array_join("items", "|").alias("item_set"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
+        "baskets",
         (share * 100).alias("support_pct"),
         (share / F.col("chance")).alias("lift"),
     )
+
+
+def _frequent_by_size(baskets: DataFrame, threshold: int) -> Iterator[DataFrame]:
+    """The frequent sets of one item, of two, and so on: their ``items`` in order, and their ``baskets``."""
+    counts = [baskets.select(F.explode("items").alias("item")).selectExpr("array(item) as items", "1 as baskets")]
+    while counts:
+        frequent = checkpointed(total(stack(counts), ["items"], "baskets").where(F.col("baskets") >= threshold))
+        yield frequent
+        counts = list(_count_extensions(baskets, frequent))
+
+
+def _count_extensions(baskets: DataFrame, frequent: DataFrame) -> Iterator[DataFrame]:
+    """Partial counts of every frequent set with one later item added.
+
+    There are at most as many frequent items as the mean basket size over the minimum support.
+    """
+    items = sorted(item for (item,) in frequent.select(F.explode("items")).distinct().collect())
+    sets = (row["items"] for row in frequent.toLocalIterator())
+    while items and (chunk := list(islice(sets, math.ceil(CANDIDATES_PER_SCAN / len(items))))):
+        large_enough = baskets.where(F.size("items") > len(chunk[0]))
+        yield large_enough.mapInArrow(_counter(items, chunk), "items array<string>, baskets bigint")
+
+
+def _counter(items: list[str], sets: list[list[str]]) -> Callable[[Batches], Batches]:
+    numbers = {item: number for number, item in enumerate(items)}
+    stems = np.array([[numbers[item] for item in members] for members in sets], np.int32)
+
+    def count(batches: Batches) -> Batches:
+        codes = pa.array(items)
+        counts = np.zeros((len(stems), len(items)), np.int64)
+        for batch in batches:
+            # One row of bits per item, with a last row for all the items that are out of the running.
+            held = np.zeros((len(items) + 1, 64 * math.ceil(len(batch) / 64)), bool)
+            item_no = pc.index_in(pc.list_flatten(batch["items"]), codes).fill_null(len(items))
+            held[item_no.to_numpy(), pc.list_parent_indices(batch["items"]).to_numpy()] = True
+            bitmaps = np.packbits(held[:-1], axis=1).view(np.uint64)
+            for own_counts, stem in zip(counts, stems):
+                later = slice(stem[-1] + 1, None)
+                together = bitmaps[later] & np.bitwise_and.reduce(bitmaps[stem])
+                own_counts[later] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
+        stem_no, added = np.nonzero(counts)
+        members = codes.take(np.column_stack([stems[stem_no], added]).ravel())
+        grown = pa.FixedSizeListArray.from_arrays(members, stems.shape[1] + 1).cast(pa.list_(pa.string()))
+        yield pa.record_batch({"items": grown, "baskets": counts[stem_no, added]})
+
+    return count
