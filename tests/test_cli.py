@@ -45,6 +45,17 @@ def test_a_redelivered_ledger_fails_the_next_check(run, own_build, tmp_path):
     assert code == 1 and "failed checks: control_totals\n" in text
 
 
+def test_costs_are_restated_from_csv(run, own_build, tmp_path):
+    feeds = write_csv(tmp_path / "late", item_cost_history=records("item_cost_history", ("COLA", "2025-02-01", "9")))
+    code, text = run("restate-costs", own_build.warehouse.store.root, feeds)
+    assert code == 0 and "-1.00" in text
+
+
+def test_till_files_are_landed_from_their_lines(run, sample_dir, tmp_path):
+    assert run("land-lines", sample_dir, tmp_path)[0] == 0
+    assert {path.stem for path in tmp_path.iterdir()} == {"raw_till_files", "quarantine_lines"}
+
+
 def test_any_table_can_be_asked_in_sql(run, sound_build):
     question = "select sum(qty) * 111 from FACT_SALES join dim_item using (item_code) where category = 'Mains'"
     code, text = run("sql", sound_build.warehouse.store.root, question)

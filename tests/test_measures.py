@@ -7,7 +7,7 @@ import pytest
 from tests.support.chains import till_row, write_parquet
 from tests.support.compare import Oracle, assert_same_rows
 from tillmart import Settings, open_tables
-from tillmart.measures.any_grain import MEASURES, measures_any_grain
+from tillmart.measures.any_grain import ATTRIBUTES, MEASURES, measures_any_grain
 from tillmart.reports.stores import ops_alerts
 
 
@@ -27,6 +27,12 @@ def test_no_grain_gives_the_grand_total(cells):
     assert cells([], ["sales", "ebitda", "transactions", "void_value", "budget_sales"]) == [(500, 147, 3, 100, 550)]
 
 
+@pytest.mark.parametrize("dimensions", [("date", "branch", "item", "account"), ("branch", "account")])
+def test_every_attribute_can_be_part_of_the_grain(cells, dimensions):
+    found = cells([name for dimension in dimensions for name in ATTRIBUTES[dimension]], MEASURES)
+    assert sum(cell.sales for cell in found) == 500
+
+
 def test_a_branch_filter_reaches_every_fact(cells):
     assert cells([], ["sales", "opex", "budget_gp"], branch="region = 'Hills'") == [(100, 30, 150)]
 

@@ -72,6 +72,15 @@ def test_a_batch_withdraws_only_earlier_rows_and_may_be_repeated(spark, tmp_path
     assert_same_rows(table.current(before=1).collect(), first.collect())
 
 
+def test_a_row_can_be_withdrawn_after_a_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    rows = small_frame(spark, [("a", 1), ("b", 1)], PAIRS)
+    table.add(0, rows)
+    table.compact()
+    table.swap(1, table.matching(rows.where("key = 'a'"), ["key"], before=1), rows.limit(0))
+    assert table.current().collect() == [("b", 1)]
+
+
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     small_frame(spark, [("a", 1)], PAIRS).write.parquet(f"{tmp_path}/batches/batch_no=0/change=added")
