@@ -31,9 +31,13 @@ def test_narrowing_never_loses_a_wanted_key(spark, words, at_most):
 
 
 def test_only_a_small_side_is_marked_for_broadcast(spark):
-    small, large = spark.range(10), spark.range(10**9)
-    assert joins.broadcast_if_small(small) is not small
-    assert joins.broadcast_if_small(large) is large
+    def is_marked(side):
+        return "strategy=broadcast" in side._jdf.queryExecution().analyzed().toString()
+
+    assert is_marked(joins.broadcast_if_small(spark.range(10)))
+    assert not is_marked(joins.broadcast_if_small(spark.range(10**9)))
+    assert is_marked(joins.broadcast_if_few(spark.range(10**7).where("id < 10")))
+    assert not is_marked(joins.broadcast_if_few(spark.range(10**7)))
 
 
 def test_null_keys_match_in_a_null_safe_join(spark):

@@ -1,10 +1,12 @@
 """Properties of the physical plans that matter at scale and that no result would reveal."""
 
 import re
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.chains import sound_chain, till_row, write_parquet
 from tests.support.compare import Oracle
 from tillmart import open_tables
 from tillmart.incremental.lines import StoredLines
@@ -21,21 +23,36 @@ def final_plan(frame):
     return re.sub(r"^([ :|]*)\+- == Initial Plan ==\n(\1   .*\n?)*", "", plan, flags=re.MULTILINE)
 
 
+@contextmanager
+def configured(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(autouse=True)
 def plans_in_full(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
-    yield
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        yield
 
 
 @pytest.fixture
-def no_broadcasts(spark, monkeypatch):
-    """As if every dimension had outgrown a broadcast."""
+def outgrown(spark, monkeypatch):
+    """As if every dimension had outgrown a broadcast, and every hot key a task."""
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_ROWS", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 100,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with configured(spark, scaled_down):
+        yield
 
 
 def test_copies_are_combined_before_the_only_shuffle(spark, sample_dir):
@@ -73,7 +90,18 @@ def test_watching_the_feed_never_reads_the_till_history(spark, sample_dir, tmp_p
 
 
 @pytest.mark.parametrize("name", ["sales_rule_violations", "yearly_store_kpis", "cost_driver_gaps"])
-def test_results_hold_when_no_dimension_is_broadcast(spark, messy_dir, no_broadcasts, name):
+def test_results_hold_when_no_dimension_is_broadcast(spark, messy_dir, outgrown, name):
     report = REPORTS[name](spark, messy_dir)
     assert "SortMergeJoin" in final_plan(report)
     Oracle(messy_dir).assert_matches(report, name)
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [("fact_sales", "item_code"), ("sales_rule_violations", "branch_code"), ("approx_ticket_quantiles", "branch_code")],
+)
+def test_a_hot_key_is_split_when_its_dimension_is_not_broadcast(spark, tmp_path, outgrown, name, key):
+    rows = [till_row(f"T{no}", unit_price_incl=str(no)) for no in range(3000)]
+    rows += [till_row(f"C{no}", **{key: f"COLD{no}"}) for no in range(100)]
+    feeds = write_parquet(tmp_path, **{**sound_chain(), "pos_sales": rows})
+    assert f"SortMergeJoin(skew=true) [{key}" in final_plan(REPORTS[name](spark, feeds))
