@@ -28,16 +28,16 @@ def broadcast_if_small(frame: DataFrame, no_larger_than: DataFrame | None = None
     it takes the size of any join to be the product of its inputs.
     """
     bound = frame if no_larger_than is None else no_larger_than
-    return F.broadcast(frame) if estimated_bytes(bound) <= BROADCAST_LIMIT_BYTES else _for_shuffle_join(frame)
+    return F.broadcast(frame) if estimated_bytes(bound) <= BROADCAST_LIMIT_BYTES else for_shuffle_join(frame)
 
 
 def broadcast_if_few(summary: DataFrame) -> DataFrame:
     """The same for a narrow aggregate, counted if need be: the optimiser takes it to be as large as its input."""
     fits = estimated_bytes(summary) <= BROADCAST_LIMIT_BYTES or summary.count() <= BROADCAST_LIMIT_ROWS
-    return F.broadcast(summary) if fits else _for_shuffle_join(summary)
+    return F.broadcast(summary) if fits else for_shuffle_join(summary)
 
 
-def _for_shuffle_join(frame: DataFrame) -> DataFrame:
+def for_shuffle_join(frame: DataFrame) -> DataFrame:
     """Make a join side lose its partitioning.
 
     Adaptive execution splits hot keys only if both sides are shuffled for the join, and a side that has
