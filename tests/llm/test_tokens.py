@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import Writer, documents
 from tillmart.errors import TillmartError
+from tillmart.llm import tokens
 from tillmart.llm.bin_plan import plan_bins
 from tillmart.llm.packing import assemble_sequences, pack_documents
 from tillmart.llm.token_files import read_token_files, write_token_files
@@ -33,6 +34,14 @@ def test_ids_are_those_of_the_whole_text(encoder, ids_of, texts):
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == [[*ids_of(text), 2] for text in texts]
 
 
+def test_a_byte_level_tokenizer_is_asked_about_each_piece_once(encoder, monkeypatch):
+    asked, learn = [], tokens._KnownPieces._learn
+    monkeypatch.setattr(tokens._KnownPieces, "_learn", lambda own, pieces: asked.extend(pieces) or learn(own, pieces))
+    for _ in range(2):
+        encoder.encode(pa.array([" quillop quillop", " quillop brastle"]))
+    assert asked == [b" quillop", b" brastle"]
+
+
 def test_a_tokenizer_that_normalises_is_given_whole_texts(spark, tokenizer_file):
     ids, bounds = TextEncoder(spark, str(Path(tokenizer_file).with_name("word_bpe_49k.json")), 7).encode(
         pa.array(["Hello,  WORLD", "hello, world", None])

@@ -7,6 +7,7 @@ are exactly those of the whole text. Any other kind of tokenizer is given whole
 
 import json
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -27,11 +28,12 @@ _PIECES_PER_CALL = 256
 
 # Kinds of bytes. No piece goes on from a visible character to white space, or from a letter to a mark.
 _OTHER, _LETTER, _MARK, _SPACE, _CONTROL = range(5)
-_KINDS = bytes(
-    _SPACE if byte in b" \n" else _CONTROL if byte < b" " else _LETTER if byte.isalpha()
-    else _MARK if byte.isascii() and not byte.isdigit() else _OTHER
-    for byte in (bytes([value]) for value in range(256))
-)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[: ord(" ")] = _CONTROL
+_KINDS[list(b" \n")] = _SPACE
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
+# Special tokens are spelt with the marks that are left out here, and must not be cut.
+_KINDS[[ord(mark) for mark in string.punctuation if mark not in "<|>[]_"]] = _MARK
 _WIDE_SPACE_ENDINGS = np.zeros((256, 256), bool)
 _WIDE_SPACE_ENDINGS[*zip(*(chr(code).encode()[-2:] for code in range(0x80, 0x3001) if chr(code).isspace()))] = True
 
