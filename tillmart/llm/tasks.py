@@ -20,6 +20,8 @@ SLICE_BYTES = 2 * 1024 * 1024
 
 Columns = Mapping[str, object]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _applications_with_library: set[str] = set()
 
 
@@ -70,7 +72,7 @@ def map_group_pairs(
 
 def column_function(function: Callable[..., object], result_type: str) -> Callable[..., Column]:
     """A function of columns, from a function that maps slices of them to a value per row."""
-    _ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(*columns: pa.Array) -> pa.Array:
@@ -94,11 +96,18 @@ def _in_one_batch(table: pa.Table) -> pa.RecordBatch:
 
 
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
-    _ship_library(spark)
+    _prepare(spark)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
     return lambda columns: pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, have Spark send batches that need no slicing and take no more room."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 7 // 8)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let tasks import this library even where it is not installed. If it came as an archive, they have it."""
     package, application = Path(tillmart.__file__).parent, spark.sparkContext.applicationId

@@ -8,7 +8,8 @@ are exactly those of the whole text. Any other kind of tokenizer is given whole
 import json
 import os
 import string
-from functools import lru_cache
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,10 @@ from tillmart.errors import TillmartError
 from tillmart.llm.arrays import as_binaries, bounds_of, flat_bytes, from_binaries
 from tillmart.sources import files
 
-# A worker forgets the pieces that it knows when they take about this much memory.
-CACHE_BYTES = 128 * 1024 * 1024
+# A worker remembers so many pieces, of up to so many bytes. Each takes about 130 bytes of memory.
+KNOWN_PIECES = 600_000
+KNOWN_PIECE_BYTES = 32
 
-_ENTRY_BYTES = 128
 _PIECES_PER_CALL = 256
 
 # Kinds of bytes. No piece goes on from a visible character to white space, or from a letter to a mark.
@@ -51,11 +52,11 @@ class TextEncoder:
             raise TillmartError(f"there is no tokenizer at {tokenizer_file}")
         self.end_id = end_id
         self.dtype = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._definition = spark.sparkContext.broadcast(_Definition(definition, self.dtype))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them. A null text is empty."""
-        ids, bounds = _worker_encoder(self._definition.value, self.dtype).encode(texts)
+        ids, bounds = self._definition.value.encoder.encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
@@ -73,7 +74,6 @@ class _KnownPieces:
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
         self.tokenizer, self.dtype = tokenizer, dtype
         self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
         # A token of a byte-level vocabulary is written with one character per byte.
         vocabulary = tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -90,8 +90,9 @@ class _KnownPieces:
         return ids, piece_bounds[np.searchsorted(cuts, text_bounds)]
 
     def _look_up(self, pieces: np.ndarray) -> list[bytes]:
-        if self.known_bytes > CACHE_BYTES:
-            self.known, self.known_bytes = {}, 0
+        if len(self.known) > KNOWN_PIECES:
+            # The pieces that were met first are the frequent ones.
+            self.known = dict(islice(self.known.items(), KNOWN_PIECES * 2 // 3))
         found = list(map(self.known.get, pieces))
         missing = [number for number, ids in enumerate(found) if ids is None]
         for first in range(0, len(missing), _PIECES_PER_CALL):
@@ -106,8 +107,7 @@ class _KnownPieces:
         ids, byte_bounds = np.array(encoding.ids, self.dtype), bounds_of([len(piece) for piece in pieces])
         bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), byte_bounds)
         encoded = as_binaries(ids, bounds).to_numpy(zero_copy_only=False).tolist()
-        self.known.update(zip(pieces, encoded))
-        self.known_bytes += _ENTRY_BYTES * len(pieces) + byte_bounds[-1] + ids.nbytes
+        self.known.update(pair for pair in zip(pieces, encoded) if len(pair[0]) <= KNOWN_PIECE_BYTES)
         return encoded
 
 
@@ -141,12 +141,18 @@ def _stays_whole(added_token: dict) -> bool:
     return content.isascii() and not looks_around and not _safe_cuts(content.encode()).any()
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str, dtype: np.dtype) -> _WholeTexts | _KnownPieces:
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    kind = _KnownPieces if _encodes_pieces_alone(json.loads(tokenizer.to_str())) else _WholeTexts
-    return kind(tokenizer, dtype)
+class _Definition:
+    """What is broadcast. A worker keeps it, and with it the encoder, until it turns to tasks of another kind."""
+
+    def __init__(self, text: str, dtype: np.dtype):
+        self.text, self.dtype = text, dtype
+
+    @cached_property
+    def encoder(self) -> _WholeTexts | _KnownPieces:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.text)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        kind = _KnownPieces if _encodes_pieces_alone(json.loads(tokenizer.to_str())) else _WholeTexts
+        return kind(tokenizer, self.dtype)
