@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.catalog import Source, open_tables
-from tillmart.functions.money import exceeds_percent, percent, ratio, wide
+from tillmart.functions.money import cross_difference, exceeds_percent, percent, ratio
 from tillmart.measures import entries
 from tillmart.measures.formulas import present
 from tillmart.measures.monthly import monthly_totals, roll_up
@@ -50,12 +50,13 @@ def underperformance_drivers(spark: SparkSession, source: Source) -> DataFrame:
     peers = with_group_totals(years, ["fiscal_year"], "sales", "gross_profit", "opex", "ebitda")
 
     # Everything is multiplied through by the group's sales, so that comparisons and ties are exact.
-    sales, group_sales = wide("sales"), wide("group_sales")
-    is_behind = wide("ebitda") * group_sales < wide("group_ebitda") * sales
+    sales, group_sales = F.col("sales"), F.col("group_sales")
+    is_behind = cross_difference("ebitda", group_sales, "group_ebitda", sales) < 0
+    budgeted = F.coalesce("budget_sales", sales)
     effects = {
-        "sales_effect": wide("group_gross_profit") * wide(F.zeroifnull(F.col("sales") - F.col("budget_sales"))),
-        "margin_effect": wide("gross_profit") * group_sales - wide("group_gross_profit") * sales,
-        "cost_effect": wide("group_opex") * sales - wide("opex") * group_sales,
+        "sales_effect": cross_difference("group_gross_profit", sales, "group_gross_profit", budgeted),
+        "margin_effect": cross_difference("gross_profit", group_sales, "group_gross_profit", sales),
+        "cost_effect": cross_difference("group_opex", sales, "opex", group_sales),
     }
     lowest = F.least(*effects)
     cause = F.when(F.col("sales_effect") == lowest, "sales").when(F.col("margin_effect") == lowest, "margin")

@@ -7,6 +7,7 @@ from tillmart.catalog import Source, open_tables
 from tillmart.functions.money import change_percent, percent
 from tillmart.measures import entries
 from tillmart.measures.branches import is_like_for_like, with_branch, with_period
+from tillmart.measures.daily import summed_by_day
 from tillmart.measures.monthly import has_pnl, monthly_totals
 from tillmart.operators.reshape import fill_periods
 from tillmart.operators.summing import sum_where, sums, total
@@ -14,7 +15,7 @@ from tillmart.operators.summing import sum_where, sums, total
 
 def growth_decomposition(spark: SparkSession, source: Source) -> DataFrame:
     """Each year's sales growth, split into like-for-like, opened, closed and unknown branches."""
-    tables = open_tables(spark, source)
+    tables = summed_by_day(open_tables(spark, source), "sales")
     months = with_period(tables, monthly_totals(tables, costs=False, last_year=True), 12)
     years = total(months, ["branch_code", "fiscal_year", "period_start", "period_end"], "sales", "sales_ly")
     branch_class = (
@@ -46,7 +47,7 @@ def closure_case(spark: SparkSession, source: Source) -> DataFrame:
 
     A branch's final span runs from the start of the fiscal year in which it closed through its last month.
     """
-    tables = open_tables(spark, source)
+    tables = summed_by_day(open_tables(spark, source), "sales", "gross_profit")
     calendar, money = tables.settings.calendar, tables.settings.money
     closed = tables.dim_branch.where(F.col("close_date").between(calendar.first_day, tables.last_sale.scalar()))
     spans = closed.select("branch_code", "close_date", calendar.period_start("close_date", 12).alias("span_start"))

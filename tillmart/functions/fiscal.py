@@ -45,6 +45,11 @@ def months_after(first_day: date, months: int) -> date:
     return date(first_day.year + years, month + 1, 1)
 
 
+def months_from_to(first: date, last: date) -> list[date]:
+    """The first days of the months that a span of days touches."""
+    return [months_after(first, n) for n in range(12 * (last.year - first.year) + last.month - first.month + 1)]
+
+
 @dataclass(frozen=True)
 class FiscalCalendar:
     """A run of whole fiscal years. Each is named after the calendar year in which it ends."""

@@ -6,7 +6,8 @@ doubles gives totals that drift with the row count and change with the partition
 and every cost a multiple of 1/100, so all of them are whole multiples of 1/2300: a *tick*. Jobs turn
 amounts into ticks, add and compare those as integers, and round to cents once, at the very end.
 
-A 64-bit total holds about 4 * 10^15 currency units; beyond that Spark's ANSI mode raises an error.
+Ticks are decimals, which no readable line or sum of lines overflows. They are taken from the till's own cents
+wherever a table still has those. The stored facts have only the double, which is exact up to about 10^11 a line.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.columns import as_column, reusable
 
 AMOUNT_TYPE = "decimal(18,2)"
+TICKS_TYPE = "decimal(24,0)"
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,22 @@ class Money:
 
     @reusable
     def ticks(self, amount: Column | str) -> Column:
-        """An amount without VAT as an exact whole number of ticks."""
-        return F.rint(as_column(amount).cast("double") * self.ticks_per_unit).cast("long")
+        """A double without VAT as the nearest whole number of ticks."""
+        return F.rint(as_column(amount) * self.ticks_per_unit).cast(TICKS_TYPE)
+
+    @reusable
+    def ticks_of_decimal(self, amount: Column | str) -> Column:
+        """A cost, ledger or budget amount as ticks."""
+        return (as_column(amount) * self.ticks_per_unit).cast(TICKS_TYPE)
+
+    def ticks_of_till_cents(self, cents_incl: Column) -> Column:
+        """Whole cents including VAT as ticks without it."""
+        return (cents_incl.cast("decimal(19,0)") * (self.ticks_per_unit // (100 + self.vat_pct))).cast(TICKS_TYPE)
 
     @reusable
     def rounded(self, ticks: Column | str) -> Column:
         """Ticks as an amount rounded to cents, halves away from zero."""
-        return (as_column(ticks).cast("decimal(24,4)") / self.ticks_per_unit).cast(AMOUNT_TYPE)
+        return (as_column(ticks).cast("decimal(28,4)") / self.ticks_per_unit).cast(AMOUNT_TYPE)
 
     def in_cents(self, *names: str) -> list[Column]:
         """Columns of ticks rounded to cents, under their own names."""
@@ -65,8 +76,14 @@ def whole_cents(amount: Column | str) -> Column:
 
 @reusable
 def wide(total: Column | str) -> Column:
-    """A 64-bit total as a decimal, so that the product of two of them stays exact."""
-    return as_column(total).cast("decimal(19,0)")
+    """A total as a decimal with digits to spare for exact products and quotients."""
+    return as_column(total).cast(TICKS_TYPE)
+
+
+def cross_difference(a: Column | str, b: Column | str, c: Column | str, d: Column | str) -> Column:
+    """``a * b - c * d`` of four totals as a double, worked out exactly unless a product has over 38 digits."""
+    exact = F.try_subtract(F.try_multiply(wide(a), wide(b)), F.try_multiply(wide(c), wide(d)))
+    return F.coalesce(exact.cast("double"), wide(a).cast("double") * wide(b) - wide(c).cast("double") * wide(d))
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

@@ -9,12 +9,14 @@ Each fact is cut by the dimensions that it is linked to, and the facts meet only
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.catalog import Source, open_tables
+from tillmart.functions.fiscal import months_after
 from tillmart.measures import entries
 from tillmart.measures.branches import count_like_for_like, like_for_like_amounts, with_branch
 from tillmart.measures.formulas import present, totals_behind
@@ -135,15 +137,26 @@ class _Cells:
         tables = self.tables
         shifts = [0, 12] if self.needed.intersection(_COMPARED_AMOUNTS) else [0]
         monthly = stack([entries.budgets(tables), entries.operating_costs(tables).where(self._filter("account"))])
+        chosen = self._chosen_span()
+        # A 29 February counts as the 28th of the year after, so last year's span runs to the end of its month.
+        earlier = [(months_after(first, -12), months_after(last, -11) - timedelta(days=1)) for first, last in chosen]
+        compared = entries.is_between(tables, chosen + earlier if 12 in shifts else chosen)
         facts = [
-            entries.costed_sales(tables).withColumn("shift", F.explode(F.lit(shifts))),
-            entries.voids(tables),
-            monthly.where(F.lit(self.covers_all_items)),
+            entries.costed_sales(tables).where(compared).withColumn("shift", F.explode(F.lit(shifts))),
+            entries.voids(tables).where(entries.is_between(tables, chosen)),
+            monthly.where(entries.is_between(tables, chosen, "month_start") & F.lit(self.covers_all_items)),
         ]
         columns = {"shift", "txn_date", "month_start", "txn_id", "txn_type", "branch_code", "item_code"}
         columns.update(self.by["account"], _LINE_AMOUNTS, _BUDGETS, _COSTS)
         return stack(fact.select(sorted(columns.intersection(fact.columns))) for fact in facts).fillna(0, "shift")
 
+    def _chosen_span(self) -> list[tuple[date, date]]:
+        """The first and the last chosen day, if there is any, as values with which a scan can skip files."""
+        if "date" not in self.filters:
+            return [(self.tables.settings.calendar.first_day, self.tables.settings.calendar.last_day)]
+        first, last = self.tables.dim_date.where(self._filter("date")).agg(F.min("date"), F.max("date")).first()
+        return [(first, last)] if first else []
+
     def _in_cells(self, facts: DataFrame) -> DataFrame:
         """The rows on chosen days and at chosen branches, with the attributes of all their dimensions."""
         day = F.add_months(F.coalesce("txn_date", "month_start"), "shift")

@@ -1,11 +1,16 @@
 """The rows of the facts as reports see them: within the calendar, with their periods, and amounts in ticks."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.fiscal import month_start, week_start
+from tillmart.functions.fiscal import month_start, months_from_to, week_start
 from tillmart.operators.joins import broadcast_if_small
-from tillmart.staging.till_lines import SALE, VOID
+from tillmart.staging.till_lines import SALE, VOID, till_ticks
 from tillmart.tables import Tables
 
 # What reports call a region, ownership or category that is blank or belongs to an unlisted code.
@@ -25,42 +30,43 @@ def or_unknown(attribute: str) -> Column:
 
 def sales(tables: Tables) -> DataFrame:
     """Sale and refund lines with ``units``, ``gross_sales``, ``discount`` and ``sales``."""
-    return _valued(tables, tables.sales_lines)
+    return dated(tables, _valued(tables, tables.sales_lines))
 
 
 def costed_sales(tables: Tables) -> DataFrame:
     """The same with ``cost_of_sales`` and ``gross_profit``. A line without a cost adds to neither."""
-    ticks = tables.settings.money.ticks
-    return _valued(tables, tables.fact_sales).withColumns(
-        {
-            "cost_of_sales": F.zeroifnull(ticks("cost_of_sales_excl")),
-            "gross_profit": F.zeroifnull(ticks("gross_profit")),
-            "has_cost": F.isnotnull("unit_cost_excl"),
-        }
-    )
+    return dated(tables, all_costed_sales(tables))
+
+
+def all_costed_sales(tables: Tables) -> DataFrame:
+    """The same for the lines of any date, without their periods."""
+    money, lines = tables.settings.money, tables.costed_lines
+    cost = money.ticks_of_decimal("cost_of_sales_excl")
+    profit = F.col("sales") - cost if _has_till_prices(lines) else money.ticks("gross_profit")
+    costs = {"cost_of_sales": F.zeroifnull(cost), "gross_profit": F.zeroifnull(profit)}
+    return _valued(tables, lines).withColumns({**costs, "has_cost": F.isnotnull("unit_cost_excl")})
 
 
 def sales_and_voids(tables: Tables) -> DataFrame:
     """Sale, refund and void lines. A void adds to ``void_value`` and to no other amount."""
-    ticks = tables.settings.money.ticks
     is_void = F.col("txn_type") == VOID
-    amounts = {name: F.when(is_void, 0).otherwise(ticks(column)) for name, column in _LINE_AMOUNTS.items()}
-    void_value = F.when(is_void, ticks("net_sales_excl")).otherwise(0)
-    lines = _dated(tables, tables.till_lines, "txn_date")
+    amounts = {name: F.when(is_void, 0).otherwise(F.col(name)) for name in _LINE_AMOUNTS}
+    void_value = F.when(is_void, F.col("sales")).otherwise(0)
+    lines = dated(tables, _valued(tables, tables.till_lines))
     return lines.withColumns({**amounts, "void_value": void_value, "is_void": is_void})
 
 
 def voids(tables: Tables) -> DataFrame:
     """Void lines with ``void_value``."""
-    lines = _dated(tables, tables.fact_voids, "txn_date")
-    return lines.withColumn("void_value", tables.settings.money.ticks("void_value_excl"))
+    lines = dated(tables, tables.void_lines)
+    return lines.withColumn("void_value", _ticks(tables, lines, "net_sales_excl"))
 
 
 def operating_costs(tables: Tables) -> DataFrame:
     """Ledger rows of the accounts that count towards EBITDA, with ``opex`` and the ``labour`` in it."""
     accounts = tables.dim_account.where("is_in_ebitda")
-    rows = _dated(tables, tables.fact_opex, "month_start").join(broadcast_if_small(accounts), "account_code")
-    amount = tables.settings.money.ticks("amount_excl")
+    rows = dated(tables, tables.fact_opex, "month_start").join(broadcast_if_small(accounts), "account_code")
+    amount = tables.settings.money.ticks_of_decimal("amount_excl")
     labour = F.when(F.col("account_code") == tables.settings.labour_account, amount).otherwise(0)
     return rows.withColumns({"opex": amount, "labour": labour})
 
@@ -69,8 +75,8 @@ def budgets(tables: Tables) -> DataFrame:
     """Budget rows for sales or gross profit, with ``budget_sales`` or ``budget_gp``."""
     settings = tables.settings
     labels = {"budget_sales": settings.budget_sales_measure, "budget_gp": settings.budget_gp_measure}
-    rows = _dated(tables, tables.fact_budget, "month_start").where(F.col("measure").isin(*labels.values()))
-    amount = settings.money.ticks("budget_amount")
+    rows = dated(tables, tables.fact_budget, "month_start").where(F.col("measure").isin(*labels.values()))
+    amount = settings.money.ticks_of_decimal("budget_amount")
     return rows.withColumns({name: F.when(F.col("measure") == label, amount) for name, label in labels.items()})
 
 
@@ -83,14 +89,32 @@ def with_category(tables: Tables, frame: DataFrame) -> DataFrame:
     return with_item(tables, frame, "category").withColumn("category", or_unknown("category"))
 
 
-def _valued(tables: Tables, lines: DataFrame) -> DataFrame:
-    amounts = {name: tables.settings.money.ticks(column) for name, column in _LINE_AMOUNTS.items()}
-    return _dated(tables, lines, "txn_date").withColumns({**amounts, "units": F.col("qty")})
-
-
-def _dated(tables: Tables, rows: DataFrame, day: str) -> DataFrame:
+def dated(tables: Tables, rows: DataFrame, day: str = "txn_date") -> DataFrame:
+    """The rows within the calendar, with their ``week_start``, ``month_start`` and ``fiscal_year``."""
     calendar = tables.settings.calendar
     periods = {"week_start": week_start(day), "month_start": month_start(day), "fiscal_year": calendar.year(day)}
     # A period that is stored is a partition column, and filters on it must go on reaching the files.
     missing = {name: period for name, period in periods.items() if name not in rows.columns}
     return rows.where(calendar.contains(day)).withColumns(missing)
+
+
+def is_between(tables: Tables, spans: Sequence[tuple[date, date]], day: str = "txn_date") -> Column:
+    """Whether a dated row lies in any of a few spans of days, put so that a scan skips all other files."""
+    months = sorted({month for first, last in spans for month in months_from_to(first, last)})
+    years = [tables.settings.calendar.year(F.lit(month)) for month in months]
+    in_span = reduce(or_, (F.col(day).between(*span) for span in spans), F.lit(False))
+    return F.col("fiscal_year").isin(years) & F.col("month_start").isin(months) & in_span
+
+
+def _has_till_prices(lines: DataFrame) -> bool:
+    return "unit_price_incl" in lines.columns
+
+
+def _ticks(tables: Tables, lines: DataFrame, amount: str) -> Column:
+    money = tables.settings.money
+    return till_ticks(money)[amount] if _has_till_prices(lines) else money.ticks(amount)
+
+
+def _valued(tables: Tables, lines: DataFrame) -> DataFrame:
+    amounts = {name: _ticks(tables, lines, column) for name, column in _LINE_AMOUNTS.items()}
+    return lines.withColumns({**amounts, "units": F.col("qty")})

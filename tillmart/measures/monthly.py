@@ -60,7 +60,10 @@ def has_pnl() -> Column:
 
 
 def _sales_by_month(tables: Tables, keys: Sequence[str], costs: bool, last_year: bool) -> DataFrame:
-    lines = (entries.costed_sales if costs else entries.sales)(tables).withColumn("sales_rows", F.lit(1))
+    if "sales_days" in tables:
+        lines = entries.dated(tables, tables.sales_days)
+    else:
+        lines = (entries.costed_sales if costs else entries.sales)(tables).withColumn("sales_rows", F.lit(1))
     if not last_year:
         return roll_up(lines, *keys)
 

@@ -4,6 +4,7 @@ The views say nothing that the star tables do not. They exist because the cheape
 differs between a stored star and one derived on the spot:
 
 * ``sales_lines``: the sales lines, for jobs that need no costs;
+* ``costed_lines`` and ``void_lines``: the two line facts, with the till prices where those are at hand;
 * ``till_lines``: sales and void lines together, without costs;
 * ``last_sale``: the last sale date, as a single value;
 * ``item_codes``: the listed item codes, which unlike the rest of the dimension need no till prices;
@@ -31,21 +32,19 @@ STAR_DEFINITIONS: dict[str, Definition] = {
     "dim_item": lambda t: t.stg_items,
     "dim_account": lambda t: t.stg_accounts,
     "sales_lines": lambda t: t.stg_sales,
+    "costed_lines": lambda t: facts.sales_fact(t.stg_sales, t.stg_costs, "unit_price_incl", "discount_incl"),
+    "void_lines": lambda t: t.stg_voids,
     "till_lines": lambda t: lines_of(t.settled_lines, "sale", "void"),
     "last_sale": lambda t: dates.last_sale_date(t.stg_sales, t.settings.calendar),
     "item_codes": lambda t: listed_item_codes(t.raw_item_master),
     "item_lookup": lambda t: broadcast_if_small(t.dim_item, no_larger_than=t.raw_item_master),
 }
 
-
-def _both_line_facts(tables: Tables) -> DataFrame:
-    voids = tables.fact_voids.withColumnRenamed("void_value_excl", "net_sales_excl")
-    return stack([tables.sales_lines, voids.withColumn("txn_type", F.lit(VOID))])
-
-
 STORED_STAR_VIEWS: dict[str, Definition] = {
     "sales_lines": lambda t: t.fact_sales.drop(*facts.COST_COLUMNS),
-    "till_lines": _both_line_facts,
+    "costed_lines": lambda t: t.fact_sales,
+    "void_lines": lambda t: t.fact_voids.withColumnRenamed("void_value_excl", "net_sales_excl"),
+    "till_lines": lambda t: stack([t.sales_lines, t.void_lines.withColumn("txn_type", F.lit(VOID))]),
     "last_sale": lambda t: t.dim_date.where("is_to_date").agg(F.max("date").alias("last_sale_date")),
     "item_codes": lambda t: t.dim_item.select("item_code"),
     "item_lookup": lambda t: broadcast_if_small(t.dim_item),

@@ -17,10 +17,10 @@ def tally(name: Column | str, frame: DataFrame, n: Column | int = 1) -> DataFram
     return frame.select(F.lit(name).alias("name"), F.lit(n).cast("long").alias("n"))
 
 
-def tally_where(frame: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """Count the rows that meet each named condition, in one pass."""
-    counts = frame.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
-    return counts.unpivot([], list(conditions), "name", "n")
+def tally_sums(frame: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    """Add up several named counts over the frame's rows, in one pass."""
+    totals = frame.agg(*(F.sum(count).alias(name) for name, count in counts.items()))
+    return totals.unpivot([], list(counts), "name", "n")
 
 
 def tally_if_unequal(name: str, left: DataFrame, right: DataFrame, amount: str) -> DataFrame:

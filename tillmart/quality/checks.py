@@ -1,8 +1,10 @@
 """The sixteen checks on a star schema. Each counts the rows that break a rule, so zero is a pass.
 
-All of them run side by side, whatever each finds. The checks on single sales lines share one scan.
+All of them run side by side, whatever each finds. The sales fact is scanned three times: for its key, for
+its items, and for sums and faults per branch and day, from which everything else about it follows.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from enum import Enum
 from itertools import chain
@@ -13,10 +15,10 @@ from pyspark.sql import functions as F
 from tillmart.catalog import Source, open_tables
 from tillmart.functions.parsing import read_amount
 from tillmart.measures.branches import with_branch
+from tillmart.measures.daily import summed_by_day
 from tillmart.model.facts import COST_COLUMNS
 from tillmart.operators.concurrency import run_together
-from tillmart.operators.counting import sum_tallies, tally, tally_if_unequal, tally_repeats, tally_where
-from tillmart.operators.reshape import stack
+from tillmart.operators.counting import sum_tallies, tally, tally_if_unequal, tally_repeats, tally_sums
 from tillmart.progress import StepResult
 from tillmart.quality import rules
 from tillmart.quality.reconciliation import reconcile_control_totals, warehouse_fingerprint
@@ -58,26 +60,33 @@ class Check(Enum):
         self.statement = statement
 
 
-def count_bad_rows(spark: SparkSession, source: Source, reconciliation: DataFrame | None = None) -> dict[Check, int]:
-    """Run every check. ``reconciliation`` spares working that out again if the caller already has it."""
+def count_bad_rows(spark: SparkSession, source: Source, reports: TableStore | None = None) -> dict[Check, int]:
+    """Run every check. Given ``reports``, store the reconciliation and the fingerprint there."""
     tables = open_tables(spark, source)
-    if reconciliation is None:
-        reconciliation = reconcile_control_totals(spark, tables)
-    untied = tally(Check.CONTROL_TOTALS.name, reconciliation.where("not is_tied"))
-    counts = sum_tallies(spark, chain(_conservation(tables), _structure(tables), _content(tables), [untied]))
+
+    def tie(summed: Tables) -> int:
+        periods = reconcile_control_totals(spark, summed)
+        return (reports.keep("reconciliation", periods) if reports else periods).where("not is_tied").count()
+
+    def from_days() -> Counter[str]:
+        # Once a line is valued, ``gross_profit`` means its ticks.
+        lines = tables.fact_sales.withColumn("stored_profit", F.col("gross_profit"))
+        summed = summed_by_day(tables.replace(costed_lines=lines), "sales", "gross_profit", counts=_line_faults(tables))
+        actions = [lambda: tie(summed), lambda: sum_tallies(spark, _content(summed))]
+        if reports:
+            actions.append(lambda: reports.write("fingerprint", warehouse_fingerprint(spark, summed)))
+        untied, found, *_ = run_together(spark, actions)
+        return Counter({**found, Check.CONTROL_TOTALS.name: untied})
+
+    counts, others = run_together(spark, [from_days, lambda: sum_tallies(spark, chain(_kept(tables), _keys(tables)))])
+    counts.update(others)
     # Lines gained are as bad as lines lost.
     return {check: abs(counts[check.name]) for check in Check}
 
 
 def check_warehouse(spark: SparkSession, source: Source, reports: TableStore) -> StepResult:
     """Check a warehouse without changing it, and store the report, the reconciliation and the fingerprint."""
-    tables = open_tables(spark, source)
-
-    def count() -> dict[Check, int]:
-        return count_bad_rows(spark, tables, reports.keep("reconciliation", reconcile_control_totals(spark, tables)))
-
-    fingerprint = warehouse_fingerprint(spark, tables)
-    bad_rows, _ = run_together(spark, [count, lambda: reports.write("fingerprint", fingerprint)])
+    bad_rows = count_bad_rows(spark, source, reports)
     rows = [(each.number, each.group, each.statement, bad, "FAIL" if bad else "PASS") for each, bad in bad_rows.items()]
     report = small_frame(spark, rows, _REPORT_SCHEMA)
     reports.write("checks", report)
@@ -91,7 +100,7 @@ def compare_checks(spark: SparkSession, before: Source, after: Source) -> DataFr
     return small_frame(spark, rows, "check_no int, bad_before bigint, bad_after bigint, has_fired boolean")
 
 
-def _structure(tables: Tables) -> Iterator[DataFrame]:
+def _keys(tables: Tables) -> Iterator[DataFrame]:
     unique = {
         "fact_sales": Check.SALES_KEY,
         "fact_opex": Check.LEDGER_KEY,
@@ -100,32 +109,38 @@ def _structure(tables: Tables) -> Iterator[DataFrame]:
     }
     for name, check in unique.items():
         yield tally_repeats(check.name, tables[name], KEYS[name])
-    is_line = F.col("fact_name").isin("fact_sales", "fact_voids")
-    link = F.when(is_line, Check.LINE_LINKS.name).otherwise(Check.MONTHLY_LINKS.name)
-    yield tally(link, rules.orphans(tables), F.col("fact_rows"))
 
 
-def _conservation(tables: Tables) -> Iterator[DataFrame]:
+def _kept(tables: Tables) -> Iterator[DataFrame]:
     is_test = F.trim("cashier").eqNullSafe(tables.settings.test_cashier)
     raw_lines = tables.raw_pos_sales.groupBy(*LINE_KEY).agg(F.bool_or(is_test).alias("is_test"))
     yield tally(Check.LINES_KEPT.name, raw_lines.where("not is_test"))
-    yield tally(Check.LINES_KEPT.name, stack([tables.fact_sales, tables.fact_voids]), -1)
+    yield tally(Check.LINES_KEPT.name, tables.fact_voids, -1)
     raw_ledger = tables.raw_gl_opex_monthly.withColumn("amount_excl", read_amount("amount_excl"))
     yield tally_if_unequal(Check.LEDGER_KEPT.name, raw_ledger, tables.fact_opex, "amount_excl")
 
 
-def _content(tables: Tables) -> Iterator[DataFrame]:
+def _line_faults(tables: Tables) -> dict[str, Column]:
     is_test = F.col("cashier") == tables.settings.test_cashier
-    faults: dict[Check, Column] = {
-        Check.SALES_FILLED: F.expr(" or ".join(f"{name} is null" for name in _SALES_NUMBERS)),
-        Check.SALES_ONLY: F.isnull("txn_type") | ~F.col("txn_type").isin(SALE, REFUND) | is_test,
-        Check.SIGNS: rules.has_wrong_sign(),
-        Check.ARITHMETIC: (F.expr("abs(net_sales_excl - gross_sales_excl + discount_excl)") > HALF_A_CENT)
-        | (F.expr("abs(gross_profit - net_sales_excl + cost_of_sales_excl)") > HALF_A_CENT),
-        Check.LIFETIME: rules.is_outside_lifetime(),
+    return {
+        Check.SALES_FILLED.name: F.expr(" or ".join(f"{name} is null" for name in _SALES_NUMBERS)),
+        Check.SALES_ONLY.name: F.isnull("txn_type") | ~F.col("txn_type").isin(SALE, REFUND) | is_test,
+        Check.SIGNS.name: rules.has_wrong_sign(),
+        Check.ARITHMETIC.name: (F.expr("abs(net_sales_excl - gross_sales_excl + discount_excl)") > HALF_A_CENT)
+        | (F.expr("abs(stored_profit - net_sales_excl + cost_of_sales_excl)") > HALF_A_CENT),
+    }
+
+
+def _content(summed: Tables) -> Iterator[DataFrame]:
+    is_line = F.col("fact_name").isin("fact_sales", "fact_voids")
+    link = F.when(is_line, Check.LINE_LINKS.name).otherwise(Check.MONTHLY_LINKS.name)
+    yield tally(link, rules.orphans(summed), F.col("fact_rows"))
+    lines = {
+        **{name: F.col(name) for name in _line_faults(summed)},
+        Check.LIFETIME.name: F.when(rules.is_outside_lifetime(), F.col("sales_rows")),
+        Check.LINES_KEPT.name: -F.col("sales_rows"),
     }
-    lines = with_branch(tables, tables.fact_sales, "open_date", "close_date")
-    yield tally_where(lines, {check.name: fault for check, fault in faults.items()})
-    yield tally(Check.MONTHLY_FILLED.name, tables.fact_opex.where(F.isnull("amount_excl")))
-    yield tally(Check.MONTHLY_FILLED.name, tables.fact_budget.where(F.isnull("budget_amount")))
-    yield tally(Check.MONTHS.name, rules.missing_months(tables))
+    yield tally_sums(with_branch(summed, summed.sales_days, "open_date", "close_date"), lines)
+    yield tally(Check.MONTHLY_FILLED.name, summed.fact_opex.where(F.isnull("amount_excl")))
+    yield tally(Check.MONTHLY_FILLED.name, summed.fact_budget.where(F.isnull("budget_amount")))
+    yield tally(Check.MONTHS.name, rules.missing_months(summed))

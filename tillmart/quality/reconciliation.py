@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmart.catalog import Source, open_tables
 from tillmart.functions.money import AMOUNT_TYPE
+from tillmart.measures import entries
 from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
 from tillmart.reports.pnl import pnl_by_fiscal_year
@@ -29,11 +30,11 @@ def warehouse_fingerprint(spark: SparkSession, source: Source) -> DataFrame:
     """One row that two builds of the same feeds must agree on: sales lines, sales, gross profit and ledger."""
     tables = open_tables(spark, source)
     money = tables.settings.money
-    sales = tables.fact_sales.select(
-        F.lit(1).alias("sales_lines"),
-        money.ticks("net_sales_excl").alias("sales"),
-        money.ticks("gross_profit").alias("gross_profit"),
-    )
-    rows = stack([sales, tables.fact_opex.select(money.ticks("amount_excl").alias("ledger"))])
+    if "sales_days" in tables:
+        lines = tables.sales_days
+    else:
+        lines = entries.all_costed_sales(tables).withColumn("sales_rows", F.lit(1))
+    sales = lines.select(F.col("sales_rows").alias("sales_lines"), "sales", "gross_profit")
+    rows = stack([sales, tables.fact_opex.select(money.ticks_of_decimal("amount_excl").alias("ledger"))])
     totals = total(rows, [], *rows.columns).fillna(0)
     return totals.select("sales_lines", *money.in_cents("sales", "gross_profit", "ledger"))

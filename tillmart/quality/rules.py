@@ -32,15 +32,20 @@ def orphans(tables: Tables) -> DataFrame:
 
     Each fact is read once and reduced to its distinct values before any join, so hot codes cost nothing.
     """
+    sources = [(fact, tables[fact].withColumn("fact_rows", F.lit(1)), dict(links)) for fact, links in LINKS.items()]
+    if "sales_days" in tables:
+        fact, _, line_links = sources[0]
+        day_links = {name: line_links.pop(name) for name in ("dim_branch", "dim_date")}
+        sources.append((fact, tables.sales_days.withColumnRenamed("sales_rows", "fact_rows"), day_links))
     used = []
-    for fact, links in LINKS.items():
+    for fact, rows, links in sources:
         linked = {name: {"missing_value": F.col(column).cast("string")} for name, column in links.items()}
-        values = fan_out(tables[fact], "dimension_name", linked)
-        used.append(values.select(F.lit(fact).alias("fact_name"), "dimension_name", "missing_value"))
+        values = fan_out(rows, "dimension_name", linked)
+        used.append(values.select(F.lit(fact).alias("fact_name"), "dimension_name", "missing_value", "fact_rows"))
     dimensions = {name: tables.item_codes if name == "dim_item" else tables[name] for name in DIMENSIONS}
     keys = (rows.select(F.lit(name), F.col(*KEYS[name]).cast("string")) for name, rows in dimensions.items())
     known = stack(listed.toDF("dimension_name", "missing_value") for listed in keys)
-    counted = stack(used).groupBy("fact_name", *known.columns).agg(F.count("*").alias("fact_rows"))
+    counted = stack(used).groupBy("fact_name", *known.columns).agg(F.sum("fact_rows").alias("fact_rows"))
     return unmatched(counted, known, known.columns)
 
 
@@ -57,7 +62,8 @@ def is_outside_lifetime() -> Column:
 
 def missing_months(tables: Tables) -> DataFrame:
     """The months, from the first with sales to the last, in which an open branch lacks sales or ledger rows."""
-    traded = checkpointed(entries.sales(tables).select(_BRANCH_MONTH).distinct())
+    sales = entries.dated(tables, tables.sales_days if "sales_days" in tables else tables.sales_lines)
+    traded = checkpointed(sales.select(_BRANCH_MONTH).distinct())
     span = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("interval 1 month"))
     expected = _open_months(tables.dim_branch, traded.agg(span.alias("months")))
     present = stack(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillmart.catalog import Source, open_tables
 from tillmart.functions.fiscal import period_last_day
 from tillmart.measures.branches import count_like_for_like, like_for_like_amounts, per_level, with_branch, with_period
+from tillmart.measures.daily import summed_by_day
 from tillmart.measures.formulas import measure, present
 from tillmart.measures.monthly import has_pnl, monthly_totals, roll_up
 from tillmart.operators.reshape import fan_out, stack
@@ -30,7 +31,7 @@ def budget_variance(spark: SparkSession, source: Source) -> DataFrame:
 
 def last_year_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Each branch's monthly sales and margin against the same dates a year earlier."""
-    tables = open_tables(spark, source)
+    tables = summed_by_day(open_tables(spark, source), "sales", "gross_profit")
     return present(
         monthly_totals(tables, last_year=True), tables.settings.money,
         "branch_code", "month_start", "sales", "sales_ly", "sales_growth_pct",
@@ -40,7 +41,7 @@ def last_year_comparison(spark: SparkSession, source: Source) -> DataFrame:
 
 def sales_trend_vs_budget(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly sales of the group and of each region, beside budget and last year."""
-    tables = open_tables(spark, source)
+    tables = summed_by_day(open_tables(spark, source), "sales")
     months = with_branch(tables, monthly_totals(tables, costs=False, budget=True, last_year=True), "region")
     keys = ("level", "member", "month_start")
     return present(
@@ -54,7 +55,7 @@ def like_for_like_growth(spark: SparkSession, source: Source) -> DataFrame:
 
     Which branches those are is decided anew for each period, from their opening and closing dates.
     """
-    tables = open_tables(spark, source)
+    tables = summed_by_day(open_tables(spark, source), "sales")
     money = tables.settings.money
 
     def in_periods(months: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def like_for_like_growth(spark: SparkSession, source: Source) -> DataFrame:
 
     keys = ("grain", "period_start", "period_end")
     amounts = ("sales", "sales_ly", "lfl_sales", "lfl_sales_ly")
-    periods = in_periods(tables.dim_date.select("month_start")).select(*keys).distinct()
+    periods = in_periods(tables.dim_date.where("date = month_start").select("month_start")).select(*keys).distinct()
     months = with_branch(tables, monthly_totals(tables, costs=False, last_year=True), "open_date", "close_date")
     sales = in_periods(months).withColumns(like_for_like_amounts()).select(*keys, *amounts)
     stores = count_like_for_like(tables.dim_branch, periods)
@@ -77,7 +78,7 @@ def like_for_like_growth(spark: SparkSession, source: Source) -> DataFrame:
 
 def executive_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The group's seven headline figures for each fiscal year."""
-    tables = open_tables(spark, source)
+    tables = summed_by_day(open_tables(spark, source), "sales", "gross_profit")
     months = monthly_totals(tables, ledger=True, budget=True, last_year=True)
     year_start = tables.settings.calendar.period_start("month_start", 12)
     year_end = F.least(period_last_day(year_start, 12), tables.last_sale.scalar())
@@ -97,7 +98,7 @@ def branch_scorecard(
     spark: SparkSession, source: Source, low_gp_pct: float = 54.0, high_opex_pct: float = 48.0
 ) -> DataFrame:
     """Nine performance measures per branch and fiscal year, with low margins and high costs flagged."""
-    tables = open_tables(spark, source)
+    tables = summed_by_day(open_tables(spark, source), "gross_sales", "discount", "sales", "gross_profit")
     months = monthly_totals(tables, ledger=True, budget=True, last_year=True)
     years = roll_up(months, "branch_code", "fiscal_year").where(has_pnl())
     scorecard = present(

@@ -7,6 +7,7 @@ from tillmart.catalog import Source, open_tables
 from tillmart.functions.money import change_percent, wide
 from tillmart.measures import entries
 from tillmart.measures.branches import per_level, with_branch
+from tillmart.measures.daily import summed_by_day
 from tillmart.measures.formulas import present
 from tillmart.measures.monthly import has_pnl, monthly_totals, roll_up
 from tillmart.operators.reshape import fill_periods
@@ -55,7 +56,7 @@ def pnl_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 def fiscal_ytd_pnl(spark: SparkSession, source: Source) -> DataFrame:
     """Each branch's fiscal year to date against budget and last year, for every month that has begun."""
-    tables = open_tables(spark, source)
+    tables = summed_by_day(open_tables(spark, source), "sales", "gross_profit")
     calendar = tables.settings.calendar
     amounts = ("sales", "gross_profit", "ebitda", "budget_sales", "sales_ly")
     keys = ("branch_code", "year_start")

@@ -4,11 +4,13 @@ Transactions are counted by first reducing the lines to one row per transaction.
 by the transaction id, so the lines of a very large branch spread over all tasks.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.catalog import Source, open_tables
-from tillmart.functions.fiscal import day_of_week_no, week_start
+from tillmart.functions.fiscal import day_of_week_no
 from tillmart.functions.money import exceeds_percent, percent
 from tillmart.measures import entries
 from tillmart.measures.branches import per_level, with_branch
@@ -76,12 +78,14 @@ def ops_alerts(spark: SparkSession, source: Source) -> DataFrame:
 def weekly_flash(spark: SparkSession, source: Source) -> DataFrame:
     """Each branch's last full week against the week 364 days earlier, so that the weekdays match."""
     tables = open_tables(spark, source)
-    last_full_week = week_start(F.date_sub(tables.last_sale.scalar(), 6))
+    week_ago = (tables.last_sale.first()[0] or tables.settings.first_day) - timedelta(days=6)
+    monday = week_ago - timedelta(days=week_ago.weekday())
+    spans = [(monday - timedelta(days=back), monday + timedelta(days=6 - back)) for back in (0, 364)]
     days_back = F.col("days_back")
     weeks = (
         entries.sales(tables)
-        .withColumns({"days_back": F.datediff(last_full_week, "week_start"), "week_start": last_full_week})
-        .where(days_back.isin(0, 364))
+        .where(entries.is_between(tables, spans))
+        .withColumns({"days_back": F.datediff(F.lit(monday), "week_start"), "week_start": F.lit(monday)})
         .groupBy("branch_code", "week_start", "days_back")
         .agg(*sums("sales"), F.count_distinct(F.when(entries.is_sale(), F.col("txn_id"))).alias("transactions"))
     )

@@ -74,14 +74,15 @@ def copy_precedence() -> Column:
     return sort_key(COPY_ORDER, _OPTIONAL)
 
 
-def settle_copies(raw: DataFrame, settings: Settings) -> DataFrame:
+def settle_copies(raw: DataFrame, settings: Settings, *carried: str) -> DataFrame:
     """One row per line, with its ``disposition``: ``sale`` (refunds too), ``void``, ``test`` or ``rejected``.
 
     Rejected rows are ranked last instead of being dropped first, because Spark would push that filter
-    down and parse every field twice. A line is ``rejected`` only if all its copies are.
+    down and parse every field twice. A line is ``rejected`` only if all its copies are. ``carried``
+    names further columns of ``raw`` to keep.
     """
-    rows = type_rows(raw).withColumn("is_rejected", F.isnotnull("reason"))
-    return _disposed(keep_least(rows, LINE_KEY, ["is_rejected", *COPY_ORDER]), settings)
+    rows = type_rows(raw, *carried).withColumn("is_rejected", F.isnotnull("reason"))
+    return _disposed(keep_least(rows, LINE_KEY, ["is_rejected", *COPY_ORDER, *carried]), settings)
 
 
 def settle_and_count_copies(raw: DataFrame, settings: Settings) -> DataFrame:
@@ -111,16 +112,23 @@ def value_lines(settled: DataFrame, settings: Settings) -> DataFrame:
     return settled.withColumns(_line_values(settings.money))
 
 
+@reusable
+def till_cents() -> dict[str, Column]:
+    """The cents including VAT behind each of a line's amounts without it. The largest readable line fits 64 bits."""
+    gross, discount = whole_cents("unit_price_incl") * F.col("qty"), whole_cents("discount_incl")
+    return {"gross_sales_excl": gross, "discount_excl": discount, "net_sales_excl": gross - discount}
+
+
+@reusable
+def till_ticks(money: Money) -> dict[str, Column]:
+    """The same amounts as exact ticks."""
+    return {name: money.ticks_of_till_cents(cents) for name, cents in till_cents().items()}
+
+
 @reusable
 def _line_values(money: Money) -> dict[str, Column]:
-    gross = whole_cents("unit_price_incl") * F.col("qty")
-    discount = whole_cents("discount_incl")
-    return {
-        "txn_date": F.col("txn_ts").cast("date"),
-        "gross_sales_excl": money.without_vat(gross),
-        "discount_excl": money.without_vat(discount),
-        "net_sales_excl": money.without_vat(gross - discount),
-    }
+    amounts = {name: money.without_vat(cents) for name, cents in till_cents().items()}
+    return {"txn_date": F.col("txn_ts").cast("date"), **amounts}
 
 
 def lines_of(valued: DataFrame, *dispositions: str) -> DataFrame:
