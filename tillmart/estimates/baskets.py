@@ -1,19 +1,21 @@
 """Items that are bought together.
 
-Frequent sets grow by one item per pass over the baskets. A task turns each batch of baskets into one
+Frequent sets grow by one item per pass over the baskets. The candidates come from a join of the frequent
+sets, and only those whose every subset is frequent are counted. A task turns each batch of baskets into one
 bitmap per item and counts a set by intersecting them, so a catering order is never expanded into its
 subsets, and a task's memory does not grow with the baskets. MLlib's FP-growth would hold all different
 baskets with an item in one task's tree.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
 from tillmart.sources.scratch import checkpointed, temporary_table
 
-# The most candidate sets that one task counts. Any more are counted in further scans of the baskets.
-CANDIDATES_PER_SCAN = 4_000_000
+# About how many candidate sets are broadcast at a time. Any more are counted in further scans of the baskets.
+CANDIDATES_PER_SCAN = 1_000_000
+
+_CANDIDATES_AT_ONCE = 2048
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -56,45 +60,58 @@ def frequent_item_sets(
 
 def _frequent_by_size(baskets: DataFrame, threshold: int) -> Iterator[DataFrame]:
     """The frequent sets of one item, of two, and so on: their ``items`` in order, and their ``baskets``."""
-    counts = [baskets.select(F.explode("items").alias("item")).selectExpr("array(item) as items", "1 as baskets")]
-    while counts:
-        frequent = checkpointed(total(stack(counts), ["items"], "baskets").where(F.col("baskets") >= threshold))
+    counts = baskets.select(F.explode("items").alias("item")).selectExpr("array(item) as items", "1 as baskets")
+    frequent = checkpointed(total(counts, ["items"], "baskets").where(F.col("baskets") >= threshold))
+    for size in itertools.count(2):
         yield frequent
-        counts = list(_count_extensions(baskets, frequent))
+        candidates = checkpointed(_candidates(frequent, size))
+        scans = math.ceil(candidates.count() / CANDIDATES_PER_SCAN)
+        if not scans:
+            return
+        large_enough, scan = baskets.where(F.size("items") >= size), F.pmod(F.xxhash64("items"), F.lit(scans))
+        frequent = stack(_frequent(large_enough, candidates.where(scan == no), size, threshold) for no in range(scans))
 
 
-def _count_extensions(baskets: DataFrame, frequent: DataFrame) -> Iterator[DataFrame]:
-    """Partial counts of every frequent set with one later item added.
+def _candidates(frequent: DataFrame, size: int) -> DataFrame:
+    """The sets of this size all of whose subsets of one item less are frequent.
 
-    There are at most as many frequent items as the mean basket size over the minimum support.
+    Two frequent sets that differ only in their last item give a candidate. Those with one stem are no more than the
+    frequent items, and those no more than the mean basket size over the minimum support, whatever the baskets.
     """
-    items = sorted(item for (item,) in frequent.select(F.explode("items")).distinct().collect())
-    sets = (row["items"] for row in frequent.toLocalIterator())
-    while items and (chunk := list(islice(sets, math.ceil(CANDIDATES_PER_SCAN / len(items))))):
-        large_enough = baskets.where(F.size("items") > len(chunk[0]))
-        yield large_enough.mapInArrow(_counter(items, chunk), "items array<string>, baskets bigint")
-
+    ends = frequent.select(F.slice("items", 1, size - 2).alias("stem"), F.element_at("items", -1).alias("last"))
+    pairs = ends.join(ends.withColumnRenamed("last", "next"), "stem").where("last < next")
+    candidates = pairs.select(F.concat("stem", F.array("last", "next")).alias("items"))
+    subsets = candidates.selectExpr("items", "explode(transform(items, item -> array_remove(items, item))) as subset")
+    supported = subsets.join(frequent.select(F.col("items").alias("subset")), "subset").groupBy("items").count()
+    return supported.where(F.col("count") == size).select("items")
+
+
+def _frequent(baskets: DataFrame, candidates: DataFrame, size: int, threshold: int) -> DataFrame:
+    """Count a bounded share of the candidates in one scan. They are let go before the next share is fetched."""
+    shared = baskets.sparkSession.sparkContext.broadcast(
+        candidates.toArrow()["items"].combine_chunks().flatten().dictionary_encode()
+    )
+    counts = baskets.mapInArrow(_counter(shared, size), "items array<string>, baskets bigint")
+    frequent = checkpointed(total(counts, ["items"], "baskets").where(F.col("baskets") >= threshold))
+    shared.destroy()
+    return frequent
 
-def _counter(items: list[str], sets: list[list[str]]) -> Callable[[Batches], Batches]:
-    numbers = {item: number for number, item in enumerate(items)}
-    stems = np.array([[numbers[item] for item in members] for members in sets], np.int32)
 
+def _counter(candidates: Broadcast, size: int) -> Callable[[Batches], Batches]:
     def count(batches: Batches) -> Batches:
-        codes = pa.array(items)
-        counts = np.zeros((len(stems), len(items)), np.int64)
+        codes, sets = candidates.value.dictionary, candidates.value.indices.to_numpy().reshape(-1, size)
+        counts = np.zeros(len(sets), np.int64)
         for batch in batches:
             # One row of bits per item, with a last row for all the items that are out of the running.
-            held = np.zeros((len(items) + 1, 64 * math.ceil(len(batch) / 64)), bool)
-            item_no = pc.index_in(pc.list_flatten(batch["items"]), codes).fill_null(len(items))
+            held = np.zeros((len(codes) + 1, 64 * math.ceil(len(batch) / 64)), bool)
+            item_no = pc.index_in(pc.list_flatten(batch["items"]), codes).fill_null(len(codes))
             held[item_no.to_numpy(), pc.list_parent_indices(batch["items"]).to_numpy()] = True
-            bitmaps = np.packbits(held[:-1], axis=1).view(np.uint64)
-            for own_counts, stem in zip(counts, stems):
-                later = slice(stem[-1] + 1, None)
-                together = bitmaps[later] & np.bitwise_and.reduce(bitmaps[stem])
-                own_counts[later] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
-        stem_no, added = np.nonzero(counts)
-        members = codes.take(np.column_stack([stems[stem_no], added]).ravel())
-        grown = pa.FixedSizeListArray.from_arrays(members, stems.shape[1] + 1).cast(pa.list_(pa.string()))
-        yield pa.record_batch({"items": grown, "baskets": counts[stem_no, added]})
+            bitmaps = np.packbits(held, axis=1).view(np.uint64)
+            for first in range(0, len(sets), _CANDIDATES_AT_ONCE):
+                some = slice(first, first + _CANDIDATES_AT_ONCE)
+                together = np.bitwise_and.reduce(bitmaps[sets[some].T])
+                counts[some] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
+        members = pa.FixedSizeListArray.from_arrays(codes.take(sets[counts > 0].ravel()), size)
+        yield pa.record_batch({"items": members.cast(pa.list_(pa.string())), "baskets": counts[counts > 0]})
 
     return count
