@@ -87,7 +87,7 @@ def test_a_row_can_be_withdrawn_after_a_compaction(spark, tmp_path):
 
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
-    small_frame(spark, [("a", 1)], PAIRS).write.parquet(f"{tmp_path}/batches/batch_no=0/change=added")
+    small_frame(spark, [("a", 1)], PAIRS).write.parquet(f"{tmp_path}/batches=1/batch_no=0/change=added")
     assert table.current().isEmpty() and table.last_batch() is None
 
 
@@ -98,4 +98,15 @@ def test_reads_start_from_the_last_compaction(spark, tmp_path):
         if batch_no == 1:
             table.compact()
     assert_same_rows(table.current().collect(), [("a", 30)])
-    assert not any("batches/batch_no=0" in file for file in table.current().inputFiles())
+    assert not any("batch_no=0" in file for file in table.current().inputFiles())
+
+
+def test_fifty_batches_leave_few_folders_and_the_rows_of_a_rebuild(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), {}
+    for batch_no in range(50):
+        changed, removed = f"k{batch_no * 5 % 23}", f"k{batch_no * 3 % 19}"
+        withdrawn = [(key, expected.pop(key)) for key in {changed, removed} & expected.keys()]
+        expected[changed] = batch_no
+        table.swap(batch_no, small_frame(spark, withdrawn, PAIRS), small_frame(spark, [(changed, batch_no)], PAIRS))
+        assert len({file.partition("/change=")[0] for file in table.current().inputFiles()}) <= 8
+    assert_same_rows(table.current().collect(), expected.items())

@@ -1,8 +1,10 @@
 """Merging till extracts, load by load, into one stored row per line."""
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.errors import IntegrityError, TillmartError
@@ -10,16 +12,21 @@ from tillmart.operators.concurrency import run_together
 from tillmart.operators.joins import broadcast_if_small, join_null_safe
 from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
-from tillmart.schemas import LINE_KEY, REJECTED_POS_SCHEMA
+from tillmart.schemas import LINE_KEY, POS_COLUMNS, REJECTED_POS_SCHEMA
 from tillmart.settings import Settings
 from tillmart.sources.batched import ADDED, WITHDRAWN, BatchedTable, KeyedTable
-from tillmart.sources.scratch import temporary_table
-from tillmart.staging.till_lines import copy_precedence, lines_of, rejected_rows, settle_copies, value_lines
+from tillmart.sources.scratch import checkpointed, temporary_table
+from tillmart.staging.till_lines import copy_precedence, lines_of, rejected_rows, settle_copies, till_ticks, value_lines
+
+# About how many ranges of transaction ids a merge hands to the scan of the stored lines.
+ID_RANGES = 16
+_LONGEST_PREFIX = 24
 
 _SCHEMA = """
     txn_id string, line_no int, source_file string, txn_ts timestamp_ntz, branch_code string, cashier string,
     item_code string, payment_type string, txn_type string, qty int, unit_price_incl decimal(18,2),
     discount_incl decimal(18,2), disposition string"""
+_EXTRACT_SCHEMA = "source_file string, rows bigint, checksum decimal(38,0)"
 
 
 class LoadCounts(NamedTuple):
@@ -40,16 +47,19 @@ class StoredLines:
         self.settings = settings
         self.table = KeyedTable(spark, f"{root}/lines", _SCHEMA, LINE_KEY)
         self.quarantine = BatchedTable(spark, f"{root}/quarantine", REJECTED_POS_SCHEMA)
+        self.extracts = BatchedTable(spark, f"{root}/extracts", _EXTRACT_SCHEMA)
 
     def load(self, load_no: int, raw: DataFrame) -> LoadCounts:
         """Merge a delivery of whole extracts and quarantine its rejected rows.
 
         An interrupted load is simply run again. An extract that is delivered twice, under the same
-        number or a new one, changes nothing the second time and is not quarantined again.
+        number or a new one, changes nothing the second time and is not quarantined again. Other rows
+        under a number that has been used are refused.
         """
         self._require_latest(load_no)
-        _, rows_rejected, rows_read = run_together(
-            self.spark, [lambda: self.merge(load_no, raw), lambda: self._set_aside(load_no, raw), raw.count]
+        rows_read = self._register(load_no, raw)
+        _, rows_rejected = run_together(
+            self.spark, [lambda: self.merge(load_no, raw), lambda: self._set_aside(load_no, raw)]
         )
         added, replaced = self.table.added(load_no).count(), self.table.withdrawn(load_no).count()
         return LoadCounts(rows_read, rows_rejected, added - replaced, replaced)
@@ -75,12 +85,11 @@ class StoredLines:
     def of_same_transactions(self, rows: DataFrame, before: int) -> DataFrame:
         """The stored lines of the rows' transactions, and of a few other whole transactions.
 
-        The stored files are in order of transaction, so the range of the ids lets Parquet skip the
+        The stored files are in order of transaction, so a few ranges of ids let Parquet skip the
         history that the rows do not reach back to.
         """
         ids = rows.select(F.trim("txn_id").alias("txn_id"))
-        lowest, highest = ids.where("txn_id != ''").agg(F.min("txn_id"), F.max("txn_id")).first()
-        return self.table.matching(ids, ["txn_id"], before).where(F.col("txn_id").between(lowest, highest))
+        return self.table.matching(ids, ["txn_id"], before).where(_in_ranges_of(ids.where("txn_id != ''")))
 
     def valued(self, lines: DataFrame, *dispositions: str) -> DataFrame:
         """Stored lines with these dispositions, in the columns of the staged till tables."""
@@ -110,6 +119,18 @@ class StoredLines:
         if differing := balances.where("lines != 0 or checksum != 0").first():
             raise IntegrityError(f"the stored lines of {differing.source_file} differ from a full rebuild")
 
+    def _register(self, load_no: int, raw: DataFrame) -> int:
+        """Record the load's extracts with a checksum of each, or require them to be as recorded. Returns its rows."""
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct(*POS_COLUMNS))).cast("decimal(28,0)"))
+        extracts = checkpointed(raw.groupBy("source_file").agg(F.count("*").alias("rows"), checksum.alias("checksum")))
+        self.extracts.add(load_no, extracts)
+        both = extracts.union(self.extracts.added(load_no))
+        if differing := both.groupBy(both.columns).count().where("count = 1").first():
+            raise TillmartError(
+                f"load {load_no} came before and differed in {differing.source_file}, so give this one a new number"
+            )
+        return extracts.agg(F.zeroifnull(F.sum("rows"))).first()[0]
+
     def _set_aside(self, load_no: int, raw: DataFrame) -> int:
         """Count the load's rejected rows, and quarantine those that no earlier load had."""
         known = broadcast_if_small(self.quarantine.current(before=load_no).distinct())
@@ -125,7 +146,7 @@ class StoredLines:
 def merge_loads(lines: StoredLines, loads: dict[int, DataFrame]) -> DataFrame:
     """Merge numbered deliveries in order, and report each one's counts and the stored sales after it."""
     money = lines.settings.money
-    sales = money.rounded(F.zeroifnull(F.sum(money.ticks("net_sales_excl"))))
+    sales = money.rounded(F.zeroifnull(F.sum(till_ticks(money)["net_sales_excl"])))
     reports = []
     for load_no, raw in sorted(loads.items()):
         counts = lines.load(load_no, raw)
@@ -138,3 +159,15 @@ def merge_loads(lines: StoredLines, loads: dict[int, DataFrame]) -> DataFrame:
             )
         )
     return stack(reports)
+
+
+def _in_ranges_of(ids: DataFrame) -> Column:
+    """A condition of a few ranges that all the ids meet.
+
+    Ids are grouped by the longest prefix that gives few enough groups. A stray id so gets a range of its own,
+    and does not stretch the others' over all the history between them.
+    """
+    groups = ids.selectExpr(*(f"approx_count_distinct(left(txn_id, {n}), 0.2)" for n in range(_LONGEST_PREFIX))).first()
+    length = max(n for n, count in enumerate(groups) if count <= ID_RANGES)
+    ranges = ids.groupBy(F.left("txn_id", F.lit(length))).agg(F.min("txn_id"), F.max("txn_id")).collect()
+    return reduce(or_, (F.col("txn_id").between(lowest, highest) for _, lowest, highest in ranges), F.lit(False))

@@ -1,18 +1,21 @@
 """Parquet tables that loads and streams change without rewriting what they already hold.
 
-Each numbered batch writes its changes to a folder of its own, and counts once that folder has a marker.
-Repeating a batch replaces only its own folder, which makes every batch take effect exactly once.
+Each numbered batch writes its changes to a folder of its own, and counts once the log names that folder. A batch
+that is in the log is not written again, so each takes effect exactly once. Whenever the newest ``FAN_IN`` folders
+stand for equally many batches, they are merged into one. The folders that a read opens, and the times that a row is
+rewritten, therefore grow only with the logarithm of the batches.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmart.functions.money import TICKS_TYPE
 from tillmart.operators.joins import broadcast_if_small, narrow_to
 from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
@@ -21,7 +24,19 @@ from tillmart.sources.literals import small_frame
 
 ADDED, WITHDRAWN = "added", "withdrawn"
 
-_MARKER = "_COMPLETE"
+FAN_IN = 4
+
+
+class _Span(NamedTuple):
+    """The batches that one folder stands for. Together they act as a single batch with the last number."""
+
+    last: int
+    batches: int
+    first: int
+
+    @property
+    def folder(self) -> str:
+        return f"batches={self.batches}/batch_no={self.last}"
 
 
 class BatchedTable:
@@ -31,51 +46,68 @@ class BatchedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self.types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        self.columns = list(self.types)
 
     def add(self, batch_no: int, rows: DataFrame) -> None:
-        self._commit("batches", batch_no, _marked(rows, ADDED))
+        self._commit(batch_no, _marked(rows, ADDED))
 
     def added(self, batch_no: int) -> DataFrame:
         """The rows that one batch added."""
-        return self._read("batches", [batch_no], ADDED).select(self.columns)
+        return self._read([_Span(batch_no, 1, batch_no)], ADDED).select(self.columns)
 
     def current(self, before: int | None = None) -> DataFrame:
         """The table after all complete batches, or after those below a number."""
-        return self._changes(ADDED, before).select(self.columns)
+        return self._net(self._chain(before))
 
     def last_batch(self, before: int | None = None) -> int | None:
-        return max(self._complete("batches", before) + self._complete("snapshots", before), default=None)
+        return max((span.last for span in self._chain(before)), default=None)
 
     def compact(self) -> None:
-        """Store the table as it stands. Reads then start from there, and earlier folders may be archived."""
-        last = self.last_batch()
-        if last is not None and last not in self._complete("snapshots"):
-            self._commit("snapshots", last, _marked(self.current(before=last + 1), ADDED))
-
-    def _commit(self, kind: str, number: int, changes: DataFrame) -> None:
-        folder = f"{self.path}/{kind}/batch_no={number}"
-        writer = changes.select(*self.columns, "change").write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, "overwrite", partitionBy="change")
-        files.write_text(self.spark, f"{folder}/{_MARKER}", "")
-
-    def _complete(self, kind: str, before: int | None = None) -> list[int]:
-        markers = files.glob(self.spark, f"{self.path}/{kind}/batch_no=*/{_MARKER}")
-        numbers = (int(re.findall(r"batch_no=(\d+)", marker)[-1]) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
-
-    def _changes(self, change: str, before: int | None) -> DataFrame:
-        snapshot = max(self._complete("snapshots", before), default=-1)
-        batches = [number for number in self._complete("batches", before) if number > snapshot]
-        since = self._read("batches", batches, change)
-        return since if snapshot < 0 else stack([self._read("snapshots", [snapshot], change), since])
-
-    def _read(self, kind: str, numbers: Sequence[int], change: str) -> DataFrame:
-        schema = f"{self.schema}, batch_no bigint, change string"
-        base = f"{self.path}/{kind}"
-        folders = [f"{base}/batch_no={number}/change={change}" for number in numbers]
+        """Merge all folders into one now. The earlier ones may then be archived."""
+        if len(chain := self._chain()) > 1:
+            self._merge(chain, is_whole_table=True)
+
+    def _net(self, spans: Sequence[_Span]) -> DataFrame:
+        """The rows that these batches leave."""
+        return self._read(spans, ADDED).select(self.columns)
+
+    def _commit(self, batch_no: int, changes: DataFrame) -> None:
+        if (span := _Span(batch_no, 1, batch_no)) not in self._log():
+            self._write(span, changes)
+        while len(chain := self._chain()) >= FAN_IN and chain[0].batches >= chain[FAN_IN - 1].batches:
+            self._merge(chain[:FAN_IN], is_whole_table=len(chain) == FAN_IN)
+
+    def _merge(self, spans: Sequence[_Span], is_whole_table: bool) -> None:
+        # Withdrawals are needed only for as long as there are older folders to apply them to.
+        withdrawn = self._read([] if is_whole_table else spans, WITHDRAWN)
+        merged = _Span(spans[0].last, sum(span.batches for span in spans), spans[-1].first)
+        self._write(merged, stack([_marked(self._net(spans), ADDED), withdrawn]))
+
+    def _write(self, span: _Span, changes: DataFrame) -> None:
+        typed = changes.select(*(F.col(name).cast(kind) for name, kind in self.types.items()), "change")
+        writer = typed.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{span.folder}", "overwrite", partitionBy="change")
+        files.write_text(self.spark, f"{self.path}/_log/{'_'.join(map(str, span))}", "")
+
+    def _log(self) -> list[_Span]:
+        entries = files.glob(self.spark, f"{files.glob_escaped(self.path)}/_log/*")
+        return [_Span(*map(int, entry.rpartition("/")[2].split("_"))) for entry in entries]
+
+    def _chain(self, before: int | None = None) -> list[_Span]:
+        """The fewest folders that cover the complete batches below a number, newest first."""
+        chain = []
+        for span in sorted(self._log(), reverse=True):
+            if before is None or span.last < before:
+                chain.append(span)
+                before = span.first
+        return chain
+
+    def _read(self, spans: Sequence[_Span], change: str) -> DataFrame:
+        schema = f"{self.schema}, batches bigint, batch_no bigint, change string"
+        folders = [f"{self.path}/{span.folder}/change={change}" for span in spans]
         if stored := [folder for folder in folders if files.exists(self.spark, folder)]:
-            return self.spark.read.schema(schema).option("basePath", base).parquet(*stored)
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*stored)
         return small_frame(self.spark, [], schema)
 
 
@@ -88,35 +120,39 @@ class KeyedTable(BatchedTable):
 
     def change(self, batch_no: int, changes: DataFrame) -> None:
         """Store rows whose ``change`` is ``added`` or ``withdrawn``."""
-        self._commit("batches", batch_no, changes)
+        self._commit(batch_no, changes)
 
     def swap(self, batch_no: int, withdrawn: DataFrame, added: DataFrame) -> None:
         self.change(batch_no, stack([_marked(withdrawn, WITHDRAWN), _marked(added, ADDED)]))
 
     def withdrawn(self, batch_no: int) -> DataFrame:
         """The rows that one batch withdrew."""
-        return self._read("batches", [batch_no], WITHDRAWN).select(self.columns)
-
-    def current(self, before: int | None = None) -> DataFrame:
-        return self._standing(self._changes(ADDED, before), before)
+        return self._read([_Span(batch_no, 1, batch_no)], WITHDRAWN).select(self.columns)
 
     def matching(self, wanted: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
         """The current rows of the wanted keys, and of a few others. The rest of the table is not shuffled."""
-        return self._standing(narrow_to(self._changes(ADDED, before), wanted, keys), before)
+        spans = self._chain(before)
+        return self._standing(narrow_to(self._read(spans, ADDED), wanted, keys), spans)
 
-    def _standing(self, rows: DataFrame, before: int | None) -> DataFrame:
+    def _net(self, spans: Sequence[_Span]) -> DataFrame:
+        return self._standing(self._read(spans, ADDED), spans)
+
+    def _standing(self, rows: DataFrame, spans: Sequence[_Span]) -> DataFrame:
         """Those of the added rows that no later batch withdrew."""
-        gone = broadcast_if_small(self._changes(WITHDRAWN, before).select(*self.keys, "batch_no"))
+        gone = broadcast_if_small(self._read(spans, WITHDRAWN).select(*self.keys, "batch_no"))
         same_key = reduce(and_, (F.col(f"row.{key}") == F.col(f"gone.{key}") for key in self.keys))
         is_later = F.col("gone.batch_no") > F.col("row.batch_no")
         return rows.alias("row").join(gone.alias("gone"), same_key & is_later, "left_anti").select(self.columns)
 
 
 class SummedTable(BatchedTable):
-    """A table of totals per key, to which each batch adds signed amounts. Updating it reads nothing."""
+    """A table of totals per key, to which each batch adds signed amounts. Those named in ``ticks`` are money."""
 
-    def __init__(self, spark: SparkSession, path: str, key_schema: str, amounts: Sequence[str]):
-        super().__init__(spark, path, ", ".join([key_schema, *(f"{name} bigint" for name in amounts)]))
+    def __init__(
+        self, spark: SparkSession, path: str, key_schema: str, amounts: Sequence[str], ticks: Collection[str] = ()
+    ):
+        typed = (f"{name} {TICKS_TYPE if name in ticks else 'bigint'}" for name in amounts)
+        super().__init__(spark, path, ", ".join([key_schema, *typed]))
         self.keys = self.columns[: -len(amounts)]
         self.amounts = amounts
 
@@ -124,11 +160,11 @@ class SummedTable(BatchedTable):
         super().add(batch_no, total(rows, self.keys, *self.amounts))
 
     def entries(self, before: int | None = None) -> DataFrame:
-        """The batches' amounts before they are summed."""
-        return super().current(before)
+        """The folders' amounts before they are summed."""
+        return super()._net(self._chain(before))
 
-    def current(self, before: int | None = None) -> DataFrame:
-        return total(self.entries(before), self.keys, *self.amounts)
+    def _net(self, spans: Sequence[_Span]) -> DataFrame:
+        return total(super()._net(spans), self.keys, *self.amounts)
 
 
 def _marked(rows: DataFrame, change: str) -> DataFrame:

@@ -4,12 +4,13 @@ Each batch is merged into the stored lines. What that adds and withdraws is all
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.fiscal import week_start
-from tillmart.functions.money import exceeds_percent
+from tillmart.functions.money import TICKS_TYPE, exceeds_percent
 from tillmart.incremental.lines import StoredLines
 from tillmart.measures.entries import is_sale
 from tillmart.measures.formulas import present
@@ -21,7 +22,7 @@ from tillmart.operators.summing import total
 from tillmart.schemas import LINE_KEY, STAR_SCHEMAS
 from tillmart.settings import Settings
 from tillmart.sources.batched import KeyedTable, SummedTable
-from tillmart.staging.till_lines import VOID, rejected_rows
+from tillmart.staging.till_lines import VOID, rejected_rows, till_ticks
 
 
 class _LineStream(ABC):
@@ -72,7 +73,8 @@ class DailySalesStream(_LineStream):
     def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings()):
         super().__init__(spark, root, settings)
         amounts = ("sales_lines", "void_lines", "sales", "void_value", "transactions")
-        self.days = SummedTable(spark, f"{root}/daily_sales", "branch_code string, txn_date date", amounts)
+        keys = "branch_code string, txn_date date"
+        self.days = SummedTable(spark, f"{root}/daily_sales", keys, amounts, ticks=("sales", "void_value"))
 
     def result(self) -> DataFrame:
         return present(
@@ -85,7 +87,7 @@ class DailySalesStream(_LineStream):
         changes = self.lines.signed_changes(batch_no, "sale", "void")
         earlier = self.lines.valued(self.lines.of_same_transactions(changes, before=batch_no), "sale")
         sign, is_void = F.col("sign"), F.col("txn_type") == VOID
-        net = self.settings.money.ticks("net_sales_excl") * sign
+        net = till_ticks(self.settings.money)["net_sales_excl"] * sign
         amounts = {
             "sales_lines": F.when(is_void, 0).otherwise(sign),
             "void_lines": F.when(is_void, sign).otherwise(0),
@@ -109,26 +111,36 @@ class DiscountAlertStream(_LineStream):
     def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings(), span_weeks: int = 4):
         super().__init__(spark, root, settings)
         self.span_weeks = span_weeks
-        self.weeks = SummedTable(
-            spark, f"{root}/weekly_discounts", "branch_code string, week_start date", ("gross_sales", "discount")
-        )
-        schema = "branch_code string, span_end date, gross_sales bigint, discount bigint"
+        keys, amounts = "branch_code string, week_start date", ("gross_sales", "discount")
+        self.weeks = SummedTable(spark, f"{root}/weekly_discounts", keys, amounts, ticks=amounts)
+        schema = f"branch_code string, span_end date, gross_sales {TICKS_TYPE}, discount {TICKS_TYPE}"
         self.alerts = KeyedTable(spark, f"{root}/discount_alerts", schema, ("branch_code", "span_end"))
 
     def result(self) -> DataFrame:
         return present(self.alerts.current(), self.settings.money, *self.alerts.columns, "discount_pct")
 
     def _follow(self, batch_no: int) -> None:
-        signed = {name: self.settings.money.ticks(f"{name}_excl") * F.col("sign") for name in self.weeks.amounts}
+        ticks = till_ticks(self.settings.money)
+        signed = {name: ticks[f"{name}_excl"] * F.col("sign") for name in self.weeks.amounts}
         changes = self.lines.signed_changes(batch_no, "sale")
         self.weeks.add(batch_no, changes.withColumns({"week_start": week_start("txn_date"), **signed}))
 
         keys = self.alerts.keys
         touched = self._in_spans(self.weeks.added(batch_no))
-        spans = total(narrow_to(self._in_spans(self.weeks.entries()), touched, keys), keys, *self.weeks.amounts)
+        ends = [end for (end,) in touched.select(F.unix_date("span_end")).distinct().collect()]
+        mondays = {end - 7 * week - 6 for end in ends for week in range(self.span_weeks)}
+        is_judged = _is_on_days("span_end", ends)
+        weeks = self._in_spans(self.weeks.entries().where(_is_on_days("week_start", mondays))).where(is_judged)
+        spans = total(narrow_to(weeks, touched, keys), keys, *self.weeks.amounts)
         raised = spans.where(exceeds_percent("discount", "gross_sales", self.settings.discount_limit_pct))
-        self.alerts.swap(batch_no, self.alerts.matching(touched, keys, before=batch_no), raised)
+        self.alerts.swap(batch_no, self.alerts.matching(touched, keys, before=batch_no).where(is_judged), raised)
 
     def _in_spans(self, weeks: DataFrame) -> DataFrame:
         sundays = [F.date_add("week_start", 7 * week + 6) for week in range(self.span_weeks)]
         return weeks.withColumn("span_end", F.explode(F.array(*sundays)))
+
+
+def _is_on_days(column: str, days: Collection[int]) -> Column:
+    """Days are given by number, because a wild clock's spans can end later than a Python date may be."""
+    listed = ", ".join(f"date_from_unix_date({day})" for day in days)
+    return F.expr(f"{column} in ({listed})" if days else "false")
