@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillmart.analyses import margins, peers, trading
+from tillmart.analyses import bridge, margins, peers, trading
 from tillmart.estimates import baskets, elasticity, forecast, sales_index, segments, sketches, void_risk
 from tillmart.measures import any_grain
 from tillmart.model import queries as star
@@ -17,7 +17,7 @@ from tillmart.staging import queries as staged
 
 _MODULES = (
     overview, tills, master_data, finance, staged, star, findings, reconciliation, signed_pnl,
-    any_grain, pnl, comparisons, products, stores, trading, peers, margins,
+    any_grain, pnl, comparisons, products, stores, trading, peers, margins, bridge,
     sketches, baskets, elasticity, sales_index, segments, forecast, void_risk,
 )
 

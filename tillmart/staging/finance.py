@@ -16,7 +16,8 @@ from tillmart.schemas import FEED_COLUMNS, LINEAGE_COLUMNS
 _MONTH_HEADER = re.compile(rf"({'|'.join(MONTH_NAMES)})[-_ ]([0-9]{{2}})")
 
 
-def _ledger_fields() -> dict[str, Column]:
+def ledger_fields() -> dict[str, Column]:
+    """The typed fields of a raw ledger line, each null if it cannot be read."""
     return {
         "branch_code": clean_branch_code("branch_code"),
         "month_start": read_period("period"),
@@ -27,18 +28,22 @@ def _ledger_fields() -> dict[str, Column]:
 
 def stage_ledger(raw: DataFrame) -> DataFrame:
     """The fully readable ledger lines. Ledger lines have no key, so equal lines are all real."""
-    return raw.select(*(value.alias(name) for name, value in _ledger_fields().items())).dropna()
+    return raw.select(*(value.alias(name) for name, value in ledger_fields().items())).dropna()
 
 
-def rejected_ledger_lines(raw: DataFrame) -> DataFrame:
-    """The ledger lines that cannot be staged, untouched, each with the first reason that applies."""
-    fields = _ledger_fields()
-    reason = (
+def ledger_reject_reason() -> Column:
+    """The first reason for which a raw ledger line cannot be staged; null if it can."""
+    fields = ledger_fields()
+    return (
         F.when(fields["month_start"].isNull(), "bad_period")
         .when(fields["branch_code"].isNull() | fields["account_code"].isNull(), "blank_code")
         .when(fields["amount_excl"].isNull(), "bad_number")
     )
-    return raw.select(reason.alias("reason"), "*").where(F.isnotnull("reason"))
+
+
+def rejected_ledger_lines(raw: DataFrame) -> DataFrame:
+    """The ledger lines that cannot be staged, untouched, each with its reason."""
+    return raw.select(ledger_reject_reason().alias("reason"), "*").where(F.isnotnull("reason"))
 
 
 def budget_month_columns(raw: DataFrame) -> list[str]:

@@ -6,6 +6,7 @@ from tillmart.catalog import Source, open_tables
 from tillmart.sources.scratch import scratch_folder
 from tillmart.sources.store import TableStore
 from tillmart.staging.accounting import account_for_rows
+from tillmart.staging.faulty_cells import faulty_cells
 from tillmart.staging.finance import rejected_ledger_lines
 from tillmart.staging.till_lines import rejected_rows
 
@@ -36,6 +37,12 @@ def ledger_rejects(spark: SparkSession, source: Source) -> DataFrame:
     return rejected_ledger_lines(open_tables(spark, source).raw_gl_opex_monthly)
 
 
+def master_data_rejects(spark: SparkSession, source: Source, quarantine_dir: str | None = None) -> DataFrame:
+    """Quarantine the cells of the master data, budget and control totals that cannot be read, and list them."""
+    store = TableStore(spark, quarantine_dir or scratch_folder(spark, "quarantine"))
+    return store.keep("quarantine_master_data", faulty_cells(open_tables(spark, source)))
+
+
 def pos_row_accounting(spark: SparkSession, source: Source) -> DataFrame:
     """Where each extract's raw rows went. Raises ``IntegrityError`` if they do not add up."""
     tables = open_tables(spark, source)
