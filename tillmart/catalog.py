@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 
 from tillmart.model.definitions import derive
-from tillmart.publishing.marts import Marts
 from tillmart.settings import Settings
 from tillmart.sources import files
 from tillmart.sources.raw import raw_tables
@@ -14,7 +13,7 @@ Source = str | Tables
 
 
 def is_warehouse(spark: SparkSession, source: Source) -> bool:
-    """Whether the source is a folder in which a build has stored any layer."""
+    """Whether the source is a folder in which a build has stored any layer, as it has in the marts."""
     largest_tables = "{raw_pos_sales,settled_lines,fact_sales}.parquet"
     return isinstance(source, str) and files.has_matches(spark, f"{source}/{largest_tables}")
 
@@ -30,7 +29,4 @@ def open_tables(spark: SparkSession, source: Source, settings: Settings | None =
         return source
     if is_warehouse(spark, source):
         return Warehouse(spark, source, settings).tables()
-    marts = Marts(spark, source, settings)
-    if marts.current_folder():
-        return marts.tables()
     return derive(raw_tables(spark, source, settings or Settings()))

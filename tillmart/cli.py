@@ -1,5 +1,6 @@
 """Build checked sales, cost and budget marts from till and ledger extracts, and report from them."""
 
+import csv
 import inspect
 import logging
 import re
@@ -18,21 +19,25 @@ from tillmart.incremental.costs import apply_costs
 from tillmart.incremental.ledger import replace_ledger_months
 from tillmart.incremental.lines import StoredLines, merge_loads
 from tillmart.landing.csv_feeds import land_feeds
-from tillmart.landing.till_files import land_pos_file_lines
+from tillmart.landing.till_files import FILE_LINES_SCHEMA, land_pos_file_lines
 from tillmart.plans.build import POLICIES, Build
+from tillmart.plans.refresh import Refresh, standing
+from tillmart.plans.sound_build import SoundBuild
 from tillmart.progress import STEPS
+from tillmart.publishing.shares import publish_shares
 from tillmart.quality.checks import check_warehouse
 from tillmart.registry import REPORTS
+from tillmart.schemas import FEED_COLUMNS, LINEAGE_COLUMNS, raw_schema
 from tillmart.session import session_builder
 from tillmart.settings import Settings
 from tillmart.sources.csv_dialect import CSV_OPTIONS
 from tillmart.sources.scratch import scratch_folder
 from tillmart.sources.store import TableStore
+from tillmart.sources.swap import run_label
 from tillmart.streaming import monitors, runner, sales
 from tillmart.tables import Tables
 from tillmart.warehouse import Warehouse
 
-SHOWN_ROWS = 50
 STREAM_JOBS = ("facts", "daily-sales", "discount-alerts", "feed-quality", "silent-branches")
 
 _SOURCE_HELP = "a warehouse, published marts, or raw feeds as Parquet"
@@ -68,7 +73,32 @@ def _build(spark: SparkSession, settings: Settings | None, args: Namespace) -> N
         for outcome in build.outcomes:
             print(f"{outcome.step:12}{outcome.status:9}{outcome.reason or ''}")
     if "export" in build.results:
-        print(f"published: {build.marts.current_folder()}")
+        print(f"published: {build.marts.root}")
+
+
+def _refresh(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
+    """Add a delivery of daily till files to a warehouse, and publish it anew."""
+    lines = TableStore(spark, args.delivery).read("pos_file_lines", FILE_LINES_SCHEMA)
+    refresh = Refresh(Warehouse(spark, args.warehouse, settings), args.output, lines)
+    refresh.run(args.policy)
+    _show(standing(refresh))
+
+
+def _publish_sound(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
+    """Hold back the rows and branches that break a rule, and publish the rest with nothing waived."""
+    job = SoundBuild(spark, open_tables(spark, args.source, settings), args.work_dir)
+    job.separate()
+    _show(job.quarantine.read("held_back").orderBy("fiscal_year"))
+    if args.totals:
+        _show(job.publish(_landed(spark, args.totals, "finance_control_totals")))
+        for outcome in job.build.outcomes:
+            if outcome.status == "failed":
+                raise GateError(f"the build stopped at the step {outcome.step}: {outcome.reason}")
+
+
+def _share(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
+    """Publish a share of the marts for each branch."""
+    _show(publish_shares(spark, open_tables(spark, args.marts, settings), args.target).orderBy("branch_code"))
 
 
 def _check(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
@@ -82,18 +112,14 @@ def _check(spark: SparkSession, settings: Settings | None, args: Namespace) -> N
 def _report(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Show or store one report, profile, table or estimate."""
     result = REPORTS[args.name](spark, open_tables(spark, args.source, settings), **dict(args.set))
-    if args.out:
-        options = CSV_OPTIONS if args.format == "csv" else {}
-        result.write.save(args.out, args.format, **options)
-    else:
-        _show(result.orderBy(result.columns))
+    _hand_over(result if args.out else result.orderBy(result.columns), args)
 
 
 def _sql(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Ask a question of your own, in Spark SQL, of any raw, staging or star table."""
     tables = open_tables(spark, args.source, settings)
     tables.create_views(*{word for word in re.findall(r"\w+", args.statement.lower()) if word in tables})
-    _show(spark.sql(args.statement))
+    _hand_over(spark.sql(args.statement), args)
 
 
 def _land_lines(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
@@ -109,13 +135,14 @@ def _merge(spark: SparkSession, settings: Settings | None, args: Namespace) -> N
 
 def _restate_costs(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Apply a delivery of supplier costs to the stored sales fact."""
-    _show(apply_costs(Warehouse(spark, args.warehouse, settings), _landed(spark, args.feeds, "item_cost_history")))
+    warehouse = Warehouse(spark, args.warehouse, settings)
+    _file_amendment(apply_costs(warehouse, _landed(spark, args.feeds, "item_cost_history")), args)
 
 
 def _reload_ledger(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
     """Replace the redelivered months of the stored ledger."""
     delivered = _landed(spark, args.feeds, "gl_opex_monthly")
-    _show(replace_ledger_months(Warehouse(spark, args.warehouse, settings), delivered).orderBy("month_start"))
+    _file_amendment(replace_ledger_months(Warehouse(spark, args.warehouse, settings), delivered), args)
 
 
 def _stream(spark: SparkSession, settings: Settings | None, args: Namespace) -> None:
@@ -154,6 +181,12 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
+    def command_with_rows(name: str, run: Callable) -> ArgumentParser:
+        subparser = command(name, run)
+        subparser.add_argument("--out", help="a new folder to store the rows in, instead of printing them")
+        subparser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+        return subparser
+
     build = command("build", _build)
     build.add_argument("warehouse", help="the folder of the raw, staging and star tables")
     build.add_argument("output", help="the folder of the marts, the signed P&L and the audit reports")
@@ -166,18 +199,31 @@ def _parser() -> ArgumentParser:
     start.add_argument("--resume", action="store_true", help="start at the first unfinished step")
     build.add_argument("--stop-after", choices=STEPS, default=STEPS[-1], help="the last step to run")
 
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("warehouse")
+    refresh.add_argument("output")
+    refresh.add_argument("delivery", help="the folder that holds pos_file_lines.parquet")
+    refresh.add_argument("--policy", choices=POLICIES, default="strict", help="which findings stop the refresh")
+
+    publish_sound = command("publish-sound", _publish_sound)
+    publish_sound.add_argument("source", help="a warehouse, or raw feeds as Parquet")
+    publish_sound.add_argument("work_dir", help="the folder for the sound feeds, the quarantine and what is built")
+    publish_sound.add_argument("--totals", help="the folder of finance's totals for the rest; needed to publish")
+
+    share = command("share", _share)
+    share.add_argument("marts", help="the published marts")
+    share.add_argument("target", help="the folder of the shares")
+
     check = command("check", _check)
     check.add_argument("warehouse")
     check.add_argument("reports", help="the folder for the check report, the reconciliation and the fingerprint")
 
-    report = command("report", _report)
+    report = command_with_rows("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="name", help="see the command list")
     report.add_argument("source", help=_SOURCE_HELP)
     report.add_argument("--set", type=_parameter, action="append", default=[], help="a parameter as name=TOML-value")
-    report.add_argument("--out", help="a new folder to store all rows in, instead of showing the first")
-    report.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
-    sql = command("sql", _sql)
+    sql = command_with_rows("sql", _sql)
     sql.add_argument("source", help=_SOURCE_HELP)
     sql.add_argument("statement")
 
@@ -191,7 +237,7 @@ def _parser() -> ArgumentParser:
     merge.add_argument("load_no", type=int, help="the delivery's number; repeat it to redo an interrupted load")
 
     for name, run in (("restate-costs", _restate_costs), ("reload-ledger", _reload_ledger)):
-        delivery = command(name, run)
+        delivery = command_with_rows(name, run)
         delivery.add_argument("warehouse")
         delivery.add_argument("feeds", help="the folder of the delivered CSV files")
 
@@ -208,7 +254,7 @@ def _parser() -> ArgumentParser:
 def _landed(spark: SparkSession, feed_dir: str, feed: str) -> DataFrame:
     delivery = Warehouse(spark, scratch_folder(spark, "delivery"))
     land_feeds(delivery, feed_dir, delivery.store, [feed])
-    return delivery.store.read(f"raw_{feed}")
+    return delivery.store.read(f"raw_{feed}", raw_schema(feed)).select(*FEED_COLUMNS[feed], *LINEAGE_COLUMNS)
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -223,5 +269,21 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _file_amendment(report: DataFrame, args: Namespace) -> None:
+    """Running an amendment again reports no change, so the warehouse keeps the report of each."""
+    amendments = TableStore(report.sparkSession, f"{args.warehouse}/amendments")
+    _hand_over(amendments.keep(f"{run_label()}-{args.command}", report).orderBy(report.columns), args)
+
+
+def _hand_over(frame: DataFrame, args: Namespace) -> None:
+    if args.out:
+        frame.write.save(args.out, args.format, **(CSV_OPTIONS if args.format == "csv" else {}))
+    else:
+        _show(frame)
+
+
 def _show(frame: DataFrame) -> None:
-    frame.show(SHOWN_ROWS, truncate=False)
+    """Print all rows, parted by tabs. They are fetched a partition at a time."""
+    table = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    table.writerow(frame.columns)
+    table.writerows(frame.toLocalIterator())

@@ -6,45 +6,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import IntegrityError
-from tillmart.functions.fiscal import month_start
 from tillmart.functions.money import Money
 from tillmart.model.facts import COST_COLUMNS, sales_fact
 from tillmart.operators.joins import join_null_safe
 from tillmart.operators.reshape import stack
+from tillmart.plans.layers import amending
 from tillmart.schemas import FEED_COLUMNS
 from tillmart.sources.scratch import checkpointed, temporary_table
 from tillmart.staging.master_data import cost_ranges, read_costs
-from tillmart.warehouse import Warehouse
+from tillmart.warehouse import LINE_PERIODS, Warehouse
 
 
 def apply_costs(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Merge raw cost rows into ``stg_costs``, cost ``fact_sales`` anew, and report what that restated.
 
-    Only fiscal years with a restated line are rewritten, and only once their new lines are known to
+    Only months with a restated line are rewritten, and only once their new lines are known to
     have the old count and sales. The same costs again restate nothing. The warehouse must pass its
     checks again before it can be exported.
     """
     new_costs = read_costs(delivered)
     earliest = new_costs.agg(F.min("effective_from")).first()[0]
     all_costs = warehouse.tables().stg_costs.select(new_costs.columns).union(new_costs)
-    with temporary_table(cost_ranges(all_costs)) as ranges, warehouse.progress.amending():
+    with temporary_table(cost_ranges(all_costs)) as ranges, amending(warehouse, ["no_cost"]):
         report = _recost(warehouse, ranges, earliest)
-        warehouse.amend("raw_item_cost_history", lambda raw: stack([raw, _not_yet_in(raw, delivered)]))
-        warehouse.write("stg_costs", ranges)
+        with warehouse.replacing() as successor:
+            successor.write("stg_costs", ranges)
+            if warehouse.store.exists("raw_item_cost_history"):
+                raw = warehouse.store.read("raw_item_cost_history")
+                successor.write("raw_item_cost_history", stack([raw, _not_yet_in(raw, delivered)]))
     return report
 
 
 def _recost(warehouse: Warehouse, ranges: DataFrame, earliest: date | None) -> DataFrame:
     stored, money = warehouse.tables().fact_sales, warehouse.settings.money
     previous = {name: f"old_{name}" for name in COST_COLUMNS}
-    recosted = sales_fact(stored.withColumnsRenamed(previous), ranges, "fiscal_year", *previous.values())
-    report = checkpointed(_restatements(recosted.where(F.col("txn_date") >= F.lit(earliest)), money))
-    if years := [row.fiscal_year for row in report.select("fiscal_year").distinct().collect()]:
-        in_years = F.col("fiscal_year").isin(years)
-        with temporary_table(recosted.where(in_years).drop(*previous.values())) as rewritten:
-            _require_same_sales(stored.where(in_years), rewritten, money)
-            warehouse.replace_partitions("fact_sales", rewritten)
-    return report.drop("fiscal_year")
+    recosted = sales_fact(stored.withColumnsRenamed(previous), ranges, *LINE_PERIODS, *previous.values())
+    in_reach = F.col("month_start") >= F.lit(earliest and earliest.replace(day=1))
+    report = checkpointed(_restatements(recosted.where(in_reach), money))
+    if months := [row.month_start for row in report.select("month_start").distinct().collect()]:
+        in_months = F.col("month_start").isin(months)
+        with warehouse.replacing_months() as successor:
+            successor.write("fact_sales", recosted.where(in_months).drop(*previous.values()))
+            _require_same_sales(stored.where(in_months), successor.tables().fact_sales, money)
+    return report
 
 
 def _not_yet_in(raw: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -52,16 +56,16 @@ def _not_yet_in(raw: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def _restatements(recosted: DataFrame, money: Money) -> DataFrame:
-    def summed(amount: str) -> Column:
-        return F.zeroifnull(F.sum(money.ticks(amount)))
+    def summed(ticks: Column) -> Column:
+        return F.zeroifnull(F.sum(ticks))
 
-    restated = recosted.where("not unit_cost_excl <=> old_unit_cost_excl")
-    return restated.groupBy("item_code", month_start("txn_date").alias("month_start"), "fiscal_year").agg(
+    profit_change = summed(money.ticks("gross_profit")) - summed(money.ticks("old_gross_profit"))
+    return recosted.where("not unit_cost_excl <=> old_unit_cost_excl").groupBy("item_code", "month_start").agg(
         F.count("*").alias("lines_restated"),
         F.count_if(F.isnull("old_unit_cost_excl")).alias("newly_costed"),
-        money.rounded(summed("old_cost_of_sales_excl")).alias("old_cost"),
-        money.rounded(summed("cost_of_sales_excl")).alias("new_cost"),
-        money.rounded(summed("gross_profit") - summed("old_gross_profit")).alias("gp_change"),
+        money.rounded(summed(money.ticks_of_decimal("old_cost_of_sales_excl"))).alias("old_cost"),
+        money.rounded(summed(money.ticks_of_decimal("cost_of_sales_excl"))).alias("new_cost"),
+        money.rounded(profit_change).alias("gp_change"),
     )
 
 

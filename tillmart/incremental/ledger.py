@@ -1,6 +1,6 @@
 """Replacing redelivered months of the stored ledger fact."""
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,29 +9,45 @@ from tillmart.errors import IntegrityError
 from tillmart.functions.money import AMOUNT_TYPE
 from tillmart.functions.parsing import read_period
 from tillmart.model.facts import ledger_fact
-from tillmart.operators.joins import broadcast_periods
+from tillmart.operators.joins import join_null_safe
 from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
+from tillmart.plans.layers import amending
+from tillmart.schemas import FEED_COLUMNS, raw_schema
 from tillmart.sources.scratch import checkpointed
-from tillmart.staging.finance import stage_ledger
+from tillmart.staging.finance import rejected_ledger_lines, stage_ledger
 from tillmart.warehouse import Warehouse
 
+_RAW = "raw_gl_opex_monthly"
+_FIELDS = FEED_COLUMNS["gl_opex_monthly"]
+
 
 def replace_ledger_months(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Let raw ledger lines replace every month in which they have a readable line, and report on all stored months.
 
-    Ledger lines have no key to merge on, so a month is replaced whole; the fact's other months are not
-    touched. Raises ``IntegrityError`` if a stored month then differs from its delivered lines. The
-    warehouse must pass its checks again before it can be exported.
+    Ledger lines have no key to merge on, so a month is replaced whole; the files of other months are not touched.
+    Every delivered line is kept in the raw table. Those that cannot be read are quarantined, and stop a strict build
+    as they would have at first. Raises ``IntegrityError`` if a stored month then differs from its delivered lines.
+    The warehouse must pass its checks again before it can be exported.
     """
-    staged = stage_ledger(delivered)
+    staged, store = stage_ledger(delivered), warehouse.store
     previous = checkpointed(_month_totals(warehouse.tables().fact_opex, "previous_total"))
-    redelivered = staged.select(F.col("month_start").alias("redelivered")).distinct()
-    with warehouse.progress.amending():
-        warehouse.replace_partitions("fact_opex", ledger_fact(staged))
+    is_replaced = _is_among(read_period("period"), _months(staged, F.col("month_start")))
+    with amending(warehouse, ["rejected_ledger", "unknown_account", "ledger_total"]):
         # The earlier layers follow, so that the checks and the next restart see the same ledger.
-        warehouse.amend("stg_gl", partial(_swap_months, redelivered, F.col("month_start"), staged))
-        warehouse.amend("raw_gl_opex_monthly", partial(_swap_months, redelivered, read_period("period"), delivered))
+        with warehouse.replacing_months() as successor:
+            successor.write("fact_opex", ledger_fact(staged))
+            if store.exists("stg_gl"):
+                successor.write("stg_gl", staged)
+            if store.exists(_RAW):
+                is_touched = _is_among(F.col("month_start"), _months(delivered, read_period("period")))
+                raw = store.read(_RAW, f"{raw_schema('gl_opex_monthly')}, month_start date").where(is_touched)
+                successor.write(_RAW, _merged(raw.where(~is_replaced), delivered))
+        with warehouse.replacing() as successor:
+            rejected = rejected_ledger_lines(delivered.select(*_FIELDS))
+            if store.exists("quarantine_ledger"):
+                rejected = _merged(store.read("quarantine_ledger").where(~is_replaced), rejected)
+            successor.write("quarantine_ledger", rejected)
 
     stored = warehouse.tables().fact_opex.withColumns({"total": F.col("amount_excl"), "fact_rows": F.lit(1)})
     rows = stack([stored, previous, _month_totals(staged, "delivered_total")])
@@ -43,10 +59,17 @@ def replace_ledger_months(warehouse: Warehouse, delivered: DataFrame) -> DataFra
     return months.select("month_start", action.alias("action"), "fact_rows", *totals)
 
 
-def _swap_months(redelivered: DataFrame, month: Column, new: DataFrame, old: DataFrame) -> DataFrame:
-    is_redelivered = month == F.col("redelivered")
-    months = broadcast_periods(redelivered)
-    return stack([old.join(months, is_redelivered, "left_anti"), new.join(months, is_redelivered, "left_semi")])
+def _months(lines: DataFrame, month: Column) -> list[date | None]:
+    return [found for (found,) in lines.select(month).distinct().collect()]
+
+
+def _is_among(month: Column, months: list[date | None]) -> Column:
+    return F.when(month.isNull(), None in months).otherwise(month.isin([each for each in months if each]))
+
+
+def _merged(kept: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The kept lines and the delivered ones. Those that an earlier attempt has added are not added again."""
+    return stack([kept, join_null_safe(delivered, kept, _FIELDS, "left_anti")])
 
 
 def _month_totals(ledger: DataFrame, name: str) -> DataFrame:

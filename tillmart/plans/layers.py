@@ -1,9 +1,11 @@
 """Storing the staging layer and the star layer. Rules are tested on the tables as stored."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.errors import IntegrityError
@@ -18,49 +20,69 @@ from tillmart.sources.scratch import temporary_table
 from tillmart.sources.store import TableStore
 from tillmart.staging.accounting import account_for_rows
 from tillmart.staging.definitions import STAGING_DEFINITIONS
+from tillmart.staging.faulty_cells import faulty_cells
 from tillmart.staging.finance import rejected_ledger_lines
 from tillmart.staging.master_data import stage_items
 from tillmart.staging.till_lines import rejected_rows
 from tillmart.tables import Tables
 from tillmart.warehouse import Warehouse
 
-STAGING_RULES = (
-    "rejected_pos", "rejected_ledger", "repeated_sales_key", "repeated_item_key",
-    "unknown_branch", "unknown_item", "unknown_account", "budget_months", "empty_budget",
-)
-STAR_RULES = ("cost_changed_rows", "no_cost", "outside_calendar", "repeated_day", "ledger_total")
+# Per stop rule, the tally of the rows that break it, given its name and the stored tables.
+Rule = Callable[[str, Tables], DataFrame]
+STAGING_RULES: dict[str, Rule] = {
+    "rejected_pos": lambda name, t: tally(name, t.quarantine_pos),
+    "rejected_ledger": lambda name, t: tally(name, t.quarantine_ledger),
+    "repeated_sales_key": lambda name, t: tally_repeats(name, t.stg_sales, LINE_KEY),
+    "repeated_item_key": lambda name, t: tally_repeats(name, t.stg_items, ["item_code"]),
+    "unknown_branch": lambda name, t: _tally_unlisted(name, t.stg_sales, t.stg_branches, "branch_code"),
+    "unknown_item": lambda name, t: _tally_unlisted(name, t.stg_sales, t.stg_items, "item_code"),
+    "unknown_account": lambda name, t: _tally_unlisted(name, t.stg_gl, t.stg_accounts, "account_code"),
+    "budget_months": lambda name, t: tally(name, budget_mismatches(t.stg_budget, t.stg_branches)),
+    "empty_budget": lambda name, t: tally(name, t.stg_budget.where(F.isnull("budget_amount"))),
+}
+STAR_RULES: dict[str, Rule] = {
+    "cost_changed_rows": lambda name, t: tally(name, t.fact_sales).union(tally(name, t.stg_sales, -1)),
+    "no_cost": lambda name, t: tally(name, t.fact_sales.where(F.isnull("unit_cost_excl"))),
+    "outside_calendar": lambda name, t: _tally_unlisted(
+        name, t.fact_sales, t.dim_date.withColumnRenamed("date", "txn_date"), "txn_date"
+    ),
+    "repeated_day": lambda name, t: tally_repeats(name, t.dim_date, ["date"]),
+    "ledger_total": lambda name, t: tally_if_unequal(name, t.fact_opex, t.stg_gl, "amount_excl"),
+}
 
 
 def store_staging(warehouse: Warehouse, reports: TableStore) -> StepResult:
     """Replace the staging tables and the quarantines from the raw tables, and test the staging rules.
 
-    Raises ``IntegrityError`` unless every raw till row is accounted for.
+    Raises ``IntegrityError``, and replaces nothing, unless every raw till row is accounted for.
     """
-    warehouse.remember_origin()
     derived = warehouse.tables().define(STAGING_DEFINITIONS)
-    warehouse.write_all(
-        {
-            "settled_lines": derived.counted_lines,
-            "quarantine_pos": rejected_rows(derived.raw_pos_sales),
-            "quarantine_ledger": rejected_ledger_lines(derived.raw_gl_opex_monthly),
-            **{name: derived[name] for name in ("stg_branches", "stg_costs", "stg_accounts", "stg_gl", "stg_budget")},
-        }
-    )
-
-    tables = warehouse.tables()
-
-    def account() -> None:
-        reports.write("row_accounting", account_for_rows(tables.raw_pos_sales, tables.counted_lines))
-
-    def finish_and_count() -> Counter[str]:
-        # The catalogue needs till prices, which are now far cheaper to read than to derive again.
-        warehouse.write("stg_items", stage_items(tables.raw_item_master, tables.stg_sales))
-        return sum_tallies(warehouse.spark, _staging_tallies(tables))
-
-    _, counts = run_together(warehouse.spark, [account, finish_and_count])
-    if counts["set_aside"] != counts["rejected_pos"]:
-        raise IntegrityError(f"{counts['set_aside']} till rows were rejected, but {counts['rejected_pos']} quarantined")
-    result = layer_result(warehouse.spark, counts, STAGING_SCHEMAS, STAGING_RULES)
+    small_tables = ("stg_branches", "stg_costs", "stg_accounts", "stg_gl", "stg_budget")
+    with warehouse.replacing() as successor:
+        successor.remember_origin()
+        successor.write_all(
+            {
+                "settled_lines": derived.counted_lines,
+                "quarantine_pos": rejected_rows(derived.raw_pos_sales),
+                "quarantine_ledger": rejected_ledger_lines(derived.raw_gl_opex_monthly),
+                "quarantine_master_data": faulty_cells(derived),
+                **{name: derived[name] for name in small_tables},
+            }
+        )
+        tables = successor.tables()
+
+        def account() -> None:
+            reports.write("row_accounting", account_for_rows(derived.raw_pos_sales, tables.counted_lines))
+
+        def finish_and_count() -> Counter[str]:
+            # The catalogue needs till prices, which are now far cheaper to read than to derive again.
+            successor.write("stg_items", stage_items(derived.raw_item_master, tables.stg_sales))
+            return _count(warehouse.spark, tables, {**STAGING_RULES, "set_aside": _tally_set_aside}, STAGING_SCHEMAS)
+
+        _, counts = run_together(warehouse.spark, [account, finish_and_count])
+        if (rejected := counts["set_aside"]) != counts["rejected_pos"]:
+            raise IntegrityError(f"{rejected} till rows were rejected, but {counts['rejected_pos']} quarantined")
+    result = layer_result(warehouse.spark, counts, STAGING_SCHEMAS, list(STAGING_RULES))
     reports.write("staging", result.report)
     return result
 
@@ -68,15 +90,26 @@ def store_staging(warehouse: Warehouse, reports: TableStore) -> StepResult:
 def store_star(warehouse: Warehouse, reports: TableStore) -> StepResult:
     """Replace the facts and dimensions from the stored staging tables, and test that nothing was lost or doubled."""
     derived = warehouse.tables().define(STAR_DEFINITIONS)
-    warehouse.write_all({name: derived[name] for name in STAR_SCHEMAS})
-
-    counts = sum_tallies(warehouse.spark, _star_tallies(warehouse.tables()))
-    counts["cost_changed_rows"] = abs(counts["fact_sales"] - counts["stg_sales"])
-    result = layer_result(warehouse.spark, counts, STAR_SCHEMAS, STAR_RULES)
+    with warehouse.replacing() as successor:
+        successor.write_all({name: derived[name] for name in STAR_SCHEMAS})
+    counts = _count(warehouse.spark, warehouse.tables(), STAR_RULES, STAR_SCHEMAS)
+    result = layer_result(warehouse.spark, counts, STAR_SCHEMAS, list(STAR_RULES))
     reports.write("star", result.report)
     return result
 
 
+@contextmanager
+def amending(warehouse: Warehouse, affected: Collection[str]) -> Iterator[None]:
+    """Cover a change of stored layers outside a build, and then judge the stop rules that it affects afresh."""
+    with warehouse.progress.amending() as findings:
+        yield
+        for step, rules in (("stage", STAGING_RULES), ("model", STAR_RULES)):
+            if findings.get(step) is not None:
+                again = {name: rule for name, rule in rules.items() if name in affected}
+                counts = _count(warehouse.spark, warehouse.tables(), again)
+                findings[step] = [name for name in rules if (counts[name] if name in again else name in findings[step])]
+
+
 def store_star_directly(warehouse: Warehouse) -> Tables:
     """Replace the star straight from the raw tables, for a trial that has no use for the layers' rules."""
     warehouse.progress.reopen("stage")
@@ -88,27 +121,15 @@ def store_star_directly(warehouse: Warehouse) -> Tables:
     return warehouse.tables()
 
 
-def _staging_tallies(tables: Tables) -> Iterator[DataFrame]:
-    yield tally_repeats("repeated_sales_key", tables.stg_sales, LINE_KEY)
-    yield tally_repeats("repeated_item_key", tables.stg_items, ["item_code"])
-    yield _tally_unlisted("unknown_branch", tables.stg_sales, tables.stg_branches, "branch_code")
-    yield _tally_unlisted("unknown_item", tables.stg_sales, tables.stg_items, "item_code")
-    yield _tally_unlisted("unknown_account", tables.stg_gl, tables.stg_accounts, "account_code")
-    yield tally("budget_months", budget_mismatches(tables.stg_budget, tables.stg_branches))
-    yield tally("empty_budget", tables.stg_budget.where(F.isnull("budget_amount")))
-    yield tally("rejected_pos", tables.quarantine_pos)
-    yield tally("rejected_ledger", tables.quarantine_ledger)
-    yield tally("set_aside", tables.counted_lines.where("disposition = 'rejected'"), F.col("copies"))
-    yield from (tally(name, tables[name]) for name in STAGING_SCHEMAS)
-
-
-def _star_tallies(tables: Tables) -> Iterator[DataFrame]:
-    days = tables.dim_date.withColumnRenamed("date", "txn_date")
-    yield _tally_unlisted("outside_calendar", tables.fact_sales, days, "txn_date")
-    yield tally("no_cost", tables.fact_sales.where(F.isnull("unit_cost_excl")))
-    yield tally_repeats("repeated_day", tables.dim_date, ["date"])
-    yield tally_if_unequal("ledger_total", tables.fact_opex, tables.stg_gl, "amount_excl")
-    yield from (tally(name, tables[name]) for name in ("stg_sales", *STAR_SCHEMAS))
+def _count(spark: SparkSession, tables: Tables, rules: Mapping[str, Rule], names: Iterable[str] = ()) -> Counter[str]:
+    """The rows that break each rule, and the rows of each named table."""
+    broken = (rule(name, tables) for name, rule in rules.items())
+    counts = sum_tallies(spark, chain(broken, (tally(name, tables[name]) for name in names)))
+    return Counter({name: abs(count) for name, count in counts.items()})
+
+
+def _tally_set_aside(name: str, tables: Tables) -> DataFrame:
+    return tally(name, tables.counted_lines.where("disposition = 'rejected'"), F.col("copies"))
 
 
 def _tally_unlisted(name: str, rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:

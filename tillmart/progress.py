@@ -51,15 +51,15 @@ class Progress:
         self._write({**self._before(step), step: list(broken)})
 
     @contextmanager
-    def amending(self) -> Iterator[None]:
-        """Cover a change of stored layers outside a build.
+    def amending(self) -> Iterator[Findings]:
+        """Cover a change of stored layers outside a build, and give their findings to be brought up to date.
 
         If it is interrupted, no step counts as finished, so the next build starts afresh. If it succeeds,
-        the layers stand as before, but must be checked again.
+        the layers count as built, but must be checked again.
         """
         layers = self._before("check")
         self._write(dict.fromkeys(layers))
-        yield
+        yield layers
         self._write(layers)
 
     def _before(self, step: str) -> Findings:

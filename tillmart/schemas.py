@@ -86,3 +86,9 @@ KEYS = {
 def columns_of(table: str) -> list[str]:
     """The column names of a staging or star table, in order."""
     return SCHEMAS[table].split()[::2]
+
+
+def raw_schema(feed: str) -> str:
+    """A landed feed's required columns, and its lineage."""
+    fields = ", ".join(f"{column} string" for column in FEED_COLUMNS[feed])
+    return f"{fields}, source_file string, loaded_at timestamp_ntz"

@@ -22,6 +22,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    (file_system, source_path), (_, target_path) = resolve(spark, source), resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, hadoop_path = resolve(spark, pattern)

@@ -13,7 +13,8 @@ def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
         return spark.read.parquet(path)
     if feed == "pos_sales":
         return spark.read.schema(RAW_POS_SCHEMA).parquet(path)
-    return spark.read.schema(", ".join(f"{column} string" for column in FEED_COLUMNS[feed])).parquet(path)
+    columns = FEED_COLUMNS[feed]
+    return spark.read.schema(", ".join(f"{column} string" for column in columns)).parquet(path).select(*columns)
 
 
 def raw_tables(spark: SparkSession, raw_dir: str, settings: Settings = Settings()) -> Tables:

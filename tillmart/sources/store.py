@@ -1,4 +1,4 @@
-"""A folder of Parquet tables: a warehouse, a release of the marts, or the reports of a build."""
+"""A folder of Parquet tables: a warehouse, the marts, or the reports of a build."""
 
 from collections.abc import Iterable
 

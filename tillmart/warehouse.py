@@ -1,32 +1,41 @@
 """The stored layers of a warehouse. Published marts are a warehouse with only the star layer."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+from copy import copy
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.functions.fiscal import month_start
+from tillmart.functions.parsing import read_period
 from tillmart.model.definitions import STORED_STAR_VIEWS
 from tillmart.operators.concurrency import run_together
 from tillmart.progress import Progress
 from tillmart.schemas import FEED_COLUMNS, SCHEMAS, columns_of
 from tillmart.settings import Settings
-from tillmart.sources import files
+from tillmart.sources import files, swap
 from tillmart.sources.raw import read_feed
-from tillmart.sources.scratch import temporary_table
 from tillmart.sources.store import TableStore
 from tillmart.staging.definitions import STAGING_DEFINITIONS
 from tillmart.tables import Tables
 
-# The partition column of each large table. stg_sales and stg_voids are the partitions ``sale`` and
+# The partition columns of each large table. stg_sales and stg_voids are the partitions ``sale`` and
 # ``void`` of settled_lines: stored side by side, both come out of one pass over the raw till rows.
+LINE_PERIODS = ("fiscal_year", "month_start")
 PARTITIONS = {
-    "settled_lines": "disposition",
-    "fact_sales": "fiscal_year",
-    "fact_voids": "fiscal_year",
-    "fact_opex": "month_start",
+    "settled_lines": ("disposition",),
+    "fact_sales": LINE_PERIODS,
+    "fact_voids": LINE_PERIODS[:1],
+    "raw_gl_opex_monthly": ("month_start",),
+    "stg_gl": ("month_start",),
+    "fact_opex": ("month_start",),
 }
 TILL_STAGING_TABLES = ("stg_sales", "stg_voids")
-QUARANTINES = ("quarantine_pos", "quarantine_ledger")
+QUARANTINES = ("quarantine_pos", "quarantine_ledger", "quarantine_master_data", "quarantine_lines")
+
+_SETTINGS_FILE, _RAW_DIR_FILE = "_settings.toml", "_raw_dir.txt"
 
 
 class Warehouse:
@@ -39,10 +48,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, settings: Settings | None = None, raw_dir: str | None = None):
         self.spark = spark
         self.store = TableStore(spark, root)
-        self._settings_file = f"{self.store.root}/_settings.toml"
-        self._raw_dir_file = f"{self.store.root}/_raw_dir.txt"
-        self.settings = settings or Settings.from_toml(files.read_text(spark, self._settings_file))
-        self.raw_dir = raw_dir or files.read_text(spark, self._raw_dir_file) or None
+        self.settings = settings or Settings.from_toml(files.read_text(spark, f"{root}/{_SETTINGS_FILE}"))
+        self.raw_dir = raw_dir or files.read_text(spark, f"{root}/{_RAW_DIR_FILE}") or None
         self.progress = Progress(spark, f"{self.store.root}/_progress.json")
 
     def tables(self) -> Tables:
@@ -55,42 +62,58 @@ class Warehouse:
 
     def remember_origin(self) -> None:
         """Record the settings and where the raw tables are, for whoever opens the warehouse later."""
-        files.write_text(self.spark, self._settings_file, self.settings.to_toml())
+        files.write_text(self.spark, f"{self.store.root}/{_SETTINGS_FILE}", self.settings.to_toml())
         location = files.qualified(self.spark, self.raw_dir) if self.raw_dir else ""
-        files.write_text(self.spark, self._raw_dir_file, location)
+        files.write_text(self.spark, f"{self.store.root}/{_RAW_DIR_FILE}", location)
+
+    @contextmanager
+    def replacing(self, pattern: str = "*") -> Iterator[Self]:
+        """An empty warehouse in which to write and verify tables. They replace this one's if the block succeeds."""
+        with swap.replacing(self.spark, self.store.root, pattern) as folder:
+            successor = copy(self)
+            successor.store = type(self.store)(self.spark, folder)
+            yield successor
+
+    def replacing_months(self) -> AbstractContextManager[Self]:
+        """The same for tables that are stored by month. Only the months that are written are replaced."""
+        return self.replacing("*.parquet/{month_start=*,fiscal_year=*/month_start=*}")
+
+    def extending(self) -> AbstractContextManager[Self]:
+        """The same for unpartitioned tables, to which the rows that are written are added."""
+        return self.replacing("*.parquet/part-*")
 
     def write(self, name: str, frame: DataFrame) -> None:
-        """Replace a table."""
-        partition_by = [PARTITIONS[name]] if name in PARTITIONS else []
-        self.store.write(name, self._laid_out(name, frame), partition_by)
+        """Write a table in place. If readers must never see it incomplete, do so inside ``replacing``."""
+        self.store.write(name, self._laid_out(name, frame), PARTITIONS.get(name, ()))
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> None:
-        """Replace several tables side by side."""
+        """Write several tables side by side."""
         run_together(self.spark, (partial(self.write, name, frame) for name, frame in frames.items()))
 
-    def take_raw(self, frames: Mapping[str, DataFrame]) -> None:
-        """Store raw tables in the warehouse itself, in place of any that lay somewhere else."""
+    def copy_raw_tables(self) -> None:
+        """Take a copy of the raw tables that lie outside the warehouse, so that deliveries can be added to them."""
+        outside = self.tables()
+        with self.replacing() as successor:
+            successor.write_all({f"raw_{feed}": outside[f"raw_{feed}"] for feed in FEED_COLUMNS})
+        self.own_raw_tables()
+
+    def own_raw_tables(self) -> None:
+        """Read the raw tables from the warehouse itself from now on, and not from wherever they lay before."""
         self.raw_dir = None
         self.remember_origin()
-        self.write_all(frames)
-
-    def amend(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a table by a function of itself, if this warehouse stores it."""
-        if self.store.exists(name):
-            with temporary_table(change(self.store.read(name))) as changed:
-                self.write(name, changed)
-
-    def replace_partitions(self, name: str, frame: DataFrame) -> None:
-        """Replace only those fiscal years or months of a fact in which the frame has rows."""
-        self.store.replace_partitions(name, self._laid_out(name, frame), PARTITIONS[name])
 
     def _laid_out(self, name: str, frame: DataFrame) -> DataFrame:
-        if PARTITIONS.get(name) == "fiscal_year" and "fiscal_year" not in frame.columns:
-            return frame.withColumn("fiscal_year", self.settings.calendar.year("txn_date"))
-        if PARTITIONS.get(name) == "month_start":
-            # Gathers small months into single files and splits large ones.
-            return frame.hint("rebalance", "month_start")
-        return frame
+        partitions = PARTITIONS.get(name, ())
+        if "fiscal_year" in partitions:
+            if "fiscal_year" in frame.columns:
+                # It comes from a stored fact, and so is already grouped by period.
+                return frame
+            periods = {"fiscal_year": self.settings.calendar.year("txn_date"), "month_start": month_start("txn_date")}
+            frame = frame.withColumns({period: periods[period] for period in partitions})
+        if name == "raw_gl_opex_monthly":
+            frame = frame.withColumn("month_start", read_period("period"))
+        # Gathers small months into single files and splits large ones.
+        return frame.hint("rebalance", "month_start") if "month_start" in partitions else frame
 
     def _read(self, name: str) -> DataFrame:
         if name.startswith("raw_"):
@@ -101,7 +124,8 @@ class Warehouse:
             return self.store.read(name)
         if name == "settled_lines":
             return self.store.read(name, f"{SCHEMAS['stg_sales']}, copies bigint, disposition string")
-        if PARTITIONS.get(name) == "fiscal_year":
-            # The partition column stays visible, so that a report on one year reads only that year.
-            return self.store.read(name, f"{SCHEMAS[name]}, fiscal_year string")
+        if "fiscal_year" in PARTITIONS.get(name, ()):
+            # The partition columns stay visible, so that a report on a period reads only that period.
+            periods = (f"{period} {kind}" for period, kind in zip(PARTITIONS[name], ("string", "date")))
+            return self.store.read(name, ", ".join([SCHEMAS[name], *periods]))
         return self.store.read(name, SCHEMAS[name]).select(columns_of(name))
