@@ -53,13 +53,20 @@ def side_by_side(request, outcomes):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(data_dir):
+    return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(data_dir):
+    return f"{data_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

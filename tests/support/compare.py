@@ -1,15 +1,20 @@
 """Comparing a Spark result with a DuckDB statement over the same files."""
 
 import math
+import tomllib
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmart.schemas import FEED_COLUMNS
 from tillmart.sql_models import SqlModels
 
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+
 
 class Oracle:
     """DuckDB, in this process, with the feeds of one folder as views."""
@@ -27,9 +32,22 @@ class Oracle:
     def assert_matches(self, frame: DataFrame, name: str) -> None:
         expected = self.connection.sql(self.models.statement(name))
         assert frame.columns == expected.columns
+        if name in RESULT_COLUMNS:
+            assert_declared_columns(frame, name)
         assert_same_rows(frame.collect(), expected.fetchall())
 
 
+def assert_declared_columns(frame: DataFrame, name: str) -> None:
+    assert ", ".join(map(" ".join, frame.dtypes)) == " ".join(RESULT_COLUMNS[name].split())
+
+
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The frame, and a count of the rows that any job goes on to read from it."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    return frame.where(counted()), reads
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets: doubles to nine digits, everything else exactly."""
     actual, expected = sorted(map(tuple, actual), key=_order), sorted(map(tuple, expected), key=_order)

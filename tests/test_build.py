@@ -3,22 +3,29 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support.chains import sound_chain, write_csv, write_parquet
 from tests.support.compare import Oracle, assert_same_rows, files_under
 from tillmart import Warehouse
 from tillmart.errors import GateError, IntegrityError
 from tillmart.plans import jobs
+from tillmart.publishing import signed_pnl
 from tillmart.publishing.marts import Marts
 from tillmart.quality.reconciliation import warehouse_fingerprint
 from tillmart.schemas import STAR_SCHEMAS
+from tillmart.sources import files
+from tillmart.sources.swap import RETIRED, replacing
 
 SOUND_FINGERPRINT = (5, 500, 277, 135)
 
 
 def statuses(build):
-    return [row.status for row in build.audit.read("run_log").orderBy("step_no").collect()]
+    steps = build.audit.read("run_log").where(f"run_no = {build.run_no}").orderBy("step_no")
+    return [row.status for row in steps.collect()]
 
 
 @pytest.mark.parametrize(
@@ -56,7 +63,7 @@ def test_empty_feeds_build_and_publish(spark, empty_dir):
 
 
 def test_only_the_star_is_published(sound_build):
-    published = {path.stem for path in Path(sound_build.marts.current_folder()).glob("*.parquet")}
+    published = {path.stem for path in Path(sound_build.marts.root).glob("*.parquet")}
     assert published == set(STAR_SCHEMAS)
 
 
@@ -105,7 +112,7 @@ def test_a_crashed_build_resumes_where_it_stopped(spark, sound_dir, tmp_path, mo
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Warehouse, "write", failing_write)
         build.run()
-    assert statuses(build) == ["ok", "failed", "skipped", "skipped", "skipped"] and not build.marts.current_folder()
+    assert statuses(build) == ["ok", "failed", "skipped", "skipped", "skipped"] and not build.marts.is_published()
     with pytest.raises(GateError, match="model has not finished"):
         build.run(start_at="check")
 
@@ -129,3 +136,56 @@ def test_exports_replace_each_other_and_a_bad_one_is_not_released(spark, sound_b
     with pytest.raises(IntegrityError):
         marts.publish(star)
     assert warehouse_fingerprint(spark, marts.root).first() == SOUND_FINGERPRINT
+
+
+def test_any_parquet_reader_finds_the_newest_export_at_one_path(spark, sound_build, tmp_path):
+    star = sound_build.warehouse.tables()
+    for lines in (5, 2, 4):
+        Marts(spark, str(tmp_path)).publish(star.replace(fact_sales=star.fact_sales.orderBy("txn_id").limit(lines)))
+        assert len(pq.read_table(tmp_path / "fact_sales.parquet")) == lines
+
+
+def test_the_audit_has_the_rows_and_size_of_each_published_table(sound_build):
+    exported = {row.table_name: row for row in sound_build.audit.read("export").collect()}
+    assert exported.keys() == STAR_SCHEMAS.keys() and exported["fact_sales"].rows_in_files == 5
+    parts = Path(sound_build.marts.root, "fact_sales.parquet").rglob("part-*")
+    assert exported["fact_sales"].size_bytes == sum(part.stat().st_size for part in parts)
+
+
+def test_a_failed_signed_pnl_leaves_the_earlier_one(sound_build, tmp_path, monkeypatch):
+    pnl = signed_pnl.SignedPnl(sound_build.warehouse.tables())
+    pnl.export(str(tmp_path))
+    exported = files_under(tmp_path)
+    monkeypatch.setattr(signed_pnl, "checkpointed", lambda rows: rows.where(F.raise_error("lost").isNull()))
+    with pytest.raises(PySparkException, match="lost"):
+        pnl.export(str(tmp_path))
+    assert files_under(tmp_path) == exported
+
+
+def test_a_failed_rename_is_undone_and_predecessors_are_kept(spark, tmp_path, monkeypatch):
+    def replace_with(text):
+        with replacing(spark, str(tmp_path)) as folder:
+            for name in "ab":
+                files.write_text(spark, f"{folder}/{name}", text)
+
+    def failing_move(spark, source, target, move=files.move):
+        if "_incoming" in source and source.endswith("b"):
+            raise OSError("the store is away")
+        move(spark, source, target)
+
+    replace_with("first")
+    replace_with("second")
+    monkeypatch.setattr(files, "move", failing_move)
+    with pytest.raises(OSError):
+        replace_with("third")
+    assert [(tmp_path / name).read_text() for name in "ab"] == ["second"] * 2
+    assert [path.read_text() for path in tmp_path.glob(f"{RETIRED}/*/[ab]")] == ["first"] * 2
+
+
+def test_the_log_keeps_the_run_of_each_policy_with_its_reason(spark, messy_dir, tmp_path):
+    jobs.gate_publication(spark, messy_dir, str(tmp_path))
+    log = spark.read.parquet(f"{tmp_path}/output/audit/run_log.parquet").orderBy("run_no").collect()
+    strict, lenient = (row for row in log if row.status == "failed")
+    assert len(log) == 10
+    assert (strict.policy, strict.step) == ("strict", "stage") and "rejected_pos" in strict.reason
+    assert (lenient.policy, lenient.step) == ("checks_only", "check") and "control_totals" in lenient.reason

@@ -1,8 +1,9 @@
 """The command line, from arguments to exit code."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support.chains import records, sound_chain, write_csv, write_table
+from tests.support.chains import records, sound_chain, write_csv, write_parquet, write_table
 from tillmart.cli import main
 
 
@@ -49,6 +50,8 @@ def test_costs_are_restated_from_csv(run, own_build, tmp_path):
     feeds = write_csv(tmp_path / "late", item_cost_history=records("item_cost_history", ("COLA", "2025-02-01", "9")))
     code, text = run("restate-costs", own_build.warehouse.store.root, feeds)
     assert code == 0 and "-1.00" in text
+    (report,) = (tmp_path / "warehouse/amendments").glob("*-restate-costs.parquet")
+    assert pq.read_table(report)["gp_change"].to_pylist() == [-1]
 
 
 def test_till_files_are_landed_from_their_lines(run, sample_dir, tmp_path):
@@ -62,6 +65,26 @@ def test_any_table_can_be_asked_in_sql(run, sound_build):
     assert code == 0 and "555" in text
 
 
+def test_all_rows_of_an_answer_are_printed_or_stored(run, sound_build, tmp_path):
+    question = ("sql", sound_build.marts.root, "select date from dim_date")
+    assert len(run(*question)[1].splitlines()) == 1 + 1095
+    assert run(*question, "--out", tmp_path / "days")[0] == 0 and len(pq.read_table(tmp_path / "days")) == 1095
+
+
+def test_the_marts_are_shared_out(run, sound_build, tmp_path):
+    code, text = run("share", sound_build.marts.root, tmp_path)
+    assert code == 0 and "BBB2\t1\t0\t1\t2\t100.00\t55.00\t30.00" in text
+
+
+def test_the_sound_rest_is_not_published_against_totals_that_it_misses(run, tmp_path):
+    feeds = sound_chain()
+    feeds["pos_sales"][3]["item_code"] = "UNLISTED"
+    folders = write_parquet(tmp_path / "raw", **feeds), tmp_path, "--totals", write_csv(tmp_path / "csv", **feeds)
+    code, text = run("publish-sound", *folders)
+    assert code == 1 and "FY26\t300.00\t0.00" in text and "check: control_totals" in text
+    assert not (tmp_path / "output/marts").exists()
+
+
 def test_extracts_are_merged_from_csv(run, tmp_path):
     code, text = run("merge", tmp_path / "store", write_csv(tmp_path / "feeds", **sound_chain()), 1)
     assert code == 0 and "500.00" in text

@@ -4,15 +4,17 @@ from datetime import date
 
 import pytest
 
-from tests.support.chains import records, write_parquet
+from tests.support.chains import records, sound_chain, till_row, write_csv, write_parquet
 from tests.support.compare import Oracle, assert_same_rows, files_under
-from tillmart import open_tables
+from tillmart import Warehouse, open_tables
 from tillmart.errors import GateError, IntegrityError, TillmartError
 from tillmart.incremental.costs import apply_costs
 from tillmart.incremental.ledger import replace_ledger_months
 from tillmart.incremental.lines import StoredLines, merge_loads
 from tillmart.model.definitions import derive
+from tillmart.plans.build import Build
 from tillmart.quality.checks import Check, count_bad_rows
+from tillmart.warehouse import LINE_PERIODS
 
 
 def delivery(spark, folder, feed, *rows):
@@ -48,7 +50,7 @@ def test_new_costs_restate_only_the_year_that_they_reach(spark, own_build, tmp_p
     assert files_under(f"{warehouse.store.path('fact_sales')}/fiscal_year=FY25") == earlier_year
     tables = warehouse.tables()
     assert tables.raw_item_cost_history.count() == 5
-    assert_same_rows(tables.fact_sales.drop("fiscal_year").collect(), derive(tables).fact_sales.collect())
+    assert_same_rows(tables.fact_sales.drop(*LINE_PERIODS).collect(), derive(tables).fact_sales.collect())
     with pytest.raises(GateError, match="check has not finished"):
         own_build.run(start_at="export")
 
@@ -62,7 +64,13 @@ def test_an_interrupted_change_leaves_no_step_finished(own_build):
 
 def test_redelivered_months_are_replaced_whole(spark, own_build, tmp_path):
     warehouse = own_build.warehouse
-    february = files_under(f"{warehouse.store.path('fact_opex')}/month_start=2025-02-01")
+    layers = ("raw_gl_opex_monthly", "stg_gl", "fact_opex")
+    folders = [f"{warehouse.store.path(name)}/month_start=2025-02-01" for name in layers]
+    february = [files_under(folder) for folder in folders]
+    march = delivery(spark, tmp_path / "first", "gl_opex_monthly", ("2025/03", "AAA1", "6000", "90"))
+    replace_ledger_months(warehouse, march)
+    assert [files_under(folder) for folder in folders] == february
+
     lines = [("2025/03", "AAA1", "6000", "7")] * 2
     lines += [("2025/04", "AAA1", "6000", "-1"), ("2025/02", "AAA1", "6000", "x")]
     ledger = delivery(spark, tmp_path, "gl_opex_monthly", *lines)
@@ -76,5 +84,51 @@ def test_redelivered_months_are_replaced_whole(spark, own_build, tmp_path):
     stored = warehouse.tables().fact_opex.collect()
     replace_ledger_months(warehouse, ledger)
     assert_same_rows(warehouse.tables().fact_opex.collect(), stored)
-    assert files_under(f"{warehouse.store.path('fact_opex')}/month_start=2025-02-01") == february
+    assert [files_under(folder) for folder in folders[1:]] == february[1:]
+    assert warehouse.tables().raw_gl_opex_monthly.count() == 7
     assert count_bad_rows(spark, warehouse.tables())[Check.LEDGER_KEPT] == 0
+
+
+def test_an_unreadable_delivered_line_is_quarantined_once_and_stops_a_strict_resume(spark, own_build, tmp_path):
+    march = [("2025/03", "AAA1", "6000", "60.00"), ("2025/03", "BBB2", "6000", "30.00")]
+    ledger = delivery(spark, tmp_path, "gl_opex_monthly", *march, ("2025-03", "AAA1", "6000", "99999.00"))
+    for _ in range(2):
+        replace_ledger_months(own_build.warehouse, ledger)
+    tables = own_build.warehouse.tables()
+    assert tables.raw_gl_opex_monthly.where("period = '2025-03'").count() == 1
+    assert tables.quarantine_ledger.select("reason", "amount_excl").collect() == [("bad_period", "99999.00")]
+    with pytest.raises(GateError, match="stage: rejected_ledger"):
+        own_build.resume()
+
+
+def test_delivering_the_missing_costs_lets_a_strict_build_go_on(spark, tmp_path):
+    feeds = sound_chain()
+    cola_cost = feeds["item_cost_history"].pop()
+    build = Build(Warehouse(spark, f"{tmp_path}/warehouse"), f"{tmp_path}/output", write_csv(tmp_path / "in", **feeds))
+    with pytest.raises(GateError, match="model: no_cost"):
+        build.run()
+    apply_costs(build.warehouse, delivery(spark, tmp_path, "item_cost_history", cola_cost.values()))
+    build.resume()
+    assert build.marts.is_published()
+
+
+def test_a_new_cost_leaves_the_other_months_of_its_year_alone(spark, tmp_path):
+    rows = [till_row("T1"), till_row("T2", txn_datetime="2025-04-20 12:00:00")]
+    tables = open_tables(spark, write_parquet(tmp_path, **{**sound_chain(), "pos_sales": rows}))
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.write_all({"stg_costs": tables.stg_costs, "fact_sales": tables.fact_sales})
+    march = f"{warehouse.store.path('fact_sales')}/fiscal_year=FY26/month_start=2025-03-01"
+    before = files_under(march)
+    apply_costs(warehouse, delivery(spark, tmp_path, "item_cost_history", ("PIE", "2025-04-15", "70")))
+    assert files_under(march) == before
+    assert dict(warehouse.tables().fact_sales.select("txn_id", "unit_cost_excl").collect()) == {"T1": 45, "T2": 70}
+
+
+def test_a_used_load_number_takes_the_same_rows_again_and_no_others(spark, sound_dir, tmp_path):
+    raw, lines = open_tables(spark, sound_dir).raw_pos_sales, StoredLines(spark, str(tmp_path))
+    first, second = (raw.where(f"source_file = 'pos_sales_{name}.csv'") for name in "ab")
+    assert lines.load(1, first) == lines.load(1, first) == (2, 0, 2, 0)
+    for other in (second, first.replace("2", "3", "qty")):
+        with pytest.raises(TillmartError, match="new number"):
+            lines.load(1, other)
+    lines.verify(first)

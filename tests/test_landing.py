@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.chains import messy_chain, write_csv
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, files_under
 from tillmart import Warehouse
 from tillmart.errors import FeedError, IntegrityError
 from tillmart.landing.csv_feeds import land_feeds
@@ -73,9 +73,22 @@ def test_a_missing_feed_or_column_stops_the_landing(land_accounts, texts):
         land_accounts(**texts)
 
 
-def test_a_record_is_never_cut_to_fit(land_accounts):
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        land_accounts(gl_accounts=HEADER + "1,a,b,surplus\n")
+@pytest.mark.parametrize("record", ["1,a,b,surplus", "1,short"])
+def test_a_record_is_never_cut_to_fit_and_the_earlier_table_stays(land_accounts, tmp_path, record):
+    land_accounts(gl_accounts=HEADER + "1,a,b\n")
+    landed = files_under(tmp_path / "warehouse")
+    with pytest.raises(FeedError, match="gl_accounts_2.csv has a record"):
+        land_accounts(gl_accounts_2=f"{HEADER}{record}\n")
+    assert files_under(tmp_path / "warehouse") == landed
+
+
+def test_records_with_line_breaks_are_counted_across_the_blocks_of_a_file(spark, land_accounts):
+    records = "".join(f'{number},"{chr(10).join("abcdefg"[: 1 + number % 7])}",x\n' for number in range(60))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 50)
+    try:
+        assert len(land_accounts(gl_accounts=HEADER + records)) == 60
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_a_lost_row_stops_the_landing(land_accounts):

@@ -2,17 +2,21 @@
 
 import re
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.chains import sound_chain, till_row, write_parquet
-from tests.support.compare import Oracle
+from tests.support.compare import Oracle, counting_reads
 from tillmart import open_tables
 from tillmart.incremental.lines import StoredLines
 from tillmart.measures import entries
 from tillmart.operators import joins
+from tillmart.quality.checks import check_warehouse
 from tillmart.registry import REPORTS
+from tillmart.sources.literals import small_frame
+from tillmart.sources.store import TableStore
 from tillmart.streaming.monitors import FeedQualityStream
 
 
@@ -61,9 +65,49 @@ def test_copies_are_combined_before_the_only_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
 
 
+@pytest.mark.parametrize("name", ["executive_summary", "like_for_like_growth", "gross_profit_bridge"])
+def test_a_comparison_with_last_year_goes_through_the_lines_once_and_joins_only_on_keys(spark, sound_dir, name):
+    tables = open_tables(spark, sound_dir)
+    lines, reads = counting_reads(tables.stg_sales)
+    plan = final_plan(REPORTS[name](spark, tables.replace(stg_sales=lines)))
+    assert reads.value == tables.stg_sales.count()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|pos_sales", plan)
+
+
+def test_the_checks_scan_the_sales_fact_three_times(spark, sound_build, tmp_path):
+    tables = sound_build.warehouse.tables()
+    lines, reads = counting_reads(tables.fact_sales)
+    check_warehouse(spark, tables.replace(fact_sales=lines), TableStore(spark, str(tmp_path)))
+    assert reads.value == 3 * tables.fact_sales.count()
+
+
+def sales_scan(report):
+    """The months whose files a report reads from the sales fact, and the days that it pushes down to them."""
+    scan = re.search(r"fact_sales.parquet\], PartitionFilters: (.*), PushedFilters: (.*), Read", final_plan(report))
+    listed = re.search(r"month_start#\d+ (?:IN|INSET|=) \(?([-\d, ]+)", scan[1])[1]
+    return len(listed.split(",")), set(re.findall(r"txn_date,([-\d]+)", scan[2])) - {"2024-03-01", "2027-02-28"}
+
+
 @pytest.mark.parametrize(
-    "name", ["executive_summary", "like_for_like_growth", "yearly_store_kpis", "measures_any_grain", "orphan_codes"]
+    ("measure", "scanned"),
+    [
+        ("sales", (3, {"2025-06-01", "2025-08-31"})),
+        ("sales_growth_pct", (6, {"2025-06-01", "2025-08-31", "2024-06-01", "2024-08-31"})),
+    ],
 )
+def test_measures_read_only_the_chosen_months_and_those_a_year_before(spark, sample_build, measure, scanned):
+    filters = {"date": "fiscal_year = 'FY26' and fiscal_quarter = 'Q2'"}
+    report = REPORTS["measures_any_grain"](spark, sample_build.marts.root, ["region"], [measure], filters)
+    assert sales_scan(report) == scanned
+
+
+def test_the_weekly_flash_reads_only_its_two_weeks(spark, sample_build):
+    months, days = sales_scan(REPORTS["weekly_flash"](spark, sample_build.marts.root))
+    first, *later = sorted(map(date.fromisoformat, days))
+    assert months == 2 and [(day - first).days for day in later] == [6, 364, 370]
+
+
+@pytest.mark.parametrize("name", ["yearly_store_kpis", "measures_any_grain", "orphan_codes"])
 def test_a_report_reads_the_raw_till_rows_once_and_joins_only_on_keys(spark, sample_dir, name):
     plan = final_plan(REPORTS[name](spark, sample_dir))
     assert len(set(re.findall(r"FileScan parquet \[(txn_id#\d+)", plan))) == 1
@@ -84,6 +128,15 @@ def test_a_merge_skips_the_stored_lines_outside_its_ids(spark, sound_dir, tmp_pa
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(txn_id,T5\)", plan) and "SortMergeJoin" not in plan
 
 
+def test_a_stray_id_does_not_make_a_merge_read_all_history(spark, sound_dir, tmp_path):
+    lines = StoredLines(spark, str(tmp_path))
+    lines.merge(0, open_tables(spark, sound_dir).raw_pos_sales)
+    ids = small_frame(spark, [("T0001",), *((f"T{number}",) for number in range(9000, 10_000))], "txn_id string")
+    pushed = re.search(r"PushedFilters: \[[^]]*", final_plan(lines.of_same_transactions(ids, before=1)))[0]
+    ranges = re.findall(r"GreaterThanOrEqual\(txn_id,(\w+)\),LessThanOrEqual\(txn_id,(\w+)\)", pushed)
+    assert 2 <= len(ranges) <= 20 and not any(lowest <= "T5" <= highest for lowest, highest in ranges)
+
+
 def test_watching_the_feed_never_reads_the_till_history(spark, sample_dir, tmp_path):
     job = FeedQualityStream(spark, str(tmp_path), open_tables(spark, sample_dir))
     assert "pos_sales" not in final_plan(job.items)
