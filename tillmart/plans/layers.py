@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,14 +111,25 @@ def amending(warehouse: Warehouse, affected: Collection[str]) -> Iterator[None]:
                 findings[step] = [name for name in rules if (counts[name] if name in again else name in findings[step])]
 
 
-def store_star_directly(warehouse: Warehouse) -> Tables:
-    """Replace the star straight from the raw tables, for a trial that has no use for the layers' rules."""
+def store_star_directly(warehouse: Warehouse, is_partitioned: bool = True) -> Tables:
+    """Replace the star straight from the raw tables, for a trial that has no use for the layers' rules.
+
+    A star that is only ever read whole need not be partitioned, which spares a shuffle of each large fact.
+    """
     warehouse.progress.reopen("stage")
     warehouse.remember_origin()
     derived = derive(warehouse.tables())
-    with temporary_table(derived.settled_lines) as settled:
-        derived = derived.replace(settled_lines=settled)
-        warehouse.write_all({name: derived[name] for name in STAR_SCHEMAS})
+    write = warehouse.write if is_partitioned else warehouse.write_unpartitioned
+
+    def write_all(tables: Tables, *names: str) -> None:
+        run_together(warehouse.spark, (partial(write, name, tables[name]) for name in names))
+
+    def write_from_lines() -> None:
+        with temporary_table(derived.settled_lines) as settled:
+            write_all(derived.replace(settled_lines=settled), "fact_sales", "fact_voids", "dim_item", "dim_date")
+
+    others = partial(write_all, derived, "fact_opex", "fact_budget", "dim_branch", "dim_account")
+    run_together(warehouse.spark, [write_from_lines, others])
     return warehouse.tables()
 
 

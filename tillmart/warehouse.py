@@ -86,6 +86,10 @@ class Warehouse:
         """Write a table in place. If readers must never see it incomplete, do so inside ``replacing``."""
         self.store.write(name, self._laid_out(name, frame), PARTITIONS.get(name, ()))
 
+    def write_unpartitioned(self, name: str, frame: DataFrame) -> None:
+        """The same, with the partition columns as plain ones. Such a table reads alike, but cannot be amended."""
+        self.store.write(name, self._with_periods(name, frame))
+
     def write_all(self, frames: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side."""
         run_together(self.spark, (partial(self.write, name, frame) for name, frame in frames.items()))
@@ -103,17 +107,17 @@ class Warehouse:
         self.remember_origin()
 
     def _laid_out(self, name: str, frame: DataFrame) -> DataFrame:
-        partitions = PARTITIONS.get(name, ())
-        if "fiscal_year" in partitions:
-            if "fiscal_year" in frame.columns:
-                # It comes from a stored fact, and so is already grouped by period.
-                return frame
-            periods = {"fiscal_year": self.settings.calendar.year("txn_date"), "month_start": month_start("txn_date")}
-            frame = frame.withColumns({period: periods[period] for period in partitions})
-        if name == "raw_gl_opex_monthly":
-            frame = frame.withColumn("month_start", read_period("period"))
+        # A fact that already has its periods was read from a warehouse, and so is grouped by them.
+        if "month_start" not in PARTITIONS.get(name, ()) or "fiscal_year" in frame.columns:
+            return self._with_periods(name, frame)
         # Gathers small months into single files and splits large ones.
-        return frame.hint("rebalance", "month_start") if "month_start" in partitions else frame
+        return self._with_periods(name, frame).hint("rebalance", "month_start")
+
+    def _with_periods(self, name: str, frame: DataFrame) -> DataFrame:
+        month = read_period("period") if name == "raw_gl_opex_monthly" else month_start("txn_date")
+        periods = {"fiscal_year": self.settings.calendar.year("txn_date"), "month_start": month}
+        missing = [period for period in PARTITIONS.get(name, ()) if period not in frame.columns]
+        return frame.withColumns({period: periods[period] for period in missing})
 
     def _read(self, name: str) -> DataFrame:
         if name.startswith("raw_"):
