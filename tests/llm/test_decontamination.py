@@ -37,7 +37,8 @@ def test_recall_and_distances_against_brute_force(spark):
         if 2 * sum(word in words for word in item) > len(item) and 5 * (edits := least_edits(item, words)) <= len(item)
     }
     docs, benchmark = (enumerate(map(" ".join, rows)) for rows in (texts, items))
-    rows = find_contamination(documents(spark, docs), benchmark_of(spark, benchmark), Matching(block_words=400)).collect()
+    in_two_blocks = Matching(block_words=400)
+    rows = find_contamination(documents(spark, docs), benchmark_of(spark, benchmark), in_two_blocks).collect()
     found = {(row.doc_id, match.item_id, match.edits) for row in rows for match in row.matches}
     assert found <= expected and len(found) >= 0.99 * len(expected) > 400
     assert all(edits for _, _, edits in expected - found)

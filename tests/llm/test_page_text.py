@@ -70,9 +70,10 @@ def test_markup_removes_what_differs_and_spares_what_two_articles_share(spark):
     def page(title: str, *story: str) -> str:
         return (
             f"<body class='has-sidebar'><header><h1>Site</h1></header><nav>{writer.text(2)}</nav><main>"
-            f"<h1>{title}</h1><article>{paragraphs(*story)}<div class=x7>Tell a friend</div><p class='ad'>{writer.text(3)}"
-            f"<section id=comments><article>{writer.prose(30)}</article></section></article>"
-            f"<div>{writer.text(5)}</div></main><form>{writer.text(2)}</form><footer>{writer.text(2)}</footer>"
+            f"<h1>{title}</h1><article>{paragraphs(*story)}<div class=x7>Tell a friend</div>"
+            f"<p class='ad'>{writer.text(3)}<section id=comments><article>{writer.prose(30)}</article></section>"
+            f"</article><div>{writer.text(5)}</div></main><form>{writer.text(2)}</form>"
+            f"<footer>{writer.text(2)}</footer>"
         )
 
     stories = [(title, "Same start.", writer.prose(2)) for title in ("First", "Second")]

@@ -18,6 +18,7 @@ from tillmart.llm import queries
 
 SCORES = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
 PIECES = "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,sequence_id:bigint,offset:bigint"
+SHARDS = "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
 COLUMNS = {
     queries.near_duplicates: "doc_id:bigint,class_id:bigint,is_duplicate:boolean",
     queries.quality_scores: SCORES,
@@ -28,7 +29,7 @@ COLUMNS = {
     queries.repeated_passages: "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
     queries.page_texts: "page_id:bigint,url:string,text:string,n_chars:bigint",
     queries.benchmark_leaks: "doc_id:bigint,contaminated:boolean,n_items:int,item_id:bigint,edits:int",
-    queries.document_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
+    queries.document_shards: SHARDS,
     corpus_pipeline.run: PIECES,
 }
 
@@ -50,7 +51,10 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path, query)
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.nearest_vectors, queries.NEAREST_VECTORS_SQL), (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL)],
+    [
+        (queries.nearest_vectors, queries.NEAREST_VECTORS_SQL),
+        (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+    ],
     ids=["nearest_vectors", "repeated_passages"],
 )
 def test_against_sql(spark, sample_dir, query, statement):
@@ -61,7 +65,8 @@ def test_against_sql(spark, sample_dir, query, statement):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"), [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 4, 2)]
+    ("query", "label", "folds", "fold"),
+    [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 4, 2)],
 )
 def test_both_labels_are_recognised_in_the_held_out_fold(spark, large_sample_dir, query, label, folds, fold):
     rows, labels = query(spark, large_sample_dir).collect(), column_by_id(large_sample_dir, "labels", label)
@@ -105,7 +110,8 @@ def planted(tmp_path_factory):
     rows += [
         (300, writer.with_replaced(writer.prose(20), 5, INSULTS)), (301, story), (302, f"{story} more"), rows[2],
         (303, " ".join(story.split()[:40])), (304, f"Own start. {' '.join(story.split()[:60])} Own end."),
-        (305, f"{writer.prose(5)} {item}"), (306, None), (307, ""), (None, writer.prose(9)), (308, writer.prose(20_000)),
+        (305, f"{writer.prose(5)} {item}"), (306, None), (307, ""), (None, writer.prose(9)),
+        (308, writer.prose(20_000)),
     ]
     folder = write_tables(tmp_path_factory.mktemp("planted"), documents=rows, labels=labels, benchmark=[(1, item)])
     return folder, rows, [[*range(0, 300, 6), 300], [2, 301, 302, 307], [303], [305]]

@@ -40,7 +40,8 @@ def test_planted_repeats_and_odd_texts(spark):
     texts = [
         None, "", " \n ", *map(" ".join, straddling), " ".join(words[:19]), " ".join(words).upper(),
         "\xa0".join(words), "echo " * 21, "ho " * 20, f"{writer.text(30)} {'tick tock ' * 11} {writer.text(30)}",
-        *(f"{writer.text(period)} " * 2 for period in (19, 20, 21)), *(f"{writer.text(period)} " * 3 for period in (9, 10, 13)),
+        *(f"{writer.text(period)} " * 2 for period in (19, 20, 21)),
+        *(f"{writer.text(period)} " * 3 for period in (9, 10, 13)),
         *(f"{writer.text(8)} {notice}\t{writer.text(8)}" for _ in range(200)), long_text, f"{long_text} {notice} end",
     ]
     assert_as_brute_force(spark, texts, 20)

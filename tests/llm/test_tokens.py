@@ -1,7 +1,7 @@
 """Encoding, token files and packing, against the tokenizer itself."""
 
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -126,7 +126,8 @@ def test_packed_sequences_hold_every_document_whole(spark, encoder, ids_of, odd_
     for doc_id, text in odd_rows:
         ids = [*ids_of(text), 2]
         cuts = [0, *reversed(range(len(ids), 0, -128))]
-        expected.update((doc_id, piece, start, *ids[start:end]) for piece, (start, end) in enumerate(zip(cuts, cuts[1:])))
+        for piece, (start, end) in enumerate(pairwise(cuts)):
+            expected[doc_id, piece, start, *ids[start:end]] += 1
     assert Counter((row.doc_id, row.piece, row.start, *row.ids) for row in rows) == expected
 
     offsets = defaultdict(list)

@@ -42,8 +42,9 @@ def linked_components(sets: DataFrame, threshold: float, keep: Keep) -> DataFram
 def _seats(sets: DataFrame) -> DataFrame:
     """``bucket``, ``pivot`` and ``node`` for each member of a bucket but its pivot."""
     members = sets.select(F.explode("buckets").alias("bucket"), "node", "pivot_rank")
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("pivot_rank", "node")).alias("pivot"), F.count("*").alias("n"))
-    seats = members.join(for_shuffle_join(pivots.where(F.col("n") > 1)), "bucket")
+    pivot = F.min(F.struct("pivot_rank", "node"))
+    pivots = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("members"))
+    seats = members.join(for_shuffle_join(pivots.where(F.col("members") > 1)), "bucket")
     return seats.where(F.col("node") != F.col("pivot.node")).select("bucket", "pivot", "node")
 
 

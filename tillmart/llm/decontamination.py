@@ -100,4 +100,5 @@ def _search(texts: pa.RecordBatch, block: Broadcast) -> Columns:
     words = Words.normalised(texts["text"])
     matches = np.array(list(index.search(words.hashes(), words.bounds)), np.int64)
     found = Match(*matches.reshape(-1, len(Match._fields)).T)
-    return {**{name: texts[name].take(found.text) for name in KEY}, **found._asdict(), "item_id": item_ids.take(found.item)}
+    keys = {name: texts[name].take(found.text) for name in KEY}
+    return {**keys, **found._asdict(), "item_id": item_ids.take(found.item)}

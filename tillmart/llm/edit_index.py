@@ -37,7 +37,7 @@ class Match(NamedTuple):
 
 
 class EditIndex:
-    """Items, none of them empty, hashed under ``walks`` embeddings. One of n words may have ``edit_share * n`` edits."""
+    """Non-empty items, hashed under ``walks`` embeddings. One of n words may have ``edit_share * n`` edits."""
 
     def __init__(self, items: Sequence[np.ndarray], edit_share: float, walks: int):
         self.items, self.edit_share, self.walks = items, edit_share, walks
@@ -142,7 +142,9 @@ class EditIndex:
             pairs.append(distinct(met * len(words) + np.repeat(starts[some], sizes.sum(axis=1))))
         return np.divmod(np.sort(np.concatenate(pairs)), len(words))
 
-    def _verified(self, words: np.ndarray, bounds: np.ndarray, items: np.ndarray, starts: np.ndarray) -> Iterator[Match]:
+    def _verified(
+        self, words: np.ndarray, bounds: np.ndarray, items: np.ndarray, starts: np.ndarray
+    ) -> Iterator[Match]:
         texts = np.searchsorted(bounds, starts, "right") - 1
         for first, count in zip(*runs(items, texts)):
             text, item = int(texts[first]), self.items[items[first]]

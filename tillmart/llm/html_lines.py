@@ -17,7 +17,7 @@ _LAYOUT = frozenset(
 )
 _BLOCKS = _PROSE | _LAYOUT
 # Elements that the next of their kind ends.
-_SELF_ENDING = frozenset("p li dt dd td th option".split())
+_SELF_ENDING = frozenset("p li dt dd td th".split())
 # Elements, and words in classes, ids and roles, that mark a site's furniture.
 _FURNITURE = frozenset("nav aside footer form button select dialog menu svg".split())
 _FURNITURE_NAME = re.compile(

@@ -49,8 +49,8 @@ def _address() -> list[Column]:
 
 
 def _neighbours(addressed: DataFrame, keep: Keep) -> DataFrame:
-    """Per address, the ``path`` and ``outline`` (the hashes of its lines) of the one before and after it on its host."""
-    outline = column_function(lambda pages: [_outline(lines_of(page)).tobytes() for page in pages.to_pylist()], "binary")
+    """Per address, the ``path`` and ``outline`` (the hashes of its lines) of those next to it on its host."""
+    outline = column_function(_outlines, "binary")
     outlined = addressed.where(F.col("host") != "").select(*_ADDRESS, outline("page.html").alias("outline"))
     fullest = F.max_by("outline", F.struct(F.length("outline"), "outline"))
     ranked = with_rank(keep(outlined.groupBy(*_ADDRESS).agg(fullest.alias("outline"))), _ADDRESS, keep)
@@ -60,6 +60,10 @@ def _neighbours(addressed: DataFrame, keep: Keep) -> DataFrame:
     return paired.agg(F.collect_list("neighbour").alias("neighbours")).drop("rank")
 
 
+def _outlines(pages: pa.Array) -> list[bytes]:
+    return [_outline(lines_of(page)).tobytes() for page in pages.to_pylist()]
+
+
 def _outline(lines: list[Line]) -> array:
     return array("I", [zlib.crc32(line.text.encode()) for line in lines])
 

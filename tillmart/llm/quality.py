@@ -61,7 +61,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "commas_per_word": _ratio(_marks(","), words),
         "exclamations_per_word": _ratio(_marks("!?"), words),
     }
-    return parts.select("document", F.struct(*(value.alias(name) for name, value in statistics.items())).alias("statistics"))
+    fields = (value.alias(name) for name, value in statistics.items())
+    return parts.select("document", F.struct(*fields).alias("statistics"))
 
 
 def _characters_in(parts: Column) -> Column:

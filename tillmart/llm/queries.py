@@ -142,10 +142,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document quotes the benchmark, how many items it quotes, and the one that it quotes most closely."""
     found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     closest = F.array_min(F.transform("matches", lambda match: F.struct(match["edits"], match["item_id"])))
-    n_items = F.size(F.array_distinct("matches.item_id"))
-    return found.select(
-        "doc_id", "contaminated", n_items.alias("n_items"), *(closest[name].alias(name) for name in ("item_id", "edits"))
-    )
+    summary = {"n_items": F.size(F.array_distinct("matches.item_id")), "closest": closest}
+    return found.withColumns(summary).select("doc_id", "contaminated", "n_items", "closest.item_id", "closest.edits")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

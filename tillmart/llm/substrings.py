@@ -151,7 +151,8 @@ def _nearby(blocks: pa.RecordBatch, window: int) -> Columns:
 def _first_holders(blocks: pa.RecordBatch, window: int) -> Columns:
     names, hashes, holders = _postings(blocks, window)
     is_first = starts_run(hashes)
-    return {"window_hash": hashes[is_first].view(np.int64), **dict(zip(_BLOCK, names.take(holders[is_first]).flatten()))}
+    first_holders = names.take(holders[is_first])
+    return {"window_hash": hashes[is_first].view(np.int64), **dict(zip(_BLOCK, first_holders.flatten()))}
 
 
 def _factors(blocks: DataFrame, references: DataFrame, window: int) -> DataFrame:
