@@ -23,7 +23,7 @@ def brute_force_classes(texts: list[str]) -> list[int]:
     frequency, size = Counter(itertools.chain(*shingles.values())), len(shingles) + 1
 
     def weight(counts: Counter) -> float:
-        return sum(count * (1 + math.log(size / frequency[key]) / math.log(size)) for key, count in counts.items())
+        return sum((1 + math.log(count)) * (1 + math.log(size / frequency[key], size)) for key, count in counts.items())
 
     classes = {text: texts.index(text) for text in shingles}
     for one, other in itertools.combinations(shingles, 2):
@@ -44,6 +44,7 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch):
     notice = writer.text(70)
     for body in (writer.text(25) for _ in range(15)):
         texts += [f"{notice} {body}", f"{notice} {body} again"]
+    texts += [f"{text} {'ha ' * count}" for text in texts[2:4] for count in (900, 2000)]
     writer.random.shuffle(texts)
     found = sorted(near_duplicate_classes(documents(spark, enumerate(texts))).collect())
     assert [row.class_id for row in found] == brute_force_classes(texts)

@@ -1,7 +1,7 @@
 """Near-duplicate detection by weighted MinHash over TF-IDF shingles.
 
-A text is the set of its word shingles, each weighing ``tf * (1 + ln((N + 1) / df) / ln(N + 1))``. N is the number
-of different texts, and df is how many of them hold the shingle. So boilerplate counts half as much as a text's
+A text is the set of its word shingles, each weighing ``(1 + ln tf) * (1 + ln((N + 1) / df) / ln(N + 1))``. N is the
+number of different texts, and df is how many of them hold the shingle. So boilerplate counts half as much as a text's
 own wording, but never less: a page does not lose its likeness to its copies by being copied a million times.
 
 Texts are signed by consistent weighted sampling, and those that agree in a band are verified by their exact
@@ -99,7 +99,7 @@ def _sign(bundle: pa.RecordBatch, parcels: pa.RecordBatch, corpus_size: int, lik
     """
     hashes, occurrences, bounds = shingles_of(bundle["text"], likeness.shingle_words)
     frequencies = document_frequencies(hashes, parcels)
-    weights = (occurrences * (2 - np.log(frequencies) / np.log(corpus_size + 1))).astype(np.float32)
+    weights = ((1 + np.log(occurrences)) * (2 - np.log(frequencies) / np.log(corpus_size + 1))).astype(np.float32)
     owners, is_shared = np.repeat(np.arange(len(bundle)), np.diff(bounds)), frequencies > 1
     totals = np.bincount(owners, weights, len(bundle))
     shared_share = np.bincount(owners, weights * is_shared, len(bundle)) / totals.clip(min=1)
