@@ -67,7 +67,8 @@ def test_a_delivery_is_added_once_however_often_its_landing_is_tried(spark, own_
     texts = [",".join(POS_COLUMNS), line, line, "too,short"]
     lines = small_frame(spark, [(no, "day.csv", text) for no, text in enumerate(texts)], FILE_LINES_SCHEMA)
     warehouse, write = own_build.warehouse, Warehouse.write
-    refresh, before = Refresh(warehouse, own_build.output_dir, lines), files_under(warehouse.store.path("raw_pos_sales"))
+    refresh = Refresh(warehouse, own_build.output_dir, lines)
+    before = files_under(warehouse.store.path("raw_pos_sales"))
 
     def failing_write(*arguments):
         write(*arguments)

@@ -11,7 +11,6 @@ differs between a stored star and one derived on the spot:
 * ``item_lookup``: the item dimension, marked for broadcast if the catalogue is small.
 """
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.model import dates, facts
