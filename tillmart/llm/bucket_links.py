@@ -97,6 +97,8 @@ def _stray_links(open_seats: DataFrame, tiles: DataFrame, sets: DataFrame, thres
     cells = present.join(strays, "bucket").select(*cell).distinct()
     wanted = cells.withColumn("tile", F.explode(F.array_distinct(F.array(*cells.columns))))
     members = wanted.join(tiles.join(sets.select("node", *_CONTENT), "node"), "tile")
+    # Cells differ in size, so they are dealt out by their rows and not by a hash.
+    members = members.repartitionByRange(*cells.columns)
     return map_groups(members, cells.columns, partial(_joining_links, threshold=threshold), _LINK_SCHEMA)
 
 
