@@ -25,6 +25,8 @@ from tillmart.llm.tasks import column_function
 
 _URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _ADDRESS = ["host", "path"]
+# An ``article`` is taken for a mere teaser only if the rest of ``main`` has this many times its text.
+_ARTICLE_PREFERENCE = 10
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -123,7 +125,7 @@ def _article(lines: list[Line]) -> list[Line]:
     lines = [line for line in lines if not line.is_furniture]
     sizes = Counter()
     for line in lines:
-        sizes[line.block.article] += len(line.text)
+        sizes[line.block.article] += len(line.text) * (_ARTICLE_PREFERENCE if line.block.article > 0 else 1)
     article = max(sizes.keys() - {0}, key=lambda number: (sizes[number], -number), default=0)
     kept = [line for line in lines if line.block.article == article and (article > 0 or not line.is_links)]
     if not kept or any(line.block.tag == "h1" for line in kept):
