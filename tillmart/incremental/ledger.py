@@ -42,7 +42,7 @@ def replace_ledger_months(warehouse: Warehouse, delivered: DataFrame) -> DataFra
             if store.exists(_RAW):
                 is_touched = _is_among(F.col("month_start"), _months(delivered, read_period("period")))
                 raw = store.read(_RAW, f"{raw_schema('gl_opex_monthly')}, month_start date").where(is_touched)
-                successor.write(_RAW, _merged(raw.where(~is_replaced), delivered))
+                successor.write(_RAW, _merged(raw.where(~is_replaced).drop("month_start"), delivered))
         with warehouse.replacing() as successor:
             rejected = rejected_ledger_lines(delivered.select(*_FIELDS))
             if store.exists("quarantine_ledger"):
