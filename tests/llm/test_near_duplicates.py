@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import Writer, documents
 from tillmart.llm import bucket_links
@@ -51,6 +52,19 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch):
     assert all(row.is_duplicate == (row.doc_id != row.class_id) for row in found)
 
 
+def test_the_members_of_one_pivot_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    nodes = session.range(5001).toDF("node")
+    sets = nodes.withColumns({"elements": F.lit(b""), "weights": F.lit(b""), "weight": F.col("node") / 2})
+    seats = nodes.where("node > 0").withColumn("pivot", F.struct(F.floor(F.col("node") / 10_000).alias("node")))
+    pairs = bucket_links._with_pivot_sets(seats, sets).withColumn("task", F.spark_partition_id()).collect()
+    found = sorted((pair.one, pair.one_set.weight, pair.other, pair.other_set.weight) for pair in pairs)
+    assert found == [(node, node / 2, 0, 0) for node in range(1, 5001)]
+    assert max(Counter(pair.task for pair in pairs).values()) < len(pairs) / 2
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     writer = Writer()

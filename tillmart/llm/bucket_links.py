@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillmart.llm.arrays import find, from_binaries
 from tillmart.llm.components import connected_components, with_root
-from tillmart.llm.lineage import Keep
+from tillmart.llm.lineage import Keep, shuffle_partitions
 from tillmart.llm.tasks import Columns, map_groups, map_slices
 from tillmart.operators.joins import for_shuffle_join
 
@@ -49,10 +49,22 @@ def _seats(sets: DataFrame) -> DataFrame:
 
 
 def _pivot_links(seats: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    return map_slices(_with_pivot_sets(seats, sets), partial(_verified, threshold=threshold), _LINK_SCHEMA)
+
+
+def _with_pivot_sets(seats: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member, ``one``, once with each of its pivots, ``other``, and the sets of both.
+
+    The members of a popular pivot are split into parts, each with a copy of it, so that no task gets all their sets.
+    """
     pairs = seats.select(F.col("node").alias("one"), F.col("pivot.node").alias("other")).distinct()
-    for side in ("one", "other"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.struct(*_CONTENT).alias(f"{side}_set")), side)
-    return map_slices(pairs, partial(_verified, threshold=threshold), _LINK_SCHEMA)
+    parts = F.least(F.ceil(F.count("*") / TILE_SETS), F.lit(shuffle_partitions(seats.sparkSession)))
+    pivots = for_shuffle_join(pairs.groupBy("other").agg(parts.alias("parts")))
+    contents = sets.select("node", F.struct(*_CONTENT))
+    members = pairs.join(pivots, "other").select("one", "other", F.pmod(F.xxhash64("one"), "parts").alias("part"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    copies = pivots.join(contents.toDF("other", "other_set"), "other").select("other", "other_set", every_part)
+    return members.join(contents.toDF("one", "one_set"), "one").join(copies, ["other", "part"])
 
 
 def _verified(pairs: pa.RecordBatch, threshold: float) -> Columns:
