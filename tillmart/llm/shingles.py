@@ -18,7 +18,7 @@ from tillmart.llm.lineage import shuffle_partitions
 from tillmart.llm.tasks import Columns, map_groups, map_partitions, map_slices
 from tillmart.llm.words import Words
 
-# The text whose shingles one bucket counts.
+# The most text whose shingles one bucket counts.
 BUCKET_BYTES = 8 * 1024 * 1024
 
 
@@ -61,11 +61,13 @@ def shared_shingles(texts: DataFrame, shingle_words: int, text_bytes: int) -> Da
 
     ``text_bytes`` is the size of all texts. ``document_frequencies`` unpacks the parcels.
     """
-    buckets = max(shuffle_partitions(texts.sparkSession), text_bytes // BUCKET_BYTES)
+    tasks = shuffle_partitions(texts.sparkSession)
+    buckets = tasks * (text_bytes // (tasks * BUCKET_BYTES) + 1)
     pack = partial(_parcels, shingle_words=shingle_words, buckets=buckets)
     parcel = "bundle long, hashes binary, frequencies binary"
-    parcels = map_partitions(texts.select("bundle", "text"), pack, f"bucket long, {parcel}")
-    return map_groups(parcels, ["bucket"], _replies, parcel)
+    parcels = map_partitions(texts.select("bundle", "text"), pack, f"bucket int, {parcel}")
+    # Buckets are equal in size, so they are dealt out in turn. A hash would give some tasks several times their share.
+    return map_groups(parcels.repartitionById(tasks, "bucket"), ["bucket"], _replies, parcel)
 
 
 def document_frequencies(hashes: np.ndarray, parcels: pa.RecordBatch) -> np.ndarray:
@@ -83,7 +85,7 @@ def _parcels(slices: Iterator[pa.RecordBatch], shingle_words: int, buckets: int)
             hashes = np.sort(shingles_of(part["text"].slice(first, count), shingle_words).hashes)
             firsts, frequencies = runs(hashes)
             hashes = hashes[firsts]
-            bucket = (hashes // ((2**64 - 1) // buckets)).astype(np.int64)
+            bucket = (hashes // ((2**64 - 1) // buckets)).astype(np.int32)
             parcel_starts, sizes = runs(bucket)
             yield {
                 "bucket": bucket[parcel_starts],
