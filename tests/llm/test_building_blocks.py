@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents
 from tillmart.llm.arrays import merged_ranges, ranges
 from tillmart.llm.components import connected_components
-from tillmart.llm.corpus import labelled_sample
+from tillmart.llm.corpus import KEY, keyed_texts, labelled_sample
 from tillmart.llm.lineage import settled, workspace
 from tillmart.llm.logistic import fit_logistic, sigmoid
 from tillmart.llm.ordering import with_rank
@@ -71,6 +71,12 @@ def test_a_workspace_lies_in_the_shared_folder_and_only_settled_results_outlive_
     assert result.first()[0] == 45
 
 
+def test_many_texts_under_one_id_or_none_all_have_keys_of_their_own(spark):
+    doc_id, text = F.when(F.col("id") % 2 == 0, 7), F.md5(F.col("id").cast("string"))
+    docs = spark.range(600_000).select(doc_id.alias("doc_id"), text.alias("text"))
+    assert keyed_texts(docs).select(*KEY).distinct().count() == 600_000
+
+
 def test_a_sample_is_bounded_and_has_one_example_per_labelled_id(spark):
     docs = documents(spark, [*((number, "b") for number in range(500)), (1, "a"), (None, "c")])
     rows = [*((number, 0) for number in range(3, 2000)), (0, None), (1, 0), (1, 1), (2, 7), (None, 1)]

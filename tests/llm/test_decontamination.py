@@ -63,6 +63,13 @@ def test_odd_rows(spark):
     assert clean.columns == docs.columns and sorted(row.doc_id for row in clean.collect()) == [1, 2, 6, 7]
 
 
+def test_a_clean_text_without_an_id_does_not_share_the_fate_of_another(spark):
+    # Made up for the test: two texts with the same 32-bit hash.
+    leaked, clean = "154c136ce53bca362663e77542250a60", "4234685dde7de62b5d41e162a3fd9098"
+    kept = drop_contaminated(documents(spark, [(None, leaked), (None, clean)]), benchmark_of(spark, [(1, leaked)]))
+    assert [row.text for row in kept.collect()] == [clean]
+
+
 def test_without_items_every_row_is_clean(spark):
     assert drop_contaminated(documents(spark, [(1, "text"), (2, None)]), benchmark_of(spark, [])).count() == 2
 

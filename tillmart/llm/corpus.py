@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 # Two columns, never null, that identify a document and give its place in the corpus.
 KEY = ["id_order", "variant"]
-KEY_SCHEMA = "id_order long, variant int"
+KEY_SCHEMA = "id_order long, variant long"
 
 _AFTER_ALL_IDS = 2**63 - 1
 _LOTS = 2**40
 
 
 def key_columns() -> list[Column]:
-    """The ``KEY`` of a row of documents."""
+    """The ``KEY`` of a row of documents. Texts under one id, or under none, differ by a 64-bit hash."""
     doc_id = F.col("doc_id").cast("long")
-    return [F.coalesce(doc_id, F.lit(_AFTER_ALL_IDS)).alias("id_order"), F.hash(doc_id, whole_text()).alias("variant")]
+    variant = F.xxhash64(doc_id, whole_text())
+    return [F.coalesce(doc_id, F.lit(_AFTER_ALL_IDS)).alias("id_order"), variant.alias("variant")]
 
 
 def whole_text() -> Column:
