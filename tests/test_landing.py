@@ -1,6 +1,8 @@
 """Landing, against Python's own CSV reader and writer. All files here are made up for the tests."""
 
 import csv
+import io
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ from tests.support.compare import assert_same_rows, files_under
 from tillmart import Warehouse
 from tillmart.errors import FeedError, IntegrityError
 from tillmart.landing.csv_feeds import land_feeds
+from tillmart.landing.csv_records import text_lines, whole_records
 from tillmart.landing.till_files import FILE_LINES_SCHEMA, land_file_lines, land_pos_file_lines
 from tillmart.schemas import FEED_COLUMNS, POS_COLUMNS
 from tillmart.sources.literals import small_frame
@@ -82,13 +85,42 @@ def test_a_record_is_never_cut_to_fit_and_the_earlier_table_stays(land_accounts,
     assert files_under(tmp_path / "warehouse") == landed
 
 
-def test_records_with_line_breaks_are_counted_across_the_blocks_of_a_file(spark, land_accounts):
-    records = "".join(f'{number},"{chr(10).join("abcdefg"[: 1 + number % 7])}",x\n' for number in range(60))
+@pytest.fixture
+def small_blocks(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", 50)
-    try:
-        assert len(land_accounts(gl_accounts=HEADER + records)) == 60
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_records_with_line_breaks_are_counted_across_the_blocks_of_a_file(small_blocks, land_accounts):
+    records = "".join(f'{number},"{chr(10).join("abcdefg"[: 1 + number % 7])}",x\n' for number in range(60))
+    assert len(land_accounts(gl_accounts=HEADER + records)) == 60
+
+
+def test_line_breaks_of_every_kind_stay_in_their_values(small_blocks, land_accounts):
+    choose, pieces = random.Random(0), ["a", " ", ",", '"', "#", "\\", "é", "\n", "\r\n", "\r"]
+    rows = [["".join(choose.choices(pieces, k=choose.randrange(8))) for _ in range(3)] for _ in range(60)]
+    rows.append(["1", "over\nseveral blocks\n" * 12, "x"])
+    text = io.StringIO()
+    csv.writer(text).writerows([FEED_COLUMNS["gl_accounts"], *rows])
+    landed = land_accounts(gl_accounts="﻿" + text.getvalue())
+    assert_same_rows(landed, [[value or None for value in row] for row in rows])
+
+
+def test_records_are_found_block_by_block_despite_stray_quotes_and_blank_lines(spark, small_blocks, tmp_path):
+    choose, fields = random.Random(0), ["plain", '5" pipe', '"a\nb"', '"\n"', '",\n\n,"', '"""\n"""', '""', '"a\n,"']
+    records = [",".join(choose.choices(fields, k=3)) for _ in range(100)]
+    path = tmp_path / "records.csv"
+    path.write_bytes("".join(choose.choice(["\n", "\r\n", "\n \r\n"]) + record for record in records).encode())
+    assert text_lines(spark, [str(path)], "\n").select("block").distinct().count() > 30
+    found = whole_records(spark, [str(path)]).select("record_no", "record").collect()
+    assert_same_rows(found, enumerate(records))
+
+
+@pytest.mark.parametrize("record", ['1,"a\nb",c,surplus', '1,"a\nb"'])
+def test_a_record_with_a_line_break_is_not_cut_to_fit_either(land_accounts, record):
+    with pytest.raises(FeedError, match="gl_accounts.csv has a record"):
+        land_accounts(gl_accounts=f"{HEADER}{record}\n")
 
 
 def test_a_lost_row_stops_the_landing(land_accounts):
