@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Measured on compressed input; the hash table built from it is some ten times larger.
@@ -14,6 +14,8 @@ BROADCAST_LIMIT_ROWS = 1_000_000
 # The most 64-bit words in the bitmap that ``narrow_to`` broadcasts.
 BITMAP_WORDS = 2**22
 
+Keys = Sequence[Column | str]
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimiser's size estimate, which comes from file sizes and costs no job."""
@@ -65,18 +67,27 @@ def unmatched(counts: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Data
     return counts.join(marks, list(keys), "left").where(F.isnull("is_listed")).select(counts.columns)
 
 
-def narrow_to(frame: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = BITMAP_WORDS) -> DataFrame:
+def narrow_to(frame: DataFrame, wanted: DataFrame, keys: Keys, words: int = BITMAP_WORDS) -> DataFrame:
     """All rows whose key occurs in ``wanted``, and all rows of a few other keys, without shuffling ``frame``.
 
     The wanted keys are hashed into a bitmap of bounded size (a Bloom filter with one hash). However many
     there are, no row of theirs is lost: a fuller bitmap only lets more other keys through.
     """
+    return _join_bitmap(frame, wanted, keys, words, "left_semi")
+
+
+def apart_from(frame: DataFrame, wanted: DataFrame, keys: Keys, words: int = BITMAP_WORDS) -> DataFrame:
+    """Exactly the rows that ``narrow_to`` leaves out."""
+    return _join_bitmap(frame, wanted, keys, words, "left_anti")
+
+
+def _join_bitmap(frame: DataFrame, wanted: DataFrame, keys: Keys, words: int, how: str) -> DataFrame:
     position = F.xxhash64(*keys)
     word_no = F.pmod(F.shiftright(position, 6), F.lit(words))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word_no.alias("word_no")).agg(F.bit_or(bit).alias("word"))
     is_set = (word_no == F.col("word_no")) & (F.col("word").bitwiseAND(bit) != 0)
-    return frame.join(F.broadcast(bitmap), is_set, "left_semi")
+    return frame.join(F.broadcast(bitmap), is_set, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -24,7 +24,6 @@ from tillmart.staging.definitions import STAGING_DEFINITIONS
 from tillmart.staging.faulty_cells import faulty_cells
 from tillmart.staging.finance import rejected_ledger_lines
 from tillmart.staging.master_data import stage_items
-from tillmart.staging.till_lines import rejected_rows
 from tillmart.tables import Tables
 from tillmart.warehouse import Warehouse
 
@@ -52,19 +51,21 @@ STAR_RULES: dict[str, Rule] = {
 }
 
 
-def store_staging(warehouse: Warehouse, reports: TableStore) -> StepResult:
+def store_staging(warehouse: Warehouse, reports: TableStore, derived: Tables | None = None) -> StepResult:
     """Replace the staging tables and the quarantines from the raw tables, and test the staging rules.
 
-    Raises ``IntegrityError``, and replaces nothing, unless every raw till row is accounted for.
+    ``derived`` may give cheaper plans for the same tables. Raises ``IntegrityError``, and replaces nothing, unless
+    every raw till row is accounted for.
     """
-    derived = warehouse.tables().define(STAGING_DEFINITIONS)
+    derived = derived or warehouse.tables().define(STAGING_DEFINITIONS)
     small_tables = ("stg_branches", "stg_costs", "stg_accounts", "stg_gl", "stg_budget")
     with warehouse.replacing() as successor:
         successor.remember_origin()
         successor.write_all(
             {
                 "settled_lines": derived.counted_lines,
-                "quarantine_pos": rejected_rows(derived.raw_pos_sales),
+                "quarantine_pos": derived.rejected_till_rows,
+                "staged_landings": derived.till_landings,
                 "quarantine_ledger": rejected_ledger_lines(derived.raw_gl_opex_monthly),
                 "quarantine_master_data": faulty_cells(derived),
                 **{name: derived[name] for name in small_tables},

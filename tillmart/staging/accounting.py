@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from tillmart.errors import IntegrityError
 from tillmart.operators.reshape import stack
+from tillmart.schemas import LINEAGE_COLUMNS
+from tillmart.settings import Settings
 from tillmart.sources.scratch import checkpointed
 
 
+def landings_of(raw: DataFrame, settings: Settings) -> DataFrame:
+    """What a staging of these rows rests on: the ``count`` of rows in each landing of an extract, and the settings."""
+    return raw.groupBy(*LINEAGE_COLUMNS).count().withColumn("settings", F.lit(settings.to_toml()))
+
+
 def account_for_rows(raw: DataFrame, settled: DataFrame) -> DataFrame:
     """Per extract, how many raw rows were rejected, duplicates, tests, voids and sales.
 

@@ -1,12 +1,15 @@
 """How each staging table follows from the raw tables."""
 
 from tillmart.staging import finance, master_data
-from tillmart.staging.till_lines import lines_of, settle_and_count_copies, settle_copies, value_lines
+from tillmart.staging.accounting import landings_of
+from tillmart.staging.till_lines import lines_of, rejected_rows, settle_and_count_copies, settle_copies, value_lines
 from tillmart.tables import Definition
 
 STAGING_DEFINITIONS: dict[str, Definition] = {
     "settled_lines": lambda t: value_lines(settle_copies(t.raw_pos_sales, t.settings), t.settings),
     "counted_lines": lambda t: value_lines(settle_and_count_copies(t.raw_pos_sales, t.settings), t.settings),
+    "rejected_till_rows": lambda t: rejected_rows(t.raw_pos_sales),
+    "till_landings": lambda t: landings_of(t.raw_pos_sales, t.settings),
     "stg_sales": lambda t: lines_of(t.settled_lines, "sale"),
     "stg_voids": lambda t: lines_of(t.settled_lines, "void"),
     "stg_branches": lambda t: master_data.stage_branches(t.raw_branches),
