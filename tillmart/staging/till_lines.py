@@ -3,6 +3,9 @@
 The order of the rules matters. Unreadable rows are rejected first, so that they never displace a good
 copy. One copy of each line is then kept, and only that copy decides whether the line is a test, a
 void or a sale.
+
+Of a large table only the keys are shuffled whole, to find the transactions in which a line recurs. Just those are
+then sorted and shuffled. All other rows are cleaned where they are read, and keep their order.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +15,10 @@ from tillmart.functions.columns import reusable
 from tillmart.functions.money import Money, whole_cents
 from tillmart.functions.parsing import read_amount, read_integer, read_till_time
 from tillmart.functions.text import clean_branch_code, clean_code, tidy
+from tillmart.operators.counting import repeated_numbers
 from tillmart.operators.dedupe import keep_least, keep_least_counted, sort_key
+from tillmart.operators.joins import apart_from, is_large, narrow_to
+from tillmart.operators.reshape import evaluated_once, stack
 from tillmart.schemas import LINE_KEY, POS_COLUMNS, columns_of
 from tillmart.settings import Settings
 
@@ -44,7 +50,8 @@ def _typed_columns() -> tuple[Column, ...]:
 
 
 @reusable
-def _reject_reason() -> Column:
+def reject_reason() -> Column:
+    """The first reason for which a typed row cannot be staged; null if it can."""
     return (
         F.when(F.isnull("txn_id") | F.isnull("line_no"), "bad_key")
         .when(F.isnull("txn_ts"), "bad_time")
@@ -60,7 +67,7 @@ def type_rows(raw: DataFrame, *carried: Column | str) -> DataFrame:
 
     ``carried`` are further expressions over the raw row to pass along.
     """
-    return raw.select(*_typed_columns(), "source_file", *carried).withColumn("reason", _reject_reason())
+    return raw.select(*_typed_columns(), "source_file", *carried).withColumn("reason", reject_reason())
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -81,8 +88,10 @@ def settle_copies(raw: DataFrame, settings: Settings, *carried: str) -> DataFram
     down and parse every field twice. A line is ``rejected`` only if all its copies are. ``carried``
     names further columns of ``raw`` to keep.
     """
-    rows = type_rows(raw, *carried).withColumn("is_rejected", F.isnotnull("reason"))
-    return _disposed(keep_least(rows, LINE_KEY, ["is_rejected", *COPY_ORDER, *carried]), settings)
+    if not is_large(raw):
+        return best_copies(raw, settings, *carried)
+    single, contested = divide_rows(raw, transactions_with_copies(raw))
+    return stack([only_copies(single, settings, *carried), best_copies(contested, settings, *carried)])
 
 
 def settle_and_count_copies(raw: DataFrame, settings: Settings) -> DataFrame:
@@ -90,6 +99,42 @@ def settle_and_count_copies(raw: DataFrame, settings: Settings) -> DataFrame:
 
     Here rejected rows form groups of their own in each extract, so ``copies`` adds up to the raw rows.
     """
+    if not is_large(raw):
+        return _counted_copies(raw, settings)
+    single, contested = divide_rows(raw, transactions_with_copies(raw))
+    counted = _counted_copies(contested, settings)
+    return stack([only_copies(single, settings).withColumn("copies", F.lit(1)), counted]).select(counted.columns)
+
+
+def transactions_with_copies(raw: DataFrame, *settled: DataFrame) -> DataFrame:
+    """The ``txn_id`` of each transaction that has a line more than once, among raw rows and any settled lines."""
+    keys = raw.select(tidy("txn_id").alias("txn_id"), read_integer("line_no").alias("line_no"))
+    return repeated_numbers(stack([keys, *(lines.select(*LINE_KEY) for lines in settled)]), *LINE_KEY).select("txn_id")
+
+
+def divide_rows(rows: DataFrame, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly not of these transactions, and the rest. No transaction is torn apart."""
+    transaction = [tidy("txn_id")]
+    return apart_from(rows, transactions, transaction), narrow_to(rows, transactions, transaction)
+
+
+def only_copies(raw: DataFrame, settings: Settings, *carried: str) -> DataFrame:
+    """``settle_copies`` without a shuffle, for rows that are known to be the only ones of their lines."""
+    rows = _marked_rows(raw, *carried).select(*LINE_KEY, "is_rejected", *COPY_ORDER, *carried)
+    return _disposed(evaluated_once(rows), settings)
+
+
+def best_copies(raw: DataFrame, settings: Settings, *carried: str) -> DataFrame:
+    """``settle_copies`` in one pass, which sorts and shuffles all the rows."""
+    rows = _marked_rows(raw, *carried)
+    return _disposed(keep_least(rows, LINE_KEY, ["is_rejected", *COPY_ORDER, *carried]), settings)
+
+
+def _marked_rows(raw: DataFrame, *carried: str) -> DataFrame:
+    return type_rows(raw, *carried).withColumn("is_rejected", F.isnotnull("reason"))
+
+
+def _counted_copies(raw: DataFrame, settings: Settings) -> DataFrame:
     is_rejected = F.isnotnull("reason")
     marks = {"is_rejected": is_rejected, "rejected_in": F.when(is_rejected, F.col("source_file"))}
     rows = type_rows(raw).withColumns(marks)
