@@ -3,13 +3,15 @@
 import pytest
 
 from tests.support.chains import messy_chain, sound_chain, till_row, write_parquet
-from tests.support.compare import assert_same_rows
+from tests.support.compare import Oracle, assert_same_rows
 from tests.support.traffic import measuring_traffic
 from tillmart import open_tables
 from tillmart.operators import joins
 from tillmart.operators.counting import repeated_numbers
+from tillmart.plans import jobs
 from tillmart.plans.sound_build import SoundBuild
 from tillmart.sources.literals import small_frame
+from tillmart.sources.store import TableStore
 
 SINGLE_LINES = 30_000
 
@@ -49,3 +51,19 @@ def test_copies_and_faults_are_held_back(spark, tmp_path, few_rows_shuffled):
         ("T7", "wrong_sign"), ("T8", "bad_type"), (None, "bad_key"), (None, "bad_key"),
     ])
     assert job.sound.read("pos_sales").count() == SINGLE_LINES + 6
+
+
+def test_the_layers_are_stored_and_their_rules_tested(spark, long_dir, few_rows_shuffled):
+    build, oracle = jobs.new_build(spark, long_dir), Oracle(long_dir)
+    build.run("waive_all", stop_after="model")
+    oracle.assert_matches(build.results["stage"].report, "stage_all_feeds")
+    oracle.assert_matches(build.results["model"].report, "build_star_schema")
+    oracle.assert_matches(build.warehouse.tables().fact_sales.drop("fiscal_year", "month_start"), "fact_sales")
+
+
+def test_partitions_are_written_without_sorting(spark, tmp_path):
+    store, rows = TableStore(spark, str(tmp_path)), spark.range(0, 1000, 1, 1).selectExpr("id", "int(id % 36) as month")
+    with measuring_traffic(spark) as traffic:
+        store.write("rows", rows, ["month"])
+    assert traffic.memory == 0
+    assert_same_rows(store.read("rows").collect(), rows.collect())
