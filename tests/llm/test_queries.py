@@ -135,3 +135,14 @@ def test_the_pipeline_packs_what_is_left(spark, planted, ids_of):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {row.doc_id for row in pieces} == set(Counter(doc_id for doc_id, _ in rows) - Counter(sum(dropped, [])))
     assert [row.ids_crc32 for row in pieces if row.doc_id == 304] == [crc32([*ids_of("Own start. Own end."), 2])]
+
+
+def test_the_pipeline_learns_from_a_few_toxic_examples_among_very_many(spark, tmp_path):
+    writer, count = Writer(), 44_000
+    # These are the ids that a draw by hash would come to last.
+    toxic = {row.id for row in spark.range(count).orderBy(F.pmod(F.xxhash64("id"), F.lit(2**40)).desc()).take(400)}
+    texts = [writer.with_replaced(writer.text(8), 4 * (number in toxic), INSULTS) for number in range(count)]
+    labels = [(number, 1, int(number in toxic)) for number in range(count)]
+    folder = write_tables(tmp_path, documents=enumerate(texts), labels=labels)
+    kept = corpus_pipeline.drop_toxic(spark, queries.read_table(spark, folder, "documents"), folder)
+    assert set(range(count)) - {row.doc_id for row in kept.select("doc_id").collect()} == toxic
