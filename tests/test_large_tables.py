@@ -1,5 +1,6 @@
 """The plans for large tables give the same rows as those for small ones, and never shuffle all till lines."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.chains import messy_chain, sound_chain, till_row, write_parquet
@@ -67,3 +68,9 @@ def test_partitions_are_written_without_sorting(spark, tmp_path):
         store.write("rows", rows, ["month"])
     assert traffic.memory == 0
     assert_same_rows(store.read("rows").collect(), rows.collect())
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    TableStore(spark, str(tmp_path)).write("rows", spark.range(0, 10, 1, 1))
+    (file,) = tmp_path.rglob("part-*")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
