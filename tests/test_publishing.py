@@ -12,8 +12,8 @@ from tillmart.plans.jobs import branch_row_security
 from tillmart.plans.refresh import Refresh, standing
 from tillmart.plans.sound_build import SoundBuild
 from tillmart.publishing import shares
-from tillmart.publishing.shares import publish_shares
-from tillmart.schemas import POS_COLUMNS
+from tillmart.publishing.shares import publish_shares, read_share
+from tillmart.schemas import POS_COLUMNS, columns_of
 from tillmart.sources.literals import small_frame
 
 
@@ -41,6 +41,17 @@ def test_a_share_holds_one_branch_and_goes_when_that_is_no_longer_listed(spark,
     assert files_under(tmp_path / "branches") == published
 
 
+def test_a_small_branch_gets_all_its_tables_unchanged_in_one_file(spark, sound_build, tmp_path):
+    star, share = sound_build.marts.tables(), tmp_path / "branches/share=AAA1"
+    publish_shares(spark, star, str(tmp_path))
+    assert len(list(share.rglob("part-*"))) == 1
+    for name in ("fact_sales", "fact_voids", "fact_opex", "fact_budget", "dim_branch"):
+        own = star[name].where("branch_code = 'AAA1'").select(columns_of(name))
+        shared = read_share(spark, str(share), name)
+        assert shared.dtypes == own.dtypes
+        assert_same_rows(shared.collect(), own.collect())
+
+
 def test_faulty_rows_and_branches_are_held_back_and_the_rest_passes_every_check(spark, tmp_path):
     feeds = sound_chain()
     feeds["pos_sales"] += [till_row("T7", qty="-2"), till_row("T8", branch_code="ZZZ"), *[till_row("T9", qty="x")] * 2]
