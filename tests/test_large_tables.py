@@ -74,3 +74,7 @@ def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
     TableStore(spark, str(tmp_path)).write("rows", spark.range(0, 10, 1, 1))
     (file,) = tmp_path.rglob("part-*")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_raw_feeds_are_exported(spark, long_dir, few_rows_shuffled):
+    Oracle(long_dir).assert_matches(jobs.export_marts(spark, long_dir), "export_marts")
