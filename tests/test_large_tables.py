@@ -7,6 +7,7 @@ from tests.support.chains import messy_chain, sound_chain, till_row, write_parqu
 from tests.support.compare import Oracle, assert_same_rows
 from tests.support.traffic import measuring_traffic
 from tillmart import open_tables
+from tillmart.incremental.lines import StoredLines
 from tillmart.operators import joins
 from tillmart.operators.counting import repeated_numbers
 from tillmart.plans import jobs
@@ -78,3 +79,12 @@ def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
 
 def test_raw_feeds_are_exported(spark, long_dir, few_rows_shuffled):
     Oracle(long_dir).assert_matches(jobs.export_marts(spark, long_dir), "export_marts")
+
+
+def test_a_batch_adds_new_lines_and_replaces_worse_copies(spark, long_dir, tmp_path, few_rows_shuffled):
+    raw, lines = open_tables(spark, long_dir).raw_pos_sales, StoredLines(spark, str(tmp_path))
+    lines.merge(0, raw.where("source_file != 'pos_sales_a.csv'"))
+    lines.merge(1, raw.where("source_file = 'pos_sales_a.csv'"))
+    assert not lines.table.withdrawn(1).isEmpty()
+    Oracle(long_dir).assert_matches(lines.sales(), "stg_sales")
+    lines.verify(raw)

@@ -9,19 +9,32 @@ from pyspark.sql import functions as F
 
 from tillmart.errors import IntegrityError, TillmartError
 from tillmart.operators.concurrency import run_together
-from tillmart.operators.joins import broadcast_if_small, join_null_safe
+from tillmart.operators.joins import broadcast_if_small, is_large, join_null_safe
 from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
 from tillmart.schemas import LINE_KEY, POS_COLUMNS, REJECTED_POS_SCHEMA
 from tillmart.settings import Settings
 from tillmart.sources.batched import ADDED, WITHDRAWN, BatchedTable, KeyedTable
 from tillmart.sources.scratch import checkpointed, temporary_table
-from tillmart.staging.till_lines import copy_precedence, lines_of, rejected_rows, settle_copies, till_ticks, value_lines
+from tillmart.staging.till_lines import (
+    best_copies,
+    copy_precedence,
+    divide_rows,
+    lines_of,
+    only_copies,
+    rejected_rows,
+    settle_copies,
+    till_ticks,
+    transactions_with_copies,
+    value_lines,
+)
 
 # About how many ranges of transaction ids a merge hands to the scan of the stored lines.
 ID_RANGES = 16
 _LONGEST_PREFIX = 24
 
+_IS_READABLE = "disposition != 'rejected'"
+
 _SCHEMA = """
     txn_id string, line_no int, source_file string, txn_ts timestamp_ntz, branch_code string, cashier string,
     item_code string, payment_type string, txn_type string, qty int, unit_price_incl decimal(18,2),
@@ -67,26 +80,24 @@ class StoredLines:
     def merge(self, batch_no: int, raw: DataFrame) -> None:
         """Add the lines that are new, and replace the stored ones of which a better copy has come."""
         self._require_latest(batch_no)
-        arrived = settle_copies(raw, self.settings).where("disposition != 'rejected'")
         if self.table.last_batch(before=batch_no) is None:
-            self.table.add(batch_no, arrived)
+            self.table.add(batch_no, settle_copies(raw, self.settings).where(_IS_READABLE))
             return
-
-        def contenders(lines: DataFrame, change: str) -> DataFrame:
-            row = F.struct(*self.table.columns[len(LINE_KEY) :], F.lit(change).alias("change"))
-            return lines.select(*LINE_KEY, row.alias(change), copy_precedence().alias(f"{change}_precedence"))
-
-        stored = contenders(self.of_same_transactions(raw, before=batch_no), WITHDRAWN)
-        paired = contenders(arrived, ADDED).join(stored, list(LINE_KEY), "left")
-        won = paired.where("withdrawn is null or added_precedence < withdrawn_precedence")
-        changes = won.select(*LINE_KEY, F.inline(F.array(ADDED, WITHDRAWN)))
-        self.table.change(batch_no, changes.where(F.isnotnull("change")))
+        stored = self.of_same_transactions(raw, before=batch_no)
+        if not is_large(raw):
+            self.table.change(batch_no, self._contest(raw, stored))
+            return
+        # A line that has no copy, among the rows or in the store, is added without being shuffled.
+        with temporary_table(transactions_with_copies(raw, stored)) as contested:
+            (single, copies), (_, rivals) = divide_rows(raw, contested), divide_rows(stored, contested)
+            new = only_copies(single, self.settings).where(_IS_READABLE).withColumn("change", F.lit(ADDED))
+            self.table.change(batch_no, stack([new, self._contest(copies, rivals)]))
 
     def of_same_transactions(self, rows: DataFrame, before: int) -> DataFrame:
         """The stored lines of the rows' transactions, and of a few other whole transactions.
 
-        The stored files are in order of transaction, so a few ranges of ids let Parquet skip the
-        history that the rows do not reach back to.
+        The stored files are in order of transaction or of delivery. Where ids rise with time, a few ranges
+        of them therefore let Parquet skip the history that the rows do not reach back to.
         """
         ids = rows.select(F.trim("txn_id").alias("txn_id"))
         return self.table.matching(ids, ["txn_id"], before).where(_in_ranges_of(ids.where("txn_id != ''")))
@@ -119,6 +130,18 @@ class StoredLines:
         if differing := balances.where("lines != 0 or checksum != 0").first():
             raise IntegrityError(f"the stored lines of {differing.source_file} differ from a full rebuild")
 
+    def _contest(self, raw: DataFrame, stored: DataFrame) -> DataFrame:
+        """The changes that raw rows make to stored lines: each best copy that wins, and any line that it beats."""
+
+        def contenders(lines: DataFrame, change: str) -> DataFrame:
+            row = F.struct(*self.table.columns[len(LINE_KEY) :], F.lit(change).alias("change"))
+            return lines.select(*LINE_KEY, row.alias(change), copy_precedence().alias(f"{change}_precedence"))
+
+        arrived = best_copies(raw, self.settings).where(_IS_READABLE)
+        paired = contenders(arrived, ADDED).join(contenders(stored, WITHDRAWN), list(LINE_KEY), "left")
+        won = paired.where("withdrawn is null or added_precedence < withdrawn_precedence")
+        return won.select(*LINE_KEY, F.inline(F.array(ADDED, WITHDRAWN))).where(F.isnotnull("change"))
+
     def _register(self, load_no: int, raw: DataFrame) -> int:
         """Record the load's extracts with a checksum of each, or require them to be as recorded. Returns its rows."""
         checksum = F.sum(F.xxhash64(F.to_json(F.struct(*POS_COLUMNS))).cast("decimal(28,0)"))
