@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.chains import messy_chain, sound_chain, till_row, write_parquet
-from tests.support.compare import Oracle, assert_same_rows
+from tests.support.compare import Oracle, assert_same_rows, counting_reads
 from tests.support.traffic import measuring_traffic
 from tillmart import open_tables
 from tillmart.incremental.lines import StoredLines
@@ -12,6 +12,7 @@ from tillmart.operators import joins
 from tillmart.operators.counting import repeated_numbers
 from tillmart.plans import jobs
 from tillmart.plans.sound_build import SoundBuild
+from tillmart.registry import REPORTS
 from tillmart.sources.literals import small_frame
 from tillmart.sources.store import TableStore
 
@@ -88,3 +89,21 @@ def test_a_batch_adds_new_lines_and_replaces_worse_copies(spark, long_dir, tmp_p
     assert not lines.table.withdrawn(1).isEmpty()
     Oracle(long_dir).assert_matches(lines.sales(), "stg_sales")
     lines.verify(raw)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "profile_raw_extracts",
+    ],
+)
+def test_a_report_from_raw_feeds_equals_its_sql(spark, long_dir, few_rows_shuffled, name):
+    Oracle(long_dir).assert_matches(REPORTS[name](spark, long_dir), name)
+
+
+def test_a_batch_is_read_once_for_its_bitmap_and_once_for_its_ranges(spark, sound_dir, tmp_path):
+    raw, lines = open_tables(spark, sound_dir).raw_pos_sales, StoredLines(spark, str(tmp_path))
+    lines.merge(0, raw)
+    batch, reads = counting_reads(raw)
+    assert len(lines.of_same_transactions(batch, before=1).collect()) == 7
+    assert reads.value == 2 * raw.count()

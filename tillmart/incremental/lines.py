@@ -188,9 +188,13 @@ def _in_ranges_of(ids: DataFrame) -> Column:
     """A condition of a few ranges that all the ids meet.
 
     Ids are grouped by the longest prefix that gives few enough groups. A stray id so gets a range of its own,
-    and does not stretch the others' over all the history between them.
+    and does not stretch the others' over all the history between them. The prefixes are tried on runs of ids that
+    differ only in their last three characters, which takes a single pass over the ids themselves.
     """
-    groups = ids.selectExpr(*(f"approx_count_distinct(left(txn_id, {n}), 0.2)" for n in range(_LONGEST_PREFIX))).first()
-    length = max(n for n, count in enumerate(groups) if count <= ID_RANGES)
-    ranges = ids.groupBy(F.left("txn_id", F.lit(length))).agg(F.min("txn_id"), F.max("txn_id")).collect()
+    stem = F.expr("left(txn_id, length(txn_id) - 3)").alias("stem")
+    runs = ids.groupBy(stem).agg(F.min("txn_id").alias("lowest"), F.max("txn_id").alias("highest"))
+    with temporary_table(runs.drop("stem")) as runs:
+        prefixes = (f"approx_count_distinct(left(lowest, {n}), 0.2)" for n in range(_LONGEST_PREFIX))
+        length = max(n for n, count in enumerate(runs.selectExpr(*prefixes).first()) if count <= ID_RANGES)
+        ranges = runs.groupBy(F.left("lowest", F.lit(length))).agg(F.min("lowest"), F.max("highest")).collect()
     return reduce(or_, (F.col("txn_id").between(lowest, highest) for _, lowest, highest in ranges), F.lit(False))
