@@ -108,3 +108,10 @@ def test_a_batch_is_read_once_for_its_bitmap_and_once_for_its_ranges(spark, soun
     batch, reads = counting_reads(raw)
     assert len(lines.of_same_transactions(batch, before=1).collect()) == 7
     assert reads.value == 2 * raw.count()
+
+
+@pytest.mark.parametrize("name", ["approx_ticket_quantiles"])
+def test_an_estimate_is_the_same_under_both_plans(spark, long_dir, request, name):
+    expected = REPORTS[name](spark, long_dir).collect()
+    request.getfixturevalue("few_rows_shuffled")
+    assert_same_rows(REPORTS[name](spark, long_dir).collect(), expected)
