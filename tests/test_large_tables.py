@@ -111,7 +111,7 @@ def test_a_batch_is_read_once_for_its_bitmap_and_once_for_its_ranges(spark, soun
     assert reads.value == 2 * raw.count()
 
 
-@pytest.mark.parametrize("name", ["approx_ticket_quantiles", "approx_transactions_rollup"])
+@pytest.mark.parametrize("name", ["approx_ticket_quantiles", "approx_transactions_rollup", "branch_segments"])
 def test_an_estimate_is_the_same_under_both_plans(spark, long_dir, request, name):
     expected = REPORTS[name](spark, long_dir).collect()
     request.getfixturevalue("few_rows_shuffled")
