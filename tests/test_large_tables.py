@@ -100,6 +100,7 @@ def test_a_batch_adds_new_lines_and_replaces_worse_copies(spark, long_dir, tmp_p
         "budget_margin_gap",
         "budget_variance",
         "cashier_discount_rates",
+        "category_mix",
     ],
 )
 def test_a_report_from_raw_feeds_equals_its_sql(spark, long_dir, few_rows_shuffled, name):
