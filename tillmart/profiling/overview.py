@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tillmart.catalog import Source, open_tables
 from tillmart.functions.parsing import read_amount
 from tillmart.functions.text import is_padded
-from tillmart.operators.joins import unmatched
+from tillmart.operators.joins import is_large, unmatched
 from tillmart.operators.reshape import stack
 from tillmart.schemas import FEED_COLUMNS, LINE_KEY, POS_COLUMNS
 from tillmart.sources.literals import small_frame
 from tillmart.staging.finance import budget_month_columns
-from tillmart.staging.till_lines import REFUND, VOID
+from tillmart.staging.till_lines import REFUND, VOID, divide_rows, transactions_with_copies
 
 # Sketches of 2^14 registers have a standard error below 1%.
 SKETCH_BITS = 14
@@ -23,8 +23,6 @@ def profile_raw_extracts(spark: SparkSession, source: Source) -> DataFrame:
     pos, items, budget = tables.raw_pos_sales, tables.raw_item_master, tables.raw_budget_wide
     rows, kind = F.count("*"), F.col("txn_type")
 
-    versions = pos.groupBy(*POS_COLUMNS).count()
-    lines = versions.groupBy(*LINE_KEY).agg(F.sum("count").alias("copies"), rows.alias("versions"))
     unlisted = unmatched(pos.groupBy("item_code").count(), items, ["item_code"])
     return stack(
         [
@@ -38,7 +36,7 @@ def profile_raw_extracts(spark: SparkSession, source: Source) -> DataFrame:
             ),
             _findings(unlisted, unlisted_item_lines=F.sum("count")),
             _findings(
-                lines,
+                _copies_of_lines(pos),
                 unique_lines=rows,
                 duplicate_lines=F.sum("copies") - rows,
                 distinct_rows=F.sum("versions"),
@@ -84,6 +82,20 @@ def profile_columns(
     return listed.join(profiles, listed.columns, "left").fillna(0, counts)
 
 
+def _copies_of_lines(pos: DataFrame) -> DataFrame:
+    """Per line key as written: its ``copies``, and how many different ``versions`` are among them."""
+
+    def compared(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*POS_COLUMNS).count()
+        return versions.groupBy(*LINE_KEY).agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
+
+    if not is_large(pos):
+        return compared(pos)
+    # Keys that are equal as written are also equal once cleaned, so no copy is among the single rows.
+    single, contested = divide_rows(pos, transactions_with_copies(pos))
+    return stack([single.selectExpr(*LINE_KEY, "1L as copies", "1L as versions"), compared(contested)])
+
+
 def _findings(frame: DataFrame, **counts: Column) -> DataFrame:
     totals = frame.agg(*(F.zeroifnull(count).cast("long").alias(name) for name, count in counts.items()))
     return totals.unpivot([], list(counts), "finding", "value")
