@@ -12,6 +12,7 @@ from tillmart.operators import joins
 from tillmart.operators.counting import repeated_numbers
 from tillmart.plans import jobs
 from tillmart.plans.sound_build import SoundBuild
+from tillmart.quality.checks import Check, count_bad_rows
 from tillmart.registry import REPORTS
 from tillmart.sources.literals import small_frame
 from tillmart.sources.store import TableStore
@@ -120,3 +121,14 @@ def test_an_estimate_is_the_same_under_both_plans(spark, long_dir, request, name
     expected = REPORTS[name](spark, long_dir).collect()
     request.getfixturevalue("few_rows_shuffled")
     assert_same_rows(REPORTS[name](spark, long_dir).collect(), expected)
+
+
+def test_raw_lines_are_counted_as_written_without_a_shuffled_row_each(spark, sound_build, tmp_path, few_rows_shuffled):
+    rows = [till_row(f"L{no // 100}", str(no % 100)) for no in range(SINGLE_LINES)]
+    spellings = (None, "", "x", "0", "-0", "1", "01", " 1", "-1", "63", "64", "9999", "10000")
+    rows += [till_row(txn_id, line_no) for txn_id in ("A", " A", "B", None) for line_no in spellings] * 2
+    rows += [till_row("B", line_no, cashier=" TEST") for line_no in spellings[::3]]
+    raw, star = open_tables(spark, write_parquet(tmp_path, pos_sales=rows)), sound_build.warehouse.tables()
+    lost = count_bad_rows(spark, star.replace(raw_pos_sales=raw.raw_pos_sales))[Check.LINES_KEPT]
+    lines = SINGLE_LINES + 4 * len(spellings) - len(spellings[::3])
+    assert lost == lines - star.fact_sales.count() - star.fact_voids.count()

@@ -34,15 +34,20 @@ def tally_repeats(name: str, frame: DataFrame, keys: Sequence[str]) -> DataFrame
     return tally(name, frame.groupBy(*keys).count().where("count > 1"), F.col("count") - 1)
 
 
+def place_in_words(number: str) -> tuple[Column, Column]:
+    """Which 64-bit word of a set holds a whole number, and the bit for it there. Null has a word of its own."""
+    return F.shiftright(number, 6), F.expr(f"shiftleft(1L, coalesce({number}, 0) & 63)")
+
+
 def repeated_numbers(frame: DataFrame, key: str, number: str) -> DataFrame:
     """The keys under which a whole number recurs, with the ``surplus`` of rows beyond one each. Nulls are alike.
 
     A key's numbers are gathered as the bits of 64-bit words, so tasks hold and shuffle a row per word and not per
     number. A key is listed once for each word with a surplus.
     """
-    bit = F.expr(f"shiftleft(1L, coalesce({number}, 0) & 63)")
+    word_no, bit = place_in_words(number)
     surplus = F.count("*") - F.bit_count(F.bit_or(bit))
-    words = frame.groupBy(key, F.shiftright(number, 6)).agg(surplus.alias("surplus"))
+    words = frame.groupBy(key, word_no).agg(surplus.alias("surplus"))
     return words.where("surplus > 0").select(key, "surplus")
 
 

@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.catalog import Source, open_tables
-from tillmart.functions.parsing import read_amount
+from tillmart.functions.parsing import read_amount, read_integer
 from tillmart.measures.branches import with_branch
 from tillmart.measures.daily import summed_by_day
 from tillmart.model.facts import COST_COLUMNS
 from tillmart.operators.concurrency import run_together
-from tillmart.operators.counting import sum_tallies, tally, tally_if_unequal, tally_repeats, tally_sums
+from tillmart.operators.counting import place_in_words, sum_tallies, tally, tally_if_unequal, tally_repeats, tally_sums
 from tillmart.progress import StepResult
 from tillmart.quality import rules
 from tillmart.quality.reconciliation import reconcile_control_totals, warehouse_fingerprint
-from tillmart.schemas import DIMENSIONS, KEYS, LINE_KEY
+from tillmart.schemas import DIMENSIONS, KEYS
 from tillmart.sources.literals import small_frame
 from tillmart.sources.store import TableStore
 from tillmart.staging.till_lines import REFUND, SALE
@@ -112,14 +112,25 @@ def _keys(tables: Tables) -> Iterator[DataFrame]:
 
 
 def _kept(tables: Tables) -> Iterator[DataFrame]:
-    is_test = F.trim("cashier").eqNullSafe(tables.settings.test_cashier)
-    raw_lines = tables.raw_pos_sales.groupBy(*LINE_KEY).agg(F.bool_or(is_test).alias("is_test"))
-    yield tally(Check.LINES_KEPT.name, raw_lines.where("not is_test"))
+    yield _tally_raw_lines(Check.LINES_KEPT.name, tables)
     yield tally(Check.LINES_KEPT.name, tables.fact_voids, -1)
     raw_ledger = tables.raw_gl_opex_monthly.withColumn("amount_excl", read_amount("amount_excl"))
     yield tally_if_unequal(Check.LEDGER_KEPT.name, raw_ledger, tables.fact_opex, "amount_excl")
 
 
+def _tally_raw_lines(name: str, tables: Tables) -> DataFrame:
+    """Count the different line keys, as written, under which the test cashier rang up nothing. Nulls are alike.
+
+    A transaction's plainly written numbers travel as the bits of a word. Any other spelling has a row of its own.
+    """
+    is_test = F.trim("cashier").eqNullSafe(tables.settings.test_cashier)
+    rows = tables.raw_pos_sales.withColumn("number", read_integer("line_no"))
+    spelling = F.when(~F.col("number").cast("string").eqNullSafe(F.col("line_no")), F.col("line_no"))
+    word_no, bit = place_in_words("number")
+    lines = F.bit_count(F.bit_or(bit)) - F.bit_count(F.bit_or(F.when(is_test, bit).otherwise(0)))
+    return tally(name, rows.groupBy("txn_id", word_no, spelling).agg(lines.alias("lines")), F.col("lines"))
+
+
 def _line_faults(tables: Tables) -> dict[str, Column]:
     is_test = F.col("cashier") == tables.settings.test_cashier
     return {
