@@ -15,6 +15,7 @@ from tillmart.plans.sound_build import SoundBuild
 from tillmart.quality.checks import Check, count_bad_rows
 from tillmart.registry import REPORTS
 from tillmart.sources.literals import small_frame
+from tillmart.sources.scratch import temporary_table
 from tillmart.sources.store import TableStore
 
 SINGLE_LINES = 30_000
@@ -132,3 +133,12 @@ def test_raw_lines_are_counted_as_written_without_a_shuffled_row_each(spark, sou
     lost = count_bad_rows(spark, star.replace(raw_pos_sales=raw.raw_pos_sales))[Check.LINES_KEPT]
     lines = SINGLE_LINES + 4 * len(spellings) - len(spellings[::3])
     assert lost == lines - star.fact_sales.count() - star.fact_voids.count()
+
+
+def test_temporary_lines_are_compressed_with_zstd_and_keep_no_dictionary_of_ids(spark, sound_dir):
+    with temporary_table(open_tables(spark, sound_dir).stg_sales.crossJoin(spark.range(99)).coalesce(1)) as lines:
+        (file,) = lines.inputFiles()
+        group = pq.read_metadata(file).row_group(0)
+    columns = {group.column(no).path_in_schema: group.column(no) for no in range(group.num_columns)}
+    assert {column.compression for column in columns.values()} == {"ZSTD"}
+    assert [columns[name].has_dictionary_page for name in ("txn_id", "txn_ts", "item_code")] == [False, False, True]
