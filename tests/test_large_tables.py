@@ -142,3 +142,7 @@ def test_temporary_lines_are_compressed_with_zstd_and_keep_no_dictionary_of_ids(
     columns = {group.column(no).path_in_schema: group.column(no) for no in range(group.num_columns)}
     assert {column.compression for column in columns.values()} == {"ZSTD"}
     assert [columns[name].has_dictionary_page for name in ("txn_id", "txn_ts", "item_code")] == [False, False, True]
+
+
+def test_publication_is_gated(spark, long_dir, few_rows_shuffled):
+    Oracle(long_dir).assert_matches(jobs.gate_publication(spark, long_dir), "gate_publication")
