@@ -146,3 +146,17 @@ def test_temporary_lines_are_compressed_with_zstd_and_keep_no_dictionary_of_ids(
 
 def test_publication_is_gated(spark, long_dir, few_rows_shuffled):
     Oracle(long_dir).assert_matches(jobs.gate_publication(spark, long_dir), "gate_publication")
+
+
+@pytest.mark.parametrize(("long_history", "passes"), [(10**6, 3), (0, 5)])
+def test_a_large_batch_is_searched_for_only_in_a_long_history(
+    spark, messy_dir, tmp_path, monkeypatch, few_rows_shuffled, long_history, passes
+):
+    monkeypatch.setattr("tillmart.incremental.lines.LONG_HISTORY", long_history)
+    raw, lines = open_tables(spark, messy_dir).raw_pos_sales, StoredLines(spark, str(tmp_path))
+    lines.merge(0, raw.where("source_file != 'pos_sales_a.csv'"))
+    batch, reads = counting_reads(raw)
+    lines.merge(1, batch)
+    assert reads.value == passes * raw.count()
+    Oracle(messy_dir).assert_matches(lines.sales(), "stg_sales")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("part-*")} == {"ZSTD"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmart.errors import IntegrityError, TillmartError
 from tillmart.operators.concurrency import run_together
-from tillmart.operators.joins import broadcast_if_small, is_large, join_null_safe
+from tillmart.operators.joins import broadcast_if_small, estimated_bytes, is_large, join_null_safe
 from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
 from tillmart.schemas import LINE_KEY, POS_COLUMNS, REJECTED_POS_SCHEMA
@@ -33,6 +33,10 @@ from tillmart.staging.till_lines import (
 ID_RANGES = 16
 _LONGEST_PREFIX = 24
 
+# Finding a large batch's transactions in the store takes two passes over the batch and a shuffle of its ids. That
+# costs less than shuffling all stored keys only once the store is this many times as large as the batch.
+LONG_HISTORY = 4
+
 _IS_READABLE = "disposition != 'rejected'"
 
 _SCHEMA = """
@@ -83,13 +87,16 @@ class StoredLines:
         if self.table.last_batch(before=batch_no) is None:
             self.table.add(batch_no, settle_copies(raw, self.settings).where(_IS_READABLE))
             return
-        stored = self.of_same_transactions(raw, before=batch_no)
         if not is_large(raw):
-            self.table.change(batch_no, self._contest(raw, stored))
+            self.table.change(batch_no, self._contest(raw, self.of_same_transactions(raw, before=batch_no)))
             return
+        stored = self.table.current(before=batch_no)
+        if estimated_bytes(stored) > LONG_HISTORY * estimated_bytes(raw):
+            stored = self.of_same_transactions(raw, before=batch_no)
         # A line that has no copy, among the rows or in the store, is added without being shuffled.
         with temporary_table(transactions_with_copies(raw, stored)) as contested:
-            (single, copies), (_, rivals) = divide_rows(raw, contested), divide_rows(stored, contested)
+            single, copies = divide_rows(raw, contested)
+            rivals = self.of_same_transactions(contested, before=batch_no)
             new = only_copies(single, self.settings).where(_IS_READABLE).withColumn("change", F.lit(ADDED))
             self.table.change(batch_no, stack([new, self._contest(copies, rivals)]))
 
@@ -134,13 +141,14 @@ class StoredLines:
         """The changes that raw rows make to stored lines: each best copy that wins, and any line that it beats."""
 
         def contenders(lines: DataFrame, change: str) -> DataFrame:
-            row = F.struct(*self.table.columns[len(LINE_KEY) :], F.lit(change).alias("change"))
-            return lines.select(*LINE_KEY, row.alias(change), copy_precedence().alias(f"{change}_precedence"))
+            row = F.struct(copy_precedence().alias("copy"), "disposition", F.lit(change).alias("change"))
+            return lines.select(*LINE_KEY, row.alias(change))
 
         arrived = best_copies(raw, self.settings).where(_IS_READABLE)
         paired = contenders(arrived, ADDED).join(contenders(stored, WITHDRAWN), list(LINE_KEY), "left")
-        won = paired.where("withdrawn is null or added_precedence < withdrawn_precedence")
-        return won.select(*LINE_KEY, F.inline(F.array(ADDED, WITHDRAWN))).where(F.isnotnull("change"))
+        won = paired.where("withdrawn is null or added.copy < withdrawn.copy")
+        changes = won.select(*LINE_KEY, F.inline(F.array(ADDED, WITHDRAWN))).where(F.isnotnull("change"))
+        return changes.select("*", "copy.*").select(*self.table.columns, "change")
 
     def _register(self, load_no: int, raw: DataFrame) -> int:
         """Record the load's extracts with a checksum of each, or require them to be as recorded. Returns its rows."""

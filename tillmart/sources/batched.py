@@ -21,7 +21,7 @@ from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
 from tillmart.sources import files
 from tillmart.sources.literals import small_frame
-from tillmart.sources.store import write_partitions_unsorted
+from tillmart.sources.store import PARQUET_OPTIONS, write_partitions_unsorted
 
 ADDED, WITHDRAWN = "added", "withdrawn"
 
@@ -88,7 +88,7 @@ class BatchedTable:
     def _write(self, span: _Span, changes: DataFrame) -> None:
         typed = changes.select(*(F.col(name).cast(kind) for name, kind in self.types.items()), "change")
         write_partitions_unsorted(typed.sparkSession)
-        writer = typed.write.option("partitionOverwriteMode", "static")
+        writer = typed.write.options(**PARQUET_OPTIONS, partitionOverwriteMode="static")
         writer.parquet(f"{self.path}/{span.folder}", "overwrite", partitionBy="change")
         files.write_text(self.spark, f"{self.path}/_log/{'_'.join(map(str, span))}", "")
 
