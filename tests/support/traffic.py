@@ -9,10 +9,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Traffic:
-    """The most rows that any one stage shuffled, and the most memory that one took to sort, group or join."""
+    """The most rows that any one stage shuffled, and the most memory that one took to sort, group or join.
+
+    ``task_rows`` is the most rows that a single task read from files and shuffles.
+    """
 
     shuffled_rows: int = 0
     memory: int = 0
+    task_rows: int = 0
 
 
 @contextmanager
@@ -34,3 +38,8 @@ def measuring_traffic(spark: SparkSession) -> Iterator[Traffic]:
                 stage = store.lastStageAttempt(stage_id)
                 traffic.shuffled_rows = max(traffic.shuffled_rows, stage.shuffleWriteRecords())
                 traffic.memory = max(traffic.memory, stage.peakExecutionMemory())
+                tasks = store.taskList(stage_id, stage.attemptId(), stage.numTasks()).iterator()
+                while tasks.hasNext():
+                    if (metrics := tasks.next().taskMetrics()).isDefined():
+                        reads = (metrics.get().inputMetrics(), metrics.get().shuffleReadMetrics())
+                        traffic.task_rows = max(traffic.task_rows, sum(read.recordsRead() for read in reads))

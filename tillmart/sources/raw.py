@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.schemas import FEED_COLUMNS, RAW_POS_SCHEMA
 from tillmart.settings import Settings
+from tillmart.sources.task_size import in_bounded_tasks
 from tillmart.tables import Tables
 
 
@@ -12,7 +13,7 @@ def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     if feed == "budget_wide":
         return spark.read.parquet(path)
     if feed == "pos_sales":
-        return spark.read.schema(RAW_POS_SCHEMA).parquet(path)
+        return in_bounded_tasks(spark.read.schema(RAW_POS_SCHEMA).parquet(path))
     columns = FEED_COLUMNS[feed]
     return spark.read.schema(", ".join(f"{column} string" for column in columns)).parquet(path).select(*columns)
 

@@ -19,6 +19,7 @@ from tillmart.settings import Settings
 from tillmart.sources import files, swap
 from tillmart.sources.raw import read_feed
 from tillmart.sources.store import TableStore
+from tillmart.sources.task_size import in_bounded_tasks
 from tillmart.staging.definitions import STAGING_DEFINITIONS
 from tillmart.tables import Tables
 
@@ -131,9 +132,9 @@ class Warehouse:
         if name in QUARANTINES:
             return self.store.read(name)
         if name == "settled_lines":
-            return self.store.read(name, f"{SCHEMAS['stg_sales']}, copies bigint, disposition string")
+            return in_bounded_tasks(self.store.read(name, f"{SCHEMAS['stg_sales']}, copies bigint, disposition string"))
         if "fiscal_year" in PARTITIONS.get(name, ()):
             # The partition columns stay visible, so that a report on a period reads only that period.
             periods = (f"{period} {kind}" for period, kind in zip(PARTITIONS[name], ("string", "date")))
-            return self.store.read(name, ", ".join([SCHEMAS[name], *periods]))
+            return in_bounded_tasks(self.store.read(name, ", ".join([SCHEMAS[name], *periods])))
         return self.store.read(name, SCHEMAS[name]).select(columns_of(name))
