@@ -57,3 +57,14 @@ def test_a_report_is_the_same_in_bounded_tasks(spark, busy_dir, request, name):
     with measuring_traffic(small_cluster) as traffic:
         assert_same_rows(REPORTS[name](small_cluster, busy_dir).collect(), expected)
     assert 0 < traffic.task_rows < TICKETS / 2
+
+
+def test_transactions_are_estimated_in_bounded_tasks(small_cluster, busy_dir):
+    """Merged sketches estimate a little differently from a single one, so this is held against the exact count."""
+    with measuring_traffic(small_cluster) as traffic:
+        report = REPORTS["approx_transactions_rollup"](small_cluster, busy_dir)
+        (march,) = report.where("level = 'group' and grain = 'month' and period_start = '2025-03-01'").collect()
+    assert 0 < traffic.task_rows < TICKETS / 2
+    sales = open_tables(small_cluster, busy_dir).stg_sales.where("txn_type = 'SALE'")
+    ids = sales.where("trunc(txn_date, 'month') = '2025-03-01'").select("txn_id").collect()
+    assert march.sale_lines == len(ids) and march.approx_transactions == pytest.approx(len(set(ids)), rel=0.02)
