@@ -50,6 +50,7 @@ def test_sizes_that_the_session_has_set_hold(small_cluster, busy_dir):
         "pos_row_accounting",
         "approx_ticket_quantiles",
         "branch_pnl_by_month_wide",
+        "branch_segments",
     ],
 )
 def test_a_report_is_the_same_in_bounded_tasks(spark, busy_dir, request, name):
