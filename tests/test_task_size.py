@@ -52,6 +52,7 @@ def test_sizes_that_the_session_has_set_hold(small_cluster, busy_dir):
         "branch_pnl_by_month_wide",
         "branch_segments",
         "budget_margin_gap",
+        "budget_variance",
     ],
 )
 def test_a_report_is_the_same_in_bounded_tasks(spark, busy_dir, request, name):
