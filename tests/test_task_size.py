@@ -54,6 +54,7 @@ def test_sizes_that_the_session_has_set_hold(small_cluster, busy_dir):
         "budget_margin_gap",
         "budget_variance",
         "cashier_discount_rates",
+        "category_mix",
     ],
 )
 def test_a_report_is_the_same_in_bounded_tasks(spark, busy_dir, request, name):
