@@ -1,6 +1,7 @@
 """Landing, against Python's own CSV reader and writer. All files here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from collections import defaultdict
@@ -164,3 +165,19 @@ def test_stray_quotes_give_one_row_and_a_lost_line_an_error(spark, tmp_path):
     assert land_file_lines(lines, TableStore(spark, str(tmp_path))).count() == 4
     with pytest.raises(IntegrityError):
         land_file_lines(lines, LossyStore(spark, str(tmp_path)))
+
+
+def test_a_gzipped_file_lands_under_the_name_of_the_csv_file_in_it(spark, tmp_path, land_accounts):
+    (tmp_path / "gl_accounts").mkdir()
+    (tmp_path / "gl_accounts/a.csv.gz").write_bytes(gzip.compress(f'{HEADER}1,"Rent, café",\n'.encode()))
+    (tmp_path / "gl_accounts/b.gz.csv").write_text(f"{HEADER}2,Pay,Costs\n")
+    land_accounts()
+    landed = TableStore(spark, f"{tmp_path}/warehouse").read("raw_gl_accounts").drop("loaded_at").collect()
+    assert_same_rows(landed, [("1", "Rent, café", None, "a.csv"), ("2", "Pay", "Costs", "b.gz.csv")])
+
+
+def test_a_large_file_is_stored_in_several_row_groups(spark, tmp_path):
+    noise = spark.range(0, 400_000, 1, 1).selectExpr(*(f"xxhash64(id, {no}) as c{no}" for no in range(8)))
+    TableStore(spark, str(tmp_path)).write("noise", noise)
+    (file,) = tmp_path.rglob("part-*")
+    assert pq.read_metadata(file).num_row_groups == 2
