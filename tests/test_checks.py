@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.traffic import measuring_traffic
 from tillmart.quality.checks import Check, compare_checks, count_bad_rows
 
 
@@ -66,3 +67,23 @@ def test_two_warehouses_are_compared_check_by_check(spark, sound_build):
     tables = sound_build.warehouse.tables()
     compared = compare_checks(spark, tables, tables.replace(fact_voids=tables.fact_voids.limit(0)))
     assert compared.where("has_fired").collect() == [(Check.LINES_KEPT.number, 0, 1, True)]
+
+
+def test_sound_days_are_shuffled_by_month_and_the_others_still_counted_by_day(spark, sound_build):
+    tables = sound_build.warehouse.tables()
+    calendar, opened, closed = tables.settings.calendar, date(2024, 3, 6), date(2027, 2, 21)
+    codes = spark.range(0, 20, 1, 1).selectExpr("concat('B', id) as branch_code")
+    branch = tables.dim_branch.where("branch_code = 'AAA1'").drop("branch_code")
+    branches = codes.crossJoin(changed("true", open_date=opened, close_date=closed)(branch))
+    # Every day of the calendar but one is listed, and each branch also sells on the two days before it.
+    days = F.explode(F.sequence(F.lit(calendar.first_day) - 2, F.lit(calendar.last_day)))
+    sale = tables.fact_sales.where("txn_id = 'T2'").drop("branch_code")
+    busy = tables.replace(
+        dim_branch=branches.unionByName(tables.dim_branch),
+        dim_date=tables.dim_date.where("date != '2025-06-15'"),
+        fact_sales=codes.crossJoin(sale).withColumn("txn_date", days),
+    )
+    with measuring_traffic(spark) as traffic:
+        bad_rows = count_bad_rows(spark, busy)
+    assert (bad_rows[Check.LIFETIME], bad_rows[Check.LINE_LINKS]) == (20 * (2 + 5 + 7), 20 * (2 + 1))
+    assert 0 < traffic.shuffled_rows < 20 * 365

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillmart.functions.fiscal import month_start
 from tillmart.measures import entries
 from tillmart.model.dates import last_sale_date
 from tillmart.operators.summing import sums
@@ -12,13 +13,22 @@ from tillmart.sources.scratch import checkpointed
 from tillmart.tables import Tables
 
 
-def summed_by_day(tables: Tables, *amounts: str, counts: Mapping[str, Column] | None = None) -> Tables:
+def summed_by_day(
+    tables: Tables, *amounts: str, counts: Mapping[str, Column] | None = None, pooled: Column | None = None
+) -> Tables:
     """The tables with ``sales_days``, from which the monthly totals and the last sale date are then taken.
 
     It is made in one pass over the lines of any date. Per branch and day it has their number as ``sales_rows``,
     the ticks of the named amounts, and the number of lines that meet each condition of ``counts``.
+
+    Lines that meet ``pooled`` share one row per branch and month instead, which has the date of the latest of them.
     """
     counted = (F.count_if(condition).alias(name) for name, condition in (counts or {}).items())
-    lines = entries.all_costed_sales(tables).groupBy("branch_code", "txn_date")
-    days = checkpointed(lines.agg(F.count("*").alias("sales_rows"), *sums(*amounts), *counted))
+    lines, figures = entries.all_costed_sales(tables), [F.count("*").alias("sales_rows"), *sums(*amounts), *counted]
+    if pooled is None:
+        days = checkpointed(lines.groupBy("branch_code", "txn_date").agg(*figures))
+    else:
+        span = {"month": month_start("txn_date"), "own_day": F.when(pooled, None).otherwise(F.col("txn_date"))}
+        spans = lines.withColumns(span).groupBy("branch_code", *span)
+        days = checkpointed(spans.agg(F.max("txn_date").alias("txn_date"), *figures).drop(*span))
     return tables.replace(sales_days=days, last_sale=last_sale_date(days, tables.settings.calendar))

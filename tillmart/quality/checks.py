@@ -1,7 +1,8 @@
 """The sixteen checks on a star schema. Each counts the rows that break a rule, so zero is a pass.
 
 All of them run side by side, whatever each finds. The sales fact is scanned three times: for its key, for
-its items, and for sums and faults per branch and day, from which everything else about it follows.
+its items, and for sums and faults per branch and month, from which everything else about it follows. Only a day
+that a check could object to is summed apart from its month.
 """
 
 from collections import Counter
@@ -19,6 +20,7 @@ from tillmart.measures.daily import summed_by_day
 from tillmart.model.facts import COST_COLUMNS
 from tillmart.operators.concurrency import run_together
 from tillmart.operators.counting import place_in_words, sum_tallies, tally, tally_if_unequal, tally_repeats, tally_sums
+from tillmart.operators.joins import broadcast_periods, look_up
 from tillmart.progress import StepResult
 from tillmart.quality import rules
 from tillmart.quality.reconciliation import reconcile_control_totals, warehouse_fingerprint
@@ -70,8 +72,11 @@ def count_bad_rows(spark: SparkSession, source: Source, reports: TableStore | No
 
     def from_days() -> Counter[str]:
         # Once a line is valued, ``gross_profit`` means its ticks.
-        lines = tables.fact_sales.withColumn("stored_profit", F.col("gross_profit"))
-        summed = summed_by_day(tables.replace(costed_lines=lines), "sales", "gross_profit", counts=_line_faults(tables))
+        lines = _with_sound_days(tables).withColumn("stored_profit", F.col("gross_profit"))
+        summed = summed_by_day(
+            tables.replace(costed_lines=lines), "sales", "gross_profit",
+            counts=_line_faults(tables), pooled=F.col("is_sound_day"),
+        )
         actions = [lambda: tie(summed), lambda: sum_tallies(spark, _content(summed))]
         if reports:
             actions.append(lambda: reports.write("fingerprint", warehouse_fingerprint(spark, summed)))
@@ -131,6 +136,16 @@ def _tally_raw_lines(name: str, tables: Tables) -> DataFrame:
     return tally(name, rows.groupBy("txn_id", word_no, spelling).agg(lines.alias("lines")), F.col("lines"))
 
 
+def _with_sound_days(tables: Tables) -> DataFrame:
+    """The sales fact with ``is_sound_day``: the day is listed, and no listing of the branch has it shut then."""
+    lifetime = {"open_date": F.max("open_date"), "close_date": F.min("close_date")}
+    branches = tables.dim_branch.groupBy("branch_code").agg(*(bound.alias(name) for name, bound in lifetime.items()))
+    days = tables.dim_date.select(F.col("date").alias("txn_date"), F.lit(True).alias("is_listed")).distinct()
+    lines = look_up(tables.fact_sales, branches, "branch_code", *lifetime)
+    is_sound = F.when(rules.is_outside_lifetime(), False).otherwise(F.isnotnull("is_listed"))
+    return lines.join(broadcast_periods(days), "txn_date", "left").withColumn("is_sound_day", is_sound)
+
+
 def _line_faults(tables: Tables) -> dict[str, Column]:
     is_test = F.col("cashier") == tables.settings.test_cashier
     return {
