@@ -8,8 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.chains import messy_chain, till_row, write_table
-from tests.support.compare import Oracle, assert_same_rows
+from tests.support.compare import Oracle, assert_same_rows, counting_reads
+from tests.support.traffic import measuring_traffic
 from tillmart import open_tables
+from tillmart.operators import joins
+from tillmart.sources.batched import KeyedTable
+from tillmart.staging import till_lines
 from tillmart.streaming.monitors import FeedQualityStream, SilentBranchStream
 from tillmart.streaming.runner import catch_up, read_till_stream
 from tillmart.streaming.sales import DailySalesStream, DiscountAlertStream, SalesFactStream
@@ -127,3 +131,38 @@ def test_a_late_signal_shortens_a_silence(spark, deliver, tmp_path):
     deliver(job, [till_row(txn_datetime=time) for time in ("2025-03-06 12:00:00", "2025-03-16 12:00:01")])
     silences = deliver(job, [till_row(txn_datetime="2025-03-11 12:00:00")])
     assert [(row.silent_from.day, row.silent_seconds) for row in silences.collect()] == [(11, 120 * 3600 + 1)]
+
+
+def test_large_batches_give_the_same_facts_and_quarantine(spark, messy_dir, oracle, replay, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "SHUFFLE_LIMIT_BYTES", -1)
+    test_the_facts_equal_the_batch_build(spark, messy_dir, oracle, replay, tmp_path)
+
+
+def test_the_sound_rows_of_a_large_batch_are_parsed_once(spark, sound_dir, deliver, tmp_path, monkeypatch):
+    type_rows, parsed = till_lines.type_rows, []
+
+    def counting_type_rows(raw, *carried):
+        rows, reads = counting_reads(raw)
+        parsed.append(reads)
+        return type_rows(rows, *carried)
+
+    monkeypatch.setattr(joins, "SHUFFLE_LIMIT_BYTES", -1)
+    monkeypatch.setattr(till_lines, "type_rows", counting_type_rows)
+    job = SalesFactStream(spark, str(tmp_path), open_tables(spark, sound_dir).stg_costs)
+    faulty = [till_row("X1", qty="x"), till_row(None)]
+    assert deliver(job, [*(till_row(f"T{no}") for no in range(200)), *faulty]).count() == 200
+    assert sum(reads.value for reads in parsed) == 200 + 2 * len(faulty)
+    assert_same_rows(job.lines.quarantine.current().select("reason").collect(), [("bad_number",), ("bad_key",)])
+
+
+def test_withdrawals_too_many_to_broadcast_do_not_shuffle_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = KeyedTable(session, str(tmp_path), "id bigint, version int", ["id"])
+    table.add(0, session.range(5000).selectExpr("id", "0 as version"))
+    table.swap(1, session.range(100), session.range(50).selectExpr("id", "1 as version"))
+    with measuring_traffic(session) as traffic:
+        rows = table.current().collect()
+    assert_same_rows(rows, [*((key, 1) for key in range(50)), *((key, 0) for key in range(100, 5000))])
+    assert 0 < traffic.shuffled_rows < 500

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tillmart.errors import IntegrityError, TillmartError
 from tillmart.operators.concurrency import run_together
 from tillmart.operators.joins import broadcast_if_small, estimated_bytes, is_large, join_null_safe
-from tillmart.operators.reshape import stack
+from tillmart.operators.reshape import evaluated_once, stack
 from tillmart.operators.summing import total
 from tillmart.schemas import LINE_KEY, POS_COLUMNS, REJECTED_POS_SCHEMA
 from tillmart.settings import Settings
-from tillmart.sources.batched import ADDED, WITHDRAWN, BatchedTable, KeyedTable
+from tillmart.sources.batched import ADDED, NOTED, WITHDRAWN, BatchedTable, KeyedTable
+from tillmart.sources.literals import small_frame
 from tillmart.sources.scratch import checkpointed, temporary_table
 from tillmart.staging.till_lines import (
     best_copies,
@@ -81,24 +82,50 @@ class StoredLines:
         added, replaced = self.table.added(load_no).count(), self.table.withdrawn(load_no).count()
         return LoadCounts(rows_read, rows_rejected, added - replaced, replaced)
 
+    def receive(self, batch_no: int, raw: DataFrame) -> None:
+        """Merge a stream's batch and quarantine all its rejected rows.
+
+        Of a large batch, only the transactions that the merge has noted are parsed a second time to find those.
+        """
+        if not is_large(raw):
+            rejected = rejected_rows(raw)
+            run_together(
+                self.spark, [lambda: self.merge(batch_no, raw), lambda: self.quarantine.add(batch_no, rejected)]
+            )
+            return
+        self.merge(batch_no, raw)
+        doubtful = self.table.noted(batch_no)
+        if not doubtful.isEmpty():
+            _, raw = divide_rows(raw, doubtful)
+        self.quarantine.add(batch_no, rejected_rows(evaluated_once(raw)))
+
     def merge(self, batch_no: int, raw: DataFrame) -> None:
-        """Add the lines that are new, and replace the stored ones of which a better copy has come."""
+        """Add the lines that are new, and replace the stored ones of which a better copy has come.
+
+        A large batch also notes each transaction that may have a rejected row, and always the one without an id.
+        """
         self._require_latest(batch_no)
-        if self.table.last_batch(before=batch_no) is None:
-            self.table.add(batch_no, settle_copies(raw, self.settings).where(_IS_READABLE))
-            return
+        is_first = self.table.last_batch(before=batch_no) is None
+
+        def changes_by(rows: DataFrame, transactions: DataFrame) -> DataFrame:
+            if is_first:
+                return best_copies(rows, self.settings).where(_IS_READABLE).withColumn("change", F.lit(ADDED))
+            return self._contest(rows, self.of_same_transactions(transactions, before=batch_no))
+
         if not is_large(raw):
-            self.table.change(batch_no, self._contest(raw, self.of_same_transactions(raw, before=batch_no)))
+            self.table.change(batch_no, changes_by(raw, raw))
             return
         stored = self.table.current(before=batch_no)
-        if estimated_bytes(stored) > LONG_HISTORY * estimated_bytes(raw):
+        if not is_first and estimated_bytes(stored) > LONG_HISTORY * estimated_bytes(raw):
             stored = self.of_same_transactions(raw, before=batch_no)
         # A line that has no copy, among the rows or in the store, is added without being shuffled.
         with temporary_table(transactions_with_copies(raw, stored)) as contested:
             single, copies = divide_rows(raw, contested)
-            rivals = self.of_same_transactions(contested, before=batch_no)
-            new = only_copies(single, self.settings).where(_IS_READABLE).withColumn("change", F.lit(ADDED))
-            self.table.change(batch_no, stack([new, self._contest(copies, rivals)]))
+            change = F.when(F.expr(_IS_READABLE), ADDED).otherwise(NOTED)
+            new = only_copies(single, self.settings).withColumn("change", change)
+            doubtful = contested.union(small_frame(self.spark, [(None,)], "txn_id string"))
+            changes = [new, changes_by(copies, contested), doubtful.withColumn("change", F.lit(NOTED))]
+            self.table.change(batch_no, stack(changes))
 
     def of_same_transactions(self, rows: DataFrame, before: int) -> DataFrame:
         """The stored lines of the rows' transactions, and of a few other whole transactions.

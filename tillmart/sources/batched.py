@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmart.functions.money import TICKS_TYPE
-from tillmart.operators.joins import broadcast_if_small, narrow_to
+from tillmart.operators.joins import apart_from, broadcast_if_small, fits_broadcast, narrow_to
 from tillmart.operators.reshape import stack
 from tillmart.operators.summing import total
 from tillmart.sources import files
 from tillmart.sources.literals import small_frame
 from tillmart.sources.store import PARQUET_OPTIONS, write_partitions_unsorted
 
-ADDED, WITHDRAWN = "added", "withdrawn"
+ADDED, WITHDRAWN, NOTED = "added", "withdrawn", "noted"
 
 FAN_IN = 4
 
@@ -121,7 +121,7 @@ class KeyedTable(BatchedTable):
         self.keys = list(keys)
 
     def change(self, batch_no: int, changes: DataFrame) -> None:
-        """Store rows whose ``change`` is ``added`` or ``withdrawn``."""
+        """Store rows whose ``change`` is ``added``, ``withdrawn`` or ``noted``."""
         self._commit(batch_no, changes)
 
     def swap(self, batch_no: int, withdrawn: DataFrame, added: DataFrame) -> None:
@@ -131,6 +131,10 @@ class KeyedTable(BatchedTable):
         """The rows that one batch withdrew."""
         return self._read([_Span(batch_no, 1, batch_no)], WITHDRAWN).select(self.columns)
 
+    def noted(self, batch_no: int) -> DataFrame:
+        """The rows that one batch stored beside its changes. They are no part of the table."""
+        return self._read([_Span(batch_no, 1, batch_no)], NOTED).select(self.columns)
+
     def matching(self, wanted: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
         """The current rows of the wanted keys, and of a few others. The rest of the table is not shuffled."""
         spans = self._chain(before)
@@ -140,8 +144,15 @@ class KeyedTable(BatchedTable):
         return self._standing(self._read(spans, ADDED), spans)
 
     def _standing(self, rows: DataFrame, spans: Sequence[_Span]) -> DataFrame:
-        """Those of the added rows that no later batch withdrew."""
-        gone = broadcast_if_small(self._read(spans, WITHDRAWN).select(*self.keys, "batch_no"))
+        """Those of the added rows that no later batch withdrew. Only rows that may be withdrawn are shuffled."""
+        gone = self._read(spans, WITHDRAWN).select(*self.keys, "batch_no")
+        if fits_broadcast(gone):
+            return self._without(rows, gone)
+        untouched = apart_from(rows, gone, self.keys).select(self.columns)
+        return stack([untouched, self._without(narrow_to(rows, gone, self.keys), gone)])
+
+    def _without(self, rows: DataFrame, withdrawn: DataFrame) -> DataFrame:
+        gone = broadcast_if_small(withdrawn)
         same_key = reduce(and_, (F.col(f"row.{key}") == F.col(f"gone.{key}") for key in self.keys))
         is_later = F.col("gone.batch_no") > F.col("row.batch_no")
         return rows.alias("row").join(gone.alias("gone"), same_key & is_later, "left_anti").select(self.columns)

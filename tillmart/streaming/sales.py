@@ -22,7 +22,7 @@ from tillmart.operators.summing import total
 from tillmart.schemas import LINE_KEY, STAR_SCHEMAS
 from tillmart.settings import Settings
 from tillmart.sources.batched import KeyedTable, SummedTable
-from tillmart.staging.till_lines import VOID, rejected_rows, till_ticks
+from tillmart.staging.till_lines import VOID, till_ticks
 
 
 class _LineStream(ABC):
@@ -32,10 +32,7 @@ class _LineStream(ABC):
         self.lines = StoredLines(spark, root, settings)
 
     def update(self, raw: DataFrame, batch_no: int) -> None:
-        run_together(
-            self.spark,
-            [lambda: self.lines.merge(batch_no, raw), lambda: self.lines.quarantine.add(batch_no, rejected_rows(raw))],
-        )
+        self.lines.receive(batch_no, raw)
         self._follow(batch_no)
 
     @abstractmethod
