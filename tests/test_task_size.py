@@ -12,6 +12,7 @@ from tillmart import open_tables
 from tillmart.operators import joins
 from tillmart.registry import REPORTS
 from tillmart.sources import task_size
+from tillmart.staging.till_lines import transactions_with_copies
 
 TICKETS = 40_000
 
@@ -74,3 +75,34 @@ def test_transactions_are_estimated_in_bounded_tasks(small_cluster, busy_dir):
     sales = open_tables(small_cluster, busy_dir).stg_sales.where("txn_type = 'SALE'")
     ids = sales.where("trunc(txn_date, 'month') = '2025-03-01'").select("txn_id").collect()
     assert march.sale_lines == len(ids) and march.approx_transactions == pytest.approx(len(set(ids)), rel=0.02)
+
+
+@pytest.fixture
+def rigid_cluster(small_cluster):
+    """The same session, in which adaptive execution may not join shuffle partitions."""
+    small_cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return small_cluster
+
+
+def test_copies_are_sought_in_bounded_tasks_among_rows_that_the_caller_has_read(small_cluster, busy_dir):
+    with measuring_traffic(small_cluster) as traffic:
+        assert transactions_with_copies(small_cluster.read.parquet(f"{busy_dir}/pos_sales.parquet")).collect()
+    assert 0 < traffic.task_rows < TICKETS / 2
+
+
+def test_rows_of_unknown_size_leave_the_session_alone(rigid_cluster):
+    before = rigid_cluster.conf.getAll
+    task_size.in_bounded_tasks(rigid_cluster.createDataFrame(rigid_cluster.sparkContext.emptyRDD(), "txn_id string"))
+    assert rigid_cluster.conf.getAll == before
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_ticket_quantiles",
+    ],
+)
+def test_tasks_are_bounded_where_partitions_are_never_joined(rigid_cluster, busy_dir, name):
+    with measuring_traffic(rigid_cluster) as traffic:
+        assert REPORTS[name](rigid_cluster, busy_dir).collect()
+    assert 0 < traffic.task_rows < TICKETS / 2

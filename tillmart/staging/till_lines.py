@@ -21,6 +21,7 @@ from tillmart.operators.joins import apart_from, is_large, narrow_to
 from tillmart.operators.reshape import evaluated_once, stack
 from tillmart.schemas import LINE_KEY, POS_COLUMNS, columns_of
 from tillmart.settings import Settings
+from tillmart.sources.task_size import in_bounded_tasks
 
 SALE, REFUND, VOID = "SALE", "REFUND", "VOID"
 
@@ -107,9 +108,13 @@ def settle_and_count_copies(raw: DataFrame, settings: Settings) -> DataFrame:
 
 
 def transactions_with_copies(raw: DataFrame, *settled: DataFrame) -> DataFrame:
-    """The ``txn_id`` of each transaction that has a line more than once, among raw rows and any settled lines."""
+    """The ``txn_id`` of each transaction that has a line more than once, among raw rows and any settled lines.
+
+    A task holds an entry for each of its transactions, so the tasks are sized here, wherever the rows come from.
+    """
     keys = raw.select(tidy("txn_id").alias("txn_id"), read_integer("line_no").alias("line_no"))
-    return repeated_numbers(stack([keys, *(lines.select(*LINE_KEY) for lines in settled)]), *LINE_KEY).select("txn_id")
+    all_keys = in_bounded_tasks(stack([keys, *(lines.select(*LINE_KEY) for lines in settled)]))
+    return repeated_numbers(all_keys, *LINE_KEY).select("txn_id")
 
 
 def divide_rows(rows: DataFrame, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
