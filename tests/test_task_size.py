@@ -104,6 +104,7 @@ def test_rows_of_unknown_size_leave_the_session_alone(rigid_cluster):
         "branch_pnl_by_month_wide",
         "branch_segments",
         "budget_margin_gap",
+        "budget_variance",
     ],
 )
 def test_tasks_are_bounded_where_partitions_are_never_joined(rigid_cluster, busy_dir, name):
