@@ -106,6 +106,7 @@ def test_rows_of_unknown_size_leave_the_session_alone(rigid_cluster):
         "budget_margin_gap",
         "budget_variance",
         "cashier_discount_rates",
+        "category_mix",
     ],
 )
 def test_tasks_are_bounded_where_partitions_are_never_joined(rigid_cluster, busy_dir, name):
