@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 class Traffic:
     """The most rows that any one stage shuffled, and the most memory that one took to sort, group or join.
 
-    ``task_rows`` is the most rows that a single task read from files and shuffles.
+    ``task_rows`` is the most rows that a single task read from files and shuffles, and ``task_shuffled_rows`` the most
+    from shuffles alone.
     """
 
     shuffled_rows: int = 0
     memory: int = 0
     task_rows: int = 0
+    task_shuffled_rows: int = 0
 
 
 @contextmanager
@@ -43,3 +45,4 @@ def measuring_traffic(spark: SparkSession) -> Iterator[Traffic]:
                     if (metrics := tasks.next().taskMetrics()).isDefined():
                         reads = (metrics.get().inputMetrics(), metrics.get().shuffleReadMetrics())
                         traffic.task_rows = max(traffic.task_rows, sum(read.recordsRead() for read in reads))
+                        traffic.task_shuffled_rows = max(traffic.task_shuffled_rows, reads[1].recordsRead())

@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.chains import messy_chain, till_row, write_parquet
-from tests.support.compare import assert_same_rows
+from tests.support.compare import Oracle, assert_same_rows
 from tests.support.traffic import measuring_traffic
 from tillmart import open_tables
 from tillmart.operators import joins
+from tillmart.operators.counting import repeated_numbers_in_tasks
 from tillmart.registry import REPORTS
 from tillmart.sources import task_size
+from tillmart.sources.literals import small_frame
 from tillmart.staging.till_lines import transactions_with_copies
 
 TICKETS = 40_000
@@ -113,3 +115,41 @@ def test_tasks_are_bounded_where_partitions_are_never_joined(rigid_cluster, busy
     with measuring_traffic(rigid_cluster) as traffic:
         assert REPORTS[name](rigid_cluster, busy_dir).collect()
     assert 0 < traffic.task_rows < TICKETS / 2
+
+
+@pytest.fixture
+def coarse_cluster(small_cluster):
+    """The small session with sizes of its own, by which a single task would take a whole scan or shuffle."""
+    small_cluster.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    small_cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    small_cluster.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    return small_cluster
+
+
+@pytest.mark.parametrize("batch_rows", [2, 1000])
+def test_repeats_are_counted_exactly_within_and_across_batches(coarse_cluster, batch_rows):
+    coarse_cluster.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    once = [(key, number) for key in ("a", "", None) for number in (None, -65, -64, -1, 0, 1, 63, 64, 9999)]
+    rows = small_frame(coarse_cluster, [*once, ("a", 63), ("a", 63), ("a", -1), (None, None)], "id string, no int")
+    assert_same_rows(repeated_numbers_in_tasks(rows, "id", "no", 3).collect(), [("a", 2), ("a", 1), (None, 1)])
+    assert repeated_numbers_in_tasks(rows.limit(0), "id", "no", 3).isEmpty()
+
+
+def test_a_hot_key_is_gathered_before_it_is_dealt_to_a_task(coarse_cluster):
+    rows = coarse_cluster.range(TICKETS).selectExpr("'hot' as id", "1 as no")
+    with measuring_traffic(coarse_cluster) as traffic:
+        assert_same_rows(repeated_numbers_in_tasks(rows, "id", "no", 3).collect(), [("hot", TICKETS - 1)])
+    assert 0 < traffic.shuffled_rows < 10
+
+
+def test_transactions_are_estimated_without_gathering_them_in_an_oversized_task(coarse_cluster, busy_dir):
+    with measuring_traffic(coarse_cluster) as traffic:
+        report = REPORTS["approx_transactions_rollup"](coarse_cluster, busy_dir)
+        (march,) = report.where("level = 'group' and grain = 'month' and period_start = '2025-03-01'").collect()
+    assert 0 < traffic.task_shuffled_rows < TICKETS / 8
+    oracle = Oracle(busy_dir)
+    ((lines, transactions),) = oracle.connection.sql(
+        f"select count(*), count(distinct txn_id) from ({oracle.models.statement('stg_sales')}) "
+        "where txn_type = 'SALE' and txn_date between '2025-03-01' and '2025-03-31'"
+    ).fetchall()
+    assert march.sale_lines == lines and march.approx_transactions == pytest.approx(transactions, rel=0.02)

@@ -4,8 +4,10 @@ A *tally* is a frame of ``name`` and ``n`` whose rows add up, per name, to the c
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,30 @@ def repeated_numbers(frame: DataFrame, key: str, number: str) -> DataFrame:
     return words.where("surplus > 0").select(key, "surplus")
 
 
+def repeated_numbers_in_tasks(frame: DataFrame, key: str, number: str, tasks: int) -> DataFrame:
+    """The same rows, in memory that does not depend on how the session cuts its scans and shuffles.
+
+    A scan gathers the words of one Arrow batch at a time, so a hot key still sends only a row per batch. The words
+    are then dealt to so many ``tasks``, which adaptive execution does not join.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.select(["key", "word_no"])
+            keys, word_nos = (column.dictionary_encode("encode").indices.to_numpy() for column in places.columns)
+            _, first, place_no, rows = np.unique_all(keys.astype(np.int64) << 32 | word_nos)
+            words = np.zeros(len(first), np.int64)
+            np.bitwise_or.at(words, place_no, batch["word"].to_numpy())
+            yield places.take(first).append_column("word", pa.array(words)).append_column("n", pa.array(rows))
+
+    word_no, bit = place_in_words(number)
+    bits = frame.select(F.col(key).alias("key"), word_no.alias("word_no"), bit.alias("word"))
+    gathered = bits.mapInArrow(gather, ", ".join([*map(" ".join, bits.dtypes), "n bigint"]))
+    surplus = F.sum("n") - F.bit_count(F.bit_or("word"))
+    words = gathered.repartition(tasks, "key", "word_no").groupBy("key", "word_no").agg(surplus.alias("surplus"))
+    return words.where("surplus > 0").select(F.col("key").alias(key), "surplus")
+
+
 def sum_tallies(spark: SparkSession, tallies: Iterable[DataFrame]) -> Counter[str]:
     """Run the tallies side by side, each as soon as it is planned. A name that counted no row reads as zero."""
     counts: Counter[str] = Counter()

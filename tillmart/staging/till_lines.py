@@ -15,13 +15,13 @@ from tillmart.functions.columns import reusable
 from tillmart.functions.money import Money, whole_cents
 from tillmart.functions.parsing import read_amount, read_integer, read_till_time
 from tillmart.functions.text import clean_branch_code, clean_code, tidy
-from tillmart.operators.counting import repeated_numbers
+from tillmart.operators.counting import repeated_numbers, repeated_numbers_in_tasks
 from tillmart.operators.dedupe import keep_least, keep_least_counted, sort_key
 from tillmart.operators.joins import apart_from, is_large, narrow_to
 from tillmart.operators.reshape import evaluated_once, stack
 from tillmart.schemas import LINE_KEY, POS_COLUMNS, columns_of
 from tillmart.settings import Settings
-from tillmart.sources.task_size import in_bounded_tasks
+from tillmart.sources.task_size import has_oversized_tasks, in_bounded_tasks, tasks_for
 
 SALE, REFUND, VOID = "SALE", "REFUND", "VOID"
 
@@ -111,9 +111,13 @@ def transactions_with_copies(raw: DataFrame, *settled: DataFrame) -> DataFrame:
     """The ``txn_id`` of each transaction that has a line more than once, among raw rows and any settled lines.
 
     A task holds an entry for each of its transactions, so the tasks are sized here, wherever the rows come from.
+    In a session that insists on larger tasks, the search cuts its own.
     """
     keys = raw.select(tidy("txn_id").alias("txn_id"), read_integer("line_no").alias("line_no"))
     all_keys = in_bounded_tasks(stack([keys, *(lines.select(*LINE_KEY) for lines in settled)]))
+    if has_oversized_tasks(all_keys):
+        # Both halves of the aggregate then run after the shuffle, so a task holds each of its entries twice.
+        return repeated_numbers_in_tasks(all_keys, *LINE_KEY, 2 * tasks_for(all_keys)).select("txn_id")
     return repeated_numbers(all_keys, *LINE_KEY).select("txn_id")
 
 
