@@ -158,3 +158,10 @@ def test_a_hot_key_is_split_when_its_dimension_is_not_broadcast(spark, tmp_path,
     rows += [till_row(f"C{no}", **{key: f"COLD{no}"}) for no in range(100)]
     feeds = write_parquet(tmp_path, **{**sound_chain(), "pos_sales": rows})
     assert f"SortMergeJoin(skew=true) [{key}" in final_plan(REPORTS[name](spark, feeds))
+
+
+def test_the_ledger_is_summed_by_month_before_it_is_widened_to_all_totals(spark, messy_dir):
+    report = REPORTS["branch_pnl_by_month_wide"](spark, messy_dir)
+    aggregates = [set(re.findall(r"partial_sum\((\w+)#", line)) for line in final_plan(report).splitlines()]
+    assert {"opex"} in aggregates
+    Oracle(messy_dir).assert_matches(report, "branch_pnl_by_month_wide")

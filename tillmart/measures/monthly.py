@@ -39,7 +39,10 @@ def monthly_totals(
     keys = [*by, "month_start"]
     parts = [_sales_by_month(tables, keys, costs, last_year)]
     if ledger:
-        parts.append(entries.operating_costs(tables).select(*keys, "opex", "labour", F.lit(1).alias("opex_rows")))
+        # A month's accounts lie in different tasks. Stacked unsummed, each would be held with room for every total.
+        accounts = entries.operating_costs(tables).select(*keys, "opex", "labour", F.lit(1).alias("opex_rows"))
+        # With the keys in the order of the sales', Spark would hold all the later aggregates in the same tasks.
+        parts.append(roll_up(accounts, "month_start", *by))
     if budget:
         parts.append(entries.budgets(tables).select(*keys, "budget_sales", "budget_gp"))
     months = roll_up(stack(parts), *keys)
