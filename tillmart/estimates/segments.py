@@ -47,7 +47,7 @@ def branch_segments(spark: SparkSession, source: Source, segments: int = 4, min_
     if profiles.isEmpty():
         return small_frame(spark, [], _SCHEMA)
     centres = fit_centres(profiles, segments)
-    groups = _groups(profiles, [centres])
+    groups = _groups(profiles, [centres], "branch_code")
     numbered = [(group.centre, segment, group.mean) for segment, group in enumerate(groups, 1)]
     means = small_frame(spark, numbered, "centre int, segment int, mean array<double>")
     distance = F.expr(f"sqrt({_squared_distance('mean', len(centres[0]))})").alias("distance")
@@ -57,9 +57,10 @@ def branch_segments(spark: SparkSession, source: Source, segments: int = 4, min_
 
 def fit_centres(profiles: DataFrame, segments: int) -> Centres:
     """The centres of the best grouping that Lloyd's algorithm finds from any start."""
+    profiles = _numbered(profiles)
     starts, best = _seeds(profiles, segments), None
     for passes in count():
-        by_start = (list(groups) for _, groups in groupby(_groups(profiles, starts), attrgetter("start")))
+        by_start = (list(groups) for _, groups in groupby(_groups(profiles, starts, "code_no"), attrgetter("start")))
         # A start that has lost a segment drops out.
         found = sorted(
             Grouping(sum(group.cost for group in groups), starts[groups[0].start], [group.mean for group in groups])
@@ -86,6 +87,16 @@ def _profiles(tables: Tables, min_lines: int) -> DataFrame:
     return checkpointed(attach(sizeable, categories).select("branch_code", "sale_lines", shares.alias("profile")))
 
 
+def _numbered(profiles: DataFrame) -> DataFrame:
+    """The profiles, spread over the cores, with a ``code_no`` that rises with the branch code.
+
+    Spark aggregates numbers in a hash table. To pick a code or a profile, it would sort every branch once per start.
+    """
+    tasks = max(profiles.rdd.getNumPartitions(), profiles.sparkSession.sparkContext.defaultParallelism)
+    ordered = profiles.repartitionByRange(tasks, "branch_code").sortWithinPartitions("branch_code")
+    return checkpointed(ordered.withColumn("code_no", F.monotonically_increasing_id()))
+
+
 def _seeds(profiles: DataFrame, segments: int) -> list[Centres]:
     """K-means++ for every start: each next centre is a branch drawn in proportion to its squared distance.
 
@@ -99,17 +110,18 @@ def _seeds(profiles: DataFrame, segments: int) -> list[Centres]:
             candidates = _per_start(profiles, STARTS).withColumn("squared_distance", F.lit(1.0))
         uniform = (F.pmod(F.xxhash64("branch_code", "start", F.lit(draw)), F.lit(2**52)) + 1) / 2**52
         # A branch that is already a centre has no time in the race, and cannot win it.
-        winner = F.min_by("profile", F.try_divide(-F.ln(uniform), "squared_distance"))
-        for start, profile in candidates.groupBy("start").agg(winner).dropna().collect():
+        winner = F.min_by("code_no", F.try_divide(-F.ln(uniform), "squared_distance"))
+        winners = candidates.groupBy("start").agg(winner.alias("code_no"))
+        for start, profile in profiles.join(F.broadcast(winners), "code_no").select("start", "profile").collect():
             starts[start].append(profile)
     return starts
 
 
-def _groups(profiles: DataFrame, starts: list[Centres]) -> list[Row]:
-    """The ``cost`` and the ``mean`` of each centre's branches, ordered by start and least branch code."""
+def _groups(profiles: DataFrame, starts: list[Centres], code: str) -> list[Row]:
+    """The ``cost`` and the ``mean`` of each centre's branches, ordered by start and least ``code``."""
     mean = ", ".join(f"avg(profile[{axis}])" for axis in range(len(starts[0][0])))
     groups = _placed(profiles, starts).groupBy("start", "centre").agg(
-        F.min("branch_code").alias("least_code"),
+        F.min(code).alias("least_code"),
         F.sum("squared_distance").alias("cost"),
         F.expr(f"array({mean})").alias("mean"),
     )
