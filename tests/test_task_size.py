@@ -153,3 +153,10 @@ def test_transactions_are_estimated_without_gathering_them_in_an_oversized_task(
         "where txn_type = 'SALE' and txn_date between '2025-03-01' and '2025-03-31'"
     ).fetchall()
     assert march.sale_lines == lines and march.approx_transactions == pytest.approx(transactions, rel=0.02)
+
+
+@pytest.mark.parametrize("name", ["budget_margin_gap"])
+def test_a_report_never_gathers_the_transactions_in_an_oversized_task(coarse_cluster, busy_dir, name):
+    with measuring_traffic(coarse_cluster) as traffic:
+        Oracle(busy_dir).assert_matches(REPORTS[name](coarse_cluster, busy_dir), name)
+    assert 0 < traffic.task_shuffled_rows < TICKETS / 8
