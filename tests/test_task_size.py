@@ -155,7 +155,7 @@ def test_transactions_are_estimated_without_gathering_them_in_an_oversized_task(
     assert march.sale_lines == lines and march.approx_transactions == pytest.approx(transactions, rel=0.02)
 
 
-@pytest.mark.parametrize("name", ["budget_margin_gap", "budget_variance", "cashier_discount_rates"])
+@pytest.mark.parametrize("name", ["budget_margin_gap", "budget_variance", "cashier_discount_rates", "category_mix"])
 def test_a_report_never_gathers_the_transactions_in_an_oversized_task(coarse_cluster, busy_dir, name):
     with measuring_traffic(coarse_cluster) as traffic:
         Oracle(busy_dir).assert_matches(REPORTS[name](coarse_cluster, busy_dir), name)
